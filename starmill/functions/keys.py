@@ -6,12 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def surrogate_key(*columns: str, separator: str = "-") -> Column:
     """The MD5 of the columns' text, joined by `separator`. A null counts as empty text."""
-    texts = [F.expr(f"coalesce(CAST({column} AS string), '')") for column in columns]
+    texts = [F.expr(f"coalesce(CAST({quoted(name)} AS string), '')") for name in columns]
     return F.md5(F.concat_ws(separator, *texts))
 
 
 def row_json(*columns: str) -> Column:
     """The columns as one JSON object that keeps their order and their nulls."""
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*map(quoted, columns)), {"ignoreNullFields": "false"})

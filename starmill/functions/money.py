@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,9 +23,21 @@ def money(amount: Column | str) -> Column:
     return (F.expr(amount) if isinstance(amount, str) else amount).cast(MONEY)
 
 
-def total(amount: Column | str, scale: int = 3) -> Column:
-    """The sum of a column or SQL expression in the widest decimal type; null without values."""
-    return F.sum(F.expr(amount) if isinstance(amount, str) else amount).cast(f"decimal(38,{scale})")
+def total(amount: str, scale: int = 3) -> Column:
+    """The sum of a SQL expression in the widest decimal type; null without values."""
+    return F.expr(f"CAST(sum({amount}) AS decimal(38,{scale}))")
+
+
+def compact_total(amount: str, scale: int = 3) -> Column:
+    """`total` of a money column with `scale` places, for aggregates with very many groups.
+
+    Spark keeps a decimal sum as a byte array that it decodes for every row. Two integer sums, of
+    the whole units and of the fractions, are much cheaper, and exact up to 9e18 units per group.
+    """
+    per_unit = 10**scale
+    fractions = f"CAST({amount} * {per_unit} AS bigint)"
+    whole, rest = f"sum({fractions} DIV {per_unit})", f"sum({fractions} % {per_unit})"
+    return F.expr(f"CAST({whole} + {rest} * {Decimal(1) / per_unit:f} AS decimal(38,{scale}))")
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -33,4 +47,5 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 def cents_to_dollars(cents: Column, precision: int = 2) -> Column:
     """Whole cents as dollars with `precision` places; null where that needs over 16 digits."""
-    return (cents.cast("decimal(20,0)") / 100).try_cast(f"decimal(16,{precision})")
+    dollars = cents.cast("decimal(20,0)") * Decimal("0.01")
+    return dollars.try_cast(f"decimal(16,{precision})")

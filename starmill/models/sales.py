@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.money import ACCOUNT_FIELDS, money, total
+from starmill.functions.money import ACCOUNT_FIELDS, compact_total, money
 from starmill.operators.joins import count_copies, narrow_to_keys
 
 OFFER_KEY = ["part_key", "supplier_key"]
@@ -25,10 +23,10 @@ LINE_FACT_COLUMNS = """
     discount_percentage discounted_price tax_rate nation_key order_item_count quantity
     gross_item_sales_amount discounted_item_sales_amount item_discount_amount item_tax_amount
     net_item_sales_amount""".split()
-ORDER_FACT_COLUMNS = [
-    *"order_key order_date customer_key status_code priority_code clerk_name".split(),
-    *("ship_priority", "order_count", "return_count", *ACCOUNT_FIELDS),
-]
+ORDER_FACT_COLUMNS = """
+    order_key order_date customer_key status_code priority_code clerk_name ship_priority
+    order_count return_count gross_item_sales_amount item_discount_amount item_tax_amount
+    net_item_sales_amount""".split()
 
 # The pricing rules. Each amount is cut to money precision before a later one uses it.
 # `extended_price` is the price of the whole line, and a discount is a negative amount.
@@ -54,15 +52,14 @@ def order_items(orders: DataFrame, lines: DataFrame) -> DataFrame:
         "order_key", "customer_key", "order_date", "status_code AS order_status_code"
     )
     items = lines.withColumnRenamed("status_code", "order_item_status_code")
-    return priced(items.join(headers, "order_key")).select(*ORDER_ITEM_COLUMNS)
+    return priced(items.join(headers, "order_key")).selectExpr(*ORDER_ITEM_COLUMNS)
 
 
 def line_facts(items: DataFrame, part_suppliers: DataFrame) -> DataFrame:
     """Order items with their supplier's cost and nation: one row per matching supply offer."""
-    supply = part_suppliers.selectExpr(
-        *OFFER_KEY, "cost AS supplier_cost", "nation_key", "1 AS order_item_count"
-    )
-    return items.join(supply, OFFER_KEY).select(*LINE_FACT_COLUMNS)
+    supply = part_suppliers.selectExpr(*OFFER_KEY, "cost AS supplier_cost", "nation_key")
+    facts = items.join(supply, OFFER_KEY).withColumn("order_item_count", F.lit(1))
+    return facts.selectExpr(*LINE_FACT_COLUMNS)
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
@@ -74,8 +71,8 @@ def order_totals(lines: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) AS line_count"),
             F.expr("count_if(return_flag = 'returned') AS return_count"),
-            total(gross, scale=2).alias(gross),
-            *(total(amount).alias(amount) for amount in others),
+            compact_total(gross, scale=2).alias(gross),
+            *(compact_total(amount).alias(amount) for amount in others),
         )
     )
 
@@ -95,7 +92,7 @@ def few_orders_with_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def order_facts(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per order with lines: its header and its summed amounts."""
-    return orders_with_totals(orders, lines).select(*ORDER_FACT_COLUMNS)
+    return orders_with_totals(orders, lines).selectExpr(*ORDER_FACT_COLUMNS)
 
 
 def valid_offers(offers: DataFrame, parts: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -103,15 +100,22 @@ def valid_offers(offers: DataFrame, parts: DataFrame, suppliers: DataFrame) -> D
     return offers.join(parts, "part_key", "left_semi").join(suppliers, "supplier_key", "left_semi")
 
 
-def line_fact_sales(
-    orders: DataFrame, lines: DataFrame, offers: DataFrame, by: Sequence[str] = ()
+def matched_lines(
+    orders: DataFrame, lines: DataFrame, offers: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    """The net amount of the line facts per order (and `by`), without building the line facts.
+    """Priced lines of known orders, with `order_date` and their number of offers in `copies`."""
+    matched = priced(lines).join(count_copies(offers, *OFFER_KEY), OFFER_KEY, how)
+    return matched.join(orders.select("order_key", "order_date"), "order_key")
 
-    Any report that only sums the net amount can read this in their place. A line counts once per
-    valid offer, and lines are summed before they meet their order.
+
+def line_fact_sales(orders: DataFrame, lines: DataFrame, offers: DataFrame) -> DataFrame:
+    """A stand-in for the line facts in reports that only sum their net amount.
+
+    A line with several offers stays one row and has its amount multiplied instead.
     """
-    matched = priced(lines.join(count_copies(offers, *OFFER_KEY), OFFER_KEY))
-    net = F.expr("sum(net_item_sales_amount * copies) AS net_item_sales_amount")
-    per_order = matched.groupBy("order_key", *by).agg(net)
-    return per_order.join(orders.select("order_key", "order_date"), "order_key")
+    return matched_lines(orders, lines, offers).selectExpr(
+        "order_key",
+        "order_date",
+        "ship_mode",
+        "net_item_sales_amount * copies AS net_item_sales_amount",
+    )

@@ -1,24 +1,22 @@
 """Data checks: what must hold for a column, and how many failures make a warning or an error.
 
-`Check.failing_rows` lists what is wrong for one check. `evaluate` grades a whole suite at the
-cost of one scan per table and one shuffle in all, however many checks there are.
+A check is a query for its failing rows. Each is planned by itself, so Spark reads only the checked
+column and can push the condition through a view into the files' statistics.
 """
 
 from __future__ import annotations
 
-import logging
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
+from functools import partial
 from typing import Any, ClassVar, Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.keys import row_json
-from starmill.operators.joins import count_copies, union_all
-
-log = logging.getLogger(__name__)
+from starmill.functions.keys import surrogate_key
+from starmill.operators.joins import count_copies
+from starmill.session import concurrently
 
 STATUSES = ("pass", "warn", "error")
 
@@ -45,30 +43,33 @@ class Check:
     error_above: int = 0
 
     kind: ClassVar[str]
-    # Whether a failure is a distinct value, however many rows hold it, or a row.
-    counts_values: ClassVar[bool] = False
-    # A value fails only if at least this many suspect rows hold it.
-    min_rows: ClassVar[int] = 1
 
     def __post_init__(self) -> None:
         if self.severity not in ("warn", "error"):
             raise ValueError(f"severity must be 'warn' or 'error', not {self.severity!r}")
 
+    @property
+    def name(self) -> str:
+        return f"{self.kind}_{self.model}_{self.column}"
+
     @property
     def reads(self) -> tuple[str, ...]:
         return (self.model,)
 
-    def suspects(self) -> Column:
-        """True for the rows that can fail; decided by the row alone."""
-        raise NotImplementedError
-
-    def value(self) -> Column:
-        """The text by which suspect rows are grouped, if the verdict needs that."""
-        return F.expr("CAST(NULL AS string)")
+    def is_broken(self) -> Column:
+        """True for a row that fails, where the row alone decides that."""
+        raise TypeError(f"a single row cannot be judged by a {self.kind} check")
 
     def failing_rows(self, relations: Relations) -> DataFrame:
         """One row per failure."""
-        return relations[self.model].where(self.suspects())
+        return relations[self.model].where(self.is_broken())
+
+    def count_failures(self, relations: Relations) -> int:
+        return self.failing_rows(relations).count()
+
+    def flag(self, rows: DataFrame, name: str, relations: Relations) -> DataFrame:
+        """`rows` with a column `name` that says whether the row fails."""
+        return rows.withColumn(name, self.is_broken().eqNullSafe(True))
 
     def status(self, failures: int) -> str:
         if self.severity == "error" and failures > self.error_above:
@@ -76,11 +77,15 @@ class Check:
         return "warn" if failures > self.warn_above else "pass"
 
 
+def _tally(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.groupBy(*columns).agg(F.expr("count(*) AS n_records"))
+
+
 @dataclass(frozen=True)
 class NotNull(Check):
     kind = "not_null"
 
-    def suspects(self) -> Column:
+    def is_broken(self) -> Column:
         return F.isnull(self.column)
 
 
@@ -88,7 +93,7 @@ class NotNull(Check):
 class NonNegative(Check):
     kind = "non_negative"
 
-    def suspects(self) -> Column:
+    def is_broken(self) -> Column:
         return F.col(self.column) < 0
 
 
@@ -100,7 +105,7 @@ class Between(Check):
     highest: Any
     kind = "between"
 
-    def suspects(self) -> Column:
+    def is_broken(self) -> Column:
         return ~F.col(self.column).between(self.lowest, self.highest)
 
 
@@ -111,82 +116,82 @@ class Rule(Check):
     broken_if: str
     kind = "rule"
 
-    def suspects(self) -> Column:
+    def is_broken(self) -> Column:
         return F.expr(self.broken_if)
 
 
 @dataclass(frozen=True)
-class ValueCheck(Check):
-    """A check whose verdict is about a value rather than a single row."""
-
-    counts_values = True
-
-    def suspects(self) -> Column:
-        return F.isnotnull(self.column)
-
-    def value(self) -> Column:
-        return F.col(self.column).cast("string")
-
-    def grouping(self) -> tuple[str, ...]:
-        return (self.column,)
-
-    def failing_rows(self, relations: Relations) -> DataFrame:
-        grouped = super().failing_rows(relations).groupBy(*self.grouping())
-        return grouped.agg(F.expr("count(*) AS n_records")).where(f"n_records >= {self.min_rows}")
-
-
-@dataclass(frozen=True)
-class AcceptedValues(ValueCheck):
-    """Values are compared exactly: case and spaces matter."""
+class AcceptedValues(Check):
+    """Each distinct value outside the list is one failure. Case and spaces matter."""
 
     values: tuple[Any, ...]
     kind = "accepted_values"
 
-    def suspects(self) -> Column:
+    def is_broken(self) -> Column:
         return ~F.col(self.column).isin(*self.values)
 
+    def failing_rows(self, relations: Relations) -> DataFrame:
+        return _tally(super().failing_rows(relations), self.column)
+
 
 @dataclass(frozen=True)
-class Unique(ValueCheck):
+class Unique(Check):
+    """Each value that several rows hold is one failure."""
+
     kind = "unique"
-    min_rows = 2
 
+    def failing_rows(self, relations: Relations) -> DataFrame:
+        filled = relations[self.model].where(F.isnotnull(self.column))
+        return _tally(filled, self.column).where("n_records > 1")
 
-@dataclass(frozen=True)
-class UniqueTogether(Unique):
-    """`column` and `others` must identify a row. Here a null is a value like any other."""
 
-    others: tuple[str, ...]
-    kind = "unique_together"
+@dataclass(frozen=True)
+class UniqueTogether(Check):
+    """`parts` must identify a row, a null being a value; `column` names their surrogate key.
 
-    def suspects(self) -> Column:
-        return F.lit(True)
+    Keys are equal exactly where their parts are. Grouping by the parts shuffles a fraction of the
+    bytes, and only the repeated ones are hashed.
+    """
 
-    def value(self) -> Column:
-        return row_json(*self.grouping())
+    parts: tuple[str, ...]
+    kind = "unique"
 
-    def grouping(self) -> tuple[str, ...]:
-        return (self.column, *self.others)
+    def failing_rows(self, relations: Relations) -> DataFrame:
+        repeated = _tally(relations[self.model], *self.parts).where("n_records > 1")
+        return repeated.select(surrogate_key(*self.parts).alias(self.column), "*")
 
 
 @dataclass(frozen=True)
-class Relationship(ValueCheck):
+class Relationship(Check):
     """Every value must occur in `parent_column` of `parent`. Each orphaned row is a failure."""
 
     parent: str
     parent_column: str
     kind = "relationships"
-    counts_values = False
 
     @property
     def reads(self) -> tuple[str, ...]:
         return (self.model, self.parent)
 
+    def orphans(self, relations: Relations) -> DataFrame:
+        """Each value without a parent, and its `n_records`. Both sides shrink before they meet."""
+        values = _tally(relations[self.model].where(F.isnotnull(self.column)), self.column)
+        return values.join(self._parent_keys(relations).distinct(), self.column, "left_anti")
+
+    def count_failures(self, relations: Relations) -> int:
+        return self.orphans(relations).agg(F.sum("n_records")).first()[0] or 0
+
     def failing_rows(self, relations: Relations) -> DataFrame:
-        children = relations[self.model].where(self.suspects())
-        parent_keys = relations[self.parent].select(F.col(self.parent_column).alias(self.column))
-        known = count_copies(parent_keys, self.column)
-        return children.join(known, self.column, "left_anti").select(*children.columns)
+        flagged = self.flag(relations[self.model], "_orphan", relations)
+        return flagged.where("_orphan").drop("_orphan")
+
+    def flag(self, rows: DataFrame, name: str, relations: Relations) -> DataFrame:
+        known = count_copies(self._parent_keys(relations), self.column).toDF(self.column, "_known")
+        orphan = F.isnotnull(self.column) & F.isnull("_known")
+        return rows.join(known, self.column, "left").select(*rows.columns, orphan.alias(name))
+
+    def _parent_keys(self, relations: Relations) -> DataFrame:
+        return relations[self.parent].select(F.col(self.parent_column).alias(self.column))
 
 
 @dataclass(frozen=True)
@@ -203,60 +208,19 @@ def worst(outcomes: Iterable[Outcome]) -> str:
     return max((outcome.status for outcome in outcomes), key=STATUSES.index, default="pass")
 
 
-def failing_values(checks: Sequence[Check], relations: Relations) -> DataFrame:
-    """One row per check and failing value: `check` (its index), `value` and `n_records`.
+def evaluate(spark: SparkSession, checks: Sequence[Check], relations: Relations) -> list[Outcome]:
+    """Run all checks side by side, each to its end whatever the others find."""
+    frames = {name: relations[name] for check in checks for name in check.reads}
+    counts = concurrently(spark, [partial(check.count_failures, frames) for check in checks])
+    return [Outcome(check, count) for check, count in zip(checks, counts, strict=True)]
 
-    Every table is scanned once, and each of its rows gives one small record per check that
-    suspects it. A parent's keys join the same records, flagged, so a relationship needs no join.
-    Spark sums the records before it shuffles them, which makes hot values harmless. A check that
-    needs no value has one row, with a null value.
-    """
-    records: dict[str, list[tuple[int, Column, Column, bool]]] = defaultdict(list)
-    for index, check in enumerate(checks):
-        records[check.model].append((index, check.suspects(), check.value(), False))
-        if isinstance(check, Relationship):
-            key = F.col(check.parent_column)
-            records[check.parent].append((index, key.isNotNull(), key.cast("string"), True))
-
-    scans = []
-    for name, of_table in records.items():
-        cells = [F.lit(cell) for record in of_table for cell in record]
-        stacked = F.stack(F.lit(len(of_table)), *cells)
-        scans.append(relations[name].select(stacked.alias("check", "suspect", "value", "parent")))
-
-    min_rows = F.lit([check.min_rows for check in checks])[F.col("check")]
-    return (
-        union_all(scans)
-        .where("suspect")
-        .groupBy("check", "value")
-        .agg(F.expr("count(*) AS n_records"), F.expr("bool_or(parent) AS has_parent"))
-        .where(~F.col("has_parent") & (F.col("n_records") >= min_rows))
-        .drop("has_parent")
-    )
-
-
-def evaluate(checks: Sequence[Check], relations: Relations) -> list[Outcome]:
-    """Run every check, whatever the others find."""
-    if not checks:
-        return []
-    tally = failing_values(checks, relations).groupBy("check").agg(F.count("*"), F.sum("n_records"))
-    found = {
-        index: values if checks[index].counts_values else rows
-        for index, values, rows in tally.collect()
-    }
-    return [Outcome(check, found.get(index, 0)) for index, check in enumerate(checks)]
-
-
-def log_outcomes(outcomes: Iterable[Outcome]) -> None:
-    """Log every warning and error."""
-    for outcome in outcomes:
-        if outcome.status != "pass":
-            check = outcome.check
-            level = logging.ERROR if outcome.status == "error" else logging.WARNING
-            log.log(
-                level, "%s.%s: %d failures of %s",
-                check.model, check.column, outcome.failures, check.kind,
-            )
+
+def worst_status(checks: Mapping[str, Check]) -> Column:
+    """The status of a row that holds each check's failure count in the column of that name."""
+    errors = [f"{name} > {c.error_above}" for name, c in checks.items() if c.severity == "error"]
+    warnings = [f"{name} > {check.warn_above}" for name, check in checks.items()]
+    error, warning = (" OR ".join(["false", *conditions]) for conditions in (errors, warnings))
+    return F.expr(f"CASE WHEN {error} THEN 'error' WHEN {warning} THEN 'warn' ELSE 'pass' END")
 
 
 def missing_values(rows: DataFrame, required: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -38,8 +39,8 @@ class DailyTable:
     """A table partitioned by `event_day`, from `begin` on.
 
     Neighbouring days are built together, up to `days_per_commit` of them, so that the sources are
-    scanned once and not once per day. Each commit notes which run built which day. A run that is
-    started again under the same id therefore builds only the days it had not finished.
+    scanned once and not once per day. Each commit notes the days that its run has yet to build.
+    When a stopped run is started again, it builds only those.
     """
 
     table: Table
@@ -48,45 +49,58 @@ class DailyTable:
     days_per_commit: int = 62
 
     @property
-    def built_by(self) -> dict[date, str]:
-        """The id of the run that last finished each day, whether or not the day has rows."""
-        return {date.fromisoformat(day): run for day, run in self.table.marks.get("days", {}).items()}
+    def finished(self) -> dict[date, int]:
+        """Each finished day, with or without rows, and a number that changes when it is rebuilt."""
+        days = self.table.marks.get("days", {})
+        return {date.fromisoformat(day): build for day, build in days.items()}
+
+    @property
+    def unfinished(self) -> list[date]:
+        """The days that the last run did not get to."""
+        return [date.fromisoformat(day) for day in self.table.marks.get("unfinished", [])]
 
     def due_days(self, run_day: date) -> list[date]:
         """The run day, `lookback` days before it for late rows, and any day never built."""
-        built = self.built_by
+        built = self.finished
         days = days_from(self.begin, run_day)
         return [day for day in days if day not in built or (run_day - day).days <= self.lookback]
 
-    def run(self, build: BuildDays, run_day: date, run_id: str, full_refresh: bool = False) -> None:
+    def run(self, build: BuildDays, run_day: date, full_refresh: bool = False) -> None:
         """The regular run. A full refresh is refused: it would redo all history by accident."""
         if full_refresh:
             raise ValueError(f"{self.table.path} is never refreshed in full; backfill a range")
-        self._rebuild(build, self.due_days(run_day), run_id)
+        if run_day < self.begin:
+            raise ValueError(f"cannot run on {run_day} for a table that begins on {self.begin}")
+        self._rebuild(build, self.due_days(run_day), f"run {run_day}")
 
-    def backfill(self, build: BuildDays, first: date, last: date, run_id: str) -> None:
+    def backfill(self, build: BuildDays, first: date, last: date) -> None:
         """Replace the days `first` through `last` and no others."""
         if not self.begin <= first <= last:
             raise ValueError(f"cannot backfill {first} to {last} of a table begun on {self.begin}")
-        self._rebuild(build, days_from(first, last), run_id)
+        self._rebuild(build, days_from(first, last), f"backfill {first} {last}")
 
     def follow(self, upstream: DailyTable) -> None:
         """Copy the days that `upstream` has finished since they were last copied.
 
         Only those days' folders are read, and they need no shuffle: they are already laid out.
         """
-        copied, finished = self.built_by, upstream.built_by
-        behind = [day for day, run in finished.items() if day >= self.begin and copied.get(day) != run]
+        copied, built = self.finished, upstream.finished
+        behind = [day for day in built if day >= self.begin and copied.get(day) != built[day]]
         for days in stretches(behind, self.days_per_commit):
             rows = upstream.table.read_partitions(DAY, days)
-            self._commit(rows, {day: finished[day] for day in days})
-
-    def _rebuild(self, build: BuildDays, due: list[date], run_id: str) -> None:
-        built = self.built_by
-        unfinished = [day for day in due if built.get(day) != run_id]
-        for days in stretches(unfinished, self.days_per_commit):
-            self._commit(gathered_by(build(days[0], days[-1]), DAY), dict.fromkeys(days, run_id))
-
-    def _commit(self, rows: DataFrame, runs: dict[date, str]) -> None:
-        progress = {day.isoformat(): run for day, run in (self.built_by | runs).items()}
-        self.table.replace_partitions(rows, DAY, emptied=runs, days=progress)
+            self._commit(rows, {day: built[day] for day in days})
+
+    def _rebuild(self, build: BuildDays, due: list[date], request: str) -> None:
+        if self.table.marks.get("request") == request and self.unfinished:
+            due = self.unfinished
+        for days in stretches(due, self.days_per_commit):
+            self._commit(
+                gathered_by(build(days[0], days[-1]), DAY),
+                dict.fromkeys(days, self.table.version + 1),
+                request=request,
+                unfinished=[day.isoformat() for day in due if day > days[-1]],
+            )
+
+    def _commit(self, rows: DataFrame, builds: dict[date, int], **marks: Any) -> None:
+        progress = {day.isoformat(): build for day, build in (self.finished | builds).items()}
+        self.table.replace_partitions(rows, DAY, emptied=builds, days=progress, **marks)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.keys import surrogate_key
-from starmill.operators.merge import BucketedTable, latest_per_key
+from starmill.operators.merge import BucketedTable, ChangeFeed
 from starmill.operators.spines import date_spine
 
 
@@ -31,59 +31,65 @@ def advance(open_versions: DataFrame, offered: DataFrame, key: str) -> DataFrame
     )
 
 
-def take_snapshot(
-    store: BucketedTable, rows: DataFrame, updated_at: str, tie_breaker: str, **marks: Any
-) -> None:
-    """Record each key's latest row in the history table. Keys absent from `rows` stay open.
+def take_snapshot(store: BucketedTable, changes: DataFrame, feed: ChangeFeed, **marks: Any) -> None:
+    """Record each key's latest row in the history table. Keys absent from `changes` stay open.
 
     Only open versions in the touched buckets are read; closed ones are written once and left.
     """
-    key = store.key
-    usable = rows.dropna(subset=[key, updated_at])
-    changed_at = F.col(updated_at)
-    offered = latest_per_key(usable, [key], [updated_at, tie_breaker]).drop(tie_breaker).withColumns(
-        {
-            "scd_id": surrogate_key(key, updated_at, separator="|"),
-            "updated_at": changed_at,
-            "valid_from": changed_at,
-            "valid_to": F.lit(None).cast(rows.schema[updated_at].dataType),
-        }
-    )
+    usable = changes.where(feed.is_usable)
+    changed_at = F.col(feed.updated_at)
+    version = {
+        "scd_id": surrogate_key(feed.key, feed.updated_at, separator="|"),
+        "updated_at": changed_at,
+        "valid_from": changed_at,
+        "valid_to": F.lit(None).cast(changes.schema[feed.updated_at].dataType),
+    }
+    offered = feed.latest(usable).drop(feed.tie_breaker).withColumns(version)
     buckets = store.buckets_of(usable)
-    versions = advance(store.read(buckets), offered, key) if store.table.exists else offered
+    versions = advance(store.read(buckets), offered, feed.key) if store.table.exists else offered
     store.write(versions, buckets, settled=F.isnotnull("valid_to"), **marks)
 
 
-def chain_versions(versions: DataFrame, key: str) -> DataFrame:
-    """End each version where the key's next one starts, whatever order they arrived in.
+def chain_versions(versions: DataFrame, feed: ChangeFeed) -> DataFrame:
+    """Start each version at its change time and end it where the key's next one starts.
 
-    The input has one row per key and `valid_from`, so a key's window is bounded by the calendar.
+    The input has one row per key and change date, so a key's window is bounded by the calendar.
     """
-    in_order = Window.partitionBy(key).orderBy("valid_from")
-    return versions.withColumn("valid_to", F.lead("valid_from").over(in_order))
+    in_order = Window.partitionBy(feed.key).orderBy(feed.updated_at)
+    changed_at = F.col(feed.updated_at)
+    return versions.withColumns(
+        {"valid_from": changed_at, "valid_to": F.lead(changed_at).over(in_order)}
+    )
+
+
+def fit_into_history(
+    store: BucketedTable, changes: DataFrame, feed: ChangeFeed, **marks: Any
+) -> None:
+    """Keep one version per key and change date. A late change splits the version it falls into."""
+    usable = changes.where(feed.is_usable)
+    buckets = store.buckets_of(usable)
+    versions = feed.latest(store.with_stored(usable, buckets), feed.updated_at)
+    store.write(chain_versions(versions, feed), buckets, **marks)
 
 
-def replay_snapshots(
-    rows: DataFrame, key: str, updated_at: str, tie_breaker: str, load: str
-) -> DataFrame:
+def replay_snapshots(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
     """The versions that `take_snapshot` would record load after load, in a single pass."""
-    offered = latest_per_key(
-        rows.dropna(subset=[key, updated_at]), [key, load], [updated_at, tie_breaker]
+    earlier_loads = (
+        Window.partitionBy(feed.key).orderBy(feed.load).rowsBetween(Window.unboundedPreceding, -1)
     )
-    earlier_loads = Window.partitionBy(key).orderBy(load).rowsBetween(Window.unboundedPreceding, -1)
     opened = (
-        offered.withColumn("_open_since", F.max(updated_at).over(earlier_loads))
-        .where(f"_open_since IS NULL OR {updated_at} > _open_since")
-        .withColumn("valid_from", F.col(updated_at))
-        .drop("_open_since", tie_breaker, load)
+        feed.latest(changes.where(feed.is_usable), feed.load)
+        .withColumn("_open_since", F.max(feed.updated_at).over(earlier_loads))
+        .where(f"_open_since IS NULL OR {feed.updated_at} > _open_since")
+        .drop("_open_since", feed.tie_breaker, feed.load)
     )
-    return chain_versions(opened, key)
+    return chain_versions(opened, feed)
 
 
-def as_of(history: DataFrame, moment: Column) -> DataFrame:
-    """The version of each key that was valid at `moment`."""
-    ended = F.coalesce(F.col("valid_to") <= moment, F.lit(False))
-    return history.where((F.col("valid_from") <= moment) & ~ended)
+def as_of(history: DataFrame, day: date) -> DataFrame:
+    """The version of each key that was valid on `day`."""
+    ended = F.coalesce(F.col("valid_to") <= day, F.lit(False))
+    return history.where((F.col("valid_from") <= day) & ~ended)
 
 
 def daily_counts(history: DataFrame, column: str, first: date, last: date) -> DataFrame:
@@ -94,7 +100,7 @@ def daily_counts(history: DataFrame, column: str, first: date, last: date) -> Da
     """
     steps = (
         history.select(column, F.expr("stack(2, valid_from, 1, valid_to, -1) AS (day, step)"))
-        .where(F.col("day") <= F.lit(last))
+        .where(F.col("day") <= last)
         .groupBy(column, F.greatest("day", F.lit(first)).alias("day"))
         .agg(F.sum("step").alias("step"))
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -25,30 +26,48 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
     others = [name for name in rows.columns if name not in key]
     latest = F.max_by(F.struct(*others), F.struct(*order_by)).alias("_latest")
     picked = [name if name in key else f"_latest.{name}" for name in rows.columns]
-    return rows.groupBy(*key).agg(latest).select(*picked)
+    return rows.groupBy(*key).agg(latest).selectExpr(*picked)
 
 
-def upsert(stored: DataFrame, changes: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
-    """The latest row per key from both sides, in the columns of `changes`.
+@dataclass(frozen=True)
+class ChangeFeed:
+    """The columns of a feed that say what changed, when, and in which load it was delivered.
 
-    A column that only `changes` has is null in the stored rows that stay.
+    Of two changes with the same key and time, the one with the higher `tie_breaker` is the later.
     """
-    both = stored.unionByName(changes, allowMissingColumns=True).select(*changes.columns)
-    return latest_per_key(both, [key], order_by)
+
+    key: str
+    updated_at: str
+    tie_breaker: str
+    load: str
+
+    @property
+    def is_usable(self) -> Column:
+        """A change without a key or a time cannot be placed, and is ignored."""
+        return F.expr(f"{self.key} IS NOT NULL AND {self.updated_at} IS NOT NULL")
+
+    def latest(self, changes: DataFrame, *per: str) -> DataFrame:
+        """The last change of each key, or of each key and value of the columns `per`."""
+        return latest_per_key(changes, [self.key, *per], [self.updated_at, self.tie_breaker])
+
+    def loads_after(self, changes: DataFrame, last: int | None) -> list[int]:
+        """The numbers of the loads that follow `last`, in order."""
+        waiting = changes if last is None else changes.where(F.col(self.load) > last)
+        return sorted(row[0] for row in waiting.select(self.load).distinct().collect())
 
 
 class BucketedTable:
     """A table split by a whole-number key, so that a merge rewrites only the buckets it touches.
 
-    Runs of `keys_per_bucket` consecutive keys share a bucket, and the runs go to the buckets in
-    turn. Changes tend to concern recent keys and so touch few buckets. Both numbers are fixed
-    when the table is created.
+    Runs of `keys_per_run` consecutive keys share a bucket, and the runs go to the buckets in
+    turn. Changes tend to concern recent keys and so touch few buckets. A bucket is a folder, not
+    a task: a large one is written by many. Both numbers are fixed when the table is created.
     """
 
-    def __init__(self, table: Table, key: str, keys_per_bucket: int = 1 << 22, buckets: int = 4096):
+    def __init__(self, table: Table, key: str, keys_per_run: int = 1 << 22, buckets: int = 256):
         self.table = table
         self.key = key
-        self._layout = table.marks.get("layout", [keys_per_bucket, buckets])
+        self._layout = table.marks.get("layout", [keys_per_run, buckets])
 
     @property
     def bucket(self) -> Column:
@@ -63,6 +82,12 @@ class BucketedTable:
             return self.table.read().drop(BUCKET)
         return self.table.read_partitions(BUCKET, buckets).drop(BUCKET)
 
+    def with_stored(self, rows: DataFrame, buckets: Collection[int] | None) -> DataFrame:
+        """`rows` and the stored rows of `buckets`, in the columns of `rows`."""
+        if not self.table.exists:
+            return rows
+        return rows.unionByName(self.read(buckets), allowMissingColumns=True).select(rows.columns)
+
     def write(
         self,
         rows: DataFrame,
@@ -72,8 +97,8 @@ class BucketedTable:
     ) -> None:
         """Replace `buckets`, or all of them if None, with `rows`.
 
-        Rows for which `settled` is true never change again. They go to a partition of their own
-        that no later merge reads or rewrites.
+        Rows for which `settled` is true never change again. They go to a bucket of their own,
+        numbered below zero, that no later merge reads or rewrites.
         """
         target = self.bucket
         if settled is not None:
@@ -84,51 +109,57 @@ class BucketedTable:
         self.table.replace_partitions(placed, BUCKET, buckets, layout=self._layout, **marks)
 
 
+def merge_changes(store: BucketedTable, changes: DataFrame, feed: ChangeFeed, **marks: Any) -> None:
+    """Keep each key's latest row, however late or often its changes arrive."""
+    usable = changes.where(feed.is_usable)
+    buckets = store.buckets_of(usable)
+    store.write(feed.latest(store.with_stored(usable, buckets)), buckets, **marks)
+
+
 class IncrementalTable:
     """Current rows, kept by taking from each load only what is newer than all stored rows.
 
-    The cut-off is the table's latest `updated_at` (a date, zone-free timestamp or number). A row
+    The cut-off is the table's latest change time (a date, zone-free timestamp or number). A row
     that arrives late, or carries the cut-off itself, is therefore lost until a full refresh.
     """
 
-    def __init__(self, store: BucketedTable, updated_at: str, tie_breaker: str):
+    def __init__(self, store: BucketedTable, feed: ChangeFeed):
         self.store = store
-        self.updated_at = updated_at
-        self.tie_breaker = tie_breaker
+        self.feed = feed
 
     @property
     def watermark(self) -> str | None:
         return self.store.table.marks.get("watermark")
 
-    def load(self, rows: DataFrame, full_refresh: bool = False, **marks: Any) -> None:
+    def load(self, changes: DataFrame, full_refresh: bool = False, **marks: Any) -> None:
         """Merge one load. The table takes on the load's columns, all but the tie breaker.
 
-        With `full_refresh`, `rows` is the whole source and the stored rows are discarded.
+        With `full_refresh`, `changes` is the whole feed and the stored rows are discarded.
         """
-        store, key = self.store, self.store.key
-        fresh = full_refresh or not store.table.exists
-        watermark = None if fresh else self.watermark
-        taken = rows.dropna(subset=[key, self.updated_at])
+        store, feed = self.store, self.feed
+        watermark = None if full_refresh else self.watermark
+        taken = changes.where(feed.is_usable)
         if watermark is not None:
-            cut_off = F.lit(watermark).cast(rows.schema[self.updated_at].dataType)
-            taken = taken.where(F.col(self.updated_at) > cut_off)
+            cut_off = F.lit(watermark).cast(changes.schema[feed.updated_at].dataType)
+            taken = taken.where(F.col(feed.updated_at) > cut_off)
 
-        newest = dict(taken.groupBy(store.bucket).agg(F.max(self.updated_at)).collect())
+        newest = dict(taken.groupBy(store.bucket).agg(F.max(feed.updated_at)).collect())
         if newest:
             watermark = str(max(newest.values()))
-        columns = rows.drop(self.tie_breaker)
-        buckets = None if full_refresh or self._columns_change(columns) else list(newest)
-        stored = taken.limit(0) if fresh else store.read(buckets)
-        merged = upsert(stored, taken, key, [self.updated_at, self.tie_breaker])
-        store.write(merged.drop(self.tie_breaker), buckets, watermark=watermark, **marks)
+        rewrite_all = full_refresh or self._columns_change(changes.drop(feed.tie_breaker))
+        buckets = None if rewrite_all else list(newest)
+        merged = feed.latest(taken if full_refresh else store.with_stored(taken, buckets))
+        store.write(merged.drop(feed.tie_breaker), buckets, watermark=watermark, **marks)
 
     def _columns_change(self, wanted: DataFrame) -> bool:
         """If so, every bucket is rewritten, so that a dropped column's values cannot come back."""
-        if not self.store.table.exists:
+        table = self.store.table
+        if not table.exists:
             return False
-        stored = {(f.name, f.dataType) for f in self.store.table.schema if f.name != BUCKET}
-        incoming = {(f.name, f.dataType) for f in wanted.schema}
-        if stored != incoming:
-            added, removed = (sorted(name for name, _ in side) for side in (incoming - stored, stored - incoming))
-            log.info("%s: adding columns %s, removing %s", self.store.table.path, added, removed)
-        return stored != incoming
+        stored = {(field.name, field.dataType) for field in table.schema if field.name != BUCKET}
+        incoming = {(field.name, field.dataType) for field in wanted.schema}
+        added = sorted(name for name, _ in incoming - stored)
+        removed = sorted(name for name, _ in stored - incoming)
+        if added or removed:
+            log.info("%s: adding columns %s, removing %s", table.path, added, removed)
+        return bool(added or removed)

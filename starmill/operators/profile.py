@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmill.functions.dates import hours_between, timestamp
+from starmill.functions.keys import quoted
 from starmill.operators.joins import union_all
-
-# Distinct values are estimated with 2**14 registers: a standard error under 1 percent.
-SKETCH_BITS = 14
+from starmill.operators.sketches import sketch_sql
 
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -21,15 +20,18 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     reports = []
     for table, rows in tables.items():
         columns = [
-            f"""struct('{table}' AS table_name, '{name}' AS column_name, {position} AS position,
-                '{data_type}' AS data_type, count(*) AS row_count,
-                count(*) - count(`{name}`) AS null_count,
-                hll_sketch_estimate(hll_sketch_agg(
-                    IF(`{name}` IS NULL, NULL, xxhash64(`{name}`)), {SKETCH_BITS})) AS distinct_estimate)"""
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.expr(f"{position} AS position"),
+                F.lit(data_type).alias("data_type"),
+                F.expr("count(*) AS row_count"),
+                F.expr(f"count(*) - count({quoted(name)}) AS null_count"),
+                F.expr(f"hll_sketch_estimate({sketch_sql(name)}) AS distinct_estimate"),
+            )
             for position, (name, data_type) in enumerate(rows.dtypes, start=1)
         ]
-        reports.append(rows.agg(F.expr(f"array({', '.join(columns)}) AS columns")))
-    return union_all(reports).select(F.inline("columns"))
+        reports.append(rows.agg(F.lit(table).alias("table_name"), F.array(columns).alias("report")))
+    return union_all(reports).select("table_name", F.inline("report"))
 
 
 def freshness(

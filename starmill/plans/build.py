@@ -1,4 +1,4 @@
-"""Building the warehouse: one table, all of them, or each only after its parents passed."""
+"""Building the warehouse: all tables at once, or each only after its parents passed."""
 
 from __future__ import annotations
 
@@ -6,10 +6,8 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
-
-from starmill.operators.checks import Check, Outcome, Rule, evaluate, worst
-from starmill.plans.catalog import in_waves, with_descendants
+from starmill.operators.checks import Check, Outcome, evaluate, worst
+from starmill.plans.catalog import Models, in_waves, with_descendants
 from starmill.plans.project import Project
 from starmill.plans.quality import record_outcomes
 from starmill.session import concurrently
@@ -18,30 +16,29 @@ from starmill.sources.tables import Warehouse
 SKIPPED = "skipped"
 
 
-def publish_table(
-    project: Project, warehouse: Warehouse, name: str, run_id: str | None = None
-) -> DataFrame:
-    """Write a model, unless this same run already has, and let its children read the result."""
-    table = warehouse.table(name)
-    if run_id is None or table.marks.get("run_id") != run_id:
-        table.replace(project.for_storage(name), run_id=run_id)
-    project.use(name, table.read())
-    return project[name]
-
-
 def publish_tables(
     project: Project, warehouse: Warehouse, names: Collection[str], run_id: str | None = None
 ) -> None:
-    """Write the stored ones among the named models, side by side where none reads another."""
+    """Write the stored ones among the named models, side by side where none reads another.
+
+    From then on the project reads the written tables. One that the run `run_id` has already
+    written, before it was stopped, is not written again.
+    """
+
+    def publish(name: str) -> None:
+        table = warehouse.table(name)
+        if run_id is None or table.marks.get("run_id") != run_id:
+            table.replace(project.for_storage(name), run_id=run_id)
+        project.use(name, table.read())
+
     stored = [name for name in names if project.models[name].stored]
     for wave in in_waves(project.models, stored):
-        writes = [partial(publish_table, project, warehouse, name, run_id) for name in wave]
-        concurrently(project.spark, writes)
+        concurrently(project.spark, [partial(publish, name) for name in wave])
 
 
-def register_views(project: Project, names: Collection[str]) -> None:
-    """Make the models queryable by name in this session's SQL."""
-    for name in names:
+def register_views(project: Project, names: Collection[str] | None = None) -> None:
+    """Make the named models, or all, queryable by name in this session's SQL."""
+    for name in project.models if names is None else names:
         project[name].createOrReplaceTempView(name)
 
 
@@ -66,32 +63,28 @@ def build_gated(
     that one is built, or not at all if it was skipped.
     """
     built: dict[str, Built] = {}
+    skipped: set[str] = set()
     outcomes: list[Outcome] = []
-    for wave in _check_waves(project, names, checks):
-        errors = [name for name, result in built.items() if result.status == "error"]
-        below_errors = with_descendants(project.models, errors) if stop_on_error else []
-        blocked = [name for name in wave if name in below_errors]
-        built |= dict.fromkeys(blocked, Built(SKIPPED))
-        ready = [name for name in wave if name not in blocked]
+    for wave in in_waves(_waiting_for_checks(project.models, checks), names):
+        ready = [name for name in wave if name not in skipped]
         publish_tables(project, warehouse, ready)
-
-        skipped = {name for name, result in built.items() if result.status == SKIPPED}
-        due = [check for check in checks if check.model in ready and skipped.isdisjoint(check.reads)]
-        # A rule that every row breaks counts the rows in the same scan as the checks.
-        results = evaluate([*due, *(Rule(name, "*", "true") for name in ready)], project)
-        graded, sizes = results[: len(due)], results[len(due) :]
+        due = [c for c in checks if c.model in ready and skipped.isdisjoint(c.reads)]
+        outcomes += evaluate(project.spark, due, project)
+        sizes = concurrently(project.spark, [project[name].count for name in ready])
         for name, size in zip(ready, sizes, strict=True):
-            built[name] = Built(worst(o for o in graded if o.check.model == name), size.failures)
-        outcomes += graded
+            built[name] = Built(worst(o for o in outcomes if o.check.model == name), size)
+            if stop_on_error and built[name].status == "error":
+                skipped |= set(with_descendants(project.models, [name])) - {name}
     record_outcomes(warehouse, outcomes)
-    return {name: built[name] for name in names}
+    return {name: built.get(name, Built(SKIPPED)) for name in names}
 
 
-def _check_waves(project: Project, names: Collection[str], checks: Sequence[Check]) -> list[list[str]]:
-    """Build order in which a model also comes after the models that its checks read."""
-    models = dict(project.models)
+def _waiting_for_checks(models: Models, checks: Sequence[Check]) -> Models:
+    """The models, each also placed after the other models that its checks read."""
+    placed = dict(models)
     for check in checks:
-        others = tuple(name for name in check.reads if name != check.model)
-        if others and check.model in models:
-            models[check.model] = replace(models[check.model], after=models[check.model].after + others)
-    return in_waves(models, names)
+        if check.model in placed:
+            model = placed[check.model]
+            others = tuple(name for name in check.reads if name != check.model)
+            placed[check.model] = replace(model, after=model.after + others)
+    return placed

@@ -13,8 +13,9 @@ from starmill.models import sales
 from starmill.operators.layout import sorted_by
 from starmill.operators.profile import type_mismatches
 from starmill.plans.catalog import MODELS, Models
+from starmill.session import tune_joins
 from starmill.sources.raw import read_source
-from starmill.sources.tables import Warehouse
+from starmill.sources.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +37,7 @@ class Project:
         models: Models = MODELS,
         as_of: datetime | None = None,
     ):
-        self.spark = spark
+        self.spark = tune_joins(spark)
         self.source_dir = source_dir
         self.models = models
         self._published = Warehouse(spark, published_dir) if published_dir else None
@@ -47,8 +48,8 @@ class Project:
         if name not in self._frames:
             if name not in self.models:
                 self._frames[name] = self._source(name)
-            elif self.is_published(name):
-                self._frames[name] = self._published.table(name).read()
+            elif table := self.published(name):
+                self._frames[name] = table.read()
             else:
                 self._frames[name] = self.derive(name)
         return self._frames[name]
@@ -57,9 +58,12 @@ class Project:
         """Let `rows` stand for a source or model in everything that is looked up from now on."""
         self._frames[name] = rows
 
-    def is_published(self, name: str) -> bool:
-        stored = self.models[name].stored and self._published is not None
-        return stored and self._published.table(name).exists
+    def published(self, name: str) -> Table | None:
+        """The model's table in `published_dir`, if there is one."""
+        if self._published is None or not self.models[name].stored:
+            return None
+        table = self._published.table(name)
+        return table if table.exists else None
 
     def derive(self, name: str) -> DataFrame:
         """A model built from its parents, with its types held against the declared ones."""
@@ -78,13 +82,18 @@ class Project:
         return sorted_by(rows, *order) if order else rows
 
     def valid_offers(self) -> DataFrame:
-        return sales.valid_offers(self["stg_part_suppliers"], self["stg_parts"], self["stg_suppliers"])
-
-    def line_fact_sales(self, *by: str) -> DataFrame:
-        """The cheapest source of the line facts' net amounts per order and `by`."""
-        if self.is_published("fct_order_items"):
-            return self["fct_order_items"]
-        return sales.line_fact_sales(self["stg_orders"], self["stg_line_items"], self.valid_offers(), by)
+        parts, suppliers = self["stg_parts"], self["stg_suppliers"]
+        return sales.valid_offers(self["stg_part_suppliers"], parts, suppliers)
+
+    def for_net_sales(self) -> Project:
+        """Prepare for reports that only sum the line facts' net amount.
+
+        Unless the line facts are published, `sales.line_fact_sales` takes their place.
+        """
+        if not self.published("fct_order_items"):
+            orders, lines = self["stg_orders"], self["stg_line_items"]
+            self.use("fct_order_items", sales.line_fact_sales(orders, lines, self.valid_offers()))
+        return self
 
     def _source(self, name: str) -> DataFrame:
         rows = read_source(self.spark, self.source_dir, name)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -12,12 +13,20 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import timestamp
 from starmill.functions.keys import row_json, surrogate_key
-from starmill.operators.checks import Check, Outcome, Relations, evaluate, log_outcomes
+from starmill.operators.checks import Check, Outcome, Relations
 from starmill.operators.joins import union_all
 from starmill.session import concurrently, local_frame
 from starmill.sources.tables import Warehouse
 
-OUTCOME_SCHEMA = "model string, column_name string, check_name string, failures bigint, status string"
+log = logging.getLogger(__name__)
+
+LOG_LEVELS = {"pass": logging.DEBUG, "warn": logging.WARNING, "error": logging.ERROR}
+
+OUTCOME_SCHEMA = """
+    model string, column_name string, check_name string, failures bigint, status string"""
+HISTORY_SCHEMA = """
+    sk_id string, test_name string, model_name string, test_failures_json string,
+    _timestamp timestamp_ntz"""
 
 # The environment of a developer's own runs, which leave no history.
 DEFAULT_ENVIRONMENT = "default"
@@ -25,8 +34,9 @@ DEFAULT_ENVIRONMENT = "default"
 
 def record_outcomes(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> DataFrame:
     """Log the outcomes, add them to the table `check_results` as one numbered run, return them."""
-    log_outcomes(outcomes)
     rows = [(o.check.model, o.check.column, o.check.kind, o.failures, o.status) for o in outcomes]
+    for *details, status in rows:
+        log.log(LOG_LEVELS[status], "%s.%s: %s has %d failures", *details)
     report = local_frame(warehouse.spark, rows, OUTCOME_SCHEMA)
     results = warehouse.table("check_results")
     run = results.version + 1
@@ -49,7 +59,7 @@ class Gate:
         """Evaluate the checks one after another, and none after the first that fails."""
         failures: list[int] = []
         for check in checks:
-            failures.append(evaluate([check], relations)[0].failures)
+            failures.append(check.count_failures(relations))
             if failures[-1]:
                 break
         return cls(tuple(failures))
@@ -59,13 +69,17 @@ class Gate:
         return not any(self.failures)
 
     @property
-    def messages(self) -> list[str]:
-        verdicts = ("FAIL" if count else "PASS" for count in self.failures)
-        return [f"TEST {position}: {verdict}" for position, verdict in enumerate(verdicts, start=1)]
+    def verdicts(self) -> list[tuple[int, int, str]]:
+        """Each check's position, failure count and message."""
+        return [
+            (position, count, f"TEST {position}: {'FAIL' if count else 'PASS'}")
+            for position, count in enumerate(self.failures, start=1)
+        ]
 
     def require_passed(self) -> None:
         if not self.passed:
-            raise GateClosed(self.messages[-1])
+            *_, message = self.verdicts[-1]
+            raise GateClosed(message)
 
 
 @dataclass(frozen=True)
@@ -86,8 +100,7 @@ def store_findings(warehouse: Warehouse, findings: Sequence[Finding]) -> list[Fi
     """Replace the table `failures/<name>` of each check, and return the findings as stored."""
 
     def store(finding: Finding) -> Finding:
-        table = warehouse.table(f"failures/{finding.name}").replace(finding.rows)
-        return Finding(finding.name, finding.model, table.read())
+        return replace(finding, rows=warehouse.publish(f"failures/{finding.name}", finding.rows))
 
     return concurrently(warehouse.spark, [partial(store, finding) for finding in findings])
 
@@ -114,10 +127,16 @@ def centralize(
             for finding in findings
         ]
     ).withColumn("_timestamp", timestamp(run_time))
-    central = warehouse.table("test_failure_central").replace(rows).read()
+    central = warehouse.publish("test_failure_central", rows)
 
     history, run = warehouse.table("test_failure_history"), run_time.isoformat()
     if environment != DEFAULT_ENVIRONMENT and run not in history.parts:
         key = surrogate_key("test_name", "test_failures_json", "_timestamp")
         history.put(run, central.select(key.alias("sk_id"), "*"))
     return central
+
+
+def read_failure_history(warehouse: Warehouse) -> DataFrame:
+    """The failing rows of all runs outside the default environment; none before the first."""
+    history = warehouse.table("test_failure_history")
+    return history.read() if history.exists else local_frame(warehouse.spark, [], HISTORY_SCHEMA)

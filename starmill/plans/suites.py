@@ -10,18 +10,36 @@ from starmill.operators.checks import (
     NotNull,
     Relationship,
     Unique,
+    UniqueTogether,
 )
 
+# The surrogate keys, and the columns that each is derived from.
+KEY_PARTS = {
+    "order_item_key": ("order_key", "line_number"),
+    "part_supplier_key": ("part_key", "supplier_key"),
+}
+
+
+def unique(model: str, column: str, severity: str = "error") -> Check:
+    if column in KEY_PARTS:
+        return UniqueTogether(model, column, KEY_PARTS[column], severity=severity)
+    return Unique(model, column, severity=severity)
+
 
 def primary_key(model: str, column: str, severity: str = "error") -> tuple[Check, Check]:
-    return Unique(model, column, severity=severity), NotNull(model, column, severity=severity)
+    return unique(model, column, severity), NotNull(model, column, severity=severity)
+
 
+ORDER_CUSTOMERS = Relationship("src_orders", "o_custkey", "src_customer", "c_custkey")
+LINE_ORDERS = Relationship("src_lineitem", "l_orderkey", "src_orders", "o_orderkey")
+LINE_PARTS = Relationship("src_lineitem", "l_partkey", "src_part", "p_partkey")
+LINE_SUPPLIERS = Relationship("src_lineitem", "l_suppkey", "src_supplier", "s_suppkey")
 
 SOURCE_RELATIONSHIPS = (
-    Relationship("src_orders", "o_custkey", "src_customer", "c_custkey"),
-    Relationship("src_lineitem", "l_orderkey", "src_orders", "o_orderkey"),
-    Relationship("src_lineitem", "l_partkey", "src_part", "p_partkey"),
-    Relationship("src_lineitem", "l_suppkey", "src_supplier", "s_suppkey"),
+    ORDER_CUSTOMERS,
+    LINE_ORDERS,
+    LINE_PARTS,
+    LINE_SUPPLIERS,
     Relationship("src_partsupp", "ps_partkey", "src_part", "p_partkey"),
     Relationship("src_partsupp", "ps_suppkey", "src_supplier", "s_suppkey"),
     Relationship("src_supplier", "s_nationkey", "src_nation", "n_nationkey"),
@@ -40,7 +58,10 @@ RETURN_FLAGS = AcceptedValues(
     error_above=10_000,
 )
 REGIONS = AcceptedValues(
-    "dim_customers", "region", ("AFRICA", "MIDDLE EAST", "ASIA", "EUROPE", "AMERICA"), severity="warn"
+    "dim_customers",
+    "region",
+    ("AFRICA", "MIDDLE EAST", "ASIA", "EUROPE", "AMERICA"),
+    severity="warn",
 )
 
 ORDER_TOTALS = NonNegative("stg_orders", "total_price")
@@ -100,5 +121,41 @@ GATE_CHECKS = (
     NonNegative("src_lineitem", "l_quantity"),
     NonNegative("src_partsupp", "ps_supplycost"),
     NonNegative("src_orders", "o_totalprice"),
-    Relationship("src_lineitem", "l_orderkey", "src_orders", "o_orderkey"),
+    LINE_ORDERS,
 )
+
+# The source checks that are applied to order lines as they arrive, by the name of their count.
+ARRIVING_LINE_CHECKS = {
+    "unknown_order": LINE_ORDERS,
+    "unknown_part": LINE_PARTS,
+    "unknown_supplier": LINE_SUPPLIERS,
+    "bad_return_flag": RAW_RETURN_FLAGS,
+    "bad_line_status": RAW_LINE_STATUSES,
+}
+
+# The columns without which an order line cannot be used.
+REQUIRED_LINE_COLUMNS = (
+    "l_orderkey",
+    "l_partkey",
+    "l_suppkey",
+    "l_linenumber",
+    "l_quantity",
+    "l_extendedprice",
+)
+
+# The checks whose failing rows are kept, by name, each with the columns to keep of them.
+TRACKED_CHECKS = {
+    "unique_line": (
+        UniqueTogether("src_lineitem", "order_item_key", ("l_orderkey", "l_linenumber")),
+        ("l_orderkey", "l_linenumber", "n_records"),
+    ),
+    "order_has_customer": (ORDER_CUSTOMERS, ("o_orderkey", "o_custkey")),
+    "order_price_non_negative": (
+        NonNegative("src_orders", "o_totalprice"),
+        ("o_orderkey", "o_custkey", "o_totalprice"),
+    ),
+    "supplier_balance_non_negative": (
+        NonNegative("src_supplier", "s_acctbal"),
+        ("s_suppkey", "s_nationkey", "s_acctbal"),
+    ),
+}

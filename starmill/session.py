@@ -16,16 +16,23 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# No result depends on these settings, so jobs also run in a session made elsewhere.
-SETTINGS = {
+# No result depends on any of these settings, so jobs also run in a session made elsewhere.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Adaptive execution splits the partition of a hot join key, even at the price of one more
+# shuffle, and joins without sorting where it has measured that one side's partitions are small.
+JOIN_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -33,8 +40,17 @@ def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or get a session with the recommended settings. `spark-submit` supplies the master."""
-    builder = SparkSession.builder.appName("starmill").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("starmill")
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return tune_joins((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune_joins(spark: SparkSession) -> SparkSession:
+    """Apply those `JOIN_SETTINGS` for which the session's owner has not chosen a value."""
+    for name, value in JOIN_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -49,6 +65,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/starmill-{uuid.uuid4().hex}"
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, into the shared scratch folder.
+
+    Unlike a cache, the copy outlives lost executors, and Spark plans joins by its real size.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType
 ) -> DataFrame:
@@ -65,7 +92,7 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
     """
     if len(actions) <= 1:
         return [action() for action in actions]
-    keep_job_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(keep_job_properties(action)) for action in actions]
+        # Each action gets its own copy of the caller's job group, tags and scheduler pool.
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

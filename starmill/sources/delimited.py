@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions.keys import quoted
+
 
 @dataclass(frozen=True)
 class FieldType:
@@ -64,7 +66,7 @@ def _is_valid(layout: Layout) -> Column:
 def typed_rows(lines: DataFrame, layout: Layout, *keep: str) -> DataFrame:
     """The valid lines after the headers: the layout's columns, then `keep`. Empty means null."""
     fields = [
-        f"try_cast(nullif(_fields[{index}], '') AS {field.data_type}) AS `{name.replace('`', '``')}`"
+        f"try_cast(nullif(get(_fields, {index}), '') AS {field.data_type}) AS {quoted(name)}"
         for index, (name, field) in enumerate(layout.items())
     ]
     valid = lines.where("line_no <> 1").where(_is_valid(layout))
@@ -73,24 +75,24 @@ def typed_rows(lines: DataFrame, layout: Layout, *keep: str) -> DataFrame:
 
 def rejected_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """The other lines after the headers, each with its `reason` and first `bad_field`."""
-    whole = F.col("field_count") == len(layout)
-    positions, reasons = [], []
+    flaw = F.when(F.col("field_count") != len(layout), _flaw("field_count", None))
     for index, field in enumerate(layout.values()):
-        reasons.append(f"bad_{field.kind}")
         if field != TEXT:
-            text = F.expr(f"nullif(get(_fields, {index}), '')")
-            positions.append(F.when(~field.fits(text) & text.isNotNull(), index + 1))
-    bad_field = F.when(whole, F.coalesce(*positions, F.lit(None).cast("int")))
-    reason = F.coalesce(F.element_at(F.lit(reasons), F.col("bad_field")), F.lit("field_count"))
+            text = F.get("_fields", index)
+            flaw = flaw.when((text != "") & ~field.fits(text), _flaw(f"bad_{field.kind}", index + 1))
     return (
         lines.where("line_no <> 1")
         .where(~_is_valid(layout))
         .selectExpr("*", "split(line, ',') AS _fields", "size(_fields) AS field_count")
-        .withColumn("bad_field", bad_field)
-        .select("file_name", "line_no", "line", "field_count", reason.alias("reason"), "bad_field")
+        .withColumn("_flaw", flaw)
+        .select("file_name", "line_no", "line", "field_count", "_flaw.*")
     )
 
 
+def _flaw(reason: str, position: int | None) -> Column:
+    return F.struct(F.lit(reason).alias("reason"), F.lit(position).cast("int").alias("bad_field"))
+
+
 def infer_types(lines: DataFrame, group: str) -> DataFrame:
     """For each `group` of files and column, the strictest type that fits all non-empty values.
 

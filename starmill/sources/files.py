@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import Protocol
 
@@ -13,6 +14,8 @@ from starmill.session import local_frame
 # Spark reports file names URL-encoded, except for the plus sign.
 FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
+LINE_SCHEMA = "file_name string, line_no int, line string"
+
 
 class TextFiles(Protocol):
     def listing(self) -> DataFrame:
@@ -33,7 +36,7 @@ class LineTable:
         return self._rows.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
 
     def lines(self, names: Sequence[str] | None = None) -> DataFrame:
-        rows = self._rows.select("file_name", "line_no", "line")
+        rows = numbered(self._rows)
         if names is None:
             return rows
         if not names:
@@ -52,39 +55,44 @@ class TextFolder:
 
     def listing(self) -> DataFrame:
         """Reads no file's content."""
-        landed_at = "convert_timezone(current_timezone(), 'UTC', to_timestamp_ntz(modificationTime))"
+        since_epoch = "make_dt_interval(0, 0, 0, unix_millis(modificationTime) * 0.001)"
+        landed_at = f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch} AS landed_at"
         files = self._spark.read.format("binaryFile").load(self._path)
-        return files.selectExpr(FILE_NAME, f"{landed_at} AS landed_at")
+        return files.selectExpr(FILE_NAME, landed_at)
 
     def lines(self, names: Sequence[str] | None = None) -> DataFrame:
         paths = [self._path] if names is None else [f"{self._path}/{_literal(n)}" for n in names]
-        return number_lines(with_origin(self._spark.read.text(paths)))
+        if not paths:
+            return local_frame(self._spark, [], LINE_SCHEMA)
+        return numbered(_with_origin(self._spark.read.text(paths)))
 
     def stream(self, max_files: int | None = None) -> DataFrame:
-        """The lines of arriving files. Pass each batch to `number_lines`."""
+        """The lines of arriving files. Pass each batch to `numbered`."""
         reader = self._spark.readStream
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        return with_origin(reader.text(self._path))
+        return _with_origin(reader.text(self._path))
 
 
 def _literal(name: str) -> str:
     """The name with the characters escaped that Hadoop would take for a pattern."""
-    return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in name)
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", name)
 
 
-def with_origin(text: DataFrame) -> DataFrame:
+def _with_origin(text: DataFrame) -> DataFrame:
     """Rows of Spark's text source, with the file and the split of it that each was read from."""
     return text.selectExpr(FILE_NAME, "_metadata.file_block_start AS split", "value AS line")
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Number the result of `with_origin` within each file, without giving a file to one task.
+def numbered(lines: DataFrame) -> DataFrame:
+    """`file_name`, `line_no` and `line`. Lines read from a folder get their numbers here.
 
-    A task reads a split from top to bottom, so row ids are consecutive within it, also on a
-    retry. A first pass counts the lines of each split; a line's number is then its place in its
-    split plus the lines of the file's earlier splits.
+    No file is given to one task. A task reads a split from top to bottom, so row ids are
+    consecutive within it, also on a retry. A first pass counts the lines of each split; a line's
+    number is then its place in its split plus the lines of the file's earlier splits.
     """
+    if "line_no" in lines.columns:
+        return lines.select("file_name", "line_no", "line")
     rows = lines.withColumn("row_id", F.monotonically_increasing_id())
     offsets = (
         rows.groupBy("file_name", "split")

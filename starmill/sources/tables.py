@@ -1,10 +1,10 @@
-"""Parquet tables that change in one step or not at all.
+"""Publishing Parquet tables so that they change in one step or not at all.
 
 Overwriting a Parquet folder loses its rows when the job fails half way, and a merge cannot
 overwrite the folder it reads. So every write goes to a new folder, and a short version file,
 renamed into place afterwards, names the folders that make up the table:
 
-    <table>/data/write=<id>/[<column>=<value>/]part-*.parquet
+    <table>/data/write_id=<id>/[<column>=<value>/]part-*.parquet
     <table>/versions/0000000007.json
 
 The version file also holds the job's progress marks, such as the last load taken. Rows and
@@ -21,6 +21,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starmill.functions.keys import quoted
 from starmill.session import local_frame, scratch_folder
 from starmill.sources.filesystem import Folder
 
@@ -56,17 +57,19 @@ class Table:
             return local_frame(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
         folders = [f"{self.path}/data/{self.parts[name]}" for name in names]
-        return reader.parquet(*folders).select(*self.schema.names)
+        return reader.parquet(*folders).selectExpr(*map(quoted, self.schema.names))
 
     def read_partitions(self, column: str, values: Iterable[Any]) -> DataFrame:
         return self.read(f"{column}={value}" for value in values)
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None, **marks: Any) -> Table:
+    def replace(self, rows: DataFrame, **marks: Any) -> Table:
         """Publish `rows` as the whole table."""
-        return self._commit(rows.schema, {"all": self._write(rows, partition_by)}, marks)
+        return self._commit(rows.schema, {"all": self._write(rows)}, marks)
 
-    def put(self, part: str, rows: DataFrame, partition_by: str | None = None, **marks) -> Table:
-        """Add `rows` under a name. A retry under the same name replaces them, never doubles them."""
+    def put(
+        self, part: str, rows: DataFrame, partition_by: str | None = None, **marks: Any
+    ) -> Table:
+        """Add `rows` under a name. A retry under that name replaces them, never doubles them."""
         parts = {**self.parts, part: self._write(rows, partition_by)}
         return self._commit(rows.schema, parts, marks)
 
@@ -88,11 +91,11 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders that this version does not need, for a retention job to clear between runs."""
         used = {path.split("/")[0] for path in self.parts.values()}
-        written = self._folder.names("data/write=*")
+        written = self._folder.names("data/write_id=*")
         return [f"{self.path}/data/{name}" for name in written if name not in used]
 
-    def _write(self, rows: DataFrame, partition_by: str | None) -> str:
-        folder = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
+        folder = f"write_id=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/data/{folder}", partitionBy=partition_by)
         return folder
 
@@ -113,3 +116,7 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}")
+
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table with `rows`, and return them as stored."""
+        return self.table(name).replace(rows).read()

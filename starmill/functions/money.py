@@ -1,4 +1,9 @@
-"""Exact money arithmetic. Spark's decimal casts go half away from zero, as the books do."""
+"""Exact money arithmetic. Halves go away from zero, as they do in the books.
+
+Tables hold decimals. Sums over order lines are worked out in mills, whole thousandths of the
+currency unit, because Spark allocates objects for each decimal operation and none for an integer
+one. Helpers whose names end in `_sql` return SQL text, for use inside other formulas.
+"""
 
 from __future__ import annotations
 
@@ -18,26 +23,33 @@ ACCOUNT_FIELDS = (
 )
 
 
-def money(amount: Column | str) -> Column:
+def money(amount: str) -> Column:
     """A column or SQL expression as an amount with three decimal places."""
-    return (F.expr(amount) if isinstance(amount, str) else amount).cast(MONEY)
+    return F.expr(f"CAST({amount} AS {MONEY})")
 
 
 def total(amount: str, scale: int = 3) -> Column:
-    """The sum of a SQL expression in the widest decimal type; null without values."""
+    """The sum of a column or SQL expression in the widest decimal type; null without values."""
     return F.expr(f"CAST(sum({amount}) AS decimal(38,{scale}))")
 
 
-def compact_total(amount: str, scale: int = 3) -> Column:
-    """`total` of a money column with `scale` places, for aggregates with very many groups.
+def total_from_mills(mills: str, scale: int = 3) -> Column:
+    """`total` of an amount given in mills.
 
-    Spark keeps a decimal sum as a byte array that it decodes for every row. Two integer sums, of
-    the whole units and of the fractions, are much cheaper, and exact up to 9e18 units per group.
+    Whole units and fractions are summed apart, which is exact up to 9e18 units per group.
     """
-    per_unit = 10**scale
-    fractions = f"CAST({amount} * {per_unit} AS bigint)"
-    whole, rest = f"sum({fractions} DIV {per_unit})", f"sum({fractions} % {per_unit})"
-    return F.expr(f"CAST({whole} + {rest} * {Decimal(1) / per_unit:f} AS decimal(38,{scale}))")
+    units, rest = f"sum(({mills}) DIV 1000)", f"sum(({mills}) % 1000)"
+    return F.expr(f"CAST({units} + {rest} * 0.001 AS decimal(38,{scale}))")
+
+
+def hundredths_sql(column: str) -> str:
+    """A decimal with two places as whole hundredths. A double carries 15 digits without loss."""
+    return f"CAST(rint(CAST({column} AS double) * 100) AS bigint)"
+
+
+def quotient_sql(dividend: str, divisor: str | int) -> str:
+    """The whole number nearest to a quotient of whole numbers: trunc(2x) - trunc(x)."""
+    return f"(2 * ({dividend}) DIV ({divisor}) - ({dividend}) DIV ({divisor}))"
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

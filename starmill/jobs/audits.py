@@ -18,9 +18,12 @@ def check_equality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_column_diff(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For each column, how many orders agree and disagree between live table and frozen copy."""
+    """For each column, how many orders agree and disagree between live table and frozen copy.
+
+    Rows of the copy that share a key are exact repeats, and count once.
+    """
     project = Project(spark, source_dir)
-    frozen = project["src_orders_static"].distinct()
+    frozen = project["src_orders_static"].dropDuplicates(["o_orderkey"])
     return column_differences(project["src_orders"], frozen, "o_orderkey", SIDES)
 
 
@@ -42,4 +45,4 @@ def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Why order facts and line facts report different revenue, month by month."""
     project = Project(spark, source_dir)
     orders, lines = project["stg_orders"], project["stg_line_items"]
-    return reconciliation.fact_gaps_by_month(orders, lines, project.valid_offers())
+    return reconciliation.fact_gaps_by_month(orders, lines, project["valid_offers"])

@@ -15,6 +15,7 @@ from starmill.models.daily_orders import BEGIN, LOOKBACK_DAYS
 from starmill.operators.day_batches import DAY, BuildDays, DailyTable
 from starmill.plans.project import Project
 from starmill.plans.schedule import DAILY_RUNS, LAST_DAY
+from starmill.session import materialize
 from starmill.sources.tables import Warehouse
 
 TABLE = "fct_orders_daily"
@@ -38,24 +39,27 @@ def _builder(spark: SparkSession, source_dir: str, as_of: datetime | None = None
     return build
 
 
-def first_load(
+def daily_orders_load(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
     begin: date = BEGIN,
     run_day: date = LAST_DAY,
     full_refresh: bool = False,
+    days_per_commit: int = DailyTable.days_per_commit,
 ) -> DataFrame:
     """Build every day from `begin` through `run_day` that the table lacks, from all rows.
 
-    Running it again replaces the last days only. Asking for a `full_refresh` is an error.
+    A stop costs at most `days_per_commit` days of work. Running the job again after it has ended
+    replaces the last days only. Asking for a `full_refresh` is an error.
     """
-    daily = DailyTable(Warehouse(spark, warehouse_dir).table(TABLE), begin, LOOKBACK_DAYS)
+    table = Warehouse(spark, warehouse_dir).table(TABLE)
+    daily = DailyTable(table, begin, LOOKBACK_DAYS, days_per_commit)
     daily.run(_builder(spark, source_dir), run_day, full_refresh)
     return daily.table.read().select(*ORDER_COLUMNS)
 
 
-def daily_runs(
+def daily_orders_run(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
@@ -75,7 +79,7 @@ def daily_runs(
     )
 
 
-def daily_runs_with_downstream(
+def daily_orders_downstream(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
@@ -83,7 +87,7 @@ def daily_runs_with_downstream(
     begin: date = BEGIN,
     lookback: int = LOOKBACK_DAYS,
 ) -> DataFrame:
-    """`daily_runs`, after each of which a second table copies the days that the run finished.
+    """`daily_orders_run`, after each of which a second table copies the days that the run finished.
 
     Returns the orders and the net amount of each day in that second table.
     """
@@ -98,7 +102,7 @@ def daily_runs_with_downstream(
     return days.agg(F.count("*").alias("order_count"), total(net).alias(net))
 
 
-def backfill(
+def daily_orders_backfill(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
@@ -120,7 +124,21 @@ def backfill(
     return daily.table.read().select("order_key", DAY, "order_date", "line_count", *amounts)
 
 
-def late_loss(
+def daily_orders_repair(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
+    """Rebuild just those days of the table that got lines after their look-back had ended.
+
+    Returns these days, with the number of lines that each had before and has now.
+    """
+    table = Warehouse(spark, warehouse_dir).table(TABLE)
+    stored, daily, project = table.read(), DailyTable(table, BEGIN), Project(spark, source_dir)
+    first, last = min(daily.finished), max(daily.finished)
+    orders = daily_orders.orders_of_days(project["stg_orders"], first, last)
+    behind = materialize(daily_orders.days_behind(stored, orders, project["stg_line_items"]))
+    daily.repair(_builder(spark, source_dir), (row[DAY] for row in behind.collect()))
+    return behind
+
+
+def daily_orders_late_loss(
     spark: SparkSession,
     source_dir: str,
     first_day: date = BEGIN,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.models import trades
+from starmill.operators.joins import union_all
 from starmill.plans.external import ExternalTable
 from starmill.plans.layouts import SEED_ORDERS, SEED_RATES, TRADES
 from starmill.plans.project import Project
@@ -110,6 +111,18 @@ def seed_rates_load(
     return Warehouse(spark, warehouse_dir).publish("seed_rates", rows)
 
 
+def seed_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lines that the loads of the hand-kept files leave out, so that someone can mend them."""
+    return union_all(
+        [
+            rejected_lines(_upload_lines(spark, source_dir, None, dataset), layout).select(
+                F.lit(dataset).alias("dataset"), "*"
+            )
+            for dataset, layout in {"orders": SEED_ORDERS, "rates": SEED_RATES}.items()
+        ]
+    )
+
+
 def seed_type_inference(spark: SparkSession, source_dir: str) -> DataFrame:
     """The strictest type that fits each column of each uploaded dataset, judged by all values."""
     return infer_types(Project(spark, source_dir)["upload_lines"], "dataset")

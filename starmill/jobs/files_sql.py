@@ -95,6 +95,25 @@ FROM (SELECT {FIELDS} FROM upload_lines WHERE dataset = 'rates' AND line_no <> 1
 WHERE len(f) = 2 AND (f[1] IS NULL OR {_is_date("f[1]")})
   AND (f[2] IS NULL OR {_is_number("f[2]", 7, SIX_PLACES)})"""
 
+SEED_REJECTS = f"""
+SELECT dataset, file_name, line_no, line, CAST(len(f) AS INTEGER) AS field_count,
+       CASE WHEN flaw = 0 THEN 'field_count'
+            WHEN dataset = 'orders' THEN if(flaw = 5, 'bad_date', 'bad_integer')
+            ELSE if(flaw = 1, 'bad_date', 'bad_decimal') END AS reason,
+       nullif(flaw, 0) AS bad_field
+FROM (SELECT *, CASE dataset
+          WHEN 'orders' THEN CASE WHEN len(f) <> 5 THEN 0
+                                  WHEN NOT {_is_number("f[1]", 18)} THEN 1
+                                  WHEN NOT {_is_number("f[2]", 18)} THEN 2
+                                  WHEN NOT {_is_number("f[4]", 18)} THEN 4
+                                  WHEN f[5] IS NOT NULL AND NOT {_is_date("f[5]")} THEN 5 END
+          WHEN 'rates' THEN CASE WHEN len(f) <> 2 THEN 0
+                                 WHEN f[1] IS NOT NULL AND NOT {_is_date("f[1]")} THEN 1
+                                 WHEN NOT {_is_number("f[2]", 7, SIX_PLACES)} THEN 2 END
+          END AS flaw
+      FROM (SELECT *, {FIELDS} FROM upload_lines WHERE line_no <> 1))
+WHERE flaw IS NOT NULL"""
+
 SEED_TYPE_INFERENCE = f"""
 WITH headers AS (
     SELECT dataset, string_split(arg_min(line, file_name), ',') AS titles

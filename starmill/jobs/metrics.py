@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
-from types import MappingProxyType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from starmill.plans.order_metrics import ORDER_METRICS
 from starmill.plans.project import Project
 from starmill.plans.schedule import LAST_DAY
 
-ORDINARY_SHIPPING = MappingProxyType({"ship_priority": 0})
+ORDINARY_SHIPPING = {"ship_priority": 0}
 
 
 def _calendar(last_day: date) -> tuple[date, date]:

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.operators.checks import Check, evaluate
+from starmill.operators.compare import surplus_rows
 from starmill.operators.profile import freshness, profile
 from starmill.plans import suites
 from starmill.plans.project import Project
@@ -16,6 +17,7 @@ from starmill.plans.quality import (
     DEFAULT_ENVIRONMENT,
     Finding,
     Gate,
+    as_json,
     centralize,
     read_failure_history,
     record_outcomes,
@@ -119,6 +121,24 @@ def failure_history(
     return read_failure_history(warehouse)
 
 
+def failure_changes(
+    spark: SparkSession,
+    source_dir: str,
+    since: datetime = min(CHECK_RUNS),
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """The failing rows of the tracked checks that are 'new' or 'gone' since an earlier time.
+
+    Long-known flaws are left out, so the list is what needs looking into.
+    """
+    now, before = (
+        as_json(_tracked_findings(Project(spark, source_dir, as_of=time), suites.TRACKED_CHECKS))
+        for time in (run_time, since)
+    )
+    changes = surplus_rows(now, before, ("new", "gone"))
+    return changes.selectExpr("side AS change", *now.columns)
+
+
 def source_freshness(
     spark: SparkSession,
     source_dir: str,

@@ -160,16 +160,27 @@ SELECT 'order_price_non_negative', 'src_orders', {_json("o_orderkey", "o_custkey
 FROM src_orders WHERE {visible} AND o_totalprice < 0"""
 
 
+def _all_failures(visible: str) -> str:
+    return f"""
+{_line_and_price_failures(visible)}
+UNION ALL
+SELECT 'order_has_customer', 'src_orders', {_json("o_orderkey", "o_custkey")}
+FROM src_orders ANTI JOIN (SELECT * FROM src_customer WHERE {visible}) ON c_custkey = o_custkey
+WHERE {visible} AND o_custkey IS NOT NULL
+UNION ALL
+SELECT 'supplier_balance_non_negative', 'src_supplier',
+       {_json("s_suppkey", "s_nationkey", "s_acctbal")}
+FROM src_supplier WHERE {visible} AND s_acctbal < 0"""
+
+
 FAILURE_CENTRAL = f"""
-SELECT *, TIMESTAMP '2025-03-01 06:00:00' AS _timestamp
-FROM ({_line_and_price_failures("true")}
-      UNION ALL
-      SELECT 'order_has_customer', 'src_orders', {_json("o_orderkey", "o_custkey")}
-      FROM src_orders ANTI JOIN src_customer ON c_custkey = o_custkey WHERE o_custkey IS NOT NULL
-      UNION ALL
-      SELECT 'supplier_balance_non_negative', 'src_supplier',
-             {_json("s_suppkey", "s_nationkey", "s_acctbal")}
-      FROM src_supplier WHERE s_acctbal < 0)"""
+SELECT *, TIMESTAMP '2025-03-01 06:00:00' AS _timestamp FROM ({_all_failures("true")})"""
+
+FAILURE_CHANGES = f"""
+WITH earlier AS ({_all_failures("loaded_at <= TIMESTAMP '2025-01-31 06:00:00'")}),
+later AS ({_all_failures("loaded_at <= TIMESTAMP '2025-03-01 06:00:00'")})
+SELECT 'new' AS change, * FROM (SELECT * FROM later EXCEPT SELECT * FROM earlier)
+UNION ALL SELECT 'gone', * FROM (SELECT * FROM earlier EXCEPT SELECT * FROM later)"""
 
 FAILURE_HISTORY = _all(
     *(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.money import ACCOUNT_FIELDS
 from starmill.models import customers, revenue, sales, suppliers
-from starmill.operators.pivot import column_name, find_categories, pivot_cells
+from starmill.operators.pivot import find_categories, pivot_cells
 from starmill.operators.spines import recent
 from starmill.plans.project import Project
 from starmill.plans.schedule import RUN_TIME
@@ -57,7 +57,7 @@ def ship_modes_pivot_fixed(
     modes: Sequence[str] = revenue.SHIP_MODES,
 ) -> DataFrame:
     """Yearly net sales with a column for each of `modes`, for readers who need a stable shape."""
-    project = Project(spark, source_dir, warehouse_dir).for_net_sales()
+    project = Project(spark, source_dir, warehouse_dir).for_net_sales("ship_mode")
     return revenue.ship_mode_columns(revenue.per_year_and_mode(project["fct_order_items"]), modes)
 
 
@@ -68,13 +68,12 @@ def ship_modes_pivot_dynamic(
 
     As the table's columns follow the data, its cells are returned, one row each.
     """
-    project = Project(spark, source_dir, warehouse_dir).for_net_sales()
+    project = Project(spark, source_dir, warehouse_dir).for_net_sales("ship_mode")
     yearly = materialize(revenue.per_year_and_mode(project["fct_order_items"]))
     modes = find_categories(yearly, "ship_mode")
     wide = revenue.ship_mode_columns(yearly, modes)
     stored = Warehouse(spark, warehouse_dir).publish("ship_modes_pivot", wide)
-    names = {mode: column_name(mode) for mode in modes}
-    return pivot_cells(stored, "order_year", "ship_mode", "net_sales", names)
+    return pivot_cells(stored, "order_year", "ship_mode", "net_sales", modes)
 
 
 def revenue_by_market_segment(
@@ -117,7 +116,7 @@ def supplier_margin(
     """What is left of each supplier's discounted sales after their supply cost."""
     project = Project(spark, source_dir, warehouse_dir)
     orders, lines = project["stg_orders"], project["stg_line_items"]
-    return suppliers.margins(orders, lines, project.valid_offers(), project["dim_suppliers"])
+    return suppliers.margins(orders, lines, project["valid_offers"], project["dim_suppliers"])
 
 
 def recent_order_amounts(

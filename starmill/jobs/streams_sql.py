@@ -38,3 +38,7 @@ STREAM_ORDERS_HISTORY = f"""
 SELECT order_id, customer_id, status, order_date, platform, modified_at AS valid_from,
        lead(modified_at) OVER (PARTITION BY order_id ORDER BY modified_at) AS valid_to
 FROM (SELECT * FROM ({USABLE}) {last_change_per("order_id, modified_at")})"""
+
+STREAM_TRADE_FILES = f"""
+SELECT trade_date, market_segment, count(*) AS bar_count, {VOLUMES}
+FROM ({NUMBERED_BARS}) GROUP BY ALL"""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +23,6 @@ def _store(spark: SparkSession, warehouse_dir: str | None, name: str) -> Buckete
     return BucketedTable(Warehouse(spark, warehouse_dir).table(name), FEED.key)
 
 
-def _waiting_loads(feed: DataFrame, store: BucketedTable) -> Iterator[tuple[int | None, DataFrame]]:
-    """The loads after the table's `last_load` mark. An empty feed still creates the table."""
-    for number in FEED.loads_after(feed, store.table.marks.get("last_load")):
-        yield number, feed.where(F.col(FEED.load) == number)
-    if not store.table.exists:
-        yield None, feed
-
-
 def raw_orders_union(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -51,19 +42,21 @@ def orders_incremental(
     `full_refresh` rebuilds the table from all loads instead, which recovers late changes. The
     table can then be previewed in SQL as `orders_current_preview`.
     """
-    feed, store = _feed(spark, source_dir), _store(spark, warehouse_dir, "orders_current")
-    table = IncrementalTable(store, FEED)
-    if full_refresh:
-        last_load = feed.agg(F.max(FEED.load)).first()[0]
-        table.load(changes(feed), full_refresh=True, last_load=last_load)
-    else:
-        for number, load in _waiting_loads(feed, store):
-            table.load(changes(load), last_load=number)
-    current = store.read()
+    table = IncrementalTable(_store(spark, warehouse_dir, "orders_current"), FEED)
+    update = table.full_refresh if full_refresh else table.catch_up
+    update(changes(_feed(spark, source_dir)))
+    current = table.store.read()
     current.createOrReplaceTempView("orders_current_preview")
     return current
 
 
+def orders_full_refresh(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Rebuild `orders_current` from all loads, to recover the changes that came too late for it."""
+    return orders_incremental(spark, source_dir, warehouse_dir, full_refresh=True)
+
+
 def orders_incremental_schema_sync(
     spark: SparkSession,
     source_dir: str,
@@ -74,12 +67,13 @@ def orders_incremental_schema_sync(
 
     Loads up to `last_former_load` carry the amount, later ones the platform in its place.
     """
-    store = _store(spark, warehouse_dir, "orders_synced")
-    feed, table = _feed(spark, source_dir), IncrementalTable(store, FEED)
-    for number, load in _waiting_loads(feed, store):
-        former = number is not None and number <= last_former_load
-        table.load(changes(load, FORMER_COLUMNS if former else COLUMNS), last_load=number)
-    return store.with_stored(feed.select(*COLUMNS).limit(0), buckets=None)
+    feed, store = _feed(spark, source_dir), _store(spark, warehouse_dir, "orders_synced")
+    table = IncrementalTable(store, FEED)
+    last_load = store.table.marks.get("last_load")
+    if last_load is None or last_load < last_former_load:
+        table.catch_up(changes(feed.where(F.col(FEED.load) <= last_former_load), FORMER_COLUMNS))
+    table.catch_up(changes(feed))
+    return store.read()
 
 
 def orders_incremental_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,16 +93,17 @@ def orders_snapshot(
 ) -> DataFrame:
     """Record each new load in `orders_snapshot`, the orders' versions with their validity dates."""
     store = _store(spark, warehouse_dir, "orders_snapshot")
-    for number, load in _waiting_loads(_feed(spark, source_dir), store):
-        history.take_snapshot(store, changes(load), FEED, last_load=number)
+    history.take_snapshots(store, changes(_feed(spark, source_dir)), FEED)
     return store.read()
 
 
-def _versions(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> DataFrame:
-    """The published snapshot table, or else what it would hold."""
+def _versions(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None, columns: tuple[str, ...]
+) -> DataFrame:
+    """The published snapshot table, or else what it would hold of `columns`."""
     if warehouse_dir and (store := _store(spark, warehouse_dir, "orders_snapshot")).table.exists:
         return store.read()
-    return history.replay_snapshots(_feed(spark, source_dir), FEED)
+    return history.replay_snapshots(changes(_feed(spark, source_dir), columns), FEED)
 
 
 def orders_as_of(
@@ -118,7 +113,7 @@ def orders_as_of(
     day: date = date(2025, 1, 31),
 ) -> DataFrame:
     """The orders as the snapshot history has them on `day`, to restate a closed month."""
-    return history.as_of(_versions(spark, source_dir, warehouse_dir), day).select(*COLUMNS)
+    return history.as_of(_versions(spark, source_dir, warehouse_dir, COLUMNS), day).select(*COLUMNS)
 
 
 def orders_status_by_day(
@@ -129,6 +124,6 @@ def orders_status_by_day(
     last_day: date = LAST_DAY,
 ) -> DataFrame:
     """How many orders were in each status on each day, by the snapshot history."""
-    versions = _versions(spark, source_dir, warehouse_dir)
+    versions = _versions(spark, source_dir, warehouse_dir, (FEED.key, FEED.updated_at, "status"))
     counts = history.daily_counts(versions, "status", first_day, last_day)
     return counts.withColumnRenamed("versions", "order_count")

@@ -23,7 +23,7 @@ RAW_ORDERS_UNION = f"SELECT DISTINCT {COLUMNS} FROM order_feed"
 
 ORDERS_INCREMENTAL = f"SELECT {COLUMNS} FROM ({TAKEN}) {last_change_per('order_id')}"
 
-FULL_REFRESH = f"SELECT {COLUMNS} FROM ({USABLE}) {last_change_per('order_id')}"
+ORDERS_FULL_REFRESH = f"SELECT {COLUMNS} FROM ({USABLE}) {last_change_per('order_id')}"
 
 ORDERS_INCREMENTAL_SCHEMA_SYNC = f"""
 SELECT order_id, customer_id, status, order_date, modified_at,
@@ -50,7 +50,7 @@ ORDERS_INCREMENTAL_DRIFT = f"""
 SELECT order_id, if(kept.order_id IS NULL, 'missing', 'stale') AS drift,
        kept.modified_at AS stored_modified_at, kept.status AS stored_status,
        latest.modified_at AS latest_modified_at, latest.status AS latest_status
-FROM ({FULL_REFRESH}) AS latest LEFT JOIN ({ORDERS_INCREMENTAL}) AS kept USING (order_id)
+FROM ({ORDERS_FULL_REFRESH}) AS latest LEFT JOIN ({ORDERS_INCREMENTAL}) AS kept USING (order_id)
 WHERE stored_modified_at IS DISTINCT FROM latest_modified_at
    OR stored_status IS DISTINCT FROM latest_status"""
 

@@ -120,7 +120,10 @@ def segment_returns(orders_with_totals: DataFrame, customers: DataFrame) -> Data
     """Revenue, average order value and share of returned lines by market segment and month."""
     months = segment_months(orders_with_totals.where("order_date IS NOT NULL"), customers)
     return months.select(
-        "market_segment", "order_month", "order_count", "revenue",
+        "market_segment",
+        "order_month",
+        "order_count",
+        "revenue",
         ratio(F.col("revenue"), F.col("order_count")).alias("avg_order_value"),
         ratio(F.col("return_count"), F.col("line_count")).alias("return_rate"),
     )

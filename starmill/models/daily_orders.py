@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import timestamp
-from starmill.functions.money import compact_total, total
-from starmill.models.sales import few_orders_with_totals, priced
+from starmill.functions.money import total, total_from_mills
+from starmill.models.pricing import with_mills
+from starmill.models.sales import few_orders_with_totals
 from starmill.operators.day_batches import DAY
 from starmill.operators.joins import narrow_to_keys
 
@@ -41,6 +42,22 @@ def facts(
     return few_orders_with_totals(headers, lines).withColumn("gross_item_sales_amount", gross)
 
 
+def days_behind(stored: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The days for which the `stored` facts count other lines than the sources hold by now.
+
+    `orders` is a result of `orders_of_days`, for the same days as `stored`.
+    """
+    current = few_orders_with_totals(orders, lines).selectExpr(DAY, "line_count AS source_lines")
+    return (
+        stored.selectExpr(DAY, "line_count AS stored_lines")
+        .unionByName(current, allowMissingColumns=True)
+        .fillna(0)
+        .groupBy(DAY)
+        .agg(*(F.sum(name).alias(name) for name in ("stored_lines", "source_lines")))
+        .where("stored_lines <> source_lines")
+    )
+
+
 def late_loss(
     orders: DataFrame,
     lines: DataFrame,
@@ -59,9 +76,9 @@ def late_loss(
         (F.col(DAY).cast("timestamp_ntz") + F.lit(wait)).alias("deadline"),
     )
     arrivals = (
-        priced(narrow_to_keys(lines, orders, "order_key"))
+        with_mills(narrow_to_keys(lines, orders, "order_key"))
         .groupBy("order_key", "loaded_at")
-        .agg(F.expr("count(*) AS lines"), compact_total("net_item_sales_amount").alias("net"))
+        .agg(F.expr("count(*) AS lines"), total_from_mills("net_mills").alias("net"))
     )
     missed = "greatest(loaded_at, order_loaded_at) > deadline"
     per_order = (

@@ -18,6 +18,18 @@ FIRST_CALENDAR_DAY = date(1992, 1, 1)
 METRIC_CALENDAR_DAYS = 3650
 BUSINESS_TIME_ZONE = "America/Los_Angeles"
 
+# The published columns of each model, in order.
+CUSTOMER_COLUMNS = """
+    customer_key name address nation region phone_number account_balance market_segment""".split()
+SUPPLIER_COLUMNS = """
+    supplier_key supplier_name supplier_address nation region phone_number
+    account_balance""".split()
+PART_COLUMNS = "part_key manufacturer name brand type size container retail_price".split()
+PART_SUPPLIER_COLUMNS = """
+    part_supplier_key part_key part_name manufacturer brand part_type part_size container
+    retail_price supplier_key supplier_name supplier_address phone_number account_balance
+    nation_key available_quantity cost""".split()
+
 
 def _located(rows: DataFrame, nations: DataFrame, regions: DataFrame) -> DataFrame:
     """The rows whose nation and region are known, with the names of both."""
@@ -27,39 +39,22 @@ def _located(rows: DataFrame, nations: DataFrame, regions: DataFrame) -> DataFra
 
 
 def customers(staged: DataFrame, nations: DataFrame, regions: DataFrame) -> DataFrame:
-    return _located(staged, nations, regions).select(
-        "customer_key", "name", "address", "nation", "region",
-        "phone_number", "account_balance", "market_segment",
-    )
+    return _located(staged, nations, regions).select(*CUSTOMER_COLUMNS)
 
 
 def suppliers(staged: DataFrame, nations: DataFrame, regions: DataFrame) -> DataFrame:
-    return _located(staged, nations, regions).select(
-        "supplier_key", "supplier_name", "supplier_address", "nation", "region",
-        "phone_number", "account_balance",
-    )
+    return _located(staged, nations, regions).select(*SUPPLIER_COLUMNS)
 
 
 def parts(staged: DataFrame) -> DataFrame:
-    return staged.select(
-        "part_key", "manufacturer", "name", "brand", "type", "size", "container", "retail_price"
-    )
+    return staged.select(*PART_COLUMNS)
 
 
-def part_suppliers(parts: DataFrame, offers: DataFrame, suppliers: DataFrame) -> DataFrame:
+def part_suppliers(catalogue: DataFrame, offers: DataFrame, vendors: DataFrame) -> DataFrame:
     """Each supply offer whose part and supplier exist, described by both."""
-    catalogue = parts.selectExpr(
-        "part_key", "name AS part_name", "manufacturer", "brand",
-        "type AS part_type", "size AS part_size", "container", "retail_price",
-    )
-    vendors = suppliers.select(
-        "supplier_key", "supplier_name", "supplier_address",
-        "phone_number", "account_balance", "nation_key",
-    )
-    described = offers.join(catalogue, "part_key").join(vendors, "supplier_key")
-    return described.select(
-        "part_supplier_key", *catalogue.columns, *vendors.columns, "available_quantity", "cost"
-    )
+    prefixed = {name: f"part_{name}" for name in ("name", "type", "size")}
+    with_part = offers.join(catalogue.withColumnsRenamed(prefixed), "part_key")
+    return with_part.join(vendors, "supplier_key").selectExpr(*PART_SUPPLIER_COLUMNS)
 
 
 def _last_load(source: DataFrame) -> DataFrame:

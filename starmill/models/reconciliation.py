@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import period_start
-from starmill.functions.money import total
-from starmill.models.sales import matched_lines, order_totals
+from starmill.functions.money import total, total_from_mills
+from starmill.models.sales import order_totals, with_offer_counts
 
 TOLERANCE_PER_LINE = Decimal("0.01")
 
@@ -40,14 +40,23 @@ def fact_gaps_by_month(orders: DataFrame, lines: DataFrame, offers: DataFrame) -
 
     Order facts count a line once. Line facts count it once per valid supply offer.
     """
-    return (
-        matched_lines(orders, lines, offers, how="left")
-        .groupBy(period_start("order_date", "month").alias("order_month"))
+    per_order = (
+        with_offer_counts(lines, offers, how="left")
+        .groupBy("order_key")
         .agg(
             F.expr("count(*) AS line_count"),
             F.expr("count_if(copies IS NULL) AS dropped_lines"),
             F.expr("count_if(copies > 1) AS multiplied_lines"),
-            total("net_item_sales_amount").alias("order_revenue"),
-            total("net_item_sales_amount * copies").alias("item_revenue"),
+            total_from_mills("net_mills").alias("order_revenue"),
+            total_from_mills("net_mills * copies").alias("item_revenue"),
+        )
+    )
+    counts = ("line_count", "dropped_lines", "multiplied_lines")
+    return (
+        per_order.join(orders, "order_key")
+        .groupBy(period_start("order_date", "month").alias("order_month"))
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            *(total(name).alias(name) for name in ("order_revenue", "item_revenue")),
         )
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import period_start
 from starmill.functions.money import ratio, total
-from starmill.operators.pivot import column_name, pivot_sums
+from starmill.operators.pivot import pivot_sums
 
 SALES_FACTOR = Decimal("1.5")
 DEFAULT_START_DATE = date(1999, 1, 1)
@@ -56,5 +56,4 @@ def per_year_and_mode(line_facts: DataFrame) -> DataFrame:
 
 def ship_mode_columns(yearly: DataFrame, modes: Sequence[str] = SHIP_MODES) -> DataFrame:
     """The result of `per_year_and_mode` with a row per year and a column for each of `modes`."""
-    names = {mode: column_name(mode) for mode in modes}
-    return pivot_sums(yearly, "order_year", "ship_mode", "net_sales", names)
+    return pivot_sums(yearly, "order_year", "ship_mode", "net_sales", modes)

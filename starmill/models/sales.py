@@ -1,14 +1,16 @@
-"""Pricing order lines, and the line and order facts built on that."""
+"""Order items, and the line and order facts built on them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.money import ACCOUNT_FIELDS, compact_total, money
+from starmill.functions.keys import surrogate_key
+from starmill.functions.money import total_from_mills
+from starmill.models.pricing import AMOUNTS, with_amounts, with_mills
+from starmill.models.staging import LINE_KEY, OFFER_KEY
 from starmill.operators.joins import count_copies, narrow_to_keys
-
-OFFER_KEY = ["part_key", "supplier_key"]
+from starmill.operators.layout import sorted_by
 
 # The published columns of each model, in order.
 ORDER_ITEM_COLUMNS = """
@@ -28,51 +30,53 @@ ORDER_FACT_COLUMNS = """
     order_count return_count gross_item_sales_amount item_discount_amount item_tax_amount
     net_item_sales_amount""".split()
 
-# The pricing rules. Each amount is cut to money precision before a later one uses it.
-# `extended_price` is the price of the whole line, and a discount is a negative amount.
-PRICING = {
-    "base_price": "try_divide(extended_price, quantity)",
-    "discounted_price": "base_price * (1 - discount_percentage)",
-    "discounted_item_sales_amount": "extended_price * (1 - discount_percentage)",
-    "item_discount_amount": "-extended_price * discount_percentage",
-    "item_tax_amount": "(extended_price + item_discount_amount) * tax_rate",
-    "net_item_sales_amount": "extended_price + item_discount_amount + item_tax_amount",
-}
 
+def _with_key_and_amounts(items: DataFrame, columns: list[str]) -> DataFrame:
+    """`columns` of the items, their key and amounts being derived here from the other columns.
 
-def priced(lines: DataFrame) -> DataFrame:
-    """Staged lines with their unit prices and amounts. Spark computes only those that are used."""
-    amounts = [money(rule).alias(name) for name, rule in PRICING.items()]
-    return lines.select("*", F.expr("extended_price AS gross_item_sales_amount"), *amounts)
+    These are over half of an item's bytes and do not compress. Each step that shuffles items ends
+    with this call; Spark then prunes all earlier derivations, and the shuffles stay narrow.
+    """
+    key, price = surrogate_key(*LINE_KEY), F.col("gross_item_sales_amount")
+    lines = items.drop(*AMOUNTS).withColumns({"order_item_key": key, "extended_price": price})
+    return with_amounts(lines).selectExpr(*columns)
 
 
 def order_items(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every line of a known order, priced. Pricing follows the join, to keep the shuffle narrow."""
+    """Every line of a known order, with its order's customer, date and status, and its amounts."""
     headers = orders.selectExpr(
         "order_key", "customer_key", "order_date", "status_code AS order_status_code"
     )
-    items = lines.withColumnRenamed("status_code", "order_item_status_code")
-    return priced(items.join(headers, "order_key")).selectExpr(*ORDER_ITEM_COLUMNS)
+    items = lines.withColumnsRenamed(
+        {"status_code": "order_item_status_code", "extended_price": "gross_item_sales_amount"}
+    )
+    return _with_key_and_amounts(items.join(headers, "order_key"), ORDER_ITEM_COLUMNS)
 
 
 def line_facts(items: DataFrame, part_suppliers: DataFrame) -> DataFrame:
     """Order items with their supplier's cost and nation: one row per matching supply offer."""
     supply = part_suppliers.selectExpr(*OFFER_KEY, "cost AS supplier_cost", "nation_key")
-    facts = items.join(supply, OFFER_KEY).withColumn("order_item_count", F.lit(1))
-    return facts.selectExpr(*LINE_FACT_COLUMNS)
+    facts = items.join(supply, list(OFFER_KEY)).withColumn("order_item_count", F.lit(1))
+    return _with_key_and_amounts(facts, LINE_FACT_COLUMNS)
+
+
+def line_facts_by_date(facts: DataFrame) -> DataFrame:
+    """The line facts in the order in which they are stored."""
+    return _with_key_and_amounts(sorted_by(facts, "order_date"), facts.columns)
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
     """Per order key, the counts of lines and returns and the sum of each account field."""
-    gross, *others = ACCOUNT_FIELDS
     return (
-        priced(lines)
+        with_mills(lines)
         .groupBy("order_key")
         .agg(
             F.expr("count(*) AS line_count"),
             F.expr("count_if(return_flag = 'returned') AS return_count"),
-            compact_total(gross, scale=2).alias(gross),
-            *(compact_total(amount).alias(amount) for amount in others),
+            total_from_mills("gross_mills", scale=2).alias("gross_item_sales_amount"),
+            total_from_mills("discount_mills").alias("item_discount_amount"),
+            total_from_mills("tax_mills").alias("item_tax_amount"),
+            total_from_mills("net_mills").alias("net_item_sales_amount"),
         )
     )
 
@@ -95,27 +99,27 @@ def order_facts(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return orders_with_totals(orders, lines).selectExpr(*ORDER_FACT_COLUMNS)
 
 
+def order_facts_by_date(facts: DataFrame) -> DataFrame:
+    """The order facts in the order in which they are stored."""
+    return sorted_by(facts, "order_date")
+
+
 def valid_offers(offers: DataFrame, parts: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The offers that line facts match: those whose part and supplier both exist."""
     return offers.join(parts, "part_key", "left_semi").join(suppliers, "supplier_key", "left_semi")
 
 
-def matched_lines(
-    orders: DataFrame, lines: DataFrame, offers: DataFrame, how: str = "inner"
-) -> DataFrame:
-    """Priced lines of known orders, with `order_date` and their number of offers in `copies`."""
-    matched = priced(lines).join(count_copies(offers, *OFFER_KEY), OFFER_KEY, how)
-    return matched.join(orders.select("order_key", "order_date"), "order_key")
+def with_offer_counts(lines: DataFrame, offers: DataFrame, how: str = "inner") -> DataFrame:
+    """Lines with their mills and `copies`, their number of valid offers and so of line facts."""
+    return with_mills(lines).join(count_copies(offers, *OFFER_KEY), list(OFFER_KEY), how)
 
 
-def line_fact_sales(orders: DataFrame, lines: DataFrame, offers: DataFrame) -> DataFrame:
-    """A stand-in for the line facts in reports that only sum their net amount.
+def line_fact_sales(orders: DataFrame, lines: DataFrame, offers: DataFrame, *by: str) -> DataFrame:
+    """The line facts' net amount per order and line columns `by`, with the order's date.
 
-    A line with several offers stays one row and has its amount multiplied instead.
+    Reports that only sum this amount can take it in place of the line facts. A line with several
+    offers has its amount multiplied, not its row, and lines are summed before they meet orders.
     """
-    return matched_lines(orders, lines, offers).selectExpr(
-        "order_key",
-        "order_date",
-        "ship_mode",
-        "net_item_sales_amount * copies AS net_item_sales_amount",
-    )
+    net = total_from_mills("net_mills * copies").alias("net_item_sales_amount")
+    per_order = with_offer_counts(lines, offers).groupBy("order_key", *by).agg(net)
+    return per_order.join(orders.select("order_key", "order_date"), "order_key")

@@ -89,6 +89,10 @@ REGION_NAMES = {"r_regionkey": "region_key", "r_name": "name", "r_comment": "com
 RETURN_FLAGS = {"R": "returned", "A": "accepted"}
 LINE_STATUSES = {"P": "returned", "F": "billed", "O": "shipped"}
 
+# The columns behind the surrogate keys `order_item_key` and `part_supplier_key`.
+LINE_KEY = ("order_key", "line_number")
+OFFER_KEY = ("part_key", "supplier_key")
+
 
 def _renamed(names: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"{raw} AS {business}") for raw, business in names.items()]
@@ -111,8 +115,7 @@ def orders(raw: DataFrame, *keep: str) -> DataFrame:
 def line_items(raw: DataFrame, *keep: str) -> DataFrame:
     """Order lines with a key and readable codes. Only an accepted line is surely no return."""
     return_flag = _decoded("l_returnflag", RETURN_FLAGS, otherwise="'unknown'")
-    return raw.select(
-        surrogate_key("l_orderkey", "l_linenumber").alias("order_item_key"),
+    lines = raw.select(
         *_renamed(LINE_SALE_NAMES),
         return_flag.alias("return_flag"),
         (return_flag != "accepted").alias("is_return"),
@@ -120,6 +123,7 @@ def line_items(raw: DataFrame, *keep: str) -> DataFrame:
         *_renamed(LINE_SHIPPING_NAMES),
         *keep,
     )
+    return lines.select(surrogate_key(*LINE_KEY).alias("order_item_key"), "*")
 
 
 def parts(raw: DataFrame) -> DataFrame:
@@ -132,8 +136,8 @@ def suppliers(raw: DataFrame) -> DataFrame:
 
 def offers(raw: DataFrame) -> DataFrame:
     """Supply offers, with a key for the pair of part and supplier."""
-    key = surrogate_key("ps_partkey", "ps_suppkey").alias("part_supplier_key")
-    return raw.select(key, *_renamed(OFFER_NAMES))
+    key = surrogate_key(*OFFER_KEY).alias("part_supplier_key")
+    return raw.select(*_renamed(OFFER_NAMES)).select(key, "*")
 
 
 def nations(raw: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.money import ratio, total
-from starmill.models.sales import OFFER_KEY, priced
+from starmill.functions.money import hundredths_sql, ratio, total, total_from_mills
+from starmill.models.pricing import with_mills
+from starmill.models.staging import OFFER_KEY
 
 
 def by_nation(suppliers: DataFrame) -> DataFrame:
@@ -25,34 +26,40 @@ def margins(
     Lines and offers are each summed per part and supplier before they meet. The cost of all
     their pairs is the summed quantity times the summed unit cost, so no pair is ever built.
     """
+    complete = lines.dropna(subset=["extended_price", "discount_percentage", "quantity"])
     sold = (
-        priced(lines.join(orders, "order_key", "left_semi"))
-        .dropna(subset=["discounted_item_sales_amount", "quantity"])
+        with_mills(complete)
+        .join(orders, "order_key", "left_semi")
         .groupBy(*OFFER_KEY)
         .agg(
             F.expr("count(*) AS lines"),
-            F.expr("sum(discounted_item_sales_amount) AS line_sales"),
-            F.expr("sum(quantity) AS quantity"),
+            total_from_mills("discounted_mills").alias("line_sales"),
+            F.expr(f"sum({hundredths_sql('quantity')}) * 0.01 AS quantity"),
         )
     )
-    quoted = (
+    offered = (
         offers.dropna(subset=["cost"])
         .groupBy(*OFFER_KEY)
-        .agg(F.expr("count(*) AS quotes"), F.expr("sum(cost) AS unit_costs"))
+        .agg(F.expr("count(*) AS offers"), F.expr("sum(cost) AS unit_costs"))
     )
     per_supplier = (
-        sold.join(quoted, OFFER_KEY)
+        sold.join(offered, list(OFFER_KEY))
         .groupBy("supplier_key")
         .agg(
-            F.expr("sum(lines * quotes) AS item_count"),
-            total("line_sales * quotes").alias("sales"),
+            F.expr("sum(lines * offers) AS item_count"),
+            total("line_sales * offers").alias("sales"),
             total("quantity * unit_costs", scale=4).alias("cost"),
         )
     )
     # Narrower operands keep the fourth decimal place, which two 38-digit ones would lose.
-    margin = F.expr("CAST(CAST(sales AS decimal(36,3)) - CAST(cost AS decimal(37,4)) AS decimal(38,4))")
+    margin = F.col("sales").cast("decimal(36,3)") - F.col("cost").cast("decimal(37,4)")
     return per_supplier.join(suppliers, "supplier_key").select(
-        "supplier_key", "nation", "region", "item_count", "sales", "cost",
+        "supplier_key",
+        "nation",
+        "region",
+        "item_count",
+        "sales",
+        "cost",
         margin.alias("margin"),
         ratio(margin, F.col("sales")).alias("margin_rate"),
     )

@@ -19,5 +19,5 @@ def distinct_orders(feed: DataFrame) -> DataFrame:
 
 
 def changes(feed: DataFrame, columns: tuple[str, ...] = COLUMNS) -> DataFrame:
-    """The columns to keep, and the delivery number that orders the changes of one day."""
-    return feed.select(*columns, FEED.tie_breaker)
+    """The columns to keep, with the numbers of the delivery and of the load."""
+    return feed.select(*columns, FEED.tie_breaker, FEED.load)

@@ -1,14 +1,15 @@
 """Data checks: what must hold for a column, and how many failures make a warning or an error.
 
-A check is a query for its failing rows. Each is planned by itself, so Spark reads only the checked
-column and can push the condition through a view into the files' statistics.
+A check is a query for its failing rows. Spark reads only the checked column, and can push the
+condition through a view into the files' statistics.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from typing import Any, ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -82,7 +83,12 @@ def _tally(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class NotNull(Check):
+class RowCheck(Check):
+    """A check for which each row that `is_broken` is one failure."""
+
+
+@dataclass(frozen=True)
+class NotNull(RowCheck):
     kind = "not_null"
 
     def is_broken(self) -> Column:
@@ -90,7 +96,7 @@ class NotNull(Check):
 
 
 @dataclass(frozen=True)
-class NonNegative(Check):
+class NonNegative(RowCheck):
     kind = "non_negative"
 
     def is_broken(self) -> Column:
@@ -98,7 +104,7 @@ class NonNegative(Check):
 
 
 @dataclass(frozen=True)
-class Between(Check):
+class Between(RowCheck):
     """The limits themselves pass."""
 
     lowest: Any
@@ -110,7 +116,7 @@ class Between(Check):
 
 
 @dataclass(frozen=True)
-class Rule(Check):
+class Rule(RowCheck):
     """A one-off check: rows fail where the SQL condition `broken_if` is true."""
 
     broken_if: str
@@ -136,28 +142,27 @@ class AcceptedValues(Check):
 
 @dataclass(frozen=True)
 class Unique(Check):
-    """Each value that several rows hold is one failure."""
-
-    kind = "unique"
-
-    def failing_rows(self, relations: Relations) -> DataFrame:
-        filled = relations[self.model].where(F.isnotnull(self.column))
-        return _tally(filled, self.column).where("n_records > 1")
-
+    """Each value that several rows hold is one failure.
 
-@dataclass(frozen=True)
-class UniqueTogether(Check):
-    """`parts` must identify a row, a null being a value; `column` names their surrogate key.
-
-    Keys are equal exactly where their parts are. Grouping by the parts shuffles a fraction of the
-    bytes, and only the repeated ones are hashed.
+    For a surrogate key, `parts` names the columns it is made from, among which a null is a value.
+    Grouping by them shuffles a fraction of the bytes, and only repeated ones are hashed.
     """
 
-    parts: tuple[str, ...]
+    parts: tuple[str, ...] = ()
     kind = "unique"
 
+    @property
+    def grouping(self) -> tuple[str, ...]:
+        return self.parts or (self.column,)
+
+    def has_value(self) -> Column:
+        return F.lit(True) if self.parts else F.isnotnull(self.column)
+
     def failing_rows(self, relations: Relations) -> DataFrame:
-        repeated = _tally(relations[self.model], *self.parts).where("n_records > 1")
+        filled = relations[self.model].where(self.has_value())
+        repeated = _tally(filled, *self.grouping).where("n_records > 1")
+        if not self.parts:
+            return repeated
         return repeated.select(surrogate_key(*self.parts).alias(self.column), "*")
 
 
@@ -174,9 +179,14 @@ class Relationship(Check):
         return (self.model, self.parent)
 
     def orphans(self, relations: Relations) -> DataFrame:
-        """Each value without a parent, and its `n_records`. Both sides shrink before they meet."""
+        """Each value without a parent, and its `n_records`. Both sides shrink before they meet.
+
+        This is an outer join because Spark moves an anti join below the count, which would send
+        all rows of a frequent value to one task.
+        """
         values = _tally(relations[self.model].where(F.isnotnull(self.column)), self.column)
-        return values.join(self._parent_keys(relations).distinct(), self.column, "left_anti")
+        known = self._parent_keys(relations).distinct().withColumn("_known", F.lit(True))
+        return values.join(known, self.column, "left").where("_known IS NULL").drop("_known")
 
     def count_failures(self, relations: Relations) -> int:
         return self.orphans(relations).agg(F.sum("n_records")).first()[0] or 0
@@ -209,10 +219,43 @@ def worst(outcomes: Iterable[Outcome]) -> str:
 
 
 def evaluate(spark: SparkSession, checks: Sequence[Check], relations: Relations) -> list[Outcome]:
-    """Run all checks side by side, each to its end whatever the others find."""
+    """Run all checks side by side, each to its end whatever the others find.
+
+    A model's row checks are counted along with its key check, so a view is not derived for each.
+    """
     frames = {name: relations[name] for check in checks for name in check.reads}
-    counts = concurrently(spark, [partial(check.count_failures, frames) for check in checks])
-    return [Outcome(check, count) for check, count in zip(checks, counts, strict=True)]
+    passes = _shared_passes(checks)
+    counts = concurrently(spark, [partial(_count_together, group, frames) for group in passes])
+    failures = {check: count for found in counts for check, count in found.items()}
+    return [Outcome(check, failures[check]) for check in checks]
+
+
+def _shared_passes(checks: Sequence[Check]) -> list[list[Check]]:
+    """The checks in groups: a model's row checks with one `Unique` of it, and any other alone."""
+    keys = {check.model: check for check in checks if isinstance(check, Unique)}
+    passes: dict[str | Check, list[Check]] = {}
+    for check in checks:
+        shares = isinstance(check, RowCheck) or check == keys.get(check.model)
+        passes.setdefault(check.model if shares else check, []).append(check)
+    return list(passes.values())
+
+
+def _count_together(checks: Sequence[Check], relations: Relations) -> dict[Check, int]:
+    """The failures of one group from `_shared_passes`."""
+    row_checks = [check for check in checks if isinstance(check, RowCheck)]
+    if not row_checks:
+        return {check: check.count_failures(relations) for check in checks}
+    rows, broken = relations[checks[0].model], [check.is_broken() for check in row_checks]
+    counts = [F.count_if(test).alias(f"_broken_{index}") for index, test in enumerate(broken)]
+    key = next((check for check in checks if isinstance(check, Unique)), None)
+    if key is None:
+        found = rows.where(reduce(or_, broken)).agg(*counts).first()
+        return dict(zip(row_checks, found, strict=True))
+
+    per_key = rows.groupBy(*key.grouping).agg(F.count_if(key.has_value()).alias("_rows"), *counts)
+    sums = [F.expr(f"coalesce(sum(_broken_{index}), 0)") for index in range(len(counts))]
+    found = per_key.agg(F.expr("count_if(_rows > 1)"), *sums).first()
+    return dict(zip([key, *row_checks], found, strict=True))
 
 
 def worst_status(checks: Mapping[str, Check]) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Clusters:
-    """Clusters on a line, numbered from 1. `limits` are the points where one gives way to the next."""
+    """Clusters on a line, numbered from 1. At each of `limits`, one gives way to the next."""
 
     limits: tuple[float, ...]
     centres: tuple[float, ...]

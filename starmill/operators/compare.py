@@ -51,10 +51,8 @@ def column_differences(
     left: DataFrame, right: DataFrame, key: str, sides: tuple[str, str] = ("left", "right")
 ) -> DataFrame:
     """Per column of `right`, how many keys fall in each of six cases. Each side has unique keys."""
-    cases = [
-        "equal_rows", "differing_rows",
-        *(f"null_in_{side}" for side in sides), *(f"only_{side}" for side in sides),
-    ]
+    per_side = [f"{case}_{side}" for case in ("null_in", "only") for side in sides]
+    cases = ["equal_rows", "differing_rows", *per_side]
     columns = [name for name in right.columns if name != key]
 
     def counts(name: str) -> str:
@@ -68,7 +66,8 @@ def column_differences(
             "_right IS NULL",
             "_left IS NULL",
         ]
-        tallies = (f"count_if({test}) AS {case}" for test, case in zip(conditions, cases))
+        named = zip(conditions, cases, strict=True)
+        tallies = (f"count_if({condition}) AS {case}" for condition, case in named)
         return f"struct('{name}' AS column_name, {', '.join(tallies)})"
 
     report = F.expr(f"array({', '.join(map(counts, columns))}) AS report")

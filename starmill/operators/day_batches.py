@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmill.operators.layout import gathered_by
 from starmill.sources.tables import Table
@@ -79,6 +80,15 @@ class DailyTable:
             raise ValueError(f"cannot backfill {first} to {last} of a table begun on {self.begin}")
         self._rebuild(build, days_from(first, last), f"backfill {first} {last}")
 
+    def repair(self, build: BuildDays, days: Iterable[date]) -> None:
+        """Replace the given days, which need not be neighbours, and no others."""
+        due = sorted(days)
+        if due:
+            self._commit(
+                gathered_by(build(due[0], due[-1]).where(F.col(DAY).isin(due)), DAY),
+                dict.fromkeys(due, self.table.version + 1),
+            )
+
     def follow(self, upstream: DailyTable) -> None:
         """Copy the days that `upstream` has finished since they were last copied.
 

@@ -9,45 +9,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.keys import surrogate_key
-from starmill.operators.merge import BucketedTable, ChangeFeed
+from starmill.operators.merge import BucketedTable, ChangeFeed, waiting_loads
 from starmill.operators.spines import date_spine
 
 
-def advance(open_versions: DataFrame, offered: DataFrame, key: str) -> DataFrame:
-    """Apply at most one offered version per key to the open ones.
+def take_snapshots(store: BucketedTable, changes: DataFrame, feed: ChangeFeed) -> None:
+    """Record each load that the history has not had yet. Keys absent from a load stay open.
 
-    An offer counts only if its key is new or its `valid_from` is later than that of the open
-    version, which it then closes. Returns the open versions and those just closed.
+    Only open versions in the touched buckets are read; closed ones are written once and left.
     """
-    pair = Window.partitionBy(key).orderBy("_offered")
-    start = F.col("valid_from")
-    earlier, later = F.lag(start).over(pair), F.lead(start).over(pair)
-    return (
-        open_versions.withColumn("_offered", F.lit(False))
-        .unionByName(offered.withColumn("_offered", F.lit(True)))
-        .withColumns({"_stale": earlier >= start, "valid_to": F.when(later > start, later)})
-        .where("_stale IS NOT TRUE")
-        .drop("_offered", "_stale")
-    )
+    for load in waiting_loads(store, changes, feed):
+        rows = store.with_stored(load.changes.withColumn("_offered", F.lit(True)), load.newest)
+        closed = F.isnotnull("valid_to")
+        store.write(_advance(rows, feed), load.newest, settled=closed, last_load=load.number)
 
 
-def take_snapshot(store: BucketedTable, changes: DataFrame, feed: ChangeFeed, **marks: Any) -> None:
-    """Record each key's latest row in the history table. Keys absent from `changes` stay open.
+def _advance(rows: DataFrame, feed: ChangeFeed) -> DataFrame:
+    """From open versions and `_offered` changes, the versions now open and those just closed.
 
-    Only open versions in the touched buckets are read; closed ones are written once and left.
+    A key's latest change counts if the key is new, or if it is later than the open version.
     """
-    usable = changes.where(feed.is_usable)
-    changed_at = F.col(feed.updated_at)
-    version = {
-        "scd_id": surrogate_key(feed.key, feed.updated_at, separator="|"),
-        "updated_at": changed_at,
-        "valid_from": changed_at,
-        "valid_to": F.lit(None).cast(changes.schema[feed.updated_at].dataType),
-    }
-    offered = feed.latest(usable).drop(feed.tie_breaker).withColumns(version)
-    buckets = store.buckets_of(usable)
-    versions = advance(store.read(buckets), offered, feed.key) if store.table.exists else offered
-    store.write(versions, buckets, settled=F.isnotnull("valid_to"), **marks)
+    key, time = feed.key, feed.updated_at
+    columns = [name for name in rows.columns if name not in (feed.tie_breaker, "_offered")]
+    state = ", ".join([time, feed.tie_breaker, *(c for c in columns if c not in (key, time))])
+    pairs = rows.groupBy(key).agg(
+        F.expr(f"max(struct({state})) FILTER (WHERE _offered IS NULL) AS _open"),
+        F.expr(f"max(struct({state})) FILTER (WHERE _offered) AS _offer"),
+    )
+    versions = (
+        pairs.withColumn("_offer", F.expr(f"IF(_offer.{time} <= _open.{time}, NULL, _offer)"))
+        .selectExpr(key, f"stack(2, _open, _offer.{time}, _offer, NULL) AS (_version, valid_to)")
+        .where("_version IS NOT NULL")
+        .select(key, "_version.*", "valid_to")
+    )
+    return versions.select(
+        *columns,
+        surrogate_key(key, time, separator="|").alias("scd_id"),
+        F.col(time).alias("updated_at"),
+        F.col(time).alias("valid_from"),
+        "valid_to",
+    )
 
 
 def chain_versions(versions: DataFrame, feed: ChangeFeed) -> DataFrame:
@@ -73,7 +74,7 @@ def fit_into_history(
 
 
 def replay_snapshots(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
-    """The versions that `take_snapshot` would record load after load, in a single pass."""
+    """The versions that `take_snapshots` would record load after load, in a single pass."""
     earlier_loads = (
         Window.partitionBy(feed.key).orderBy(feed.load).rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -22,9 +23,10 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
     """For each key, its one row that is highest in `order_by`.
 
     This is an aggregate, not a window, so a key with very many rows shrinks before the shuffle.
+    The other columns break ties, so a retried task picks the same row.
     """
-    others = [name for name in rows.columns if name not in key]
-    latest = F.max_by(F.struct(*others), F.struct(*order_by)).alias("_latest")
+    others = [name for name in rows.columns if name not in (*key, *order_by)]
+    latest = F.max(F.struct(*order_by, *others)).alias("_latest")
     picked = [name if name in key else f"_latest.{name}" for name in rows.columns]
     return rows.groupBy(*key).agg(latest).selectExpr(*picked)
 
@@ -33,7 +35,8 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
 class ChangeFeed:
     """The columns of a feed that say what changed, when, and in which load it was delivered.
 
-    Of two changes with the same key and time, the one with the higher `tie_breaker` is the later.
+    `updated_at` is a date or a zone-free timestamp. Of two changes with the same key and time, the
+    one with the higher `tie_breaker` is the later.
     """
 
     key: str
@@ -50,11 +53,6 @@ class ChangeFeed:
         """The last change of each key, or of each key and value of the columns `per`."""
         return latest_per_key(changes, [self.key, *per], [self.updated_at, self.tie_breaker])
 
-    def loads_after(self, changes: DataFrame, last: int | None) -> list[int]:
-        """The numbers of the loads that follow `last`, in order."""
-        waiting = changes if last is None else changes.where(F.col(self.load) > last)
-        return sorted(row[0] for row in waiting.select(self.load).distinct().collect())
-
 
 class BucketedTable:
     """A table split by a whole-number key, so that a merge rewrites only the buckets it touches.
@@ -116,40 +114,69 @@ def merge_changes(store: BucketedTable, changes: DataFrame, feed: ChangeFeed, **
     store.write(feed.latest(store.with_stored(usable, buckets)), buckets, **marks)
 
 
+@dataclass(frozen=True)
+class Load:
+    """The usable changes of one load, and their latest time, as ISO text, in each bucket."""
+
+    number: int | None
+    changes: DataFrame
+    newest: Mapping[int, str]
+
+
+def waiting_loads(store: BucketedTable, changes: DataFrame, feed: ChangeFeed) -> list[Load]:
+    """The loads after the table's `last_load` mark, in order. One scan finds all their buckets.
+
+    If none is waiting there is an empty one, so that a run still creates or reshapes its table.
+    """
+    last, number = store.table.marks.get("last_load"), F.col(feed.load)
+    waiting = changes.where(feed.is_usable if last is None else feed.is_usable & (number > last))
+    latest = waiting.groupBy(number, store.bucket).agg(F.max(feed.updated_at).cast("string"))
+    newest: dict[int, dict[int, str]] = defaultdict(dict)
+    for load, bucket, time in latest.collect():
+        newest[load][bucket] = time
+    loads = [Load(n, waiting.where(number == n).drop(feed.load), newest[n]) for n in sorted(newest)]
+    return loads or [Load(last, changes.drop(feed.load).limit(0), {})]
+
+
+@dataclass(frozen=True)
 class IncrementalTable:
     """Current rows, kept by taking from each load only what is newer than all stored rows.
 
-    The cut-off is the table's latest change time (a date, zone-free timestamp or number). A row
-    that arrives late, or carries the cut-off itself, is therefore lost until a full refresh.
+    The cut-off is the table's latest change time. A row that arrives late, or carries the cut-off
+    itself, is therefore lost until a full refresh. The table has the columns of the changes it was
+    last given, without tie breaker and load number.
     """
 
-    def __init__(self, store: BucketedTable, feed: ChangeFeed):
-        self.store = store
-        self.feed = feed
+    store: BucketedTable
+    feed: ChangeFeed
 
     @property
-    def watermark(self) -> str | None:
-        return self.store.table.marks.get("watermark")
-
-    def load(self, changes: DataFrame, full_refresh: bool = False, **marks: Any) -> None:
-        """Merge one load. The table takes on the load's columns, all but the tie breaker.
-
-        With `full_refresh`, `changes` is the whole feed and the stored rows are discarded.
-        """
-        store, feed = self.store, self.feed
-        watermark = None if full_refresh else self.watermark
-        taken = changes.where(feed.is_usable)
-        if watermark is not None:
-            cut_off = F.lit(watermark).cast(changes.schema[feed.updated_at].dataType)
+    def watermark(self) -> str:
+        """The cut-off as ISO text; empty while the table is."""
+        return self.store.table.marks.get("watermark", "")
+
+    def catch_up(self, changes: DataFrame) -> None:
+        """Merge the loads that the table has not had yet, committing each before the next."""
+        for load in waiting_loads(self.store, changes, self.feed):
+            self._merge(load)
+
+    def full_refresh(self, changes: DataFrame) -> None:
+        """Replace the table with each key's latest row over all loads."""
+        feed, usable = self.feed, changes.where(self.feed.is_usable)
+        last, newest = usable.agg(F.max(feed.load), F.max(feed.updated_at).cast("string")).first()
+        rows = feed.latest(usable.drop(feed.load)).drop(feed.tie_breaker)
+        self.store.write(rows, None, last_load=last, watermark=newest or "")
+
+    def _merge(self, load: Load) -> None:
+        feed, taken = self.feed, load.changes
+        if self.watermark:
+            cut_off = F.lit(self.watermark).cast(taken.schema[feed.updated_at].dataType)
             taken = taken.where(F.col(feed.updated_at) > cut_off)
-
-        newest = dict(taken.groupBy(store.bucket).agg(F.max(feed.updated_at)).collect())
-        if newest:
-            watermark = str(max(newest.values()))
-        rewrite_all = full_refresh or self._columns_change(changes.drop(feed.tie_breaker))
-        buckets = None if rewrite_all else list(newest)
-        merged = feed.latest(taken if full_refresh else store.with_stored(taken, buckets))
-        store.write(merged.drop(feed.tie_breaker), buckets, watermark=watermark, **marks)
+        touched = [bucket for bucket, time in load.newest.items() if time > self.watermark]
+        buckets = None if self._columns_change(taken.drop(feed.tie_breaker)) else touched
+        merged = feed.latest(self.store.with_stored(taken, buckets)).drop(feed.tie_breaker)
+        watermark = max([self.watermark, *load.newest.values()])
+        self.store.write(merged, buckets, last_load=load.number, watermark=watermark)
 
     def _columns_change(self, wanted: DataFrame) -> bool:
         """If so, every bucket is rewritten, so that a dropped column's values cannot come back."""

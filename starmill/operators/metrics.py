@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
@@ -38,12 +38,19 @@ class Measure:
     def additive(self) -> bool:
         return self.aggregate != "count_distinct"
 
-    def per_row(self) -> str:
+    def per_row(self) -> Column:
         """What a fact row contributes. A count is a sum of ones, so that it can be weighted."""
-        return f"int({self.expression} IS NOT NULL)" if self.aggregate == "count" else self.expression
+        value = F.expr(self.expression)
+        return value.isNotNull().cast("int") if self.aggregate == "count" else value
 
-    def filled(self, name: str) -> str:
-        return name if self.aggregate == "sum" and not self.zero_if_empty else f"coalesce({name}, 0)"
+    def over(self, column: str) -> Column:
+        """The aggregate of a column that holds `per_row`, or partial sums of it."""
+        return F.sum(column) if self.additive else F.count_distinct(column)
+
+    def shown(self, column: str) -> Column:
+        """The aggregated column as reported, also for a group without facts."""
+        may_be_null = self.aggregate == "sum" and not self.zero_if_empty
+        return F.col(column) if may_be_null else F.coalesce(column, F.lit(0))
 
 
 @dataclass(frozen=True)
@@ -89,6 +96,11 @@ class MetricQuery:
     def groups(self) -> list[str]:
         return [PERIOD, *self.dimensions] if self.grain else list(self.dimensions)
 
+    def used(self, dimensions: Mapping[str, str]) -> dict[str, str]:
+        """Those of `dimensions` that the query groups or filters by."""
+        named = {*self.dimensions, *self.where}
+        return {name: sql for name, sql in dimensions.items() if name in named}
+
 
 @dataclass(frozen=True)
 class MetricLayer:
@@ -114,27 +126,27 @@ class MetricLayer:
         A fact counts once for every row of its linked entity, or once, with null dimensions, if
         there is none. Only entities that the query names are joined.
         """
-        own = {**self.facts.dimensions, **self.facts.qualified()}
-        offered = own | {n: sql for entity in self.linked for n, sql in entity.qualified().items()}
-        used = list(dict.fromkeys([*query.dimensions, *query.where]))
-        _require_known("dimension", used, offered)
+        offered = self._own_dimensions()
+        for entity in self.linked:
+            offered |= entity.qualified()
+        _require_known("dimension", [*query.dimensions, *query.where], offered)
         measures = self._measures_of(query.metrics)
-        joined = [entity for entity in self.linked if entity.qualified().keys() & set(used)]
+        joined = [entity for entity in self.linked if query.used(entity.qualified())]
 
-        rows = self._fact_rows(query, relations, {n: own[n] for n in used if n in own}, joined, measures)
+        rows = self._fact_rows(query, relations, joined, measures)
         if joined:
             rows = _join_entities(rows, query, relations, joined, measures)
-        totals = rows.groupBy(*query.groups).agg(
-            *(
-                F.expr(f"sum({name}) AS {name}" if m.additive else f"count(DISTINCT {name}) AS {name}")
-                for name, m in measures.items()
-            )
-        )
+        aggregates = [measure.over(name).alias(name) for name, measure in measures.items()]
+        totals = rows.groupBy(*query.groups).agg(*aggregates)
         if query.grain and query.calendar:
             totals = _fill_calendar(totals, query)
-        return totals.select(*query.groups, *(self._metric(name).alias(name) for name in query.metrics))
+        metrics = [self._metric(name).alias(name) for name in query.metrics]
+        return totals.select(*query.groups, *metrics)
+
+    def _own_dimensions(self) -> dict[str, str]:
+        return {**self.facts.dimensions, **self.facts.qualified()}
 
-    def _measures_of(self, metrics: Iterable[str]) -> dict[str, Measure]:
+    def _measures_of(self, metrics: Sequence[str]) -> dict[str, Measure]:
         """The measures behind the metrics, under the column names they have while in the works."""
         if not metrics:
             raise ValueError("a metric query needs at least one metric")
@@ -151,18 +163,17 @@ class MetricLayer:
         definition = self.metrics[name]
         if isinstance(definition, Ratio):
             return ratio(self._metric(definition.numerator), self._metric(definition.denominator))
-        return F.expr(self.measures[definition].filled(f"_{definition}"))
+        return self.measures[definition].shown(f"_{definition}")
 
     def _fact_rows(
         self,
         query: MetricQuery,
         relations: Relations,
-        dimensions: Mapping[str, str],
         joined: list[Entity],
         measures: Mapping[str, Measure],
     ) -> DataFrame:
         """The facts that pass their own filters, reduced to what the query needs of them."""
-        facts = relations[self.facts.model]
+        facts, dimensions = relations[self.facts.model], query.used(self._own_dimensions())
         if query.calendar:
             facts = facts.where(F.col(self.time_column).between(*query.calendar))
         period = [period_start(self.time_column, query.grain).alias(PERIOD)] if query.grain else []
@@ -170,7 +181,7 @@ class MetricLayer:
             *period,
             *(F.expr(f"{sql} AS {name}") for name, sql in dimensions.items()),
             *(F.expr(f"{entity.key} AS _{entity.name}_key") for entity in joined),
-            *(F.expr(f"{measure.per_row()} AS {name}") for name, measure in measures.items()),
+            *(measure.per_row().alias(name) for name, measure in measures.items()),
         )
         return _filtered(rows, query.where, dimensions)
 
@@ -200,13 +211,13 @@ def _join_entities(
     entities: list[Entity],
     measures: Mapping[str, Measure],
 ) -> DataFrame:
-    """Add the linked dimensions. Facts are summed per key first, and repeated rows become weights."""
+    """Add the linked dimensions. Facts are summed per key first; repeated rows become weights."""
     additive = [name for name, measure in measures.items() if measure.additive]
     grouped = rows.groupBy(*(name for name in rows.columns if name not in additive))
     rows = grouped.agg(F.count("*"), *(F.sum(name).alias(name) for name in additive))
     for entity in entities:
         key = f"_{entity.name}_key"
-        used = {n: sql for n, sql in entity.qualified().items() if n in (*query.dimensions, *query.where)}
+        used = query.used(entity.qualified())
         described = relations[entity.model].selectExpr(
             f"{entity.key} AS {key}", *(f"{sql} AS {name}" for name, sql in used.items())
         )

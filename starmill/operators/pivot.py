@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from starmill.functions.money import total
 
 
-def column_name(category: str) -> str:
-    """A safe column name that depends on nothing but the category and that no other one shares.
+def column_name(category: str, taken: str) -> str:
+    """A safe column name for the category, which no other one shares and which is not `taken`.
 
     A plain code such as "EXPRESS AIR" becomes `express_air`. Any other spelling gets a suffix, so
-    "air" and "AIR " cannot collide with "AIR" in a case-blind catalog.
+    "air" and "AIR " cannot collide with "AIR" in a case-blind catalog. As the name does not depend
+    on the other categories, it stays the same when new ones turn up.
     """
     slug = re.sub(r"[^a-z0-9]+", "_", category.lower()).strip("_")
-    if re.fullmatch(r"[A-Z]+( [A-Z]+)*", category):
+    if re.fullmatch(r"[A-Z]+( [A-Z]+)*", category) and slug != taken.lower():
         return slug
     return f"{slug}__{hashlib.sha256(category.encode()).hexdigest()[:12]}"
 
@@ -34,27 +35,27 @@ def find_categories(rows: DataFrame, column: str) -> list[str]:
 
 
 def pivot_sums(
-    rows: DataFrame, by: str, column: str, amount: str, names: Mapping[str, str]
+    rows: DataFrame, by: str, column: str, amount: str, categories: Sequence[str]
 ) -> DataFrame:
-    """One row per `by`, and a sum of `amount` for each category in `names`, under its name there.
+    """One row per `by`, with the sum of `amount` for each category under its `column_name`.
 
     An empty cell is null. Rows of other categories count in no cell, but do give their row.
     """
-    if not names:
+    if not categories:
         return rows.select(by).distinct()
-    wide = rows.groupBy(by).pivot(column, list(names)).agg(total(amount))
-    return wide.toDF(by, *names.values())
+    wide = rows.groupBy(by).pivot(column, list(categories)).agg(total(amount))
+    return wide.toDF(by, *(column_name(category, by) for category in categories))
 
 
 def pivot_cells(
-    wide: DataFrame, by: str, column: str, amount: str, names: Mapping[str, str]
+    wide: DataFrame, by: str, column: str, amount: str, categories: Sequence[str]
 ) -> DataFrame:
     """The reverse of `pivot_sums`: one row per cell, empty cells included."""
-    if not names:
+    if not categories:
         no_cell = [F.lit(None).cast("string"), F.lit(None).cast("decimal(38,3)")]
         return wide.select(by, *no_cell).toDF(by, column, amount).limit(0)
     cells = [
-        F.struct(F.lit(category).alias(column), F.col(name).alias(amount))
-        for category, name in names.items()
+        F.struct(F.lit(category).alias(column), F.col(column_name(category, by)).alias(amount))
+        for category in categories
     ]
     return wide.select(by, F.inline(F.array(*cells)))

@@ -16,15 +16,16 @@ from starmill.models import customers, dimensions, revenue, sales, staging, supp
 class Model:
     """`build` is called with one DataFrame for each name in `reads`, a source or another model.
 
-    A `stored` model is written as a table, in `sort_by` order; any other is a view. `after` names
-    models that it does not read but whose figures it republishes, so that their errors block it
-    too. Columns that differ from `declared_types` are reported, or refused if `enforce_types`.
+    A `stored` model is written as a table, in the row order that `arrange` gives it; any other is
+    a view. `after` names models that it does not read but whose figures it republishes, so that
+    their errors block it too. Columns that differ from `declared_types` are reported, or refused
+    if `enforce_types`.
     """
 
     build: Callable[..., DataFrame]
     reads: tuple[str, ...]
     stored: bool = False
-    sort_by: tuple[str, ...] = ()
+    arrange: Callable[[DataFrame], DataFrame] | None = None
     after: tuple[str, ...] = ()
     declared_types: str | None = None
     enforce_types: bool = False
@@ -59,17 +60,21 @@ MODELS: Models = {
     "part_suppliers": Model(
         dimensions.part_suppliers, ("stg_parts", "stg_part_suppliers", "stg_suppliers")
     ),
+    "valid_offers": Model(sales.valid_offers, ("stg_part_suppliers", "stg_parts", "stg_suppliers")),
     "dim_customers": Model(dimensions.customers, ("stg_customers", *GEOGRAPHY), stored=True),
     "dim_suppliers": Model(dimensions.suppliers, ("stg_suppliers", *GEOGRAPHY), stored=True),
     "dim_parts": Model(dimensions.parts, ("stg_parts",), stored=True),
     "fct_order_items": Model(
-        sales.line_facts, ("order_items", "part_suppliers"), stored=True, sort_by=("order_date",)
+        sales.line_facts,
+        ("order_items", "part_suppliers"),
+        stored=True,
+        arrange=sales.line_facts_by_date,
     ),
     "fct_orders": Model(
         sales.order_facts,
         ("stg_orders", "stg_line_items"),
         stored=True,
-        sort_by=("order_date",),
+        arrange=sales.order_facts_by_date,
         after=("order_items",),
     ),
     "time_spine": Model(dimensions.time_spine, ("src_orders",), stored=True),

@@ -55,8 +55,8 @@ class ExternalTable:
         Taking a delivery again replaces it. Lines are shuffled before they are parsed, while they
         are still one string each.
         """
-        placed = gathered_by(lines.withColumn(FILE_BUCKET, _file_bucket(F.col("file_name"))), FILE_BUCKET)
-        valid = typed_rows(placed, self.layout, "file_name", FILE_BUCKET)
+        placed = lines.withColumn(FILE_BUCKET, _file_bucket(F.col("file_name")))
+        valid = typed_rows(gathered_by(placed, FILE_BUCKET), self.layout, "file_name", FILE_BUCKET)
         ordered = valid.withColumnRenamed("file_name", FILE).sortWithinPartitions(FILE_BUCKET, FILE)
         writes = [
             partial(self.rows.put, delivery, ordered, FILE_BUCKET),

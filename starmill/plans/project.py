@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import timestamp
 from starmill.models import sales
-from starmill.operators.layout import sorted_by
 from starmill.operators.profile import type_mismatches
 from starmill.plans.catalog import MODELS, Models
 from starmill.session import tune_joins
@@ -78,21 +77,17 @@ class Project:
 
     def for_storage(self, name: str) -> DataFrame:
         """A stored model's rows as they should be written."""
-        rows, order = self.derive(name), self.models[name].sort_by
-        return sorted_by(rows, *order) if order else rows
+        rows, arrange = self.derive(name), self.models[name].arrange
+        return arrange(rows) if arrange else rows
 
-    def valid_offers(self) -> DataFrame:
-        parts, suppliers = self["stg_parts"], self["stg_suppliers"]
-        return sales.valid_offers(self["stg_part_suppliers"], parts, suppliers)
-
-    def for_net_sales(self) -> Project:
-        """Prepare for reports that only sum the line facts' net amount.
+    def for_net_sales(self, *by: str) -> Project:
+        """Prepare for reports that only sum the line facts' net amount, by order, date and `by`.
 
         Unless the line facts are published, `sales.line_fact_sales` takes their place.
         """
         if not self.published("fct_order_items"):
-            orders, lines = self["stg_orders"], self["stg_line_items"]
-            self.use("fct_order_items", sales.line_fact_sales(orders, lines, self.valid_offers()))
+            parents = (self[name] for name in ("stg_orders", "stg_line_items", "valid_offers"))
+            self.use("fct_order_items", sales.line_fact_sales(*parents, *by))
         return self
 
     def _source(self, name: str) -> DataFrame:

@@ -105,6 +105,20 @@ def store_findings(warehouse: Warehouse, findings: Sequence[Finding]) -> list[Fi
     return concurrently(warehouse.spark, [partial(store, finding) for finding in findings])
 
 
+def as_json(findings: Sequence[Finding]) -> DataFrame:
+    """The failing rows of differently shaped checks in one shape: check, model and row as JSON."""
+    return union_all(
+        [
+            finding.rows.select(
+                F.lit(finding.name).alias("test_name"),
+                F.lit(finding.model).alias("model_name"),
+                row_json(*finding.rows.columns).alias("test_failures_json"),
+            )
+            for finding in findings
+        ]
+    )
+
+
 def centralize(
     warehouse: Warehouse,
     findings: Sequence[Finding],
@@ -117,16 +131,7 @@ def centralize(
     known by its time, and a retry leaves the history alone.
     """
     run_time = run_time.replace(microsecond=0)
-    rows = union_all(
-        [
-            finding.rows.select(
-                F.lit(finding.name).alias("test_name"),
-                F.lit(finding.model).alias("model_name"),
-                row_json(*finding.rows.columns).alias("test_failures_json"),
-            )
-            for finding in findings
-        ]
-    ).withColumn("_timestamp", timestamp(run_time))
+    rows = as_json(findings).withColumn("_timestamp", timestamp(run_time))
     central = warehouse.publish("test_failure_central", rows)
 
     history, run = warehouse.table("test_failure_history"), run_time.isoformat()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from starmill.models.staging import LINE_KEY, OFFER_KEY
 from starmill.operators.checks import (
     AcceptedValues,
     Between,
@@ -10,20 +11,14 @@ from starmill.operators.checks import (
     NotNull,
     Relationship,
     Unique,
-    UniqueTogether,
 )
 
 # The surrogate keys, and the columns that each is derived from.
-KEY_PARTS = {
-    "order_item_key": ("order_key", "line_number"),
-    "part_supplier_key": ("part_key", "supplier_key"),
-}
+KEY_PARTS = {"order_item_key": LINE_KEY, "part_supplier_key": OFFER_KEY}
 
 
 def unique(model: str, column: str, severity: str = "error") -> Check:
-    if column in KEY_PARTS:
-        return UniqueTogether(model, column, KEY_PARTS[column], severity=severity)
-    return Unique(model, column, severity=severity)
+    return Unique(model, column, KEY_PARTS.get(column, ()), severity=severity)
 
 
 def primary_key(model: str, column: str, severity: str = "error") -> tuple[Check, Check]:
@@ -146,7 +141,7 @@ REQUIRED_LINE_COLUMNS = (
 # The checks whose failing rows are kept, by name, each with the columns to keep of them.
 TRACKED_CHECKS = {
     "unique_line": (
-        UniqueTogether("src_lineitem", "order_item_key", ("l_orderkey", "l_linenumber")),
+        Unique("src_lineitem", "order_item_key", ("l_orderkey", "l_linenumber")),
         ("l_orderkey", "l_linenumber", "n_records"),
     ),
     "order_has_customer": (ORDER_CUSTOMERS, ("o_orderkey", "o_custkey")),

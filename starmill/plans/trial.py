@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ REPORT_SCHEMA = """
 
 
 def changed_models(production: Project, proposed: Models) -> list[str]:
-    """The proposed models that are new, or whose plan over the same parents is another one.
+    """The proposed models that are new, are set up differently, or have another Spark plan.
 
     Plans are compared, not source text, so a reworded function is no change and an edit to a
     shared helper is one for every model that uses it.
@@ -32,7 +33,7 @@ def changed_models(production: Project, proposed: Models) -> list[str]:
         old, new = production.models.get(name), proposed[name]
         if old is new:
             return False
-        if old is None or (old.reads, old.stored, old.sort_by) != (new.reads, new.stored, new.sort_by):
+        if old is None or old != replace(new, build=old.build):
             return True
         parents = [production[parent] for parent in old.reads]
         before, after = old.build(*parents), new.build(*parents)
@@ -60,8 +61,8 @@ def try_out(
 
     def report(name: str) -> tuple:
         old = production[name] if name in production.models else project[name].limit(0)
-        reason = "changed" if name in changed else "downstream"
-        return (name, reason, built[name].status, built[name].row_count, *_differences(project[name], old))
+        reason, result = "changed" if name in changed else "downstream", built[name]
+        return name, reason, result.status, result.row_count, *_differences(project[name], old)
 
     rows = concurrently(production.spark, [partial(report, name) for name in selected])
     return local_frame(production.spark, rows, REPORT_SCHEMA)

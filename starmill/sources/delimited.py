@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.keys import quoted
@@ -22,11 +22,12 @@ class FieldType:
 
     kind: str
     data_type: str
-    pattern: str
+    pattern: str | None = None
 
-    def fits(self, text: Column) -> Column:
-        matches = text.rlike(rf"\A(?:{self.pattern})\z")
-        return matches & text.try_cast("date").isNotNull() if self.kind == "date" else matches
+    def fits_sql(self, text: str) -> str:
+        matches = rf"{text} RLIKE r'\A(?:{self.pattern})\z'"
+        is_real_date = f"try_cast({text} AS date) IS NOT NULL"
+        return f"({matches} AND {is_real_date})" if self.kind == "date" else f"({matches})"
 
 
 def integer(digits: int) -> FieldType:
@@ -38,7 +39,7 @@ def decimal(digits: int, places: int) -> FieldType:
     return FieldType("decimal", f"decimal({digits + places},{places})", pattern)
 
 
-TEXT = FieldType("string", "string", "[^,]*")
+TEXT = FieldType("string", "string")
 DATE = FieldType("date", "date", "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 # The types that inference tries, strictest first. Decimal places beyond the 18th are not kept.
@@ -52,15 +53,23 @@ INFERRED_TYPES = (
 Layout = Mapping[str, FieldType]
 
 
-def _is_valid(layout: Layout) -> Column:
-    """One pattern judges the whole line, so that only dates need a second look."""
-    fields = ",".join(f"(?:{field.pattern})?" for field in layout.values())
-    valid = F.col("line").rlike(rf"\A{fields}\z")
-    for position, field in enumerate(layout.values(), start=1):
-        if field.kind == "date":
-            text = f"split_part(line, ',', {position})"
-            valid &= F.expr(f"try_cast({text} AS date) IS NOT NULL OR {text} = ''")
-    return valid
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Adds `_fields`. As a plain column, it would be split anew in each pushed-down condition."""
+    return lines.selectExpr("*", "explode(array(split(line, ','))) AS _fields")
+
+
+def _judged(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The lines after the headers, with their `_fields` and their `_flaw`.
+
+    That is 0 for a wrong number of fields, else the position of the first bad one, else null.
+    """
+    flaws = [f"WHEN size(_fields) <> {len(layout)} THEN 0"]
+    for index, field in enumerate(layout.values()):
+        if field.pattern:
+            text = f"get(_fields, {index})"
+            flaws.append(f"WHEN {text} <> '' AND NOT {field.fits_sql(text)} THEN {index + 1}")
+    body = _with_fields(lines.where("line_no <> 1"))
+    return body.selectExpr("*", f"CASE {' '.join(flaws)} END AS _flaw")
 
 
 def typed_rows(lines: DataFrame, layout: Layout, *keep: str) -> DataFrame:
@@ -69,63 +78,54 @@ def typed_rows(lines: DataFrame, layout: Layout, *keep: str) -> DataFrame:
         f"try_cast(nullif(get(_fields, {index}), '') AS {field.data_type}) AS {quoted(name)}"
         for index, (name, field) in enumerate(layout.items())
     ]
-    valid = lines.where("line_no <> 1").where(_is_valid(layout))
-    return valid.selectExpr("split(line, ',') AS _fields", *keep).selectExpr(*fields, *keep)
+    return _judged(lines, layout).where("_flaw IS NULL").selectExpr(*fields, *keep)
 
 
 def rejected_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """The other lines after the headers, each with its `reason` and first `bad_field`."""
-    flaw = F.when(F.col("field_count") != len(layout), _flaw("field_count", None))
-    for index, field in enumerate(layout.values()):
-        if field != TEXT:
-            text = F.get("_fields", index)
-            flaw = flaw.when((text != "") & ~field.fits(text), _flaw(f"bad_{field.kind}", index + 1))
-    return (
-        lines.where("line_no <> 1")
-        .where(~_is_valid(layout))
-        .selectExpr("*", "split(line, ',') AS _fields", "size(_fields) AS field_count")
-        .withColumn("_flaw", flaw)
-        .select("file_name", "line_no", "line", "field_count", "_flaw.*")
+    reasons = ", ".join(["'field_count'", *(f"'bad_{field.kind}'" for field in layout.values())])
+    invalid = _judged(lines, layout).where("_flaw IS NOT NULL")
+    return invalid.selectExpr(
+        "file_name",
+        "line_no",
+        "line",
+        "size(_fields) AS field_count",
+        f"get(array({reasons}), _flaw) AS reason",
+        "nullif(_flaw, 0) AS bad_field",
     )
 
 
-def _flaw(reason: str, position: int | None) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), F.lit(position).cast("int").alias("bad_field"))
-
-
 def infer_types(lines: DataFrame, group: str) -> DataFrame:
     """For each `group` of files and column, the strictest type that fits all non-empty values.
 
     The header of the group's first file names the columns, and lines of another width are
     ignored. Values are tallied per width before they meet the header, so the join is tiny.
     """
-    cells = ["size(split(line, ',')) AS width", "posexplode(split(line, ',')) AS (index, text)"]
-    headers = (
-        lines.where("line_no = 1")
-        .groupBy(group)
-        .agg(F.min_by("line", "file_name").alias("line"))
-        .selectExpr(group, *cells)
-    )
-    text = F.col("text")
-    kind = F.coalesce(*(F.when(t.fits(text), t.kind) for t in INFERRED_TYPES), F.lit(TEXT.kind))
+
+    def cells(rows: DataFrame) -> DataFrame:
+        return _with_fields(rows).selectExpr(
+            group, "size(_fields) AS width", "posexplode(_fields) AS (index, text)"
+        )
+
+    first_line = F.min_by("line", "file_name").alias("line")
+    headers = cells(lines.where("line_no = 1").groupBy(group).agg(first_line))
+    kinds = " ".join(f"WHEN {t.fits_sql('text')} THEN '{t.kind}'" for t in INFERRED_TYPES)
     tallies = (
-        lines.where("line_no <> 1")
-        .selectExpr(group, *cells)
-        .groupBy(group, "width", "index", F.when(text != "", kind).alias("kind"))
-        .count()
+        cells(lines.where("line_no <> 1"))
+        .selectExpr("*", f"CASE {kinds} END AS kind")
         .groupBy(group, "width", "index")
         .agg(
-            F.expr("collect_set(kind) AS kinds"),
-            F.expr("sum(count) FILTER (WHERE kind IS NOT NULL) AS filled"),
-            F.expr("sum(count) FILTER (WHERE kind IS NULL) AS empty"),
+            F.expr("count_if(text <> '') AS filled"),
+            F.expr("count_if(text = '') AS empty"),
+            *(F.expr(f"count_if(kind = '{t.kind}') AS {t.kind}s") for t in INFERRED_TYPES),
         )
     )
     return headers.join(tallies, [group, "width", "index"], "left").selectExpr(
         group,
         "index + 1 AS position",
         "text AS column_name",
-        """CASE WHEN size(kinds) = 1 THEN kinds[0]
-                WHEN array_sort(kinds) = array('decimal', 'integer') THEN 'decimal'
+        """CASE nullif(filled, 0) WHEN integers THEN 'integer'
+                WHEN integers + decimals THEN 'decimal' WHEN dates THEN 'date'
                 ELSE 'string' END AS inferred_type""",
         "coalesce(filled, 0) AS value_count",
         "coalesce(empty, 0) AS empty_count",

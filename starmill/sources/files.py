@@ -43,7 +43,7 @@ class LineTable:
             return rows.limit(0)
         wanted = local_frame(rows.sparkSession, zip(names), "file_name string")
         in_range = rows.where(F.col("file_name").between(min(names), max(names)))
-        return in_range.join(wanted, "file_name", "left_semi")
+        return in_range.join(F.broadcast(wanted), "file_name", "left_semi")
 
 
 class TextFolder:

@@ -75,5 +75,5 @@ def stream_source(
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    # A file stream takes a folder or a pattern. The braces make a pattern that fits a lone file too.
+    # A file stream takes a folder or a pattern. The braces make a pattern, to fit a lone file too.
     return reader.parquet(source_path(source_dir, f"{{{name}}}"))

@@ -16,7 +16,7 @@ def keep_current_orders(feed: DataFrame, store: BucketedTable) -> None:
     def apply(rows: DataFrame, batch: int) -> None:
         merge_changes(store, rows, FEED, batch=batch)
 
-    drain(changes(feed), store.table, apply)
+    drain(changes(feed).drop(FEED.load), store.table, apply)
 
 
 def keep_order_history(feed: DataFrame, store: BucketedTable) -> None:
@@ -25,4 +25,4 @@ def keep_order_history(feed: DataFrame, store: BucketedTable) -> None:
     def apply(rows: DataFrame, batch: int) -> None:
         fit_into_history(store, rows, FEED, batch=batch)
 
-    drain(changes(feed), store.table, apply)
+    drain(changes(feed).drop(FEED.load), store.table, apply)

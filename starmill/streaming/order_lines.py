@@ -9,19 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.money import ACCOUNT_FIELDS
-from starmill.models import customers, daily_orders, sales, staging
+from starmill.models import customers, daily_orders, pricing, sales, staging
 from starmill.operators.checks import Check, Relations
 from starmill.operators.day_batches import DAY
 from starmill.operators.totals import add_to_daily_totals, add_to_totals
 from starmill.sources.tables import Table
 from starmill.streaming.batches import drain
 
-# What pricing reads of a staged line.
-PRICING_INPUTS = ("extended_price", "quantity", "discount_percentage", "tax_rate")
-
 
 def _sales_lines(raw_lines: DataFrame) -> DataFrame:
-    return staging.line_items(raw_lines).select("order_key", "return_flag", *PRICING_INPUTS)
+    return staging.line_items(raw_lines).select("order_key", "return_flag", *pricing.INPUTS)
 
 
 def keep_order_facts(raw_lines: DataFrame, orders: DataFrame, table: Table, begin: date) -> None:

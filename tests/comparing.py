@@ -1,11 +1,12 @@
-"""Holding a DataFrame against the result of SQL in DuckDB."""
+"""Holding a DataFrame against the result of SQL in DuckDB, or against listed rows."""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -13,41 +14,45 @@ from starmill.sources.raw import SCHEMAS, source_path
 
 
 def run_sql(sql: str, source_dir: str) -> pa.Table:
+    """The result of `sql`, with each raw table in `source_dir` as a view under its name."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(source_path(source_dir, name))
-            if path.exists():
+            if path.exists() and name in sql:
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 
-def in_order(rows) -> list[tuple]:
-    """Rows as tuples, sorted with nulls first. Inexact values count last."""
+def in_order(rows: Iterable) -> list[tuple]:
+    """Rows as tuples, sorted with nulls first."""
+    return sorted(map(tuple, rows), key=lambda row: [(v is not None, v) for v in row])
 
-    def key(row: tuple) -> list:
-        exact = [(v is not None, 0 if v is None or isinstance(v, float) else v) for v in row]
-        return [*exact, *(v for v in row if isinstance(v, float))]
 
-    return sorted(map(tuple, rows), key=key)
+def _fetched(frame: DataFrame | pa.Table) -> pa.Table:
+    return frame.toArrow() if isinstance(frame, DataFrame) else frame
 
 
 def rows_of(frame: DataFrame | pa.Table) -> list[tuple]:
-    table = frame.toArrow() if isinstance(frame, DataFrame) else frame
-    return in_order(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    return in_order(zip(*(column.to_pylist() for column in _fetched(frame).columns), strict=True))
 
 
-def _same(one, other) -> bool:
-    if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)
-    return one == other
+def _sorted(table: pa.Table) -> pa.Table:
+    """Inexact columns count last, so that their last digits do not decide the order."""
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in fields])
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, source_dir: str) -> None:
+def assert_matches_sql(frame: DataFrame | pa.Table, sql: str, source_dir: str) -> None:
     """Same column names, types and rows, repeats included."""
-    actual, expected = frame.toArrow(), run_sql(sql, source_dir)
+    actual, expected = _sorted(_fetched(frame)), _sorted(run_sql(sql, source_dir))
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
-    for found, wanted in zip(rows_of(actual), rows_of(expected), strict=True):
-        assert found == wanted or all(map(_same, found, wanted)), f"{found} is not {wanted}"
+    for name in actual.schema.names:
+        found, wanted = actual[name], expected[name]
+        if pa.types.is_floating(found.type):
+            assert found.is_null().equals(wanted.is_null()), name
+            np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-12, err_msg=name)
+        elif not found.equals(wanted):
+            assert found.to_pylist() == wanted.to_pylist(), name

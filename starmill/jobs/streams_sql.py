@@ -32,6 +32,19 @@ FROM (SELECT CAST(lines.loaded_at AS DATE) AS load_day, count(*) AS line_count,
       LEFT JOIN src_supplier ON s_suppkey = l_suppkey
       GROUP BY ALL)"""
 
+LINE_FAILURES = """
+SELECT l_orderkey, l_linenumber, l_partkey, l_suppkey, l_returnflag, l_linestatus, lines.loaded_at,
+       l_orderkey IS DISTINCT FROM o_orderkey AS unknown_order,
+       l_partkey IS DISTINCT FROM p_partkey AS unknown_part,
+       l_suppkey IS DISTINCT FROM s_suppkey AS unknown_supplier,
+       coalesce(l_returnflag NOT IN ('R', 'A'), false) AS bad_return_flag,
+       coalesce(l_linestatus NOT IN ('P', 'F', 'O'), false) AS bad_line_status
+FROM src_lineitem AS lines
+LEFT JOIN src_orders ON o_orderkey = l_orderkey
+LEFT JOIN src_part ON p_partkey = l_partkey
+LEFT JOIN src_supplier ON s_suppkey = l_suppkey
+WHERE unknown_order OR unknown_part OR unknown_supplier OR bad_return_flag OR bad_line_status"""
+
 STREAM_ORDERS_UPSERT = f"SELECT {COLUMNS}, change_id FROM ({USABLE}) {last_change_per('order_id')}"
 
 STREAM_ORDERS_HISTORY = f"""

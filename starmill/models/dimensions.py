@@ -1,8 +1,4 @@
-"""Dimensions and calendars.
-
-No join here carries a broadcast hint. Spark broadcasts the geography tables because it measures
-their files as small, and would shuffle them if they were not.
-"""
+"""Dimensions and calendars."""
 
 from __future__ import annotations
 
@@ -12,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import period_start
+from starmill.operators.joins import broadcast_if_small
 from starmill.operators.spines import date_spine
 
 FIRST_CALENDAR_DAY = date(1992, 1, 1)
@@ -33,8 +30,8 @@ PART_SUPPLIER_COLUMNS = """
 
 def _located(rows: DataFrame, nations: DataFrame, regions: DataFrame) -> DataFrame:
     """The rows whose nation and region are known, with the names of both."""
-    nation_names = nations.selectExpr("nation_key", "region_key", "name AS nation")
-    region_names = regions.selectExpr("region_key", "name AS region")
+    nation_names = broadcast_if_small(nations.withColumnRenamed("name", "nation"))
+    region_names = broadcast_if_small(regions.withColumnRenamed("name", "region"))
     return rows.join(nation_names, "nation_key").join(region_names, "region_key")
 
 

@@ -4,19 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.sources.filesystem import file_size
+
 # The most whole-number keys that are ever broadcast: a hash table of some 100 MB.
 MAX_BROADCAST_KEYS = 4_000_000
 
+# The most Parquet bytes that a lookup table may have to be broadcast.
+MAX_LOOKUP_BYTES = 2 << 20
+
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)
 
 
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_LOOKUP_BYTES) -> DataFrame:
+    """Columns of a stored table, marked for broadcast if its files are measured as small.
+
+    A join on a lookup table's few keys would otherwise keep only a few tasks busy. Any other
+    table is returned as it is, for Spark to shuffle.
+    """
+    files = lookup.inputFiles()
+    running_size = accumulate(file_size(lookup.sparkSession, uri) for uri in files)
+    is_small = files and all(size <= max_bytes for size in running_size)
+    return F.broadcast(lookup) if is_small else lookup
+
+
 def summarize_for_join(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """`groupBy(keys).agg(aggregates)`, for a result that is joined to a side with hot keys.
 

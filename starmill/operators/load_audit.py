@@ -11,12 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmill.operators.joins import broadcast_if_small
 from starmill.operators.merge import ChangeFeed
 from starmill.session import materialize
 
 
 def _loads(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
-    """One row per load, with its cut-off. It is written out so that Spark sees how small it is."""
+    """One row per load, with its cut-off. It is written out so that its size can be measured."""
     earlier = Window.orderBy(feed.load).rowsBetween(Window.unboundedPreceding, -1)
     loads = changes.groupBy(feed.load).agg(
         F.max(F.when(feed.is_usable, F.col(feed.updated_at))).alias("watermark"),
@@ -33,10 +34,11 @@ def _is_taken(feed: ChangeFeed) -> Column:
 def load_log(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
     """Per load: its cut-off, its rows by fate, its new and known keys, and the table's size."""
     loads = _loads(changes, feed)
-    taken = changes.where(feed.is_usable).join(loads, feed.load).where(_is_taken(feed))
+    dated = changes.where(feed.is_usable).join(broadcast_if_small(loads), feed.load)
     is_new = F.col(feed.load) == F.min(feed.load).over(Window.partitionBy(feed.key))
     effects = (
-        taken.groupBy(feed.key, feed.load)
+        dated.where(_is_taken(feed))
+        .groupBy(feed.key, feed.load)
         .count()
         .withColumn("is_new", is_new)
         .groupBy(feed.load)
@@ -58,7 +60,7 @@ def drift(changes: DataFrame, feed: ChangeFeed, compared: Sequence[str]) -> Data
     values, moment = F.struct(*compared), F.struct(feed.updated_at, feed.tie_breaker)
     outcomes = (
         changes.where(feed.is_usable)
-        .join(_loads(changes, feed), feed.load)
+        .join(broadcast_if_small(_loads(changes, feed)), feed.load)
         .groupBy(feed.key)
         .agg(
             F.max_by(values, F.when(_is_taken(feed), moment)).alias("stored"),

@@ -13,6 +13,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.joins import broadcast_if_small
 from starmill.session import materialize
 from starmill.sources.tables import Table
 
@@ -50,4 +51,5 @@ def score(model: Table, rows: DataFrame) -> DataFrame:
     rates = model.read().selectExpr(*(f"{name} AS _{name}" for name in features), "probability")
     same_cell = reduce(and_, (F.expr(f"{name} <=> _{name}") for name in features))
     probability = F.coalesce("probability", F.lit(model.marks["overall"])).alias("probability")
-    return rows.join(rates, same_cell, "left").select(*rows.columns, probability)
+    scored = rows.join(broadcast_if_small(rates), same_cell, "left")
+    return scored.select(*rows.columns, probability)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.session import local_frame
+from starmill.sources.arrivals import arriving_files
 
 # Spark reports file names URL-encoded, except for the plus sign.
 FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
@@ -68,10 +69,7 @@ class TextFolder:
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The lines of arriving files. Pass each batch to `numbered`."""
-        reader = self._spark.readStream
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        return _with_origin(reader.text(self._path))
+        return _with_origin(arriving_files(self._spark, max_files).text(self._path))
 
 
 def _literal(name: str) -> str:

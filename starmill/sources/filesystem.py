@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of a file as `DataFrame.inputFiles` names it."""
+    return Folder(spark, unquote(uri)).size()
+
+
 class Folder:
     """A folder on any Hadoop file system. Names and patterns are relative to it."""
 
@@ -25,6 +31,9 @@ class Folder:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
+    def size(self) -> int:
+        return self._fs.getContentSummary(self._root).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(self._root, name))
         try:

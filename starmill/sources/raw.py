@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.sources.arrivals import arriving_files
+
 SCHEMAS = {
     "src_orders": """
         o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice decimal(12,2),
@@ -72,8 +74,6 @@ def stream_source(
     spark: SparkSession, source_dir: str, name: str, max_files: int | None = None
 ) -> DataFrame:
     """A raw table as a stream of its files, at most `max_files` of them per batch."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = arriving_files(spark, max_files).schema(SCHEMAS[name])
     # A file stream takes a folder or a pattern. The braces make a pattern, to fit a lone file too.
     return reader.parquet(source_path(source_dir, f"{{{name}}}"))

@@ -1,4 +1,4 @@
-"""Keys and row images derived from column values."""
+"""Quoting for SQL text, and keys and row images derived from column values."""
 
 from __future__ import annotations
 
@@ -11,6 +11,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """A text as a SQL string literal, whatever characters it holds."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def surrogate_key(*columns: str, separator: str = "-") -> Column:
     """The MD5 of the columns' text, joined by `separator`. A null counts as empty text."""
     texts = [F.expr(f"coalesce(CAST({quoted(name)} AS string), '')") for name in columns]

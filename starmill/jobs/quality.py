@@ -44,7 +44,7 @@ def source_tests(
     warehouse_dir: str | None = None,
     store_failures: bool = False,
 ) -> DataFrame:
-    """Grade the keys, references and codes of the raw tables, and add that to `check_results`.
+    """Grade the keys, relationships and codes of the raw tables, and add that to `check_results`.
 
     With `store_failures`, each check's failing rows are also kept, in `failures/<check>`.
     """

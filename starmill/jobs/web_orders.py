@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starmill.models.web_orders import COLUMNS, FEED, FORMER_COLUMNS, changes, distinct_orders
 from starmill.operators import history, load_audit
-from starmill.operators.merge import BucketedTable, IncrementalTable
+from starmill.operators.buckets import BucketedTable
+from starmill.operators.merge import IncrementalTable
 from starmill.plans.project import Project
 from starmill.plans.schedule import FEED_START, LAST_DAY
 from starmill.sources.tables import Warehouse

@@ -18,14 +18,12 @@ def order_total_mismatches(
     orders: DataFrame, lines: DataFrame, tolerance: Decimal = TOLERANCE_PER_LINE
 ) -> DataFrame:
     """The orders whose booked total is not, within `tolerance` per line, the net of their lines."""
-    # A narrower operand keeps the third decimal place, which a 38-digit one would lose.
-    difference = "total_price - CAST(net_item_sales_amount AS decimal(37,3))"
     compared = orders.join(order_totals(lines), "order_key", "left").selectExpr(
         "order_key",
         "total_price",
         "coalesce(line_count, 0) AS line_count",
         "net_item_sales_amount AS line_net",
-        f"CAST({difference} AS decimal(38,3)) AS difference",
+        "total_price - net_item_sales_amount AS difference",
     )
     reason = (
         F.when(F.col("line_count") == 0, "no_lines")

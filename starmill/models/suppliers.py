@@ -51,8 +51,7 @@ def margins(
             total("quantity * unit_costs", scale=4).alias("cost"),
         )
     )
-    # Narrower operands keep the fourth decimal place, which two 38-digit ones would lose.
-    margin = F.col("sales").cast("decimal(36,3)") - F.col("cost").cast("decimal(37,4)")
+    margin = F.col("sales") - F.col("cost")
     return per_supplier.join(suppliers, "supplier_key").select(
         "supplier_key",
         "nation",

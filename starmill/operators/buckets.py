@@ -1,0 +1,96 @@
+"""Keyed tables in which a change rewrites only the part that it concerns."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Collection
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starmill.operators.joins import MAX_BROADCAST_KEYS
+from starmill.operators.layout import gathered_by
+from starmill.sources.filesystem import files_exceed
+from starmill.sources.tables import Table
+
+BUCKET = "key_bucket"
+
+# Shuffling this many stored bytes costs no more than finding out how to avoid it.
+CHEAP_SHUFFLE_BYTES = 1 << 30
+
+
+class BucketedTable:
+    """A table split by a whole-number key into buckets that are replaced separately.
+
+    Runs of `keys_per_run` consecutive keys share a bucket, and the runs go to the buckets in
+    turn. Changes tend to concern recent keys and so touch few buckets. A bucket is a folder, not
+    a task: a large one is written by many. Both numbers are fixed when the table is created.
+    """
+
+    def __init__(self, table: Table, key: str, keys_per_run: int = 1 << 22, buckets: int = 256):
+        self.table = table
+        self.key = key
+        self._layout = table.marks.get("layout", [keys_per_run, buckets])
+
+    @property
+    def bucket(self) -> Column:
+        run, buckets = self._layout
+        return F.expr(f"CAST(pmod({self.key} DIV {run}, {buckets}) AS int)")
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        return [row[0] for row in rows.select(self.bucket).distinct().collect()]
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of `buckets`, or all."""
+        if buckets is None:
+            return self.table.read().drop(BUCKET)
+        return self.table.read_partitions(BUCKET, buckets).drop(BUCKET)
+
+    def replace(self, rows: DataFrame, **marks: Any) -> None:
+        """Publish `rows` as the whole table."""
+        placed = gathered_by(rows.withColumn(BUCKET, self.bucket), BUCKET)
+        self.table.replace_partitions(placed, BUCKET, None, layout=self._layout, **marks)
+
+    def merge(
+        self,
+        changes: DataFrame,
+        buckets: Collection[int] | None,
+        combine: Callable[[DataFrame], DataFrame],
+        settled: Column | None = None,
+        **marks: Any,
+    ) -> None:
+        """Rewrite `buckets` (None means all), among which must be those of `changes`.
+
+        `combine` gets the changes together with stored rows, in the columns of the changes, and
+        returns what their keys are to hold now. Rows for which `settled` is true never change
+        again. They go to a bucket of their own, numbered below zero, that no later merge touches.
+        """
+        bystanders = None
+        if self.table.exists:
+            concerned, bystanders = self._split(self.read(buckets), changes)
+            changes = _followed_by(changes, concerned)
+
+        target = self.bucket
+        if settled is not None:
+            target = F.when(settled, -(self.table.version + 1)).otherwise(target)
+        rows = combine(changes).withColumn(BUCKET, target)
+        if buckets is None or len(buckets) > 1:
+            rows = gathered_by(rows, BUCKET)
+        if bystanders is not None:
+            rows = _followed_by(rows, bystanders.withColumn(BUCKET, target))
+        self.table.replace_partitions(rows, BUCKET, buckets, layout=self._layout, **marks)
+
+    def _split(self, stored: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The stored rows to shuffle with the changes, and any that can be copied as they are.
+
+        The two are told apart by broadcasting the changed keys, if these are few enough.
+        """
+        if not files_exceed(stored, CHEAP_SHUFFLE_BYTES) or changes.count() > MAX_BROADCAST_KEYS:
+            return stored, None
+        keys = F.broadcast(changes.select(self.key))
+        return stored.join(keys, self.key, "left_semi"), stored.join(keys, self.key, "left_anti")
+
+
+def _followed_by(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Both, in the columns of `rows`. A column that the others lack is null in them."""
+    return rows.unionByName(others, allowMissingColumns=True).selectExpr(*rows.columns)

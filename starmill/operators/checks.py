@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.keys import surrogate_key
-from starmill.operators.joins import count_copies
+from starmill.operators.joins import count_copies, narrow_to_keys
 from starmill.session import concurrently
 
 STATUSES = ("pass", "warn", "error")
@@ -200,6 +200,11 @@ class Relationship(Check):
         orphan = F.isnotnull(self.column) & F.isnull("_known")
         return rows.join(known, self.column, "left").select(*rows.columns, orphan.alias(name))
 
+    def parents_of(self, rows: DataFrame, relations: Relations) -> Relations:
+        """As much of the parent table as it takes to judge `rows`, which are few beside it."""
+        wanted = rows.select(F.col(self.column).alias(self.parent_column))
+        return {self.parent: narrow_to_keys(relations[self.parent], wanted, self.parent_column)}
+
     def _parent_keys(self, relations: Relations) -> DataFrame:
         return relations[self.parent].select(F.col(self.parent_column).alias(self.column))
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.keys import surrogate_key
-from starmill.operators.merge import BucketedTable, ChangeFeed, waiting_loads
+from starmill.operators.buckets import BucketedTable
+from starmill.operators.merge import ChangeFeed, waiting_loads
 from starmill.operators.spines import date_spine
 
 
@@ -18,10 +20,10 @@ def take_snapshots(store: BucketedTable, changes: DataFrame, feed: ChangeFeed) -
 
     Only open versions in the touched buckets are read; closed ones are written once and left.
     """
+    advance, closed = partial(_advance, feed=feed), F.isnotnull("valid_to")
     for load in waiting_loads(store, changes, feed):
-        rows = store.with_stored(load.changes.withColumn("_offered", F.lit(True)), load.newest)
-        closed = F.isnotnull("valid_to")
-        store.write(_advance(rows, feed), load.newest, settled=closed, last_load=load.number)
+        offered = load.changes.withColumn("_offered", F.lit(True))
+        store.merge(offered, list(load.newest), advance, settled=closed, last_load=load.number)
 
 
 def _advance(rows: DataFrame, feed: ChangeFeed) -> DataFrame:
@@ -67,10 +69,12 @@ def fit_into_history(
     store: BucketedTable, changes: DataFrame, feed: ChangeFeed, **marks: Any
 ) -> None:
     """Keep one version per key and change date. A late change splits the version it falls into."""
+
+    def rechain(rows: DataFrame) -> DataFrame:
+        return chain_versions(feed.latest(rows, feed.updated_at), feed)
+
     usable = changes.where(feed.is_usable)
-    buckets = store.buckets_of(usable)
-    versions = feed.latest(store.with_stored(usable, buckets), feed.updated_at)
-    store.write(chain_versions(versions, feed), buckets, **marks)
+    store.merge(usable, store.buckets_of(usable), rechain, **marks)
 
 
 def replay_snapshots(changes: DataFrame, feed: ChangeFeed) -> DataFrame:

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.sources.filesystem import file_size
+from starmill.sources.filesystem import files_exceed
 
 # The most whole-number keys that are ever broadcast: a hash table of some 100 MB.
 MAX_BROADCAST_KEYS = 4_000_000
@@ -29,9 +28,7 @@ def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_LOOKUP_BYTES) ->
     A join on a lookup table's few keys would otherwise keep only a few tasks busy. Any other
     table is returned as it is, for Spark to shuffle.
     """
-    files = lookup.inputFiles()
-    running_size = accumulate(file_size(lookup.sparkSession, uri) for uri in files)
-    is_small = files and all(size <= max_bytes for size in running_size)
+    is_small = lookup.inputFiles() and not files_exceed(lookup, max_bytes)
     return F.broadcast(lookup) if is_small else lookup
 
 

@@ -4,20 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.layout import gathered_by
-from starmill.sources.tables import Table
+from starmill.operators.buckets import BUCKET, BucketedTable
 
 log = logging.getLogger(__name__)
 
-BUCKET = "key_bucket"
-
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """For each key, its one row that is highest in `order_by`.
@@ -54,64 +51,10 @@ class ChangeFeed:
         return latest_per_key(changes, [self.key, *per], [self.updated_at, self.tie_breaker])
 
 
-class BucketedTable:
-    """A table split by a whole-number key, so that a merge rewrites only the buckets it touches.
-
-    Runs of `keys_per_run` consecutive keys share a bucket, and the runs go to the buckets in
-    turn. Changes tend to concern recent keys and so touch few buckets. A bucket is a folder, not
-    a task: a large one is written by many. Both numbers are fixed when the table is created.
-    """
-
-    def __init__(self, table: Table, key: str, keys_per_run: int = 1 << 22, buckets: int = 256):
-        self.table = table
-        self.key = key
-        self._layout = table.marks.get("layout", [keys_per_run, buckets])
-
-    @property
-    def bucket(self) -> Column:
-        run, buckets = self._layout
-        return F.expr(f"CAST(pmod({self.key} DIV {run}, {buckets}) AS int)")
-
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        return [row[0] for row in rows.select(self.bucket).distinct().collect()]
-
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        if buckets is None:
-            return self.table.read().drop(BUCKET)
-        return self.table.read_partitions(BUCKET, buckets).drop(BUCKET)
-
-    def with_stored(self, rows: DataFrame, buckets: Collection[int] | None) -> DataFrame:
-        """`rows` and the stored rows of `buckets`, in the columns of `rows`."""
-        if not self.table.exists:
-            return rows
-        return rows.unionByName(self.read(buckets), allowMissingColumns=True).select(rows.columns)
-
-    def write(
-        self,
-        rows: DataFrame,
-        buckets: Collection[int] | None,
-        settled: Column | None = None,
-        **marks: Any,
-    ) -> None:
-        """Replace `buckets`, or all of them if None, with `rows`.
-
-        Rows for which `settled` is true never change again. They go to a bucket of their own,
-        numbered below zero, that no later merge reads or rewrites.
-        """
-        target = self.bucket
-        if settled is not None:
-            target = F.when(settled, -(self.table.version + 1)).otherwise(target)
-        placed = rows.withColumn(BUCKET, target)
-        if buckets is None or len(buckets) > 1:
-            placed = gathered_by(placed, BUCKET)
-        self.table.replace_partitions(placed, BUCKET, buckets, layout=self._layout, **marks)
-
-
 def merge_changes(store: BucketedTable, changes: DataFrame, feed: ChangeFeed, **marks: Any) -> None:
     """Keep each key's latest row, however late or often its changes arrive."""
     usable = changes.where(feed.is_usable)
-    buckets = store.buckets_of(usable)
-    store.write(feed.latest(store.with_stored(usable, buckets)), buckets, **marks)
+    store.merge(usable, store.buckets_of(usable), feed.latest, **marks)
 
 
 @dataclass(frozen=True)
@@ -164,8 +107,11 @@ class IncrementalTable:
         """Replace the table with each key's latest row over all loads."""
         feed, usable = self.feed, changes.where(self.feed.is_usable)
         last, newest = usable.agg(F.max(feed.load), F.max(feed.updated_at).cast("string")).first()
-        rows = feed.latest(usable.drop(feed.load)).drop(feed.tie_breaker)
-        self.store.write(rows, None, last_load=last, watermark=newest or "")
+        rows = self._current(usable.drop(feed.load))
+        self.store.replace(rows, last_load=last, watermark=newest or "")
+
+    def _current(self, changes: DataFrame) -> DataFrame:
+        return self.feed.latest(changes).drop(self.feed.tie_breaker)
 
     def _merge(self, load: Load) -> None:
         feed, taken = self.feed, load.changes
@@ -174,9 +120,8 @@ class IncrementalTable:
             taken = taken.where(F.col(feed.updated_at) > cut_off)
         touched = [bucket for bucket, time in load.newest.items() if time > self.watermark]
         buckets = None if self._columns_change(taken.drop(feed.tie_breaker)) else touched
-        merged = feed.latest(self.store.with_stored(taken, buckets)).drop(feed.tie_breaker)
         watermark = max([self.watermark, *load.newest.values()])
-        self.store.write(merged, buckets, last_load=load.number, watermark=watermark)
+        self.store.merge(taken, buckets, self._current, last_load=load.number, watermark=watermark)
 
     def _columns_change(self, wanted: DataFrame) -> bool:
         """If so, every bucket is rewritten, so that a dropped column's values cannot come back."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmill.functions.dates import hours_between, timestamp
-from starmill.functions.keys import quoted
+from starmill.functions.keys import literal, quoted
 from starmill.operators.joins import union_all
 from starmill.operators.sketches import sketch_sql
 
@@ -19,19 +19,15 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: its type, rows, nulls and estimated distinct values. One scan for each table."""
     reports = []
     for table, rows in tables.items():
-        columns = [
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.expr(f"{position} AS position"),
-                F.lit(data_type).alias("data_type"),
-                F.expr("count(*) AS row_count"),
-                F.expr(f"count(*) - count({quoted(name)}) AS null_count"),
-                F.expr(f"hll_sketch_estimate({sketch_sql(name)}) AS distinct_estimate"),
-            )
+        columns = ", ".join(
+            f"""struct({literal(name)} AS column_name, {position} AS position,
+                       {literal(data_type)} AS data_type, count(*) AS row_count,
+                       count(*) - count({quoted(name)}) AS null_count,
+                       hll_sketch_estimate({sketch_sql(name)}) AS distinct_estimate)"""
             for position, (name, data_type) in enumerate(rows.dtypes, start=1)
-        ]
-        reports.append(rows.agg(F.lit(table).alias("table_name"), F.array(columns).alias("report")))
-    return union_all(reports).select("table_name", F.inline("report"))
+        )
+        reports.append(rows.selectExpr(f"{literal(table)} AS name", f"array({columns}) AS report"))
+    return union_all(reports).selectExpr("name AS table_name", "inline(report)")
 
 
 def freshness(
@@ -40,7 +36,7 @@ def freshness(
     """Per table, the age of its latest row. An older or empty table gets the status 'warn'."""
     latest = union_all(
         [
-            rows.selectExpr(f"'{table}' AS table_name", f"max({column}) AS max_{column}")
+            rows.selectExpr(f"{literal(table)} AS table_name", f"max({column}) AS max_{column}")
             for table, rows in tables.items()
         ]
     )

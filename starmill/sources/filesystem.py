@@ -3,14 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
-
-
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file as `DataFrame.inputFiles` names it."""
-    return Folder(spark, unquote(uri)).size()
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -32,6 +28,7 @@ class Folder:
         return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
     def size(self) -> int:
+        """The bytes in the folder, or in the file if the path is one."""
         return self._fs.getContentSummary(self._root).getLength()
 
     def read_text(self, name: str) -> str:
@@ -55,3 +52,9 @@ class Folder:
 
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._path(self._root, pattern)) or []
+
+
+def files_exceed(rows: DataFrame, limit: int) -> bool:
+    """Whether the files behind `rows` hold over `limit` bytes. Stops measuring once they do."""
+    sizes = (Folder(rows.sparkSession, unquote(uri)).size() for uri in rows.inputFiles())
+    return any(size > limit for size in accumulate(sizes))

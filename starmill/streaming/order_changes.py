@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starmill.models.web_orders import FEED, changes
+from starmill.operators.buckets import BucketedTable
 from starmill.operators.history import fit_into_history
-from starmill.operators.merge import BucketedTable, merge_changes
+from starmill.operators.merge import merge_changes
 from starmill.streaming.batches import drain
 
 

@@ -1,4 +1,8 @@
-"""Tables that follow the stream of raw order lines. Orders and dimensions are read as tables."""
+"""Tables that follow the stream of raw order lines. Orders and dimensions are read as tables.
+
+The first batch is the backlog, and is joined to those tables whole. Later batches are small beside
+them, so the tables are first narrowed to the keys of the batch.
+"""
 
 from __future__ import annotations
 
@@ -10,12 +14,15 @@ from pyspark.sql import functions as F
 
 from starmill.functions.money import ACCOUNT_FIELDS
 from starmill.models import customers, daily_orders, pricing, sales, staging
-from starmill.operators.checks import Check, Relations
+from starmill.operators.checks import Check, Relations, Relationship
 from starmill.operators.day_batches import DAY
+from starmill.operators.joins import narrow_to_keys
 from starmill.operators.totals import add_to_daily_totals, add_to_totals
 from starmill.sources.tables import Table
 from starmill.streaming.batches import drain
 
+BACKLOG = 0
+
 
 def _sales_lines(raw_lines: DataFrame) -> DataFrame:
     return staging.line_items(raw_lines).select("order_key", "return_flag", *pricing.INPUTS)
@@ -27,7 +34,10 @@ def keep_order_facts(raw_lines: DataFrame, orders: DataFrame, table: Table, begi
     headers = daily_orders.orders_of_days(orders, begin).select(*keys)
 
     def apply(lines: DataFrame, batch: int) -> None:
-        totals = sales.few_orders_with_totals(headers, lines)
+        if batch == BACKLOG:
+            totals = sales.few_orders_with_totals(headers, lines)
+        else:
+            totals = sales.orders_with_totals(narrow_to_keys(headers, lines, "order_key"), lines)
         increments = totals.select(*keys, "line_count", "return_count", *ACCOUNT_FIELDS)
         add_to_daily_totals(table, increments, keys, DAY, batch=batch)
 
@@ -42,7 +52,11 @@ def keep_segment_revenue(
     finished = orders.where(F.col("status_code") == customers.FINISHED)
 
     def apply(lines: DataFrame, batch: int) -> None:
-        months = customers.segment_months(sales.orders_with_totals(finished, lines), customer_rows)
+        headers, buyers = finished, customer_rows
+        if batch != BACKLOG:
+            headers = narrow_to_keys(headers, lines, "order_key")
+            buyers = narrow_to_keys(buyers, headers, "customer_key")
+        months = customers.segment_months(sales.orders_with_totals(headers, lines), buyers)
         add_to_totals(table, months.select(*keys, "line_count", "revenue"), keys, batch=batch)
 
     drain(_sales_lines(raw_lines), table, apply)
@@ -65,7 +79,9 @@ def keep_line_checks(
     def apply(lines: DataFrame, batch: int) -> None:
         flagged = lines
         for name, check in checks.items():
-            flagged = check.flag(flagged, name, parents)
+            narrow = batch != BACKLOG and isinstance(check, Relationship)
+            relations = check.parents_of(lines, parents) if narrow else parents
+            flagged = check.flag(flagged, name, relations)
         part = f"batch-{batch}"
         failed = failures.put(part, flagged.where(" OR ".join(checks))).read([part])
 

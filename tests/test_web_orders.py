@@ -8,8 +8,10 @@ import pytest
 
 from starmill.jobs import web_orders, web_orders_sql
 from starmill.models.web_orders import COLUMNS, FEED, FORMER_COLUMNS, changes
+from starmill.operators import buckets
+from starmill.operators.buckets import BucketedTable
 from starmill.operators.history import fit_into_history, take_snapshots
-from starmill.operators.merge import BucketedTable, IncrementalTable, merge_changes
+from starmill.operators.merge import IncrementalTable, merge_changes
 from starmill.sources.raw import read_source
 from tests import samples
 from tests.comparing import assert_matches_sql, in_order, rows_of
@@ -23,6 +25,13 @@ USABLE = sorted(
 LOADS = [[row for row in USABLE if row["load_no"] == number] for number in range(7)]
 
 
+@pytest.fixture(params=["all shuffled", "unchanged rows copied"])
+def either_way(request, monkeypatch) -> None:
+    """Merge as for a small table, and as for one too large to shuffle."""
+    if request.param == "unchanged rows copied":
+        monkeypatch.setattr(buckets, "CHEAP_SHUFFLE_BYTES", 0)
+
+
 def values(row: dict) -> list:
     return [row[name] for name in COLUMNS]
 
@@ -45,6 +54,7 @@ def change(order_id: int, day: int, load: int, **others) -> dict:
     return {"order_id": order_id, **when, **others}
 
 
+@pytest.mark.usefixtures("either_way")
 def test_the_incremental_table_takes_only_what_is_newer_than_itself(spark, tmp_path, warehouse):
     stored: dict[int, dict] = {}
     for load in LOADS:
@@ -62,6 +72,7 @@ def test_the_incremental_table_takes_only_what_is_newer_than_itself(spark, tmp_p
     assert rows_of(table.store.read()) == in_order(map(values, complete.values()))
 
 
+@pytest.mark.usefixtures("either_way")
 def test_snapshots_close_a_version_only_for_a_later_one(spark, tmp_path, warehouse):
     current: dict[int, dict] = {}
     closed = []
@@ -76,6 +87,7 @@ def test_snapshots_close_a_version_only_for_a_later_one(spark, tmp_path, warehou
     assert closed and rows_of(store.read().select(*COLUMNS, "valid_to")) == in_order(expected)
 
 
+@pytest.mark.usefixtures("either_way")
 def test_merges_do_not_depend_on_the_order_of_arrival(spark, tmp_path, warehouse):
     feed = feed_of(spark, tmp_path, CHANGES)
     current, history = small_buckets(warehouse), small_buckets(warehouse, "history")
@@ -103,6 +115,7 @@ def test_a_load_rewrites_only_the_buckets_it_takes_rows_for(spark, tmp_path, war
     assert rewritten == ["key_bucket=1"]
 
 
+@pytest.mark.usefixtures("either_way")
 def test_a_dropped_column_comes_back_empty(spark, tmp_path, warehouse):
     feed = feed_of(spark, tmp_path, [change(0, 1, 1, amount_cents=5, platform="kiosk")])
     table = IncrementalTable(small_buckets(warehouse), FEED)

@@ -124,15 +124,17 @@ def daily_orders_backfill(
     return daily.table.read().select("order_key", DAY, "order_date", "line_count", *amounts)
 
 
-def daily_orders_repair(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
-    """Rebuild just those days of the table that got lines after their look-back had ended.
+def daily_orders_repair(
+    spark: SparkSession, source_dir: str, warehouse_dir: str, first_day: date = BEGIN
+) -> DataFrame:
+    """Rebuild just those days from `first_day` on that got lines after their look-back had ended.
 
     Returns these days, with the number of lines that each had before and has now.
     """
-    table = Warehouse(spark, warehouse_dir).table(TABLE)
-    stored, daily, project = table.read(), DailyTable(table, BEGIN), Project(spark, source_dir)
-    first, last = min(daily.finished), max(daily.finished)
-    orders = daily_orders.orders_of_days(project["stg_orders"], first, last)
+    project = Project(spark, source_dir)
+    daily = DailyTable(Warehouse(spark, warehouse_dir).table(TABLE), first_day)
+    stored = daily.table.read().where(F.col(DAY) >= first_day)
+    orders = daily_orders.orders_of_days(project["stg_orders"], first_day, max(daily.finished))
     behind = materialize(daily_orders.days_behind(stored, orders, project["stg_line_items"]))
     daily.repair(_builder(spark, source_dir), (row[DAY] for row in behind.collect()))
     return behind

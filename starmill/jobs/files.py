@@ -124,7 +124,7 @@ def seed_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def seed_type_inference(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The strictest type that fits each column of each uploaded dataset, judged by all values."""
+    """The strictest type that fits each column of each uploaded dataset, in all its values."""
     return infer_types(Project(spark, source_dir)["upload_lines"], "dataset")
 
 
@@ -135,7 +135,11 @@ def seed_inferred_load(
     files_dir: str | None = None,
     dataset: str = "orders",
 ) -> DataFrame:
-    """Publish an upload as `upload_<dataset>`, named by its header and typed by its values."""
+    """Publish an upload as `upload_<dataset>`, named by its header and typed by its values.
+
+    The last column is each row's `file_name`. An upload without a header has no rows.
+    """
     lines = _upload_lines(spark, source_dir, files_dir, dataset)
-    rows = typed_rows(lines, infer_layout(lines))
+    layout = infer_layout(lines, "file_name")
+    rows = typed_rows(lines if layout else lines.limit(0), layout, "file_name")
     return Warehouse(spark, warehouse_dir).publish(f"upload_{dataset}", rows)

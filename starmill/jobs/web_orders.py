@@ -27,9 +27,14 @@ def _store(spark: SparkSession, warehouse_dir: str | None, name: str) -> Buckete
 def raw_orders_union(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Publish `raw_orders`: every state of an order that any load delivered, once."""
+    """Publish `raw_orders`: every state of an order that any load delivered, once.
+
+    The table can then be previewed in SQL as `raw_orders_preview`.
+    """
     rows = distinct_orders(_feed(spark, source_dir))
-    return Warehouse(spark, warehouse_dir).publish("raw_orders", rows)
+    stored = Warehouse(spark, warehouse_dir).publish("raw_orders", rows)
+    stored.createOrReplaceTempView("raw_orders_preview")
+    return stored
 
 
 def orders_incremental(

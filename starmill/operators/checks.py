@@ -59,7 +59,7 @@ class Check:
 
     def is_broken(self) -> Column:
         """True for a row that fails, where the row alone decides that."""
-        raise TypeError(f"a single row cannot be judged by a {self.kind} check")
+        raise TypeError(f"a {self.kind} check does not apply to single rows")
 
     def failing_rows(self, relations: Relations) -> DataFrame:
         """One row per failure."""
@@ -201,7 +201,7 @@ class Relationship(Check):
         return rows.join(known, self.column, "left").select(*rows.columns, orphan.alias(name))
 
     def parents_of(self, rows: DataFrame, relations: Relations) -> Relations:
-        """As much of the parent table as it takes to judge `rows`, which are few beside it."""
+        """As much of the parent table as it takes to check `rows`, which are few beside it."""
         wanted = rows.select(F.col(self.column).alias(self.parent_column))
         return {self.parent: narrow_to_keys(relations[self.parent], wanted, self.parent_column)}
 

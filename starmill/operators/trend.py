@@ -12,7 +12,7 @@ NOISE = 1e-6
 
 
 def weekday_ranges(daily: DataFrame, day: str, amount: str, width: float = 3.0) -> DataFrame:
-    """Fit steady growth to each weekday's positive amounts, and judge every day against it.
+    """Fit steady growth to each weekday's positive amounts, and hold every day against it.
 
     The logarithm of `amount` is fitted as a straight line in the date. Adds `expected`, the limits
     `width` root-mean-square residuals to either side, and `unusual`. Weekdays with too few days

@@ -12,7 +12,7 @@ from starmill.functions.dates import timestamp
 from starmill.models import sales
 from starmill.operators.profile import type_mismatches
 from starmill.plans.catalog import MODELS, Models
-from starmill.session import tune_joins
+from starmill.session import tuned
 from starmill.sources.raw import read_source
 from starmill.sources.tables import Table, Warehouse
 
@@ -36,7 +36,7 @@ class Project:
         models: Models = MODELS,
         as_of: datetime | None = None,
     ):
-        self.spark = tune_joins(spark)
+        self.spark = tuned(spark)
         self.source_dir = source_dir
         self.models = models
         self._published = Warehouse(spark, published_dir) if published_dir else None

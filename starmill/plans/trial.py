@@ -48,11 +48,13 @@ def try_out(
     """Build and check the changed models and their descendants in `trial`, then compare.
 
     All other models are read as production has them, and production is never written to. Every
-    model is tried, even below a failed check, so that one run shows the whole effect.
+    model is tried, even below a failed check, so that one run shows the whole effect. Views are
+    stored too: they are then derived only once, and can be looked at afterwards.
     """
     changed = changed_models(production, proposed)
     selected = with_descendants(proposed, changed)
-    project = Project(production.spark, production.source_dir, models=proposed)
+    as_tables = {name: replace(proposed[name], stored=True) for name in selected}
+    project = Project(production.spark, production.source_dir, models={**proposed, **as_tables})
     for name in selected:
         others = (read for check in checks if check.model == name for read in check.reads)
         for parent in {*proposed[name].reads, *others}.difference(selected):
@@ -69,7 +71,7 @@ def try_out(
 
 
 def _differences(new: DataFrame, old: DataFrame) -> tuple[int, int, str, str]:
-    """Rows that only one side has, judged by the columns both have, and the other columns.
+    """Rows that only one side has, going by the columns both have, and the other columns.
 
     A column whose type changed counts as removed and added.
     """

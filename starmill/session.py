@@ -23,15 +23,16 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-
-# Adaptive execution splits the partition of a hot join key, even at the price of one more
-# shuffle, and joins without sorting where it has measured that one side's partitions are small.
-JOIN_SETTINGS = {
+QUERY_SETTINGS = {
+    # Split the partition of a hot join key, even at the price of one more shuffle.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting where one side's partitions are measured as small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+    # A few megabytes of Parquet are enough rows for more than one task.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 MAX_CONCURRENT_ACTIONS = 8
@@ -43,12 +44,12 @@ def create_session(
     """Start or get a session with the recommended settings. `spark-submit` supplies the master."""
     builder = SparkSession.builder.appName("starmill")
     builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
-    return tune_joins((builder.master(master) if master else builder).getOrCreate())
+    return tuned((builder.master(master) if master else builder).getOrCreate())
 
 
-def tune_joins(spark: SparkSession) -> SparkSession:
-    """Apply those `JOIN_SETTINGS` for which the session's owner has not chosen a value."""
-    for name, value in JOIN_SETTINGS.items():
+def tuned(spark: SparkSession) -> SparkSession:
+    """Apply those `QUERY_SETTINGS` for which the session's owner has not chosen a value."""
+    for name, value in QUERY_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

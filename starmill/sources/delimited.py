@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.keys import quoted
@@ -22,12 +22,10 @@ class FieldType:
 
     kind: str
     data_type: str
-    pattern: str | None = None
+    pattern: str
 
-    def fits_sql(self, text: str) -> str:
-        matches = rf"{text} RLIKE r'\A(?:{self.pattern})\z'"
-        is_real_date = f"try_cast({text} AS date) IS NOT NULL"
-        return f"({matches} AND {is_real_date})" if self.kind == "date" else f"({matches})"
+    def fits(self, text: Column) -> Column:
+        return text.rlike(rf"\A(?:{self.pattern})\z")
 
 
 def integer(digits: int) -> FieldType:
@@ -39,8 +37,15 @@ def decimal(digits: int, places: int) -> FieldType:
     return FieldType("decimal", f"decimal({digits + places},{places})", pattern)
 
 
-TEXT = FieldType("string", "string")
-DATE = FieldType("date", "date", "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}")
+# The days that every year has, and the years that also have a 29 February.
+_MONTH_AND_DAY = (
+    "(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+)
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = f"[0-9]{{2}}{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"
+
+TEXT = FieldType("string", "string", "[^,]*+")
+DATE = FieldType("date", "date", f"(?!0000)[0-9]{{4}}-(?:{_MONTH_AND_DAY})|(?:{_LEAP_YEAR})-02-29")
 
 # The types that inference tries, strictest first. Decimal places beyond the 18th are not kept.
 INFERRED_TYPES = (
@@ -58,18 +63,10 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", "explode(array(split(line, ','))) AS _fields")
 
 
-def _judged(lines: DataFrame, layout: Layout) -> DataFrame:
-    """The lines after the headers, with their `_fields` and their `_flaw`.
-
-    That is 0 for a wrong number of fields, else the position of the first bad one, else null.
-    """
-    flaws = [f"WHEN size(_fields) <> {len(layout)} THEN 0"]
-    for index, field in enumerate(layout.values()):
-        if field.pattern:
-            text = f"get(_fields, {index})"
-            flaws.append(f"WHEN {text} <> '' AND NOT {field.fits_sql(text)} THEN {index + 1}")
-    body = _with_fields(lines.where("line_no <> 1"))
-    return body.selectExpr("*", f"CASE {' '.join(flaws)} END AS _flaw")
+def _is_valid(layout: Layout) -> Column:
+    """One pattern covers the whole line, which is cheaper than splitting it."""
+    fields = (f.pattern if f == TEXT else f"(?:{f.pattern})?+" for f in layout.values())
+    return F.col("line").rlike(rf"\A{','.join(fields)}\z")
 
 
 def typed_rows(lines: DataFrame, layout: Layout, *keep: str) -> DataFrame:
@@ -78,14 +75,21 @@ def typed_rows(lines: DataFrame, layout: Layout, *keep: str) -> DataFrame:
         f"try_cast(nullif(get(_fields, {index}), '') AS {field.data_type}) AS {quoted(name)}"
         for index, (name, field) in enumerate(layout.items())
     ]
-    return _judged(lines, layout).where("_flaw IS NULL").selectExpr(*fields, *keep)
+    valid = lines.where("line_no <> 1").where(_is_valid(layout))
+    return _with_fields(valid).selectExpr(*fields, *keep)
 
 
 def rejected_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """The other lines after the headers, each with its `reason` and first `bad_field`."""
+    misfits = [
+        F.when(~field.fits(F.expr(f"nullif(get(_fields, {index}), '')")), index + 1)
+        for index, field in enumerate(layout.values())
+        if field != TEXT
+    ]
+    flaw = F.coalesce(F.when(F.size("_fields") != len(layout), 0), *misfits)
     reasons = ", ".join(["'field_count'", *(f"'bad_{field.kind}'" for field in layout.values())])
-    invalid = _judged(lines, layout).where("_flaw IS NOT NULL")
-    return invalid.selectExpr(
+    invalid = _with_fields(lines.where("line_no <> 1").where(~_is_valid(layout)))
+    return invalid.withColumn("_flaw", flaw).selectExpr(
         "file_name",
         "line_no",
         "line",
@@ -109,10 +113,10 @@ def infer_types(lines: DataFrame, group: str) -> DataFrame:
 
     first_line = F.min_by("line", "file_name").alias("line")
     headers = cells(lines.where("line_no = 1").groupBy(group).agg(first_line))
-    kinds = " ".join(f"WHEN {t.fits_sql('text')} THEN '{t.kind}'" for t in INFERRED_TYPES)
+    kind = F.coalesce(*(F.when(t.fits(F.col("text")), t.kind) for t in INFERRED_TYPES))
     tallies = (
         cells(lines.where("line_no <> 1"))
-        .selectExpr("*", f"CASE {kinds} END AS kind")
+        .withColumn("kind", kind)
         .groupBy(group, "width", "index")
         .agg(
             F.expr("count_if(text <> '') AS filled"),
@@ -132,11 +136,16 @@ def infer_types(lines: DataFrame, group: str) -> DataFrame:
     )
 
 
-def infer_layout(lines: DataFrame) -> Layout:
-    """A layout for files that declare none."""
+def infer_layout(lines: DataFrame, *reserved: str) -> Layout:
+    """A layout for files that declare none; an empty one if they have no header.
+
+    A name that is blank, `reserved` or already in use, in whatever case, gets its position added.
+    """
     by_kind = {field.kind: field for field in (*INFERRED_TYPES, TEXT)}
-    columns = sorted(infer_types(lines.withColumn("_all", F.lit(0)), "_all").collect())
-    layout = {column.column_name: by_kind[column.inferred_type] for column in columns}
-    if not layout or len(layout) != len(columns):
-        raise ValueError("the files need a header whose column names are all different")
+    layout: dict[str, FieldType] = {}
+    for column in sorted(infer_types(lines.withColumn("_all", F.lit(0)), "_all").collect()):
+        name, taken = column.column_name, {other.lower() for other in ("", *reserved, *layout)}
+        while name.lower() in taken:
+            name += f"_{column.position}"
+        layout[name] = by_kind[column.inferred_type]
     return layout

@@ -14,7 +14,7 @@ from starmill.jobs import files, files_sql, streams
 from starmill.plans.external import ExternalTable
 from starmill.plans.layouts import TRADES
 from starmill.session import local_frame
-from starmill.sources.delimited import infer_layout, rejected_lines, typed_rows
+from starmill.sources.delimited import DATE, infer_layout, rejected_lines, typed_rows
 from starmill.sources.files import LINE_SCHEMA, LineTable, TextFolder
 from starmill.sources.raw import read_source
 from tests import samples
@@ -55,12 +55,22 @@ def test_every_line_after_the_header_is_either_typed_or_rejected(spark):
     assert rows_of(valid) == [(None, None), (' "x', -7)]
 
 
+def test_the_date_pattern_knows_the_calendar(spark):
+    candidates = spark.range(10_000 * 14 * 33).selectExpr(
+        "int(id DIV (14 * 33)) AS y", "int(id DIV 33 % 14) AS m", "int(id % 33) AS d"
+    )
+    accepted = candidates.where(DATE.fits(F.expr("printf('%04d-%02d-%02d', y, m, d)")))
+    days = accepted.selectExpr("make_date(y, m, d) AS day")
+    found = days.selectExpr("min(day)", "max(day)", "count(*)").first()
+    assert tuple(found) == (date.min, date.max, date.max.toordinal())
+
+
 def test_an_upload_is_typed_by_all_its_values_and_loses_none(spark, tmp_path):
     lines = ["id,unit price,day,code,unused", "1,2,2024-05-01,3,", "-2,2.50,,2024-02-30,", "short"]
     uploads = samples.file_lines("a.csv", lines, dataset="orders")
     table = files.seed_inferred_load(spark, samples.write_sources(tmp_path, upload_lines=uploads))
-    assert table.columns == lines[0].split(",")
-    assert rows_of(table) == [
+    assert table.columns == [*lines[0].split(","), "file_name"]
+    assert rows_of(table.drop("file_name")) == [
         (-2, Decimal("2.5"), None, "2024-02-30", None),
         (1, Decimal(2), date(2024, 5, 1), "3", None),
     ]
@@ -69,7 +79,7 @@ def test_an_upload_is_typed_by_all_its_values_and_loses_none(spark, tmp_path):
 @pytest.mark.parametrize("tables", ["source_dir", "awkward_dir"])
 def test_an_inferred_load_gives_back_what_was_written(request, spark, tables):
     folder = request.getfixturevalue(tables)
-    table = files.seed_inferred_load(spark, folder)
+    table = files.seed_inferred_load(spark, folder).drop("file_name")
     body = run_sql("SELECT line FROM upload_lines WHERE dataset = 'orders' AND line_no > 1", folder)
     readers = {"bigint": int, "decimal(38,18)": Decimal, "date": date.fromisoformat, "string": str}
     kinds = [readers[kind] for _, kind in table.dtypes]
@@ -81,9 +91,14 @@ def test_an_inferred_load_gives_back_what_was_written(request, spark, tables):
     assert rows_of(table) == in_order(written)
 
 
-def test_a_layout_cannot_be_inferred_from_a_header_with_repeats(spark):
-    with pytest.raises(ValueError, match="all different"):
-        infer_layout(lines_of(spark, "a,a", "1,2"))
+def test_blank_and_repeated_header_names_are_told_apart(spark):
+    layout = infer_layout(lines_of(spark, "a,A,,file_name", "1,2,3,4"), "file_name")
+    assert list(layout) == ["a", "A_2", "_3", "file_name_4"]
+
+
+def test_an_upload_without_a_header_has_no_rows(spark, awkward_dir, empty_dir):
+    assert files.seed_inferred_load(spark, awkward_dir, dataset="headless").isEmpty()
+    assert files.seed_inferred_load(spark, empty_dir).isEmpty()
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from starmill.session import concurrently, materialize, scratch_folder, tune_joins
+from starmill.session import concurrently, materialize, scratch_folder, tuned
 from tests.comparing import rows_of
 from tests.stopping import stopped_before
 
@@ -72,7 +72,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_settings_of_the_sessions_owner_are_kept(spark):
     session, name = spark.newSession(), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     session.conf.set(name, "256m")
-    assert tune_joins(session).conf.get(name) == "256m"
+    assert tuned(session).conf.get(name) == "256m"
 
 
 def test_concurrent_actions_all_end_before_an_error_is_raised(spark):

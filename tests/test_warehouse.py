@@ -142,7 +142,7 @@ def test_a_trial_builds_only_the_changes_and_leaves_production(production, awkwa
     }
     assert found["dim_customers"][4:] == (0, dropped, "note", "address")
     assert found["revenue_by_market_segment"][4:] == (0, 1, "", "")
-    assert [name for name, version in versions(trial).items() if version] == ["dim_customers"]
+    assert {name for name in MODELS if trial.table(name).exists} == set(found)
     assert versions(production) == before
 
 

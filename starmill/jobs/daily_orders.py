@@ -113,10 +113,10 @@ def daily_orders_backfill(
 ) -> DataFrame:
     """Rebuild the days `first_day` through `last_day` from all rows, and leave the others.
 
-    If there is no table yet, it is first built as it stood at the end of `first_run_day`.
+    A table that has not got to `first_run_day` is first built as it stood at the end of that day.
     """
     daily = DailyTable(Warehouse(spark, warehouse_dir).table(TABLE), begin)
-    if not daily.table.exists:
+    if max(daily.finished, default=date.min) < first_run_day:
         end_of_day = datetime.combine(first_run_day, time.max)
         daily.run(_builder(spark, source_dir, end_of_day), first_run_day)
     daily.backfill(_builder(spark, source_dir), first_day, last_day)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.operators.checks import evaluate
+from starmill.operators.grading import evaluate
 from starmill.plans.build import publish_tables
 from starmill.plans.project import Project
 from starmill.plans.quality import record_outcomes

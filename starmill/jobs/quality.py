@@ -8,8 +8,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.operators.checks import Check, evaluate
+from starmill.operators.checks import Check
 from starmill.operators.compare import surplus_rows
+from starmill.operators.grading import evaluate
 from starmill.operators.profile import freshness, profile
 from starmill.plans import suites
 from starmill.plans.project import Project
@@ -52,6 +53,17 @@ def source_tests(
     return _run_suite(project, warehouse_dir, suites.SOURCE_CHECKS, store_failures).drop("model")
 
 
+def frozen_orders_tests(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    store_failures: bool = False,
+) -> DataFrame:
+    """Grade the frozen copy of the orders, to see how far comparisons with it can be trusted."""
+    project = Project(spark, source_dir)
+    return _run_suite(project, warehouse_dir, suites.FROZEN_ORDER_CHECKS, store_failures)
+
+
 def staging_tests(
     spark: SparkSession,
     source_dir: str,

@@ -128,6 +128,10 @@ MART_CHECKS = _all(
 )
 
 SOURCE_TESTS = f"SELECT * EXCLUDE (model) FROM ({SOURCE_CHECKS})"
+FROZEN_ORDERS_TESTS = _all(
+    _key("src_orders_static.o_orderkey"),
+    _refers("src_orders_static.o_custkey", "src_customer.c_custkey"),
+)
 STAGING_TESTS = f"WITH {MODELS} {STAGING_CHECKS}"
 MART_TESTS = f"WITH {MODELS} {MART_CHECKS}"
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill.models.daily_orders import BEGIN
 from starmill.models.web_orders import FEED
 from starmill.operators.buckets import BucketedTable
-from starmill.operators.checks import worst_status
+from starmill.operators.grading import worst_status
 from starmill.plans.external import ExternalTable
 from starmill.plans.layouts import TRADES
 from starmill.plans.project import Project

@@ -6,26 +6,16 @@ condition through a view into the files' statistics.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import KW_ONLY, dataclass
-from functools import partial, reduce
-from operator import or_
-from typing import Any, ClassVar, Protocol
+from typing import Any, ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.keys import surrogate_key
 from starmill.operators.joins import count_copies, narrow_to_keys
-from starmill.session import concurrently
-
-STATUSES = ("pass", "warn", "error")
-
-
-class Relations(Protocol):
-    """Anything that gives a DataFrame for a table or model name, such as a dict."""
-
-    def __getitem__(self, name: str, /) -> DataFrame: ...
+from starmill.operators.relations import Relations
 
 
 @dataclass(frozen=True)
@@ -209,68 +199,6 @@ class Relationship(Check):
         return relations[self.parent].select(F.col(self.parent_column).alias(self.column))
 
 
-@dataclass(frozen=True)
-class Outcome:
-    check: Check
-    failures: int
-
-    @property
-    def status(self) -> str:
-        return self.check.status(self.failures)
-
-
-def worst(outcomes: Iterable[Outcome]) -> str:
-    return max((outcome.status for outcome in outcomes), key=STATUSES.index, default="pass")
-
-
-def evaluate(spark: SparkSession, checks: Sequence[Check], relations: Relations) -> list[Outcome]:
-    """Run all checks side by side, each to its end whatever the others find.
-
-    A model's row checks are counted along with its key check, so a view is not derived for each.
-    """
-    frames = {name: relations[name] for check in checks for name in check.reads}
-    passes = _shared_passes(checks)
-    counts = concurrently(spark, [partial(_count_together, group, frames) for group in passes])
-    failures = {check: count for found in counts for check, count in found.items()}
-    return [Outcome(check, failures[check]) for check in checks]
-
-
-def _shared_passes(checks: Sequence[Check]) -> list[list[Check]]:
-    """The checks in groups: a model's row checks with one `Unique` of it, and any other alone."""
-    keys = {check.model: check for check in checks if isinstance(check, Unique)}
-    passes: dict[str | Check, list[Check]] = {}
-    for check in checks:
-        shares = isinstance(check, RowCheck) or check == keys.get(check.model)
-        passes.setdefault(check.model if shares else check, []).append(check)
-    return list(passes.values())
-
-
-def _count_together(checks: Sequence[Check], relations: Relations) -> dict[Check, int]:
-    """The failures of one group from `_shared_passes`."""
-    row_checks = [check for check in checks if isinstance(check, RowCheck)]
-    if not row_checks:
-        return {check: check.count_failures(relations) for check in checks}
-    rows, broken = relations[checks[0].model], [check.is_broken() for check in row_checks]
-    counts = [F.count_if(test).alias(f"_broken_{index}") for index, test in enumerate(broken)]
-    key = next((check for check in checks if isinstance(check, Unique)), None)
-    if key is None:
-        found = rows.where(reduce(or_, broken)).agg(*counts).first()
-        return dict(zip(row_checks, found, strict=True))
-
-    per_key = rows.groupBy(*key.grouping).agg(F.count_if(key.has_value()).alias("_rows"), *counts)
-    sums = [F.expr(f"coalesce(sum(_broken_{index}), 0)") for index in range(len(counts))]
-    found = per_key.agg(F.expr("count_if(_rows > 1)"), *sums).first()
-    return dict(zip([key, *row_checks], found, strict=True))
-
-
-def worst_status(checks: Mapping[str, Check]) -> Column:
-    """The status of a row that holds each check's failure count in the column of that name."""
-    errors = [f"{name} > {c.error_above}" for name, c in checks.items() if c.severity == "error"]
-    warnings = [f"{name} > {check.warn_above}" for name, check in checks.items()]
-    error, warning = (" OR ".join(["false", *conditions]) for conditions in (errors, warnings))
-    return F.expr(f"CASE WHEN {error} THEN 'error' WHEN {warning} THEN 'warn' ELSE 'pass' END")
-
-
 def missing_values(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """Each row once per required column that is null in it, named in `column_name`."""
     names = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in required)))

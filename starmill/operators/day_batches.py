@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from starmill.operators.layout import gathered_by
 from starmill.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 DAY = "event_day"
 
 # Given a first and a last day, returns the rows of those days with their `event_day`.
@@ -67,12 +70,18 @@ class DailyTable:
         return [day for day in days if day not in built or (run_day - day).days <= self.lookback]
 
     def run(self, build: BuildDays, run_day: date, full_refresh: bool = False) -> None:
-        """The regular run. A full refresh is refused: it would redo all history by accident."""
+        """The regular run. A full refresh is refused: it would redo all history by accident.
+
+        A run for an earlier day than the last one is left out, as it would set newer days back.
+        """
         if full_refresh:
             raise ValueError(f"{self.table.path} is never refreshed in full; backfill a range")
         if run_day < self.begin:
             raise ValueError(f"cannot run on {run_day} for a table that begins on {self.begin}")
-        self._rebuild(build, self.due_days(run_day), f"run {run_day}")
+        if str(run_day) < self.table.marks.get("run_day", ""):
+            log.info("%s has had a later run than that of %s", self.table.path, run_day)
+            return
+        self._rebuild(build, self.due_days(run_day), f"run {run_day}", run_day=str(run_day))
 
     def backfill(self, build: BuildDays, first: date, last: date) -> None:
         """Replace the days `first` through `last` and no others."""
@@ -100,7 +109,7 @@ class DailyTable:
             rows = upstream.table.read_partitions(DAY, days)
             self._commit(rows, {day: built[day] for day in days})
 
-    def _rebuild(self, build: BuildDays, due: list[date], request: str) -> None:
+    def _rebuild(self, build: BuildDays, due: list[date], request: str, **marks: Any) -> None:
         if self.table.marks.get("request") == request and self.unfinished:
             due = self.unfinished
         for days in stretches(due, self.days_per_commit):
@@ -109,6 +118,7 @@ class DailyTable:
                 dict.fromkeys(days, self.table.version + 1),
                 request=request,
                 unfinished=[day.isoformat() for day in due if day > days[-1]],
+                **marks,
             )
 
     def _commit(self, rows: DataFrame, builds: dict[date, int], **marks: Any) -> None:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import period_start
 from starmill.functions.money import ratio
-from starmill.operators.checks import Relations
 from starmill.operators.joins import count_copies
+from starmill.operators.relations import Relations
 from starmill.operators.spines import date_spine
 
 PERIOD = "period"

@@ -6,7 +6,8 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from starmill.operators.checks import Check, Outcome, evaluate, worst
+from starmill.operators.checks import Check
+from starmill.operators.grading import Outcome, evaluate, worst
 from starmill.plans.catalog import Models, in_waves, with_descendants
 from starmill.plans.project import Project
 from starmill.plans.quality import record_outcomes

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import timestamp
 from starmill.functions.keys import row_json, surrogate_key
-from starmill.operators.checks import Check, Outcome, Relations
+from starmill.operators.checks import Check
+from starmill.operators.grading import Outcome
 from starmill.operators.joins import union_all
+from starmill.operators.relations import Relations
 from starmill.session import concurrently, local_frame
 from starmill.sources.tables import Warehouse
 

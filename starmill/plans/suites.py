@@ -75,6 +75,11 @@ SOURCE_CHECKS = (
     RAW_LINE_STATUSES,
 )
 
+FROZEN_ORDER_CHECKS = (
+    *primary_key("src_orders_static", "o_orderkey"),
+    Relationship("src_orders_static", "o_custkey", "src_customer", "c_custkey"),
+)
+
 STAGING_CHECKS = (
     *primary_key("stg_orders", "order_key"),
     *primary_key("stg_nations", "nation_key"),

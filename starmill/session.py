@@ -23,16 +23,20 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-QUERY_SETTINGS = {
-    # Split the partition of a hot join key, even at the price of one more shuffle.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+
+# Adaptive execution splits the partition of a hot join key, even at the price of one more shuffle.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join without sorting where one side's partitions are measured as small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
-    # A few megabytes of Parquet are enough rows for more than one task.
+}
+
+# What fits one machine must be cut finer to keep its cores busy, and then joins without sorting.
+SINGLE_MACHINE_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
 }
 
 MAX_CONCURRENT_ACTIONS = 8
@@ -47,9 +51,14 @@ def create_session(
     return tuned((builder.master(master) if master else builder).getOrCreate())
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def tuned(spark: SparkSession) -> SparkSession:
-    """Apply those `QUERY_SETTINGS` for which the session's owner has not chosen a value."""
-    for name, value in QUERY_SETTINGS.items():
+    """The session, with the run-time settings above wherever its owner has not chosen a value."""
+    settings = SKEW_SETTINGS | (SINGLE_MACHINE_SETTINGS if _is_single_machine(spark) else {})
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -60,7 +69,7 @@ def scratch_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not _is_single_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="starmill-"))
         root = context.getCheckpointDir()

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from starmill.session import local_frame
 from starmill.sources.tables import Table
 
 # Applies one batch, and commits the table with the mark `batch=<the given number>`.
@@ -31,4 +32,4 @@ def drain(stream: DataFrame, table: Table, apply: ApplyBatch) -> None:
     writer = stream.writeStream.option("checkpointLocation", f"{table.path}/stream")
     writer.trigger(availableNow=True).foreachBatch(apply_once).start().awaitTermination()
     if not table.exists:
-        apply(table.spark.createDataFrame([], stream.schema).limit(0), -1)
+        apply(local_frame(table.spark, [], stream.schema), -1)

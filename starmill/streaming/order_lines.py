@@ -1,7 +1,8 @@
 """Tables that follow the stream of raw order lines. Orders and dimensions are read as tables.
 
 The first batch is the backlog, and is joined to those tables whole. Later batches are small beside
-them, so the tables are first narrowed to the keys of the batch.
+them, so the tables are first narrowed to the keys of the batch. A line is matched only once, when
+its batch runs: load the orders before their lines.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 
 from starmill.functions.money import ACCOUNT_FIELDS
 from starmill.models import customers, daily_orders, pricing, sales, staging
-from starmill.operators.checks import Check, Relations, Relationship
+from starmill.operators.checks import Check, Relationship
 from starmill.operators.day_batches import DAY
 from starmill.operators.joins import narrow_to_keys
+from starmill.operators.relations import Relations
 from starmill.operators.totals import add_to_daily_totals, add_to_totals
 from starmill.sources.tables import Table
 from starmill.streaming.batches import drain

@@ -61,6 +61,15 @@ def test_a_run_replaces_the_look_back_and_fills_days_never_built(warehouse, buil
     assert editions(table) == "aa-bbccccc"
 
 
+def test_an_earlier_run_does_not_set_the_table_back(warehouse, build):
+    daily(warehouse).run(build, january(6))
+    build.edition = "b"
+    daily(warehouse).run(build, january(5))
+    assert editions(daily(warehouse)) == "aaaaaa"
+    daily(warehouse).run(build, january(6))
+    assert editions(daily(warehouse)) == "aabbbb"
+
+
 def test_backfills_and_repairs_leave_other_days(warehouse, build):
     table = daily(warehouse)
     table.run(build, january(6))

@@ -15,9 +15,9 @@ from starmill.operators.checks import (
     Relationship,
     Rule,
     Unique,
-    evaluate,
 )
 from starmill.operators.compare import surplus_rows
+from starmill.operators.grading import evaluate
 from starmill.plans.quality import Finding, Gate, GateClosed, centralize, read_failure_history
 from starmill.session import local_frame
 from starmill.sources.raw import WAREHOUSE_SOURCES, read_source

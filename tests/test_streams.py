@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from starmill.jobs import files_sql, streams, streams_sql
+from starmill.sources.raw import source_path
 from tests import samples
 from tests.comparing import assert_matches_sql, rows_of
 from tests.stopping import stopped_after, stopped_before
@@ -71,3 +73,17 @@ def test_new_lines_rewrite_only_their_own_days(spark, tmp_path, warehouse):
     assert rows_of(facts.select("order_key", "line_count")) == [(1, 1), (2, 2)]
     after = warehouse.table("fct_orders_live").parts
     assert [name for name in after if after[name] != before[name]] == ["event_day=2025-01-21"]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path, warehouse, name):
+    job, (streamed, _), tables = getattr(streams, name), STREAMS[name], samples.awkward_tables()
+    folder = str(tmp_path / "raw")
+    for other in tables.keys() - {streamed}:
+        samples.deliver(folder, other, tables[other])
+    Path(source_path(folder, streamed)).mkdir()
+    assert job(spark, folder, warehouse.path).isEmpty()
+
+    samples.deliver(folder, streamed, tables[streamed])
+    result = job(spark, folder, warehouse.path)
+    assert_matches_sql(result, getattr(streams_sql, name.upper()), folder)

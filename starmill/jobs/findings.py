@@ -89,6 +89,6 @@ def check_monthly_revenue_range(
 ) -> DataFrame:
     """The months whose revenue is outside the expected range, and on which side of it."""
     check = suites.MONTHLY_REVENUE
-    months = check.failing_rows(Project(spark, source_dir, warehouse_dir).for_net_sales())
+    project = Project(spark, source_dir, warehouse_dir).for_net_sales("order_date")
     side = F.when(F.col(check.column) < check.lowest, "below").otherwise("above")
-    return months.withColumn("side", side)
+    return check.failing_rows(project).withColumn("side", side)

@@ -22,21 +22,23 @@ def gross_revenue(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Revenue per order as the sales team counts it: the net amount times their factor."""
-    return Project(spark, source_dir, warehouse_dir).for_net_sales()["gross_revenue"]
+    return Project(spark, source_dir, warehouse_dir).for_net_sales("order_key")["gross_revenue"]
 
 
 def monthly_gross_revenue(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """The line facts' net amount per order month. Logs where its types are not as declared."""
-    return Project(spark, source_dir, warehouse_dir).for_net_sales()["monthly_gross_revenue"]
+    project = Project(spark, source_dir, warehouse_dir).for_net_sales("order_date")
+    return project["monthly_gross_revenue"]
 
 
 def monthly_revenue_growth(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Each month's revenue against that of the last month with sales before it."""
-    return Project(spark, source_dir, warehouse_dir).for_net_sales()["monthly_revenue_growth"]
+    project = Project(spark, source_dir, warehouse_dir).for_net_sales("order_date")
+    return project["monthly_revenue_growth"]
 
 
 def order_items_since(
@@ -57,7 +59,7 @@ def ship_modes_pivot_fixed(
     modes: Sequence[str] = revenue.SHIP_MODES,
 ) -> DataFrame:
     """Yearly net sales with a column for each of `modes`, for readers who need a stable shape."""
-    project = Project(spark, source_dir, warehouse_dir).for_net_sales("ship_mode")
+    project = Project(spark, source_dir, warehouse_dir).for_net_sales("order_date", "ship_mode")
     return revenue.ship_mode_columns(revenue.per_year_and_mode(project["fct_order_items"]), modes)
 
 
@@ -68,7 +70,7 @@ def ship_modes_pivot_dynamic(
 
     As the table's columns follow the data, its cells are returned, one row each.
     """
-    project = Project(spark, source_dir, warehouse_dir).for_net_sales("ship_mode")
+    project = Project(spark, source_dir, warehouse_dir).for_net_sales("order_date", "ship_mode")
     yearly = materialize(revenue.per_year_and_mode(project["fct_order_items"]))
     modes = find_categories(yearly, "ship_mode")
     wide = revenue.ship_mode_columns(yearly, modes)

@@ -109,17 +109,18 @@ def valid_offers(offers: DataFrame, parts: DataFrame, suppliers: DataFrame) -> D
     return offers.join(parts, "part_key", "left_semi").join(suppliers, "supplier_key", "left_semi")
 
 
-def with_offer_counts(lines: DataFrame, offers: DataFrame, how: str = "inner") -> DataFrame:
-    """Lines with their mills and `copies`, their number of valid offers and so of line facts."""
-    return with_mills(lines).join(count_copies(offers, *OFFER_KEY), list(OFFER_KEY), how)
+def matched_lines(
+    orders: DataFrame, lines: DataFrame, offers: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Lines of known orders with mills, `order_date` and `copies`, their number of valid offers."""
+    matched = with_mills(lines).join(count_copies(offers, *OFFER_KEY), list(OFFER_KEY), how)
+    return matched.join(orders.select("order_key", "order_date"), "order_key")
 
 
 def line_fact_sales(orders: DataFrame, lines: DataFrame, offers: DataFrame, *by: str) -> DataFrame:
-    """The line facts' net amount per order and line columns `by`, with the order's date.
+    """The line facts' net amount per `by`, for reports that only sum it further.
 
-    Reports that only sum this amount can take it in place of the line facts. A line with several
-    offers has its amount multiplied, not its row, and lines are summed before they meet orders.
+    A line with several offers has its amount multiplied, not its row.
     """
     net = total_from_mills("net_mills * copies").alias("net_item_sales_amount")
-    per_order = with_offer_counts(lines, offers).groupBy("order_key", *by).agg(net)
-    return per_order.join(orders.select("order_key", "order_date"), "order_key")
+    return matched_lines(orders, lines, offers).groupBy(*by).agg(net)

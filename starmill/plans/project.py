@@ -81,7 +81,7 @@ class Project:
         return arrange(rows) if arrange else rows
 
     def for_net_sales(self, *by: str) -> Project:
-        """Prepare for reports that only sum the line facts' net amount, by order, date and `by`.
+        """Prepare for reports that only sum the line facts' net amount by the columns `by`.
 
         Unless the line facts are published, `sales.line_fact_sales` takes their place.
         """

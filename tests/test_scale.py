@@ -116,20 +116,20 @@ def test_hot_keys_shrink_before_they_are_shuffled(cramped, lopsided_dir, job):
 
 
 @pytest.mark.parametrize(
-    "job",
+    ("job", "keys"),
     [
-        audits.fact_reconciliation,
-        marts.order_items,
-        reports.gross_revenue,
-        reports.monthly_gross_revenue,
-        reports.supplier_margin,
+        (audits.fact_reconciliation, {"order_key", "part_key"}),
+        (marts.order_items, {"order_key"}),
+        (reports.gross_revenue, {"order_key", "part_key"}),
+        (reports.monthly_gross_revenue, {"order_key", "part_key"}),
+        (reports.ship_modes_pivot_fixed, {"order_key", "part_key"}),
+        (reports.supplier_margin, {"order_key"}),
     ],
-    ids=lambda job: job.__name__,
 )
-def test_joins_of_single_lines_split_their_hot_key(cramped, lopsided_dir, job):
+def test_joins_of_single_lines_split_their_hot_keys(cramped, lopsided_dir, job, keys):
     result = job(cramped, lopsided_dir)
     result.toArrow()
-    assert "skew=true" in plan_of(result)
+    assert keys <= set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan_of(result)))
 
 
 @pytest.mark.parametrize("arrange", [sorted_by, gathered_by])

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from starmill.functions.keys import surrogate_key
 
@@ -94,32 +93,32 @@ LINE_KEY = ("order_key", "line_number")
 OFFER_KEY = ("part_key", "supplier_key")
 
 
-def _renamed(names: Mapping[str, str]) -> list[Column]:
-    return [F.expr(f"{raw} AS {business}") for raw, business in names.items()]
+def _renamed(names: Mapping[str, str]) -> list[str]:
+    return [f"{raw} AS {business}" for raw, business in names.items()]
 
 
-def _decoded(column: str, meanings: Mapping[str, str], otherwise: str = "NULL") -> Column:
+def _decoded(column: str, meanings: Mapping[str, str], otherwise: str = "NULL") -> str:
     cases = " ".join(f"WHEN '{code}' THEN '{meaning}'" for code, meaning in meanings.items())
-    return F.expr(f"CASE {column} {cases} ELSE {otherwise} END")
+    return f"CASE {column} {cases} ELSE {otherwise} END"
 
 
 def customers(raw: DataFrame) -> DataFrame:
-    return raw.select(*_renamed(CUSTOMER_NAMES))
+    return raw.selectExpr(*_renamed(CUSTOMER_NAMES))
 
 
 def orders(raw: DataFrame, *keep: str) -> DataFrame:
     """Order headers. `keep` names raw columns to carry along, such as `loaded_at`."""
-    return raw.select(*_renamed(ORDER_NAMES), *keep)
+    return raw.selectExpr(*_renamed(ORDER_NAMES), *keep)
 
 
 def line_items(raw: DataFrame, *keep: str) -> DataFrame:
     """Order lines with a key and readable codes. Only an accepted line is surely no return."""
     return_flag = _decoded("l_returnflag", RETURN_FLAGS, otherwise="'unknown'")
-    lines = raw.select(
+    lines = raw.selectExpr(
         *_renamed(LINE_SALE_NAMES),
-        return_flag.alias("return_flag"),
-        (return_flag != "accepted").alias("is_return"),
-        _decoded("l_linestatus", LINE_STATUSES).alias("status_code"),
+        f"{return_flag} AS return_flag",
+        f"{return_flag} <> 'accepted' AS is_return",
+        f"{_decoded('l_linestatus', LINE_STATUSES)} AS status_code",
         *_renamed(LINE_SHIPPING_NAMES),
         *keep,
     )
@@ -127,22 +126,22 @@ def line_items(raw: DataFrame, *keep: str) -> DataFrame:
 
 
 def parts(raw: DataFrame) -> DataFrame:
-    return raw.select(*_renamed(PART_NAMES))
+    return raw.selectExpr(*_renamed(PART_NAMES))
 
 
 def suppliers(raw: DataFrame) -> DataFrame:
-    return raw.select(*_renamed(SUPPLIER_NAMES))
+    return raw.selectExpr(*_renamed(SUPPLIER_NAMES))
 
 
 def offers(raw: DataFrame) -> DataFrame:
     """Supply offers, with a key for the pair of part and supplier."""
     key = surrogate_key(*OFFER_KEY).alias("part_supplier_key")
-    return raw.select(*_renamed(OFFER_NAMES)).select(key, "*")
+    return raw.selectExpr(*_renamed(OFFER_NAMES)).select(key, "*")
 
 
 def nations(raw: DataFrame) -> DataFrame:
-    return raw.select(*_renamed(NATION_NAMES))
+    return raw.selectExpr(*_renamed(NATION_NAMES))
 
 
 def regions(raw: DataFrame) -> DataFrame:
-    return raw.select(*_renamed(REGION_NAMES))
+    return raw.selectExpr(*_renamed(REGION_NAMES))

@@ -31,8 +31,9 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# What fits one machine must be cut finer to keep its cores busy, and then joins without sorting.
+# One machine needs fewer partitions than a cluster, but smaller ones. Those join without sorting.
 SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.shuffle.partitions": "64",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from starmill.session import tuned
+
 
 def arriving_files(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
     """A stream reader that takes every file, at most `max_files` of them per batch.
 
     Left to itself, Spark ignores a file that is dated a week before the newest one it has seen.
     """
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = tuned(spark).readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader

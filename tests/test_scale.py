@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.jobs import audits, findings, marts, metrics, reports, web_orders
+from starmill.jobs.marts_sql import FCT_ORDERS
 from starmill.models import daily_orders
 from starmill.operators.joins import broadcast_if_small, narrow_to_keys
 from starmill.operators.layout import gathered_by, sorted_by
 from starmill.plans.project import Project
 from starmill.sources.raw import read_source, source_path
 from tests import samples
-from tests.comparing import rows_of
+from tests.comparing import in_order, rows_of, run_sql
 
 ROWS = 60_000
 
@@ -139,6 +140,17 @@ def test_a_busy_day_is_written_by_several_tasks(cramped, arrange):
     assert max(tasks["task"].value_counts().field("counts").to_pylist()) < ROWS / 6
 
 
+def test_sorted_facts_stay_whole_when_shuffle_files_are_lost_half_way(cramped, source_dir):
+    facts = Project(cramped, source_dir).for_storage("fct_orders")
+    executor, rows = cramped._jvm.org.apache.spark.SparkEnv.get(), []
+    for row in facts.withColumn("task", F.spark_partition_id()).toLocalIterator():
+        if not rows:
+            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        rows.append(row)
+    assert rows[0].task < rows[-1].task
+    assert in_order(row[:-1] for row in rows) == rows_of(run_sql(FCT_ORDERS, source_dir))
+
+
 def test_shuffled_line_facts_carry_no_derived_columns(cramped, source_dir):
     stages = shuffles_of(Project(cramped, source_dir).for_storage("fct_order_items"))
     shuffled = {name for stage in stages for name in stage.schema().fieldNames()}

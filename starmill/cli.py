@@ -101,6 +101,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser that gives the chosen `job` and those of its options that were set."""
     parser = argparse.ArgumentParser(prog="starmill", description="Run one warehouse job.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in find_jobs().items():

@@ -36,14 +36,17 @@ def _located(rows: DataFrame, nations: DataFrame, regions: DataFrame) -> DataFra
 
 
 def customers(staged: DataFrame, nations: DataFrame, regions: DataFrame) -> DataFrame:
+    """The customer rows with a known nation and region, repeated keys included."""
     return _located(staged, nations, regions).select(*CUSTOMER_COLUMNS)
 
 
 def suppliers(staged: DataFrame, nations: DataFrame, regions: DataFrame) -> DataFrame:
+    """The suppliers with a known nation and region."""
     return _located(staged, nations, regions).select(*SUPPLIER_COLUMNS)
 
 
 def parts(staged: DataFrame) -> DataFrame:
+    """The whole catalogue, whether or not a part was ever offered or ordered."""
     return staged.select(*PART_COLUMNS)
 
 

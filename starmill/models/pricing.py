@@ -1,6 +1,6 @@
 """What an order line is worth: its unit prices, discount, tax and net amount.
 
-Each amount is cut to money precision before a later one uses it, and is null if one of its inputs
+Each amount is rounded to three places before a later one uses it, and is null if one of its inputs
 is. `extended_price` is the price of the whole line, and a discount is a negative amount.
 """
 
@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame
 
 from starmill.functions.money import hundredths_sql, money, quotient_sql
 
-# What pricing reads of a staged line.
+# What pricing reads of a staged line, and the same four values as whole numbers.
 INPUTS = ("extended_price", "quantity", "discount_percentage", "tax_rate")
+_CENTS, _HUNDREDTHS_OF_UNITS, _PERCENT_OFF, _PERCENT_TAX = map(hundredths_sql, INPUTS)
+
+# A division of decimals would cost as much as all other amounts together.
+_MILLS_PER_UNIT = quotient_sql(f"{_CENTS} * 1000", f"nullif({_HUNDREDTHS_OF_UNITS}, 0)")
 
 # The amounts that tables show for a line.
 AMOUNTS = {
-    "base_price": "try_divide(extended_price, quantity)",
+    "base_price": f"{_MILLS_PER_UNIT} * 0.001",
     "discounted_price": "base_price * (1 - discount_percentage)",
     "discounted_item_sales_amount": "extended_price * (1 - discount_percentage)",
     "item_discount_amount": "-extended_price * discount_percentage",
@@ -24,9 +28,8 @@ AMOUNTS = {
 }
 
 # Those of them that get summed, in whole mills. The tests hold the two forms equal.
-_PERCENT_OFF, _PERCENT_TAX = hundredths_sql("discount_percentage"), hundredths_sql("tax_rate")
 MILLS = {
-    "gross_mills": f"{hundredths_sql('extended_price')} * 10",
+    "gross_mills": f"{_CENTS} * 10",
     "discounted_mills": quotient_sql(f"gross_mills * (100 - {_PERCENT_OFF})", 100),
     "discount_mills": quotient_sql(f"-gross_mills * {_PERCENT_OFF}", 100),
     "tax_mills": quotient_sql(f"(gross_mills + discount_mills) * {_PERCENT_TAX}", 100),

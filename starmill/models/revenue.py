@@ -45,10 +45,12 @@ def monthly_growth(monthly: DataFrame) -> DataFrame:
 
 
 def items_since(line_facts: DataFrame, start_date: date = DEFAULT_START_DATE) -> DataFrame:
+    """The line facts of the orders from `start_date` on. Undated ones drop out."""
     return line_facts.where(F.col("order_date") >= F.lit(start_date))
 
 
 def per_year_and_mode(line_facts: DataFrame) -> DataFrame:
+    """The net amount per order year and ship mode, from which the pivots are made."""
     year = F.year("order_date").alias("order_year")
     net_sales = total("net_item_sales_amount").alias("net_sales")
     return line_facts.groupBy(year, "ship_mode").agg(net_sales)

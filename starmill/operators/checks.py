@@ -79,6 +79,8 @@ class RowCheck(Check):
 
 @dataclass(frozen=True)
 class NotNull(RowCheck):
+    """Each row without a value is one failure."""
+
     kind = "not_null"
 
     def is_broken(self) -> Column:
@@ -87,6 +89,8 @@ class NotNull(RowCheck):
 
 @dataclass(frozen=True)
 class NonNegative(RowCheck):
+    """Each row below zero is one failure."""
+
     kind = "non_negative"
 
     def is_broken(self) -> Column:

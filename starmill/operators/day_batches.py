@@ -23,6 +23,7 @@ BuildDays = Callable[[date, date], DataFrame]
 
 
 def days_from(first: date, last: date) -> list[date]:
+    """The days `first` through `last`."""
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 

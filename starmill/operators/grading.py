@@ -19,6 +19,8 @@ STATUSES = ("pass", "warn", "error")
 
 @dataclass(frozen=True)
 class Outcome:
+    """A check that has run, and the number of failures it found."""
+
     check: Check
     failures: int
 
@@ -28,6 +30,7 @@ class Outcome:
 
 
 def worst(outcomes: Iterable[Outcome]) -> str:
+    """The gravest status among the outcomes; 'pass' if there are none."""
     return max((outcome.status for outcome in outcomes), key=STATUSES.index, default="pass")
 
 

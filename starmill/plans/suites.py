@@ -18,10 +18,12 @@ KEY_PARTS = {"order_item_key": LINE_KEY, "part_supplier_key": OFFER_KEY}
 
 
 def unique(model: str, column: str, severity: str = "error") -> Check:
+    """A `Unique` check that goes by the parts of a surrogate key."""
     return Unique(model, column, KEY_PARTS.get(column, ()), severity=severity)
 
 
 def primary_key(model: str, column: str, severity: str = "error") -> tuple[Check, Check]:
+    """The two checks that make a column a key: unique and never null."""
     return unique(model, column, severity), NotNull(model, column, severity=severity)
 
 

@@ -29,10 +29,12 @@ class FieldType:
 
 
 def integer(digits: int) -> FieldType:
+    """An optional minus and up to `digits` ASCII digits."""
     return FieldType("integer", "int" if digits <= 9 else "bigint", f"-?[0-9]{{1,{digits}}}")
 
 
 def decimal(digits: int, places: int) -> FieldType:
+    """The same as `integer`, optionally followed by a point and up to `places` digits."""
     pattern = rf"-?[0-9]{{1,{digits}}}(?:\.[0-9]{{1,{places}}})?"
     return FieldType("decimal", f"decimal({digits + places},{places})", pattern)
 

@@ -19,6 +19,8 @@ LINE_SCHEMA = "file_name string, line_no int, line string"
 
 
 class TextFiles(Protocol):
+    """A set of delivered text files, wherever they are kept."""
+
     def listing(self) -> DataFrame:
         """One row per file: `file_name` and `landed_at`."""
 

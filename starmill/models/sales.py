@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.keys import surrogate_key
 from starmill.functions.money import total_from_mills
-from starmill.models.pricing import AMOUNTS, with_amounts, with_mills
+from starmill.models.pricing import with_amounts, with_mills
 from starmill.models.staging import LINE_KEY, OFFER_KEY
 from starmill.operators.joins import count_copies, narrow_to_keys
 from starmill.operators.layout import sorted_by
@@ -31,38 +33,35 @@ ORDER_FACT_COLUMNS = """
     net_item_sales_amount""".split()
 
 
-def _with_key_and_amounts(items: DataFrame, columns: list[str]) -> DataFrame:
-    """`columns` of the items, their key and amounts being derived here from the other columns.
+def _lines_of_known_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    headers = orders.selectExpr(
+        "order_key", "customer_key", "order_date", "status_code AS order_status_code"
+    )
+    items = lines.withColumnRenamed("status_code", "order_item_status_code")
+    return items.join(headers, "order_key")
+
 
-    These are over half of an item's bytes and do not compress. Each step that shuffles items ends
-    with this call; Spark then prunes all earlier derivations, and the shuffles stay narrow.
-    """
-    key, price = surrogate_key(*LINE_KEY), F.col("gross_item_sales_amount")
-    lines = items.drop(*AMOUNTS).withColumns({"order_item_key": key, "extended_price": price})
-    return with_amounts(lines).selectExpr(*columns)
+def _with_key_and_amounts(lines: DataFrame) -> DataFrame:
+    """These make up half of an item's bytes, so they are derived after the last shuffle."""
+    key, gross = surrogate_key(*LINE_KEY), F.col("extended_price")
+    keyed = lines.withColumns({"order_item_key": key, "gross_item_sales_amount": gross})
+    return with_amounts(keyed)
 
 
 def order_items(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Every line of a known order, with its order's customer, date and status, and its amounts."""
-    headers = orders.selectExpr(
-        "order_key", "customer_key", "order_date", "status_code AS order_status_code"
-    )
-    items = lines.withColumnsRenamed(
-        {"status_code": "order_item_status_code", "extended_price": "gross_item_sales_amount"}
-    )
-    return _with_key_and_amounts(items.join(headers, "order_key"), ORDER_ITEM_COLUMNS)
+    items = _lines_of_known_orders(orders, lines)
+    return _with_key_and_amounts(items).selectExpr(*ORDER_ITEM_COLUMNS)
 
 
-def line_facts(items: DataFrame, part_suppliers: DataFrame) -> DataFrame:
+def line_facts(
+    orders: DataFrame, lines: DataFrame, part_suppliers: DataFrame, sort_by: Sequence[str] = ()
+) -> DataFrame:
     """Order items with their supplier's cost and nation: one row per matching supply offer."""
     supply = part_suppliers.selectExpr(*OFFER_KEY, "cost AS supplier_cost", "nation_key")
-    facts = items.join(supply, list(OFFER_KEY)).withColumn("order_item_count", F.lit(1))
-    return _with_key_and_amounts(facts, LINE_FACT_COLUMNS)
-
-
-def line_facts_by_date(facts: DataFrame) -> DataFrame:
-    """The line facts in the order in which they are stored."""
-    return _with_key_and_amounts(sorted_by(facts, "order_date"), facts.columns)
+    supplied = _lines_of_known_orders(orders, lines).join(supply, list(OFFER_KEY))
+    facts = _with_key_and_amounts(sorted_by(supplied, *sort_by))
+    return facts.withColumn("order_item_count", F.lit(1)).selectExpr(*LINE_FACT_COLUMNS)
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
@@ -94,14 +93,9 @@ def few_orders_with_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return orders_with_totals(orders, narrow_to_keys(lines, orders, "order_key"))
 
 
-def order_facts(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def order_facts(orders: DataFrame, lines: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
     """One row per order with lines: its header and its summed amounts."""
-    return orders_with_totals(orders, lines).selectExpr(*ORDER_FACT_COLUMNS)
-
-
-def order_facts_by_date(facts: DataFrame) -> DataFrame:
-    """The order facts in the order in which they are stored."""
-    return sorted_by(facts, "order_date")
+    return sorted_by(orders_with_totals(orders, lines).selectExpr(*ORDER_FACT_COLUMNS), *sort_by)
 
 
 def valid_offers(offers: DataFrame, parts: DataFrame, suppliers: DataFrame) -> DataFrame:

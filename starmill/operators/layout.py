@@ -12,6 +12,8 @@ def sorted_by(rows: DataFrame, *columns: str) -> DataFrame:
     Ties are broken by the partition a row comes from. A value that holds a large share of the
     rows is thus written by many tasks, and a retried task still sends each row to the same place.
     """
+    if not columns:
+        return rows
     return (
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*columns, "_origin")

@@ -70,8 +70,10 @@ def build_gated(
         ready = [name for name in wave if name not in skipped]
         publish_tables(project, warehouse, ready)
         due = [c for c in checks if c.model in ready and skipped.isdisjoint(c.reads)]
-        outcomes += evaluate(project.spark, due, project)
-        sizes = concurrently(project.spark, [project[name].count for name in ready])
+        counting = [project[name].count for name in ready]
+        checking = partial(evaluate, project.spark, due, project)
+        found, *sizes = concurrently(project.spark, [checking, *counting])
+        outcomes += found
         for name, size in zip(ready, sizes, strict=True):
             built[name] = Built(worst(o for o in outcomes if o.check.model == name), size)
             if stop_on_error and built[name].status == "error":

@@ -16,16 +16,16 @@ from starmill.models import customers, dimensions, revenue, sales, staging, supp
 class Model:
     """`build` is called with one DataFrame for each name in `reads`, a source or another model.
 
-    A `stored` model is written as a table, in the row order that `arrange` gives it; any other is
-    a view. `after` names models that it does not read but whose figures it republishes, so that
-    their errors block it too. Columns that differ from `declared_types` are reported, or refused
-    if `enforce_types`.
+    A `stored` model is written as a table; any other is a view. When it is written, `build` also
+    gets `sort_by`, if set, and sorts where that is cheapest. `after` names models that it does not
+    read but whose figures it republishes, so that their errors block it too. Columns that differ
+    from `declared_types` are reported, or refused if `enforce_types`.
     """
 
     build: Callable[..., DataFrame]
     reads: tuple[str, ...]
     stored: bool = False
-    arrange: Callable[[DataFrame], DataFrame] | None = None
+    sort_by: tuple[str, ...] = ()
     after: tuple[str, ...] = ()
     declared_types: str | None = None
     enforce_types: bool = False
@@ -66,15 +66,16 @@ MODELS: Models = {
     "dim_parts": Model(dimensions.parts, ("stg_parts",), stored=True),
     "fct_order_items": Model(
         sales.line_facts,
-        ("order_items", "part_suppliers"),
+        ("stg_orders", "stg_line_items", "part_suppliers"),
         stored=True,
-        arrange=sales.line_facts_by_date,
+        sort_by=("order_date",),
+        after=("order_items",),
     ),
     "fct_orders": Model(
         sales.order_facts,
         ("stg_orders", "stg_line_items"),
         stored=True,
-        arrange=sales.order_facts_by_date,
+        sort_by=("order_date",),
         after=("order_items",),
     ),
     "time_spine": Model(dimensions.time_spine, ("src_orders",), stored=True),

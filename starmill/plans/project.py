@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,10 +65,10 @@ class Project:
         table = self._published.table(name)
         return table if table.exists else None
 
-    def derive(self, name: str) -> DataFrame:
+    def derive(self, name: str, **options: Any) -> DataFrame:
         """A model built from its parents, with its types held against the declared ones."""
         model = self.models[name]
-        rows = model.build(*(self[parent] for parent in model.reads))
+        rows = model.build(*(self[parent] for parent in model.reads), **options)
         mismatches = type_mismatches(rows, model.declared_types) if model.declared_types else []
         if mismatches and model.enforce_types:
             raise TypeError(f"{name}: {'; '.join(mismatches)}")
@@ -77,8 +78,8 @@ class Project:
 
     def for_storage(self, name: str) -> DataFrame:
         """A stored model's rows as they should be written."""
-        rows, arrange = self.derive(name), self.models[name].arrange
-        return arrange(rows) if arrange else rows
+        sort_by = self.models[name].sort_by
+        return self.derive(name, sort_by=sort_by) if sort_by else self.derive(name)
 
     def for_net_sales(self, *by: str) -> Project:
         """Prepare for reports that only sum the line facts' net amount by the columns `by`.

@@ -11,16 +11,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starmill.functions.money import money
 from starmill.jobs import reports, reports_sql, warehouse_sql
 from starmill.jobs.warehouse import project_build_gated, project_run, try_changed_models
-from starmill.models import dimensions
+from starmill.models import dimensions, sales
 from starmill.plans.catalog import MODELS, in_waves, with_ancestors
 from starmill.plans.project import Project
 from starmill.plans.quality import GateClosed
 from starmill.plans.trial import changed_models
 from starmill.sources.tables import Warehouse
 from tests import samples
-from tests.comparing import assert_matches_sql, in_order, rows_of
+from tests.comparing import assert_matches_sql, in_order, rows_of, run_sql
 from tests.stopping import stopped_before
 
 TABLES = [name for name, model in MODELS.items() if model.stored]
@@ -146,6 +147,19 @@ def test_a_trial_builds_only_the_changes_and_leaves_production(production, awkwa
     assert versions(production) == before
 
 
+def test_a_trial_shows_a_changed_amount_in_the_reports_below_it(production, awkward_dir):
+    def doubled(*parents, **options):
+        facts = sales.line_facts(*parents, **options)
+        return facts.withColumn("net_item_sales_amount", money("2 * net_item_sales_amount"))
+
+    spark, trial = production.spark, Warehouse(production.spark)
+    proposed = {**MODELS, "fct_order_items": replace(MODELS["fct_order_items"], build=doubled)}
+    try_changed_models(spark, awkward_dir, production.path, proposed, trial.path)
+    twice = f"SELECT order_month, 2 * gross_revenue FROM ({reports_sql.MONTHLY_GROSS_REVENUE})"
+    tried = trial.table("monthly_gross_revenue").read()
+    assert rows_of(tried) == rows_of(run_sql(twice, awkward_dir))
+
+
 def test_declared_types_are_reported_or_enforced(spark, empty_dir, caplog):
     name = "monthly_gross_revenue"
     reports.monthly_gross_revenue(spark, empty_dir)

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.jobs.reports import monthly_gross_revenue
 from starmill.operators.checks import Check
 from starmill.operators.compare import surplus_rows
 from starmill.operators.grading import evaluate
@@ -83,6 +84,7 @@ def mart_tests(
 ) -> DataFrame:
     """Grade the dimensions, facts and aggregates, as published or else as derived."""
     project = Project(spark, source_dir, warehouse_dir)
+    project.use("monthly_gross_revenue", monthly_gross_revenue(spark, source_dir, warehouse_dir))
     return _run_suite(project, warehouse_dir, suites.MART_CHECKS, store_failures)
 
 

@@ -31,13 +31,17 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# One machine needs fewer partitions than a cluster, but smaller ones. Those join without sorting.
 SINGLE_MACHINE_SETTINGS = {
+    # Fewer partitions than on a cluster, but smaller ones, so that modest inputs use every core.
     "spark.sql.shuffle.partitions": "64",
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    # Partitions of that size are joined without sorting.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+    # Folders are listed directly, not by a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 MAX_CONCURRENT_ACTIONS = 8

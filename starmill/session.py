@@ -57,7 +57,7 @@ def create_session(
 
 
 def _is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def tuned(spark: SparkSession) -> SparkSession:

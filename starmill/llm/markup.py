@@ -143,10 +143,9 @@ def _hide_furniture(elements: list[Element]) -> None:
     its name. Of headers, only the headings in an article's own stay.
     """
     root, *others = elements
-    first_article = next((element for element in others if element.tag == "article"), None)
+    landmarks = {element.tag for element in others} & {"h1", "main"} or {"article"}
     for element in reversed(others):
-        is_landmark = element.tag in ("h1", "main") or element is first_article
-        element.parent.holds_landmark |= is_landmark or element.holds_landmark
+        element.parent.holds_landmark |= element.tag in landmarks or element.holds_landmark
         element.parent.text_size += element.text_size
     for element in others:
         is_wrapper = element.holds_landmark and 2 * element.text_size > root.text_size

@@ -134,7 +134,8 @@ def encode(documents: DataFrame, ranks: Ranks) -> DataFrame:
 
 def _decode_lists(lists: pa.Array, tokens: pa.Array) -> pa.Array:
     ids = Ragged.from_arrow(lists)
-    pieces = tokens.take(ids.values[(ids.values >= 0) & (ids.values < len(tokens))]).drop_null()
+    in_range = ids.values[(ids.values >= 0) & (ids.values < len(tokens))]
+    pieces = tokens.take(in_range.astype(np.int32)).drop_null()
     if len(pieces) < len(ids.values):
         raise ValueError("some ids are not in the table of ranks")
     joined = text_bytes(pieces)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -81,15 +82,16 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/starmill-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once, into the shared scratch folder.
 
     Unlike a cache, the copy outlives lost executors, and Spark plans joins by its real size.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(rows.columns) if partition_by else stored
 
 
 def local_frame(
@@ -108,7 +110,17 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
     """
     if len(actions) <= 1:
         return [action() for action in actions]
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        # Each action gets its own copy of the caller's job group, tags and scheduler pool.
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with started(spark, actions) as futures:
+        wait(futures)
     return [future.result() for future in futures]
+
+
+@contextmanager
+def started(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> Iterator[list[Future[T]]]:
+    """The coming results of Spark actions. Those not begun when the block ends are called off."""
+    pool = ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS)
+    try:
+        # Each action gets its own copy of the caller's job group, tags and scheduler pool.
+        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -4,11 +4,22 @@ from __future__ import annotations
 
 import uuid
 from itertools import accumulate
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+class File(NamedTuple):
+    """A file: its path below some folder, its whole path and URL, its bytes and its time in ms."""
+
+    name: str
+    path: str
+    url: str
+    size: int
+    modified: int
+
+
 class Folder:
     """A folder on any Hadoop file system. Names and patterns are relative to it."""
 
@@ -18,6 +29,26 @@ class Folder:
         self._root = self._path(path)
         self._fs = self._root.getFileSystem(context._jsc.hadoopConfiguration())
 
+    @property
+    def plain_path(self) -> str:
+        """The absolute path, without scheme and host."""
+        return self._fs.makeQualified(self._root).toUri().getPath()
+
+    def files(self) -> list[File]:
+        """Every file at any depth and whatever its name, in order; or the file that the path is."""
+        found, waiting = [], [("", self._root)]
+        while waiting:
+            prefix, folder = waiting.pop()
+            for status in self._fs.listStatus(folder):
+                path = status.getPath()
+                name = prefix + path.getName()
+                if status.isDirectory():
+                    waiting.append((f"{name}/", path))
+                else:
+                    places = name, path.toString(), path.toUri().toString()
+                    found.append(File(*places, status.getLen(), status.getModificationTime()))
+        return sorted(found)
+
     def names(self, pattern: str) -> list[str]:
         """The last path element of everything that matches, in order."""
         return [status.getPath().getName() for status in self._matches(pattern)]
@@ -50,6 +81,17 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def make(self, name: str) -> None:
+        """Create a folder, with any above it that are missing."""
+        self._fs.mkdirs(self._path(self._root, name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a new name, which must not be in use."""
+        source, target = self._path(self._root, name), self._path(self._root, new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(source, target):
+            raise FileExistsError(target.toString())
+
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._path(self._root, pattern)) or []
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +59,10 @@ class Table:
         folders = [f"{self.path}/data/{self.parts[name]}" for name in names]
         return reader.parquet(*folders).selectExpr(*map(quoted, self.schema.names))
 
+    def size(self, part: str) -> int:
+        """The bytes that a part takes."""
+        return Folder(self.spark, f"{self.path}/data/{self.parts[part]}").size()
+
     def read_partitions(self, column: str, values: Iterable[Any]) -> DataFrame:
         return self.read(f"{column}={value}" for value in values)
 
@@ -73,26 +77,54 @@ class Table:
         parts = {**self.parts, part: self._write(rows, partition_by)}
         return self._commit(rows.schema, parts, marks)
 
+    def fold(self, parts: Sequence[str], rows: DataFrame) -> Table:
+        """Put `rows` in the place of several parts, under the name of the first."""
+        kept = {name: path for name, path in self.parts.items() if name not in parts[1:]}
+        return self._commit(rows.schema, kept | {parts[0]: self._write(rows)}, {})
+
+    def keep_only(self, parts: Iterable[str]) -> Table:
+        """Take all other parts out of the table."""
+        return self._commit(self.schema, {name: self.parts[name] for name in parts}, {})
+
+    def note(self, schema: StructType | None = None, **marks: Any) -> Table:
+        """Commit marks, or the schema with which the parts are read, without writing rows."""
+        return self._commit(schema or self.schema, self.parts, marks)
+
     def replace_partitions(
-        self, rows: DataFrame, column: str, emptied: Iterable[Any] | None = (), **marks: Any
+        self, rows: DataFrame, column: str, emptied: Iterable[Any] = (), **marks: Any
     ) -> Table:
         """Replace the partitions that `rows` holds, and leave the others as they are.
 
-        The partitions in `emptied` go even if `rows` has nothing for them; None means all.
-        `column` holds dates or whole numbers, and few enough of them to list in the version file.
+        The partitions in `emptied` go even if `rows` has nothing for them. `column` holds dates or
+        whole numbers, and few enough of them to list in the version file.
         """
-        folder = self._write(rows, column)
-        gone = self.parts if emptied is None else {f"{column}={value}" for value in emptied}
-        parts = {name: path for name, path in self.parts.items() if name not in gone}
-        for name in self._folder.names(f"data/{folder}/{column}=*"):
-            parts[name] = f"{folder}/{name}"
-        return self._commit(rows.schema, parts, marks)
+        return self.draft_partitions(rows, column, emptied)(**marks)
+
+    def draft_partitions(
+        self, rows: DataFrame, column: str, emptied: Iterable[Any] = ()
+    ) -> Callable[..., Table]:
+        """Write for `replace_partitions`, and return the function that commits, given the marks.
+
+        Several drafts can be written at once, and then committed one by one.
+        """
+        folder, gone = self._write(rows, column), {f"{column}={value}" for value in emptied}
+        written = self._folder.names(f"data/{folder}/{column}=*")
+
+        def commit(**marks: Any) -> Table:
+            kept = {name: path for name, path in self.parts.items() if name not in gone}
+            parts = kept | {name: f"{folder}/{name}" for name in written}
+            return self._commit(rows.schema, parts, marks)
+
+        return commit
 
     def unused_folders(self) -> list[str]:
         """Folders that this version does not need, for a retention job to clear between runs."""
-        used = {path.split("/")[0] for path in self.parts.values()}
-        written = self._folder.names("data/write_id=*")
-        return [f"{self.path}/data/{name}" for name in written if name not in used]
+        used, found = set(self.parts.values()), []
+        partly_used = {path.split("/")[0] for path in used} - used
+        for folder in self._folder.names("data/write_id=*"):
+            inside = self._folder.names(f"data/{folder}/*=*") if folder in partly_used else []
+            found += [f"{folder}/{name}" for name in inside] or [folder]
+        return [f"{self.path}/data/{folder}" for folder in found if folder not in used]
 
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"write_id=v{self.version + 1}-{uuid.uuid4().hex[:12]}"

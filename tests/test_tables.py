@@ -51,6 +51,7 @@ def test_only_written_and_emptied_partitions_change(spark, warehouse):
     table.replace_partitions(spark.sql("SELECT 1L AS part, 'new' AS age"), "part", emptied=[2])
     assert rows_of(table.read()) == [(0, "old"), (1, "new")]
     assert len(table.read_partitions("part", [1, 7]).inputFiles()) == 1
+    assert [folder[-6:] for folder in table.unused_folders()] == ["part=1", "part=2"]
 
 
 def test_a_missing_table_says_so(warehouse):

@@ -1,7 +1,7 @@
 """Loading CSV files: the venues' trading bars, and the files kept by hand.
 
-Each job reads the files in the folder `files_dir`. Without one, it reads the raw table into which
-an upstream loader has put the files' lines.
+Each job reads the files at any depth below `files_dir`. Without one, it reads the raw table into
+which an upstream loader has put the files' lines.
 """
 
 from __future__ import annotations
@@ -14,12 +14,20 @@ from pyspark.sql import functions as F
 
 from starmill.models import trades
 from starmill.operators.joins import union_all
-from starmill.plans.external import ExternalTable
+from starmill.plans.external import FILE, ExternalTable
 from starmill.plans.layouts import SEED_ORDERS, SEED_RATES, TRADES
 from starmill.plans.project import Project
 from starmill.plans.schedule import FILE_REFRESHES
-from starmill.sources.delimited import infer_layout, infer_types, rejected_lines, typed_rows
-from starmill.sources.files import LineTable, TextFiles, TextFolder
+from starmill.session import tuned
+from starmill.sources.delimited import (
+    aligned_by_header,
+    infer_layout,
+    infer_types,
+    is_valid,
+    rejected_lines,
+    typed_rows,
+)
+from starmill.sources.files import LineTable, TextFiles, TextFolder, numbered, numbered_and_picked
 from starmill.sources.tables import Warehouse
 
 
@@ -33,9 +41,9 @@ def _upload_lines(
     spark: SparkSession, source_dir: str, files_dir: str | None, dataset: str
 ) -> DataFrame:
     if files_dir:
-        return TextFolder(spark, files_dir).lines()
+        return numbered(TextFolder(spark, files_dir).scan())
     uploads = Project(spark, source_dir)["upload_lines"]
-    return LineTable(uploads.where(F.col("dataset") == dataset)).lines()
+    return numbered(uploads.where(F.col("dataset") == dataset))
 
 
 def external_trades_load(
@@ -46,10 +54,26 @@ def external_trades_load(
 ) -> DataFrame:
     """Publish all trading files as `trades`, by source file; invalid lines go to a quarantine."""
     table = ExternalTable(Warehouse(spark, warehouse_dir), "trades", TRADES)
-    table.take(_trade_files(spark, source_dir, files_dir).lines(), delivery="all")
+    table.take(_trade_files(spark, source_dir, files_dir).scan(), delivery="all")
     return table.read()
 
 
+def external_location_load(
+    spark: SparkSession, files_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Publish a whole storage location as `trades`, and account for the lines of each file.
+
+    A file is known by its path below the location. Its valid and invalid lines and its header add
+    up to all its lines. A file that is empty or still being copied is listed in `trades_skipped`.
+    """
+    warehouse, files = Warehouse(tuned(spark), warehouse_dir), TextFolder(spark, files_dir)
+    table = ExternalTable(warehouse, "trades", TRADES)
+    table.take(files.scan(), delivery="all")
+    warehouse.publish("trades_skipped", files.skipped())
+    account = table.account(files.listing(), "all", F.col("number_of_contracts"))
+    return account.withColumnsRenamed({"file_name": FILE, "control_total": "contracts"})
+
+
 def external_trades_rejects(
     spark: SparkSession,
     source_dir: str,
@@ -57,7 +81,8 @@ def external_trades_rejects(
     files_dir: str | None = None,
 ) -> DataFrame:
     """Publish only the quarantine: each invalid trading line, and what is wrong with it."""
-    rejects = rejected_lines(_trade_files(spark, source_dir, files_dir).lines(), TRADES)
+    scanned = _trade_files(spark, source_dir, files_dir).scan()
+    rejects = rejected_lines(numbered_and_picked(scanned, ~is_valid(TRADES))[1], TRADES)
     return Warehouse(spark, warehouse_dir).publish("trades_quarantine", rejects)
 
 
@@ -80,7 +105,7 @@ def trades_daily_bars(
     spark: SparkSession, source_dir: str, files_dir: str | None = None
 ) -> DataFrame:
     """Open, high, low and close prices and the volumes of each security and trading day."""
-    lines = _trade_files(spark, source_dir, files_dir).lines()
+    lines = numbered(_trade_files(spark, source_dir, files_dir).scan())
     return trades.daily_bars(typed_rows(lines, TRADES, "file_name", "line_no"))
 
 
@@ -125,7 +150,8 @@ def seed_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def seed_type_inference(spark: SparkSession, source_dir: str) -> DataFrame:
     """The strictest type that fits each column of each uploaded dataset, in all its values."""
-    return infer_types(Project(spark, source_dir)["upload_lines"], "dataset")
+    uploads = Project(spark, source_dir)["upload_lines"]
+    return infer_types(uploads, "dataset").drop("digits", "places")
 
 
 def seed_inferred_load(
@@ -137,9 +163,10 @@ def seed_inferred_load(
 ) -> DataFrame:
     """Publish an upload as `upload_<dataset>`, named by its header and typed by its values.
 
-    The last column is each row's `file_name`. An upload without a header has no rows.
+    Files may have their columns in any order. The last column is each row's `file_name`. Lines of
+    another width, and those of a file with other columns, go to `upload_<dataset>_quarantine`.
     """
-    lines = _upload_lines(spark, source_dir, files_dir, dataset)
-    layout = infer_layout(lines, "file_name")
-    rows = typed_rows(lines if layout else lines.limit(0), layout, "file_name")
-    return Warehouse(spark, warehouse_dir).publish(f"upload_{dataset}", rows)
+    lines, foreign = aligned_by_header(_upload_lines(spark, source_dir, files_dir, dataset))
+    layout, warehouse = infer_layout(lines, "file_name"), Warehouse(spark, warehouse_dir)
+    warehouse.publish(f"upload_{dataset}_quarantine", rejected_lines(lines, layout).union(foreign))
+    return warehouse.publish(f"upload_{dataset}", typed_rows(lines, layout, "file_name"))

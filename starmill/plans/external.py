@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -13,12 +12,13 @@ from starmill.functions.dates import timestamp
 from starmill.operators.joins import union_all
 from starmill.operators.layout import gathered_by
 from starmill.session import concurrently, local_frame
-from starmill.sources.delimited import Layout, rejected_lines, typed_rows
-from starmill.sources.files import TextFiles
+from starmill.sources.delimited import Layout, is_valid, rejected_lines, typed_rows
+from starmill.sources.files import TextFiles, numbered_and_picked
 from starmill.sources.tables import Warehouse
 
 FILE = "source_file_name"
 FILE_BUCKET = "file_bucket"
+COUNTS = ("valid_rows", "invalid_rows", "control_total")
 
 # Files are spread over this many folders by name. A folder per file would mean millions of them.
 FILE_BUCKETS = 64
@@ -49,18 +49,19 @@ class ExternalTable:
             rows = rows.where((F.col(FILE_BUCKET) == _file_bucket(name)) & (F.col(FILE) == name))
         return rows.drop(FILE_BUCKET)
 
-    def take(self, lines: DataFrame, delivery: str) -> None:
+    def take(self, scanned: DataFrame, delivery: str) -> None:
         """Add valid lines to the table and the rest to the quarantine, under the delivery's name.
 
-        Taking a delivery again replaces it. Lines are shuffled before they are parsed, while they
-        are still one string each.
+        Taking a delivery again replaces it. The files are read twice, and their lines are shuffled
+        once, before they are parsed and while they are still one string each.
         """
+        lines, invalid = numbered_and_picked(scanned, ~is_valid(self.layout))
         placed = lines.withColumn(FILE_BUCKET, _file_bucket(F.col("file_name")))
         valid = typed_rows(gathered_by(placed, FILE_BUCKET), self.layout, "file_name", FILE_BUCKET)
         ordered = valid.withColumnRenamed("file_name", FILE).sortWithinPartitions(FILE_BUCKET, FILE)
         writes = [
             partial(self.rows.put, delivery, ordered, FILE_BUCKET),
-            partial(self.quarantine.put, delivery, rejected_lines(lines, self.layout)),
+            partial(self.quarantine.put, delivery, rejected_lines(invalid, self.layout)),
         ]
         concurrently(self.spark, writes)
 
@@ -84,23 +85,27 @@ class ExternalTable:
             names = [row[0] for row in waiting.orderBy("file_name").take(files_per_commit)]
             if names or not self.register.exists:
                 delivery = f"refresh-{self.register.version + 1}"
-                self.take(files.lines(names), delivery)
-                self.register.put(delivery, self._entries(names, delivery, now, control_total))
+                self.take(files.scan(names), delivery)
+                taken = local_frame(self.spark, zip(names), "file_name string")
+                entries = self.account(taken, delivery, control_total)
+                registered_at = timestamp(now).alias("registered_at")
+                self.register.put(delivery, entries.select("file_name", registered_at, *COUNTS))
             if len(names) < files_per_commit:
                 return
 
-    def _entries(
-        self, names: Sequence[str], delivery: str, now: datetime, control_total: Column
-    ) -> DataFrame:
-        """Counted from the rows just stored, which is cheaper than parsing the files again."""
+    def account(self, files: DataFrame, delivery: str, control_total: Column) -> DataFrame:
+        """For each `file_name` of a delivery, its `COUNTS` and its `first_invalid_line`.
+
+        They are counted from the stored rows, which is cheaper than parsing the files again.
+        """
         tallies = [
-            local_frame(self.spark, zip(names), "file_name string").selectExpr("*", "0", "0", "0"),
-            self.rows.read([delivery]).select(FILE, F.lit(1), F.lit(0), control_total),
-            self.quarantine.read([delivery]).selectExpr("file_name", "0", "1", "0"),
+            files.selectExpr("file_name", "0", "0", "0", "NULL"),
+            self.rows.read([delivery]).select(FILE, F.lit(1), F.lit(0), control_total, F.lit(None)),
+            self.quarantine.read([delivery]).selectExpr("file_name", "0", "1", "0", "line_no"),
         ]
-        counts = ("valid_rows", "invalid_rows", "control_total")
+        sums = (F.sum(name).alias(name) for name in COUNTS)
         return (
-            union_all([tally.toDF("file_name", *counts) for tally in tallies])
-            .groupBy("file_name", timestamp(now).alias("registered_at"))
-            .agg(*(F.sum(name).alias(name) for name in counts))
+            union_all([tally.toDF("file_name", *COUNTS, "line_no") for tally in tallies])
+            .groupBy("file_name")
+            .agg(*sums, F.min("line_no").cast("long").alias("first_invalid_line"))
         )

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.keys import quoted
+from starmill.operators.joins import broadcast_if_small
+from starmill.session import materialize
 
 
 @dataclass(frozen=True)
@@ -49,12 +51,9 @@ _LEAP_YEAR = f"[0-9]{{2}}{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"
 TEXT = FieldType("string", "string", "[^,]*+")
 DATE = FieldType("date", "date", f"(?!0000)[0-9]{{4}}-(?:{_MONTH_AND_DAY})|(?:{_LEAP_YEAR})-02-29")
 
-# The types that inference tries, strictest first. Decimal places beyond the 18th are not kept.
-INFERRED_TYPES = (
-    integer(18),
-    FieldType("decimal", "decimal(38,18)", r"-?[0-9]{1,18}(?:\.[0-9]+)?"),
-    DATE,
-)
+# The types that inference tries, strictest first. A decimal stays text until its length is known.
+INFERRED_TYPES = (integer(18), FieldType("decimal", "string", r"-?[0-9]{1,18}(?:\.[0-9]+)?"), DATE)
+MAX_DIGITS = 38
 
 # A file's fields in order, by column name.
 Layout = Mapping[str, FieldType]
@@ -65,8 +64,8 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", "explode(array(split(line, ','))) AS _fields")
 
 
-def _is_valid(layout: Layout) -> Column:
-    """One pattern covers the whole line, which is cheaper than splitting it."""
+def is_valid(layout: Layout) -> Column:
+    """Whether a `line` fits. One pattern covers it all, which is cheaper than splitting it."""
     fields = (f.pattern if f == TEXT else f"(?:{f.pattern})?+" for f in layout.values())
     return F.col("line").rlike(rf"\A{','.join(fields)}\z")
 
@@ -77,7 +76,7 @@ def typed_rows(lines: DataFrame, layout: Layout, *keep: str) -> DataFrame:
         f"try_cast(nullif(get(_fields, {index}), '') AS {field.data_type}) AS {quoted(name)}"
         for index, (name, field) in enumerate(layout.items())
     ]
-    valid = lines.where("line_no <> 1").where(_is_valid(layout))
+    valid = lines.where("line_no <> 1").where(is_valid(layout))
     return _with_fields(valid).selectExpr(*fields, *keep)
 
 
@@ -90,7 +89,7 @@ def rejected_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     ]
     flaw = F.coalesce(F.when(F.size("_fields") != len(layout), 0), *misfits)
     reasons = ", ".join(["'field_count'", *(f"'bad_{field.kind}'" for field in layout.values())])
-    invalid = _with_fields(lines.where("line_no <> 1").where(~_is_valid(layout)))
+    invalid = _with_fields(lines.where("line_no <> 1").where(~is_valid(layout)))
     return invalid.withColumn("_flaw", flaw).selectExpr(
         "file_name",
         "line_no",
@@ -105,7 +104,8 @@ def infer_types(lines: DataFrame, group: str) -> DataFrame:
     """For each `group` of files and column, the strictest type that fits all non-empty values.
 
     The header of the group's first file names the columns, and lines of another width are
-    ignored. Values are tallied per width before they meet the header, so the join is tiny.
+    ignored. Values are tallied per width before they meet the header, so the join is tiny. `digits`
+    and `places` are the most that any value has before and after its point.
     """
 
     def cells(rows: DataFrame) -> DataFrame:
@@ -123,6 +123,8 @@ def infer_types(lines: DataFrame, group: str) -> DataFrame:
         .agg(
             F.expr("count_if(text <> '') AS filled"),
             F.expr("count_if(text = '') AS empty"),
+            F.expr("max(length(ltrim('-', split_part(text, '.', 1)))) AS digits"),
+            F.expr("max(length(split_part(text, '.', 2))) AS places"),
             *(F.expr(f"count_if(kind = '{t.kind}') AS {t.kind}s") for t in INFERRED_TYPES),
         )
     )
@@ -135,12 +137,15 @@ def infer_types(lines: DataFrame, group: str) -> DataFrame:
                 ELSE 'string' END AS inferred_type""",
         "coalesce(filled, 0) AS value_count",
         "coalesce(empty, 0) AS empty_count",
+        "digits",
+        "places",
     )
 
 
 def infer_layout(lines: DataFrame, *reserved: str) -> Layout:
-    """A layout for files that declare none; an empty one if they have no header.
+    """A layout for files that declare none, which changes no value; empty if they have no header.
 
+    A decimal gets the digits and places of its longest values, and is text if no type has so many.
     A name that is blank, `reserved` or already in use, in whatever case, gets its position added.
     """
     by_kind = {field.kind: field for field in (*INFERRED_TYPES, TEXT)}
@@ -150,4 +155,34 @@ def infer_layout(lines: DataFrame, *reserved: str) -> Layout:
         while name.lower() in taken:
             name += f"_{column.position}"
         layout[name] = by_kind[column.inferred_type]
+        if column.inferred_type == "decimal" and column.digits + column.places <= MAX_DIGITS:
+            layout[name] = decimal(column.digits, column.places)
     return layout
+
+
+def aligned_by_header(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines with their fields in the order of the first file's header, and those left out.
+
+    Left out, like `rejected_lines` with the reason 'bad_header', are the lines of any file whose
+    header is missing or names other columns. Columns with one name are matched in their order.
+    """
+
+    def by_name(header: Column) -> Column:
+        fields = F.transform(F.split(header, ","), lambda name, at: F.struct(name, at))
+        return F.sort_array(fields).cast("array<struct<name:string, at:int>>")
+
+    headers = materialize(lines.where("line_no = 1").selectExpr("file_name", "line AS header"))
+    first = F.lit(headers.agg(F.min_by("header", "file_name")).first()[0]).cast("string")
+    own, wanted = by_name(F.col("header")), by_name(first)
+    moves = F.zip_with(wanted["at"], own["at"], lambda target, source: F.array(target, source))
+    order = F.transform(F.sort_array(moves), lambda move: move[1]).alias("_order")
+    orders = headers.where(own["name"] == wanted["name"]).select("file_name", order).distinct()
+
+    rows = _with_fields(lines.join(broadcast_if_small(orders), "file_name", "left"))
+    reordered = "concat_ws(',', transform(_order, at -> _fields[at]))"
+    line = f"IF(size(_fields) = size(_order), {reordered}, line) AS line"
+    flaw = "size(_fields) AS field_count", "'bad_header' AS reason", "int(NULL) AS bad_field"
+    return (
+        rows.where("_order IS NOT NULL").selectExpr("file_name", "line_no", line),
+        rows.where("_order IS NULL AND line_no <> 1").selectExpr(*lines.columns, *flaw),
+    )

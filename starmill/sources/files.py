@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
+import logging
 import re
+import uuid
 from collections.abc import Sequence
+from datetime import datetime, timedelta
+from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.session import local_frame
+from starmill.operators.joins import broadcast_if_small, union_all
+from starmill.session import local_frame, materialize
 from starmill.sources.arrivals import arriving_files
+from starmill.sources.filesystem import File, Folder
 
-# Spark reports file names URL-encoded, except for the plus sign.
-FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+log = logging.getLogger(__name__)
 
 LINE_SCHEMA = "file_name string, line_no int, line string"
 
+# The most Parquet bytes of line offsets that are broadcast: those of about a million splits.
+MAX_OFFSET_BYTES = 32 << 20
+
+# So many files with hidden names are read through one table of aliases.
+ALIASES_PER_READ = 1_000
+
 
 class TextFiles(Protocol):
     """A set of delivered text files, wherever they are kept."""
@@ -24,8 +35,8 @@ class TextFiles(Protocol):
     def listing(self) -> DataFrame:
         """One row per file: `file_name` and `landed_at`."""
 
-    def lines(self, names: Sequence[str] | None = None) -> DataFrame:
-        """`file_name`, `line_no` (from 1) and `line` of all files, or only of the named ones."""
+    def scan(self, names: Sequence[str] | None = None) -> DataFrame:
+        """The lines of all files, or only of the named ones, in a form that `numbered` takes."""
 
 
 class LineTable:
@@ -38,7 +49,7 @@ class LineTable:
         """A file has landed when its last line has."""
         return self._rows.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
 
-    def lines(self, names: Sequence[str] | None = None) -> DataFrame:
+    def scan(self, names: Sequence[str] | None = None) -> DataFrame:
         rows = numbered(self._rows)
         if names is None:
             return rows
@@ -46,63 +57,133 @@ class LineTable:
             return rows.limit(0)
         wanted = local_frame(rows.sparkSession, zip(names), "file_name string")
         in_range = rows.where(F.col("file_name").between(min(names), max(names)))
-        return in_range.join(F.broadcast(wanted), "file_name", "left_semi")
+        return in_range.join(wanted, "file_name", "left_semi")
 
 
 class TextFolder:
-    """The files in one folder. A file has landed at its modification time."""
+    """The files at any depth below a folder, each named by its path from there.
+
+    They are listed once. A file has landed at its modification time.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path.rstrip("/")
+        self._folder = Folder(spark, self._path)
+
+    @cached_property
+    def _files(self) -> list[File]:
+        files = self._folder.files()
+        for file in filter(_obstacle, files):
+            log.warning("%s is not loaded: it is %s", file.path, _obstacle(file))
+        return files
 
     def listing(self) -> DataFrame:
         """Reads no file's content."""
-        since_epoch = "make_dt_interval(0, 0, 0, unix_millis(modificationTime) * 0.001)"
-        landed_at = f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch} AS landed_at"
-        files = self._spark.read.format("binaryFile").load(self._path)
-        return files.selectExpr(FILE_NAME, landed_at)
-
-    def lines(self, names: Sequence[str] | None = None) -> DataFrame:
-        paths = [self._path] if names is None else [f"{self._path}/{_literal(n)}" for n in names]
-        if not paths:
-            return local_frame(self._spark, [], LINE_SCHEMA)
-        return numbered(_with_origin(self._spark.read.text(paths)))
+        landed = (
+            (file.name, datetime(1970, 1, 1) + timedelta(milliseconds=file.modified))
+            for file in self._files
+            if not _obstacle(file)
+        )
+        return local_frame(self._spark, landed, "file_name string, landed_at timestamp_ntz")
+
+    def skipped(self) -> DataFrame:
+        """The files that are not in the listing, each with the `reason`."""
+        found = ((file.name, _obstacle(file)) for file in self._files if _obstacle(file))
+        return local_frame(self._spark, found, "file_name string, reason string")
+
+    def scan(self, names: Sequence[str] | None = None) -> DataFrame:
+        ready = {file.name: file for file in self._files if not _obstacle(file)}
+        files = [ready[name] for name in (ready if names is None else names)]
+        hidden, parts = list(filter(_is_hidden, files)), []
+        if paths := [_literal(file.path) for file in files if not _is_hidden(file)]:
+            parts.append(_with_origin(self._spark.read.text(paths), self._relative_name()))
+        for start in range(0, len(hidden), ALIASES_PER_READ):
+            parts.append(self._read_by_alias(hidden[start : start + ALIASES_PER_READ]))
+        return union_all(parts) if parts else local_frame(self._spark, [], LINE_SCHEMA)
 
     def stream(self, max_files: int | None = None) -> DataFrame:
-        """The lines of arriving files. Pass each batch to `numbered`."""
-        return _with_origin(arriving_files(self._spark, max_files).text(self._path))
+        """The lines of arriving files. A stream cannot see hidden names, so these are reported."""
+        for file in filter(_is_hidden, self._files):
+            log.warning("%s is not streamed: its name hides it", file.path)
+        reader = arriving_files(self._spark, max_files).option("recursiveFileLookup", True)
+        return _with_origin(reader.text(self._path), self._relative_name())
+
+    def _relative_name(self) -> Column:
+        # Spark reports paths as URLs, encoded except for the plus sign.
+        url_path = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
+        path = F.url_decode(F.replace(url_path, F.lit("+"), F.lit("%2B")))
+        return F.substr(path, F.lit(len(self._folder.plain_path.rstrip("/")) + 2))
+
+    def _read_by_alias(self, files: Sequence[File]) -> DataFrame:
+        """Spark skips hidden names even if asked for them, so Hadoop mounts each under another.
+
+        Nothing is copied. The alias is the name in hex, plus the ending that tells the codec.
+        """
+        table, reader, paths = uuid.uuid4().hex, self._spark.read, []
+        for file in files:
+            alias = file.name.encode().hex() + "".join(re.findall(r"\.\w+$", file.name, re.ASCII))
+            reader = reader.option(f"fs.viewfs.mounttable.{table}.link./{alias}", file.url)
+            paths.append(f"viewfs://{table}/{alias}")
+        name = F.unhex(F.substring_index("_metadata.file_name", ".", 1)).cast("string")
+        return _with_origin(reader.text(paths), name)
+
 
+def _obstacle(file: File) -> str | None:
+    if file.name.endswith("._COPYING_"):
+        return "still being copied"
+    return None if file.size else "empty"
 
-def _literal(name: str) -> str:
-    """The name with the characters escaped that Hadoop would take for a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", name)
 
+def _is_hidden(file: File) -> bool:
+    return file.name.rpartition("/")[2].startswith(("_", "."))
 
-def _with_origin(text: DataFrame) -> DataFrame:
+
+def _literal(path: str) -> str:
+    """The path with the characters escaped that Hadoop would take for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def _with_origin(text: DataFrame, name: Column) -> DataFrame:
     """Rows of Spark's text source, with the file and the split of it that each was read from."""
-    return text.selectExpr(FILE_NAME, "_metadata.file_block_start AS split", "value AS line")
+    split = F.col("_metadata.file_block_start").alias("split")
+    return text.select(name.alias("file_name"), split, F.col("value").alias("line"))
 
 
 def numbered(lines: DataFrame) -> DataFrame:
-    """`file_name`, `line_no` and `line`. Lines read from a folder get their numbers here.
+    """`file_name`, `line_no` (from 1) and `line`. Lines from a folder get their numbers here."""
+    return numbered_and_picked(lines, F.lit(False))[0]
+
+
+def numbered_and_picked(lines: DataFrame, picks: Column) -> tuple[DataFrame, DataFrame]:
+    """`numbered`, and the few of those lines for which `picks` is true, at no further read.
 
     No file is given to one task. A task reads a split from top to bottom, so row ids are
-    consecutive within it, also on a retry. A first pass counts the lines of each split; a line's
-    number is then its place in its split plus the lines of the file's earlier splits.
+    consecutive within it, also on a retry. A first pass counts the lines of each split and keeps
+    the picked ones; a line's number is its place in its split plus the lines of earlier splits.
     """
     if "line_no" in lines.columns:
-        return lines.select("file_name", "line_no", "line")
+        rows = lines.select("file_name", "line_no", "line")
+        return rows, rows.where(picks)
+    # Both passes must cut the files alike, even if executors come or go between them.
+    spark, setting = lines.sparkSession, "spark.sql.files.minPartitionNum"
+    spark.conf.set(setting, spark.conf.get(setting, str(spark.sparkContext.defaultParallelism)))
+
     rows = lines.withColumn("row_id", F.monotonically_increasing_id())
-    offsets = (
-        rows.groupBy("file_name", "split")
-        .agg(F.expr("count(*) AS size"), F.expr("min(row_id) AS first_id"))
-        .selectExpr(
-            "file_name",
-            "split",
-            "sum(size) OVER (PARTITION BY file_name ORDER BY split) - size - first_id AS offset",
-        )
-    )
-    return rows.join(offsets, ["file_name", "split"]).selectExpr(
-        "file_name", "CAST(row_id + offset + 1 AS int) AS line_no", "line"
+    picked = F.when(picks, F.struct("row_id", "line")).alias("picked")
+    counts = F.expr("count(*) AS size"), F.expr("min(row_id) AS first_id")
+    census = materialize(rows.groupBy("file_name", "split", picked).agg(*counts))
+    splits = census.groupBy("file_name", "split").agg(
+        F.expr("sum(size) AS size"), F.expr("min(first_id) AS first_id")
     )
+    offset = "sum(size) OVER (PARTITION BY file_name ORDER BY split) - size - first_id AS offset"
+    offsets = materialize(splits.selectExpr("file_name", "split", offset))
+    offsets = broadcast_if_small(offsets, MAX_OFFSET_BYTES)
+
+    def with_numbers(some: DataFrame) -> DataFrame:
+        offset = "coalesce(offset, raise_error('the files changed while they were read'))"
+        placed = some.join(offsets, ["file_name", "split"], "left")
+        return placed.selectExpr("file_name", f"int(row_id + {offset} + 1) AS line_no", "line")
+
+    kept = census.where("picked IS NOT NULL").select("file_name", "split", "picked.*")
+    return with_numbers(rows), with_numbers(kept)

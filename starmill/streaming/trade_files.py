@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from starmill.models.trades import segment_volumes
 from starmill.operators.totals import add_to_totals
 from starmill.plans.external import ExternalTable
-from starmill.sources.files import numbered
 from starmill.sources.tables import Table
 from starmill.streaming.batches import drain
 
@@ -21,7 +20,7 @@ def keep_trades(lines: DataFrame, trades: ExternalTable, volumes: Table) -> None
 
     def apply(arrived: DataFrame, batch: int) -> None:
         delivery = f"batch-{batch}"
-        trades.take(numbered(arrived), delivery)
+        trades.take(arrived, delivery)
         increments = segment_volumes(trades.rows.read([delivery]))
         add_to_totals(volumes, increments, ["trade_date", "market_segment"], batch=batch)
 

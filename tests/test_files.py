@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -15,12 +16,13 @@ from starmill.plans.external import ExternalTable
 from starmill.plans.layouts import TRADES
 from starmill.session import local_frame
 from starmill.sources.delimited import DATE, infer_layout, rejected_lines, typed_rows
-from starmill.sources.files import LINE_SCHEMA, LineTable, TextFolder
+from starmill.sources.files import LINE_SCHEMA, LineTable, TextFolder, numbered
 from starmill.sources.raw import read_source
 from tests import samples
 from tests.comparing import assert_matches_sql, in_order, rows_of, run_sql
 from tests.samples import bar_line
 from tests.stopping import stopped_before
+from tests.watching import watched_plans
 
 # Lines that are corrupted for the test, each with its reason and first bad field.
 BAD_LINES = {
@@ -41,7 +43,7 @@ def lines_of(spark, *lines: str):
 
 
 def land(folder: Path, name: str, lines: list[str], day: int = 1) -> None:
-    folder.mkdir(exist_ok=True)
+    (folder / name).parent.mkdir(parents=True, exist_ok=True)
     (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
     moment = datetime(2025, 2, day, tzinfo=UTC).timestamp()
     os.utime(folder / name, (moment, moment))
@@ -81,8 +83,8 @@ def test_an_inferred_load_gives_back_what_was_written(request, spark, tables):
     folder = request.getfixturevalue(tables)
     table = files.seed_inferred_load(spark, folder).drop("file_name")
     body = run_sql("SELECT line FROM upload_lines WHERE dataset = 'orders' AND line_no > 1", folder)
-    readers = {"bigint": int, "decimal(38,18)": Decimal, "date": date.fromisoformat, "string": str}
-    kinds = [readers[kind] for _, kind in table.dtypes]
+    readers = {"bigint": int, "decimal": Decimal, "date": date.fromisoformat, "string": str}
+    kinds = [readers[kind.partition("(")[0]] for _, kind in table.dtypes]
     written = [
         tuple(read(text) if text else None for read, text in zip(kinds, fields, strict=True))
         for (line,) in rows_of(body)
@@ -91,6 +93,55 @@ def test_an_inferred_load_gives_back_what_was_written(request, spark, tables):
     assert rows_of(table) == in_order(written)
 
 
+def test_inferred_decimals_keep_every_place(spark, tmp_path):
+    tiny, long, endless = "0.0000000000000000004", "-12.1234567890123456789012", "0." + "3" * 40
+    land(tmp_path, "a.csv", ["a,b", f"{tiny},{endless}", f"{long},1"])
+    table = files.seed_inferred_load(spark, "", files_dir=str(tmp_path)).drop("file_name")
+    assert table.dtypes == [("a", "decimal(24,22)"), ("b", "string")]
+    assert rows_of(table) == [(Decimal(long), "1"), (Decimal(tiny), endless)]
+
+
+def test_later_files_are_matched_by_header_or_set_aside(spark, tmp_path, warehouse):
+    inbox = tmp_path / "in"
+    land(inbox, "a.csv", ["id,x,x", "1,a,b", "2,short"])
+    land(inbox, "b.csv", ["x,x,id", "c,d,3", "e,4"])
+    land(inbox, "c.csv", ["id,x,y", "5,f,g"])
+    table = files.seed_inferred_load(spark, "", warehouse.path, str(inbox))
+    assert rows_of(table) == [(1, "a", "b", "a.csv"), (3, "c", "d", "b.csv")]
+    rejects = warehouse.table("upload_orders_quarantine").read()
+    assert rows_of(rejects.select("file_name", "line_no", "line", "reason")) == [
+        ("a.csv", 3, "2,short", "field_count"),
+        ("b.csv", 3, "e,4", "field_count"),
+        ("c.csv", 2, "5,f,g", "bad_header"),
+    ]
+
+
+def test_every_file_of_a_location_is_loaded_or_reported(spark, tmp_path, warehouse):
+    inbox = tmp_path / "in ü%20+"
+    names = ["a.csv", "_b.csv", ".c", "_d/e.csv", "f/_é [1]+%.csv", "day=1/g.csv", "day=2/g.csv"]
+    for count, name in enumerate(names):
+        land(inbox, name, [bar_line(), *[bar_line()] * count, "cut"])
+    land(inbox, "_SUCCESS", [])
+    land(inbox, "h.csv._COPYING_", ["header"])
+    (inbox / "_i.csv.gz").write_bytes(gzip.compress(f"header\n{bar_line()}".encode()))
+    account = files.external_location_load(spark, str(inbox), warehouse.path)
+    expected = [(name, count, 1, 3 * count, count + 2) for count, name in enumerate(names)]
+    assert rows_of(account) == sorted([*expected, ("_i.csv.gz", 1, 0, 3, None)])
+    skipped = rows_of(warehouse.table("trades_skipped").read())
+    assert skipped == [("_SUCCESS", "empty"), ("h.csv._COPYING_", "still being copied")]
+
+
+def test_a_folder_is_read_twice_and_its_text_shuffled_once(spark, tmp_path):
+    land(tmp_path, "a.csv", ["header", bar_line(), "cut"])
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with watched_plans() as plans:
+        files.external_trades_load(session, "", files_dir=str(tmp_path))
+    census, load = (plan for plan in plans if "FileScan text" in plan)
+    assert "partial_count" in census and "Join" not in census
+    assert load.count("FileScan text") == load.count("Exchange hashpartitioning") == 1
+
+
 def test_blank_and_repeated_header_names_are_told_apart(spark):
     layout = infer_layout(lines_of(spark, "a,A,,file_name", "1,2,3,4"), "file_name")
     assert list(layout) == ["a", "A_2", "_3", "file_name_4"]
@@ -103,6 +154,7 @@ def test_an_upload_without_a_header_has_no_rows(spark, awkward_dir, empty_dir):
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     contents = {"big.csv": [f"line {n}" * (n % 3) for n in range(900)], "a b+[1]%.csv": ["x", ""]}
+    contents["sub/_big.csv"] = contents["big.csv"]
     for name, lines in contents.items():
         land(tmp_path, name, lines)
     session = spark.newSession()
@@ -111,8 +163,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     expected = sorted(
         (name, *line) for name, lines in contents.items() for line in enumerate(lines, start=1)
     )
-    assert rows_of(folder.lines()) == expected
-    assert rows_of(folder.lines(["a b+[1]%.csv"])) == expected[:2]
+    assert rows_of(numbered(folder.scan())) == expected
+    assert rows_of(numbered(folder.scan(["a b+[1]%.csv"]))) == expected[:2]
 
 
 def test_a_folder_loads_like_the_table_of_its_lines(spark, source_dir, tmp_path, warehouse):
@@ -161,11 +213,11 @@ def test_a_stopped_refresh_neither_loses_nor_doubles_rows(spark, awkward_dir, wa
 def test_files_stream_in_from_a_folder(spark, tmp_path, warehouse):
     inbox = tmp_path / "in"
     for day in (1, 2):
-        land(inbox, f"{day}.csv", [bar_line(), bar_line(), "cut"], day)
+        land(inbox, f"day={day}/a.csv", [bar_line(), bar_line(), "cut"], day)
         volumes = streams.stream_trade_files(spark, "", warehouse.path, files_dir=str(inbox))
         assert rows_of(volumes) == [(date(2025, 2, 3), "FABC", day, 3 * day, 2 * day)]
     rejects = warehouse.table("trades_live_quarantine").read().select("file_name", "line_no")
-    assert rows_of(rejects) == [("1.csv", 3), ("2.csv", 3)]
+    assert rows_of(rejects) == [("day=1/a.csv", 3), ("day=2/a.csv", 3)]
 
 
 def test_a_file_is_streamed_however_old_it_is_when_it_lands(spark, tmp_path, warehouse):

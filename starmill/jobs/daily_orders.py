@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from starmill.models import daily_orders, staging
 from starmill.models.daily_orders import BEGIN, LOOKBACK_DAYS
 from starmill.operators.day_batches import DAY, BuildDays, DailyTable
 from starmill.plans.project import Project
-from starmill.plans.schedule import DAILY_RUNS, LAST_DAY
+from starmill.plans.schedule import DAILY_RUNS, LAST_DAY, RUN_TIME
 from starmill.session import materialize
 from starmill.sources.tables import Warehouse
 
@@ -39,6 +39,17 @@ def _builder(spark: SparkSession, source_dir: str, as_of: datetime | None = None
     return build
 
 
+def _run_at(daily: DailyTable, source_dir: str, run_time: datetime) -> None:
+    """One run. A stopped run of an earlier day is first finished, with the rows that it saw."""
+    times, last = [run_time], daily.table.marks.get("run_time")
+    if daily.unfinished and last and daily.table.marks["request"] == f"run {last[:10]}":
+        if (stopped := datetime.fromisoformat(last)).date() < run_time.date():
+            times.insert(0, stopped)
+    for moment in times:
+        build = _builder(daily.table.spark, source_dir, moment)
+        daily.run(build, moment.date(), run_time=moment.isoformat())
+
+
 def daily_orders_load(
     spark: SparkSession,
     source_dir: str,
@@ -50,8 +61,8 @@ def daily_orders_load(
 ) -> DataFrame:
     """Build every day from `begin` through `run_day` that the table lacks, from all rows.
 
-    A stop costs at most `days_per_commit` days of work. Running the job again after it has ended
-    replaces the last days only. Asking for a `full_refresh` is an error.
+    Days are committed `days_per_commit` at a time, and a stop loses none of those. Running the job
+    again after it has ended replaces the last days only. Asking for a `full_refresh` is an error.
     """
     table = Warehouse(spark, warehouse_dir).table(TABLE)
     daily = DailyTable(table, begin, LOOKBACK_DAYS, days_per_commit)
@@ -73,7 +84,7 @@ def daily_orders_run(
     """
     daily = DailyTable(Warehouse(spark, warehouse_dir).table(TABLE), begin, lookback)
     for run_time in sorted(run_times):
-        daily.run(_builder(spark, source_dir, run_time), run_time.date())
+        _run_at(daily, source_dir, run_time)
     return daily.table.read().select(
         "order_key", DAY, "built_at", "line_count", "return_count", "net_item_sales_amount"
     )
@@ -95,7 +106,7 @@ def daily_orders_downstream(
     upstream = DailyTable(warehouse.table(TABLE), begin, lookback)
     downstream = DailyTable(warehouse.table(f"{TABLE}_downstream"), begin)
     for run_time in sorted(run_times):
-        upstream.run(_builder(spark, source_dir, run_time), run_time.date())
+        _run_at(upstream, source_dir, run_time)
         downstream.follow(upstream)
     net = "net_item_sales_amount"
     days = downstream.table.read().groupBy(DAY)
@@ -125,18 +136,24 @@ def daily_orders_backfill(
 
 
 def daily_orders_repair(
-    spark: SparkSession, source_dir: str, warehouse_dir: str, first_day: date = BEGIN
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str,
+    first_day: date = BEGIN,
+    repair_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Rebuild just those days from `first_day` on that got lines after their look-back had ended.
 
-    Returns these days, with the number of lines that each had before and has now.
+    Days that a coming run will rebuild anyway are left to it. Returns the repaired days, with the
+    number of lines that each had before and has at `repair_time`.
     """
-    project = Project(spark, source_dir)
+    project = Project(spark, source_dir, as_of=repair_time)
     daily = DailyTable(Warehouse(spark, warehouse_dir).table(TABLE), first_day)
-    stored = daily.table.read().where(F.col(DAY) >= first_day)
-    orders = daily_orders.orders_of_days(project["stg_orders"], first_day, max(daily.finished))
+    last_day = max(daily.finished) - timedelta(days=LOOKBACK_DAYS)
+    stored = daily.table.read().where(F.col(DAY).between(first_day, last_day))
+    orders = daily_orders.orders_of_days(project["stg_orders"], first_day, last_day)
     behind = materialize(daily_orders.days_behind(stored, orders, project["stg_line_items"]))
-    daily.repair(_builder(spark, source_dir), (row[DAY] for row in behind.collect()))
+    daily.repair(_builder(spark, source_dir, repair_time), (row[DAY] for row in behind.collect()))
     return behind
 
 

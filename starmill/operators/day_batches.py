@@ -6,12 +6,14 @@ import logging
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.layout import gathered_by
+from starmill.session import started
 from starmill.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -44,14 +46,15 @@ class DailyTable:
     """A table partitioned by `event_day`, from `begin` on.
 
     Neighbouring days are built together, up to `days_per_commit` of them, so that the sources are
-    scanned once and not once per day. Each commit notes the days that its run has yet to build.
-    When a stopped run is started again, it builds only those.
+    not scanned once per day. Such stretches are written side by side and committed in order. A run
+    notes its days before it builds any, and each commit those that are left. When a stopped run is
+    started again it builds only those; any other run that follows it takes them over.
     """
 
     table: Table
     begin: date
     lookback: int = 3
-    days_per_commit: int = 62
+    days_per_commit: int = 7
 
     @property
     def finished(self) -> dict[date, int]:
@@ -70,10 +73,13 @@ class DailyTable:
         days = days_from(self.begin, run_day)
         return [day for day in days if day not in built or (run_day - day).days <= self.lookback]
 
-    def run(self, build: BuildDays, run_day: date, full_refresh: bool = False) -> None:
+    def run(
+        self, build: BuildDays, run_day: date, full_refresh: bool = False, **marks: Any
+    ) -> None:
         """The regular run. A full refresh is refused: it would redo all history by accident.
 
-        A run for an earlier day than the last one is left out, as it would set newer days back.
+        A run for an earlier day than the last one is left out, as it would set newer days back;
+        if it had been stopped, the later run has built its days.
         """
         if full_refresh:
             raise ValueError(f"{self.table.path} is never refreshed in full; backfill a range")
@@ -82,7 +88,8 @@ class DailyTable:
         if str(run_day) < self.table.marks.get("run_day", ""):
             log.info("%s has had a later run than that of %s", self.table.path, run_day)
             return
-        self._rebuild(build, self.due_days(run_day), f"run {run_day}", run_day=str(run_day))
+        due = self.due_days(run_day)
+        self._rebuild(build, due, f"run {run_day}", run_day=str(run_day), **marks)
 
     def backfill(self, build: BuildDays, first: date, last: date) -> None:
         """Replace the days `first` through `last` and no others."""
@@ -92,12 +99,9 @@ class DailyTable:
 
     def repair(self, build: BuildDays, days: Iterable[date]) -> None:
         """Replace the given days, which need not be neighbours, and no others."""
-        due = sorted(days)
-        if due:
-            self._commit(
-                gathered_by(build(due[0], due[-1]).where(F.col(DAY).isin(due)), DAY),
-                dict.fromkeys(due, self.table.version + 1),
-            )
+        if due := sorted(days):
+            rows = gathered_by(build(due[0], due[-1]).where(F.col(DAY).isin(due)), DAY)
+            self.table.replace_partitions(rows, DAY, due, days=self._progress(self._new_build(due)))
 
     def follow(self, upstream: DailyTable) -> None:
         """Copy the days that `upstream` has finished since they were last copied.
@@ -108,20 +112,27 @@ class DailyTable:
         behind = [day for day in built if day >= self.begin and copied.get(day) != built[day]]
         for days in stretches(behind, self.days_per_commit):
             rows = upstream.table.read_partitions(DAY, days)
-            self._commit(rows, {day: built[day] for day in days})
-
-    def _rebuild(self, build: BuildDays, due: list[date], request: str, **marks: Any) -> None:
-        if self.table.marks.get("request") == request and self.unfinished:
-            due = self.unfinished
-        for days in stretches(due, self.days_per_commit):
-            self._commit(
-                gathered_by(build(days[0], days[-1]), DAY),
-                dict.fromkeys(days, self.table.version + 1),
-                request=request,
-                unfinished=[day.isoformat() for day in due if day > days[-1]],
-                **marks,
-            )
-
-    def _commit(self, rows: DataFrame, builds: dict[date, int], **marks: Any) -> None:
-        progress = {day.isoformat(): build for day, build in (self.finished | builds).items()}
-        self.table.replace_partitions(rows, DAY, emptied=builds, days=progress, **marks)
+            progress = self._progress({day: built[day] for day in days})
+            self.table.replace_partitions(rows, DAY, days, days=progress)
+
+    def _rebuild(self, build: BuildDays, wanted: list[date], request: str, **marks: Any) -> None:
+        def draft(days: list[date]) -> Callable[..., Table]:
+            rows = gathered_by(build(days[0], days[-1]), DAY)
+            return self.table.draft_partitions(rows, DAY, days)
+
+        is_retry = self.table.marks.get("request") == request and self.unfinished
+        due = self.unfinished if is_retry else sorted({*wanted, *self.unfinished})
+        if self.table.exists and not is_retry:
+            self.table.note(request=request, unfinished=[str(day) for day in due], **marks)
+        groups = list(stretches(due, self.days_per_commit))
+        with started(self.table.spark, [partial(draft, days) for days in groups]) as drafts:
+            for days, coming in zip(groups, drafts, strict=True):
+                commit, progress = coming.result(), self._progress(self._new_build(days))
+                later = [str(day) for day in due if day > days[-1]]
+                commit(days=progress, request=request, unfinished=later, **marks)
+
+    def _new_build(self, days: Iterable[date]) -> dict[date, int]:
+        return dict.fromkeys(days, self.table.version + 1)
+
+    def _progress(self, builds: dict[date, int]) -> dict[str, int]:
+        return {str(day): build for day, build in (self.finished | builds).items()}

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from starmill.jobs import daily_orders, daily_orders_sql
+from starmill.models.daily_orders import BEGIN
 from starmill.operators.day_batches import DailyTable, days_from, stretches
 from starmill.session import local_frame
+from tests import samples
 from tests.comparing import assert_matches_sql, rows_of
 from tests.stopping import stopped_before
 
@@ -94,6 +96,39 @@ def test_a_stopped_run_builds_only_its_unfinished_days(warehouse, build):
     assert editions(table) == "aaaabb"
 
 
+def test_a_stopped_first_load_keeps_its_finished_weeks(warehouse, build):
+    with stopped_before("days", 3):
+        daily(warehouse).run(build, january(20))
+    build.edition = "b"
+    daily(warehouse).run(build, january(20))
+    assert editions(daily(warehouse)) == "a" * 14 + "b" * 6
+
+
+def test_the_next_run_takes_over_the_days_of_a_stopped_one(warehouse, build):
+    daily(warehouse).run(build, january(5))
+    with stopped_before("days", 3):
+        daily(warehouse).run(build, january(6))
+    build.edition = "b"
+    daily(warehouse).run(build, january(7))
+    assert editions(daily(warehouse)) == "aabbbbb"
+
+
+def test_a_stop_between_two_runs_changes_no_line(spark, tmp_path, warehouse):
+    def run(*days: int, into: str | None = warehouse.path) -> list[tuple]:
+        times = [datetime(2025, 1, day, 6) for day in days]
+        return rows_of(daily_orders.daily_orders_run(spark, folder, into, times, january(19)))
+
+    tables = samples.clean_tables()
+    line = tables["src_lineitem"][0]
+    tables["src_lineitem"] += [{**line, "loaded_at": datetime(2025, 1, day)} for day in (23, 24)]
+    folder = samples.write_sources(tmp_path / "raw", **tables)
+    run(22)
+    with stopped_before(daily_orders.TABLE, 3):
+        run(23)
+    unbroken = run(22, 23, 24, into=None)
+    assert run(24) == unbroken and [row[3] for row in unbroken] == [2, 1]
+
+
 def test_a_follower_copies_only_finished_days_that_changed(warehouse, build):
     upstream = daily(warehouse, days_per_commit=3)
     with stopped_before("days", 2):
@@ -126,12 +161,20 @@ def test_requests_that_make_no_sense_are_refused(warehouse, build):
 
 
 def test_a_repair_brings_in_what_the_look_back_missed(spark, awkward_dir, warehouse):
+    def repair():
+        later = datetime(2026, 1, 1)
+        return daily_orders.daily_orders_repair(spark, awkward_dir, warehouse.path, BEGIN, later)
+
     daily_orders.daily_orders_run(spark, awkward_dir, warehouse.path)
     before = warehouse.table(daily_orders.TABLE).parts
-    repaired = daily_orders.daily_orders_repair(spark, awkward_dir, warehouse.path).collect()
+    repaired = repair().collect()
     table = warehouse.table(daily_orders.TABLE)
     rewritten = {name for name, path in table.parts.items() if path != before.get(name)}
     assert repaired and rewritten == {f"event_day={row.event_day}" for row in repaired}
-    complete = table.read().select(*daily_orders.ORDER_COLUMNS)
-    assert_matches_sql(complete, daily_orders_sql.DAILY_ORDERS_LOAD, awkward_dir)
-    assert daily_orders.daily_orders_repair(spark, awkward_dir, warehouse.path).isEmpty()
+    assert max(row.event_day for row in repaired) <= date(2025, 2, 25)
+    assert table.read().where("built_at IS NULL").isEmpty()
+    closed = "event_day <= DATE '2025-02-25'"
+    complete = table.read().where(closed).select(*daily_orders.ORDER_COLUMNS)
+    expected = f"FROM ({daily_orders_sql.DAILY_ORDERS_LOAD}) WHERE {closed}"
+    assert_matches_sql(complete, expected, awkward_dir)
+    assert repair().isEmpty()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.money import total
 from starmill.functions.sql_functions import register_sql_functions
-from starmill.plans.build import build_gated, publish_tables, register_views
+from starmill.plans.build import build_gated, build_stamps, publish_tables, register_views
 from starmill.plans.catalog import MODELS, STAGING, Models, with_ancestors
 from starmill.plans.project import Project
 from starmill.plans.quality import Gate
@@ -54,15 +54,16 @@ def project_run(
     """Publish the warehouse's tables and views, and report each model's rows and net amount.
 
     The report is stored last and numbers the runs. A run that was stopped therefore comes back
-    under its old number and keeps the tables it had finished, unless `resume` is off. With
-    `behind_gate`, nothing is published unless the blocking checks pass.
+    under its old number and keeps the tables it had finished, unless their source files have
+    changed since or `resume` is off. With `behind_gate`, nothing is published unless the blocking
+    checks pass.
     """
     project, warehouse = Project(spark, source_dir), Warehouse(spark, warehouse_dir)
+    names, report = with_ancestors(MODELS, targets), warehouse.table("run_report")
+    stamps = build_stamps(project, names, report.version + 1) if resume else None
     if behind_gate:
         Gate.run(GATE_CHECKS, project).require_passed()
-    names = with_ancestors(MODELS, targets)
-    report = warehouse.table("run_report")
-    publish_tables(project, warehouse, names, f"run-{report.version + 1}" if resume else None)
+    publish_tables(project, warehouse, names, stamps)
     register_views(project, names)
     register_sql_functions(spark)
 

@@ -2,34 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import hashlib
+import json
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 
 from starmill.operators.checks import Check
 from starmill.operators.grading import Outcome, evaluate, worst
-from starmill.plans.catalog import Models, in_waves, with_descendants
+from starmill.plans.catalog import Models, in_waves, with_ancestors, with_descendants
 from starmill.plans.project import Project
 from starmill.plans.quality import record_outcomes
 from starmill.session import concurrently
+from starmill.sources.filesystem import File, Folder
+from starmill.sources.raw import source_path
 from starmill.sources.tables import Warehouse
 
 SKIPPED = "skipped"
 
 
+def build_stamps(project: Project, names: Collection[str], run: int) -> dict[str, str]:
+    """For each model, a digest of the run's number and the paths, sizes and times of its sources.
+
+    Take the stamps before the project reads anything. A file that lands in between then causes a
+    needless rebuild at worst, never a stale table.
+    """
+
+    @cache
+    def files_of(source: str) -> list[File]:
+        return Folder(project.spark, source_path(project.source_dir, source)).files()
+
+    def stamp(name: str) -> str:
+        lineage = (project.models[model] for model in with_ancestors(project.models, [name]))
+        sources = {parent for model in lineage for parent in model.reads} - project.models.keys()
+        state = [run, *map(files_of, sorted(sources))]
+        return hashlib.sha256(json.dumps(state).encode()).hexdigest()
+
+    return {name: stamp(name) for name in names}
+
+
 def publish_tables(
-    project: Project, warehouse: Warehouse, names: Collection[str], run_id: str | None = None
+    project: Project,
+    warehouse: Warehouse,
+    names: Collection[str],
+    stamps: Mapping[str, str] | None = None,
 ) -> None:
     """Write the stored ones among the named models, side by side where none reads another.
 
-    From then on the project reads the written tables. One that the run `run_id` has already
-    written, before it was stopped, is not written again.
+    From then on the project reads the written tables. One that already has its stamp from
+    `build_stamps`, because the run was stopped after it, is not written again.
     """
 
     def publish(name: str) -> None:
-        table = warehouse.table(name)
-        if run_id is None or table.marks.get("run_id") != run_id:
-            table.replace(project.for_storage(name), run_id=run_id)
+        table, stamp = warehouse.table(name), stamps and stamps[name]
+        if not stamp or table.marks.get("stamp") != stamp:
+            table.replace(project.for_storage(name), stamp=stamp)
         project.use(name, table.read())
 
     stored = [name for name in names if project.models[name].stored]

@@ -84,6 +84,18 @@ def test_a_stopped_run_keeps_its_finished_tables(spark, awkward_dir, warehouse):
     assert versions(warehouse) == {**dict.fromkeys(TABLES, 1), "dim_parts": 2}
 
 
+def test_a_resumed_run_rebuilds_the_tables_whose_sources_have_changed(spark, tmp_path, warehouse):
+    tables = samples.clean_tables()
+    folder = samples.write_sources(tmp_path / "raw", **tables)
+    with stopped_before("run_report", 1):
+        project_run(spark, folder, warehouse.path)
+    samples.deliver(folder, "src_lineitem", tables["src_lineitem"][:1])
+    report = project_run(spark, folder, warehouse.path).where("net_amount IS NOT NULL")
+    assert {row.net_amount for row in report.collect()} == {1_800_000}
+    rebuilt = {"fct_orders": 2, "fct_order_items": 2}
+    assert versions(warehouse) == {**dict.fromkeys(TABLES, 1), **rebuilt}
+
+
 def test_nothing_is_published_behind_a_closed_gate(spark, awkward_dir, warehouse):
     with pytest.raises(GateClosed, match="TEST 4: FAIL"):
         project_run(spark, awkward_dir, warehouse.path, behind_gate=True)

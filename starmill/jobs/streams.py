@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.models.daily_orders import BEGIN
 from starmill.models.web_orders import FEED
-from starmill.operators.buckets import BucketedTable
 from starmill.operators.grading import worst_status
+from starmill.operators.history import version_table
+from starmill.operators.merge import latest_changes
 from starmill.plans.external import ExternalTable
 from starmill.plans.layouts import TRADES
 from starmill.plans.project import Project
@@ -32,10 +33,10 @@ def stream_fct_orders(
     begin: date = BEGIN,
 ) -> DataFrame:
     """Keep `fct_orders_live`, the totals of the orders from `begin` on, as their lines arrive."""
-    orders = Project(spark, source_dir)["stg_orders"]
-    table = Warehouse(spark, warehouse_dir).table("fct_orders_live")
+    orders, warehouse = Project(spark, source_dir)["stg_orders"], Warehouse(spark, warehouse_dir)
+    table, waiting = map(warehouse.table, ("fct_orders_live", "fct_orders_waiting"))
     lines = stream_source(spark, source_dir, "src_lineitem", max_files)
-    order_lines.keep_order_facts(lines, orders, table, begin)
+    order_lines.keep_order_facts(lines, orders, table, waiting, begin)
     return table.read()
 
 
@@ -46,10 +47,11 @@ def stream_segment_revenue(
     max_files: int | None = None,
 ) -> DataFrame:
     """Keep `segment_revenue_live`, the finished orders' revenue by month and market segment."""
-    project = Project(spark, source_dir, warehouse_dir)
-    table = Warehouse(spark, warehouse_dir).table("segment_revenue_live")
+    project, warehouse = Project(spark, source_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
+    table, waiting = map(warehouse.table, ("segment_revenue_live", "segment_revenue_waiting"))
     lines = stream_source(spark, source_dir, "src_lineitem", max_files)
-    order_lines.keep_segment_revenue(lines, project["stg_orders"], project["dim_customers"], table)
+    orders, buyers = project["stg_orders"], project["dim_customers"]
+    order_lines.keep_segment_revenue(lines, orders, buyers, table, waiting)
     return table.read()
 
 
@@ -74,7 +76,7 @@ def stream_orders_upsert(
     max_files: int | None = None,
 ) -> DataFrame:
     """Keep `orders_live`, each web order's latest state, which no late change can set back."""
-    store = BucketedTable(Warehouse(spark, warehouse_dir).table("orders_live"), FEED.key)
+    store = latest_changes(Warehouse(spark, warehouse_dir).table("orders_live"), FEED)
     feed = stream_source(spark, source_dir, "order_feed", max_files)
     order_changes.keep_current_orders(feed, store)
     return store.read()
@@ -87,7 +89,7 @@ def stream_orders_history(
     max_files: int | None = None,
 ) -> DataFrame:
     """Keep `orders_history_live`, the web orders' versions, fitting late changes into place."""
-    store = BucketedTable(Warehouse(spark, warehouse_dir).table("orders_history_live"), FEED.key)
+    store = version_table(Warehouse(spark, warehouse_dir).table("orders_history_live"), FEED)
     feed = stream_source(spark, source_dir, "order_feed", max_files)
     order_changes.keep_order_history(feed, store)
     return store.read().drop(FEED.updated_at, FEED.tie_breaker)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmill.models.web_orders import COLUMNS, FEED, FORMER_COLUMNS, changes, distinct_orders
 from starmill.operators import history, load_audit
-from starmill.operators.buckets import BucketedTable
+from starmill.operators.layers import LayeredTable
 from starmill.operators.merge import IncrementalTable
 from starmill.plans.project import Project
 from starmill.plans.schedule import FEED_START, LAST_DAY
@@ -20,8 +20,12 @@ def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return Project(spark, source_dir)["order_feed"]
 
 
-def _store(spark: SparkSession, warehouse_dir: str | None, name: str) -> BucketedTable:
-    return BucketedTable(Warehouse(spark, warehouse_dir).table(name), FEED.key)
+def _incremental(spark: SparkSession, warehouse_dir: str | None, name: str) -> IncrementalTable:
+    return IncrementalTable(Warehouse(spark, warehouse_dir).table(name), FEED)
+
+
+def _snapshot(spark: SparkSession, warehouse_dir: str | None) -> LayeredTable:
+    return history.version_table(Warehouse(spark, warehouse_dir).table("orders_snapshot"), FEED)
 
 
 def raw_orders_union(
@@ -48,7 +52,7 @@ def orders_incremental(
     `full_refresh` rebuilds the table from all loads instead, which recovers late changes. The
     table can then be previewed in SQL as `orders_current_preview`.
     """
-    table = IncrementalTable(_store(spark, warehouse_dir, "orders_current"), FEED)
+    table = _incremental(spark, warehouse_dir, "orders_current")
     update = table.full_refresh if full_refresh else table.catch_up
     update(changes(_feed(spark, source_dir)))
     current = table.store.read()
@@ -73,13 +77,12 @@ def orders_incremental_schema_sync(
 
     Loads up to `last_former_load` carry the amount, later ones the platform in its place.
     """
-    feed, store = _feed(spark, source_dir), _store(spark, warehouse_dir, "orders_synced")
-    table = IncrementalTable(store, FEED)
-    last_load = store.table.marks.get("last_load")
-    if last_load is None or last_load < last_former_load:
+    feed, table = _feed(spark, source_dir), _incremental(spark, warehouse_dir, "orders_synced")
+    last_load = table.store.table.marks.get("last_load")
+    if last_load is None or last_load <= last_former_load:
         table.catch_up(changes(feed.where(F.col(FEED.load) <= last_former_load), FORMER_COLUMNS))
     table.catch_up(changes(feed))
-    return store.read()
+    return table.store.read()
 
 
 def orders_incremental_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,16 +92,23 @@ def orders_incremental_run_log(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
-def orders_incremental_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The orders that `orders_incremental` misses or holds stale: is a full refresh due?"""
-    return load_audit.drift(_feed(spark, source_dir), FEED, ["modified_at", "status"])
+def orders_incremental_drift(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The orders that `orders_incremental` misses or holds stale: is a full refresh due?
+
+    The published table is audited if there is one, and else what the feed would make of it.
+    """
+    store = _incremental(spark, warehouse_dir, "orders_current").store
+    stored = store.read() if store.table.exists else None
+    return load_audit.drift(_feed(spark, source_dir), FEED, ["modified_at", "status"], stored)
 
 
 def orders_snapshot(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Record each new load in `orders_snapshot`, the orders' versions with their validity dates."""
-    store = _store(spark, warehouse_dir, "orders_snapshot")
+    store = _snapshot(spark, warehouse_dir)
     history.take_snapshots(store, changes(_feed(spark, source_dir)), FEED)
     return store.read()
 
@@ -107,7 +117,7 @@ def _versions(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None, columns: tuple[str, ...]
 ) -> DataFrame:
     """The published snapshot table, or else what it would hold of `columns`."""
-    if warehouse_dir and (store := _store(spark, warehouse_dir, "orders_snapshot")).table.exists:
+    if warehouse_dir and (store := _snapshot(spark, warehouse_dir)).table.exists:
         return store.read()
     return history.replay_snapshots(changes(_feed(spark, source_dir), columns), FEED)
 

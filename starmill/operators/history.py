@@ -3,43 +3,50 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.keys import surrogate_key
-from starmill.operators.buckets import BucketedTable
+from starmill.operators.layers import LAYER, LayeredTable, latest_per_key
 from starmill.operators.merge import ChangeFeed, waiting_loads
 from starmill.operators.spines import date_spine
+from starmill.sources.tables import Table
 
 
-def take_snapshots(store: BucketedTable, changes: DataFrame, feed: ChangeFeed) -> None:
-    """Record each load that the history has not had yet. Keys absent from a load stay open.
+def version_table(table: Table, feed: ChangeFeed) -> LayeredTable:
+    """A table of versions, in which closing one writes only that version again."""
+    return LayeredTable(table, [feed.key, feed.updated_at])
 
-    Only open versions in the touched buckets are read; closed ones are written once and left.
-    """
-    advance, closed = partial(_advance, feed=feed), F.isnotnull("valid_to")
-    for load in waiting_loads(store, changes, feed):
-        offered = load.changes.withColumn("_offered", F.lit(True))
-        store.merge(offered, list(load.newest), advance, settled=closed, last_load=load.number)
+
+def take_snapshots(store: LayeredTable, changes: DataFrame, feed: ChangeFeed) -> None:
+    """Record each load that a `version_table` has not had yet. Absent keys stay open."""
+    for load in waiting_loads(store.table, changes, feed):
+        rows = load.offers.withColumn("_offered", F.lit(True))
+        if store.table.exists:
+            stored = store.concerning(load.offers, load.layer).where("valid_to IS NULL")
+            rows = rows.unionByName(stored, allowMissingColumns=True).select(rows.columns)
+        store.put(load.layer, _advance(rows, feed), **load.marks)
+    if not store.table.exists:
+        store.reshape(_advance(changes.drop(feed.load).withColumn("_offered", F.lit(True)), feed))
+    store.compact()
 
 
 def _advance(rows: DataFrame, feed: ChangeFeed) -> DataFrame:
-    """From open versions and `_offered` changes, the versions now open and those just closed.
+    """From stored versions and `_offered` changes, the versions just opened and just closed.
 
-    A key's latest change counts if the key is new, or if it is later than the open version.
+    A key's offer counts if the key is new, or if it is later than the last version.
     """
     key, time = feed.key, feed.updated_at
     columns = [name for name in rows.columns if name not in (feed.tie_breaker, "_offered")]
-    state = ", ".join([time, feed.tie_breaker, *(c for c in columns if c not in (key, time))])
+    state = ", ".join([time, *(name for name in columns if name not in (key, time))])
     pairs = rows.groupBy(key).agg(
         F.expr(f"max(struct({state})) FILTER (WHERE _offered IS NULL) AS _open"),
         F.expr(f"max(struct({state})) FILTER (WHERE _offered) AS _offer"),
     )
     versions = (
-        pairs.withColumn("_offer", F.expr(f"IF(_offer.{time} <= _open.{time}, NULL, _offer)"))
+        pairs.where(f"_open IS NULL OR _offer.{time} > _open.{time}")
         .selectExpr(key, f"stack(2, _open, _offer.{time}, _offer, NULL) AS (_version, valid_to)")
         .where("_version IS NOT NULL")
         .select(key, "_version.*", "valid_to")
@@ -66,15 +73,22 @@ def chain_versions(versions: DataFrame, feed: ChangeFeed) -> DataFrame:
 
 
 def fit_into_history(
-    store: BucketedTable, changes: DataFrame, feed: ChangeFeed, **marks: Any
+    store: LayeredTable, layer: str, changes: DataFrame, feed: ChangeFeed, **marks: Any
 ) -> None:
-    """Keep one version per key and change date. A late change splits the version it falls into."""
-
-    def rechain(rows: DataFrame) -> DataFrame:
-        return chain_versions(feed.latest(rows, feed.updated_at), feed)
+    """Keep one version per key and change date. A late change splits the version it falls into.
 
+    Only versions that are new, or now end on another date, are written to the `version_table`.
+    """
     usable = changes.where(feed.is_usable)
-    store.merge(usable, store.buckets_of(usable), rechain, **marks)
+    rows = usable.withColumns({LAYER: F.lit(None).cast("int"), "_stored_end": F.lit(None)})
+    if store.table.exists:
+        stored = store.concerning(usable, layer).withColumnRenamed("valid_to", "_stored_end")
+        rows = rows.unionByName(stored.drop("valid_from"))
+    winners = latest_per_key(rows, [feed.key, feed.updated_at], [feed.tie_breaker, LAYER])
+    is_changed = f"{LAYER} IS NULL OR valid_to IS DISTINCT FROM _stored_end"
+    changed = chain_versions(winners, feed).where(is_changed).drop(LAYER, "_stored_end")
+    store.put(layer, changed, **marks)
+    store.compact()
 
 
 def replay_snapshots(changes: DataFrame, feed: ChangeFeed) -> DataFrame:

@@ -55,18 +55,22 @@ def load_log(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
     )
 
 
-def drift(changes: DataFrame, feed: ChangeFeed, compared: Sequence[str]) -> DataFrame:
-    """The keys that the table lacks ('missing') or holds with old `compared` values ('stale')."""
+def drift(
+    changes: DataFrame, feed: ChangeFeed, compared: Sequence[str], table: DataFrame | None = None
+) -> DataFrame:
+    """The keys that the table lacks ('missing') or holds with old `compared` values ('stale').
+
+    Without the rows of a `table`, these are worked out from the feed.
+    """
     values, moment = F.struct(*compared), F.struct(feed.updated_at, feed.tie_breaker)
-    outcomes = (
-        changes.where(feed.is_usable)
-        .join(broadcast_if_small(_loads(changes, feed)), feed.load)
-        .groupBy(feed.key)
-        .agg(
-            F.max_by(values, F.when(_is_taken(feed), moment)).alias("stored"),
-            F.max_by(values, moment).alias("latest"),
-        )
-    )
+    usable, latest = changes.where(feed.is_usable), F.max_by(values, moment).alias("latest")
+    if table is None:
+        stored = F.max_by(values, F.when(_is_taken(feed), moment)).alias("stored")
+        dated = usable.join(broadcast_if_small(_loads(changes, feed)), feed.load)
+        outcomes = dated.groupBy(feed.key).agg(stored, latest)
+    else:
+        held = table.select(feed.key, values.alias("stored"))
+        outcomes = usable.groupBy(feed.key).agg(latest).join(held, feed.key, "left")
     return outcomes.where("stored IS DISTINCT FROM latest").selectExpr(
         feed.key,
         "IF(stored IS NULL, 'missing', 'stale') AS drift",

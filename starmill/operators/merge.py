@@ -2,30 +2,16 @@
 
 from __future__ import annotations
 
-import logging
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.buckets import BUCKET, BucketedTable
-
-log = logging.getLogger(__name__)
-
-
-def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """For each key, its one row that is highest in `order_by`.
-
-    This is an aggregate, not a window, so a key with very many rows shrinks before the shuffle.
-    The other columns break ties, so a retried task picks the same row.
-    """
-    others = [name for name in rows.columns if name not in (*key, *order_by)]
-    latest = F.max(F.struct(*order_by, *others)).alias("_latest")
-    picked = [name if name in key else f"_latest.{name}" for name in rows.columns]
-    return rows.groupBy(*key).agg(latest).selectExpr(*picked)
+from starmill.operators.layers import LayeredTable, latest_per_key
+from starmill.session import materialize
+from starmill.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -46,42 +32,64 @@ class ChangeFeed:
         """A change without a key or a time cannot be placed, and is ignored."""
         return F.expr(f"{self.key} IS NOT NULL AND {self.updated_at} IS NOT NULL")
 
+    def is_after(self, time: str) -> Column:
+        """Whether a change is later than a time in ISO text. All are later than the empty text."""
+        return F.col(self.updated_at) > F.lit(time) if time else F.lit(True)
+
     def latest(self, changes: DataFrame, *per: str) -> DataFrame:
         """The last change of each key, or of each key and value of the columns `per`."""
         return latest_per_key(changes, [self.key, *per], [self.updated_at, self.tie_breaker])
 
 
-def merge_changes(store: BucketedTable, changes: DataFrame, feed: ChangeFeed, **marks: Any) -> None:
-    """Keep each key's latest row, however late or often its changes arrive."""
-    usable = changes.where(feed.is_usable)
-    store.merge(usable, store.buckets_of(usable), feed.latest, **marks)
+def latest_changes(table: Table, feed: ChangeFeed) -> LayeredTable:
+    """A table that shows each key's latest change, however late or often its changes are put."""
+    return LayeredTable(table, [feed.key], [feed.updated_at, feed.tie_breaker])
+
+
+def merge_changes(
+    store: LayeredTable, layer: str, changes: DataFrame, feed: ChangeFeed, **marks: Any
+) -> None:
+    """Add changes to a table of `latest_changes`, without reading it."""
+    store.put(layer, feed.latest(changes.where(feed.is_usable)), **marks)
+    store.compact()
 
 
 @dataclass(frozen=True)
 class Load:
-    """The usable changes of one load, and their latest time, as ISO text, in each bucket."""
+    """Each key's last change in one load, the latest time before it, and the marks to commit."""
 
-    number: int | None
-    changes: DataFrame
-    newest: Mapping[int, str]
+    layer: str
+    offers: DataFrame
+    cut_off: str
+    marks: Mapping[str, Any]
 
 
-def waiting_loads(store: BucketedTable, changes: DataFrame, feed: ChangeFeed) -> list[Load]:
-    """The loads after the table's `last_load` mark, in order. One scan finds all their buckets.
+def waiting_loads(table: Table, changes: DataFrame, feed: ChangeFeed) -> Iterator[Load]:
+    """The loads that a table has not had in full, in order, from one scan of the feed.
 
-    If none is waiting there is an empty one, so that a run still creates or reshapes its table.
+    A load may land in several files, so the last one comes again if it has changed. What an earlier
+    load gains counts as part of the last, if it is later than all that came before that one. The
+    feed must keep a load at least until the next has been merged.
     """
-    last, number = store.table.marks.get("last_load"), F.col(feed.load)
-    waiting = changes.where(feed.is_usable if last is None else feed.is_usable & (number > last))
-    latest = waiting.groupBy(number, store.bucket).agg(F.max(feed.updated_at).cast("string"))
-    newest: dict[int, dict[int, str]] = defaultdict(dict)
-    for load, bucket, time in latest.collect():
-        newest[load][bucket] = time
-    loads = [Load(n, waiting.where(number == n).drop(feed.load), newest[n]) for n in sorted(newest)]
-    return loads or [Load(last, changes.drop(feed.load).limit(0), {})]
+    marks, number = table.marks, F.col(feed.load)
+    last, cut_off = marks.get("last_load"), marks.get("cut_off", "")
+    waiting = changes.where(feed.is_usable)
+    if last is not None:
+        waiting = waiting.where((number >= last) | feed.is_after(cut_off))
+        waiting = waiting.withColumn(feed.load, F.greatest(number, F.lit(last)))
+    offers = materialize(feed.latest(waiting, feed.load), partition_by=feed.load)
+    checksum = F.bit_xor(F.xxhash64(feed.key, feed.tie_breaker))
+    loads = offers.groupBy(number).agg(F.max(feed.updated_at).cast("string"), checksum)
+    for load, newest, digest in sorted(loads.collect()):
+        if load != last:
+            cut_off = marks.get("watermark", "")
+        elif digest == marks["digest"]:
+            continue
+        marks = {"last_load": load, "digest": digest, "cut_off": cut_off}
+        marks["watermark"] = max(cut_off, newest)
+        yield Load(f"load-{load}", offers.where(number == load).drop(feed.load), cut_off, marks)
 
 
-@dataclass(frozen=True)
 class IncrementalTable:
     """Current rows, kept by taking from each load only what is newer than all stored rows.
 
@@ -90,48 +98,23 @@ class IncrementalTable:
     last given, without tie breaker and load number.
     """
 
-    store: BucketedTable
-    feed: ChangeFeed
-
-    @property
-    def watermark(self) -> str:
-        """The cut-off as ISO text; empty while the table is."""
-        return self.store.table.marks.get("watermark", "")
+    def __init__(self, table: Table, feed: ChangeFeed):
+        self.store = LayeredTable(table, [feed.key])
+        self.feed = feed
 
     def catch_up(self, changes: DataFrame) -> None:
         """Merge the loads that the table has not had yet, committing each before the next."""
-        for load in waiting_loads(self.store, changes, self.feed):
-            self._merge(load)
+        feed, table = self.feed, self.store.table
+        for load in waiting_loads(table, changes, feed):
+            taken = load.offers.where(feed.is_after(load.cut_off)).drop(feed.tie_breaker)
+            self.store.put(load.layer, taken, **load.marks)
+        self.store.reshape(changes.drop(feed.load, feed.tie_breaker))
+        self.store.compact()
 
     def full_refresh(self, changes: DataFrame) -> None:
         """Replace the table with each key's latest row over all loads."""
         feed, usable = self.feed, changes.where(self.feed.is_usable)
         last, newest = usable.agg(F.max(feed.load), F.max(feed.updated_at).cast("string")).first()
-        rows = self._current(usable.drop(feed.load))
-        self.store.replace(rows, last_load=last, watermark=newest or "")
-
-    def _current(self, changes: DataFrame) -> DataFrame:
-        return self.feed.latest(changes).drop(self.feed.tie_breaker)
-
-    def _merge(self, load: Load) -> None:
-        feed, taken = self.feed, load.changes
-        if self.watermark:
-            cut_off = F.lit(self.watermark).cast(taken.schema[feed.updated_at].dataType)
-            taken = taken.where(F.col(feed.updated_at) > cut_off)
-        touched = [bucket for bucket, time in load.newest.items() if time > self.watermark]
-        buckets = None if self._columns_change(taken.drop(feed.tie_breaker)) else touched
-        watermark = max([self.watermark, *load.newest.values()])
-        self.store.merge(taken, buckets, self._current, last_load=load.number, watermark=watermark)
-
-    def _columns_change(self, wanted: DataFrame) -> bool:
-        """If so, every bucket is rewritten, so that a dropped column's values cannot come back."""
-        table = self.store.table
-        if not table.exists:
-            return False
-        stored = {(field.name, field.dataType) for field in table.schema if field.name != BUCKET}
-        incoming = {(field.name, field.dataType) for field in wanted.schema}
-        added = sorted(name for name, _ in incoming - stored)
-        removed = sorted(name for name, _ in stored - incoming)
-        if added or removed:
-            log.info("%s: adding columns %s, removing %s", table.path, added, removed)
-        return bool(added or removed)
+        rows = feed.latest(usable.drop(feed.load)).drop(feed.tie_breaker)
+        times = dict.fromkeys(("cut_off", "watermark"), newest or "")
+        self.store.replace(rows, last_load=last, digest=None, **times)

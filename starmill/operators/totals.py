@@ -12,19 +12,20 @@ from starmill.operators.layout import gathered_by
 from starmill.sources.tables import Table
 
 
-def added_up(increments: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Both sides summed per `keys`, in the columns and types of `increments`."""
+def added_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All other columns summed per `keys`, in the same order and types."""
     sums = [
         F.expr(f"CAST(sum({name}) AS {data_type}) AS {name}")
-        for name, data_type in increments.dtypes
+        for name, data_type in rows.dtypes
         if name not in keys
     ]
-    return increments.unionByName(stored).groupBy(*keys).agg(*sums).select(increments.columns)
+    return rows.groupBy(*keys).agg(*sums).select(rows.columns)
 
 
 def add_to_totals(table: Table, increments: DataFrame, keys: Sequence[str], **marks: Any) -> None:
     """Add `increments`, one row per `keys`, to a summary that is small enough to rewrite."""
-    table.replace(added_up(increments, table.read(), keys) if table.exists else increments, **marks)
+    totals = added_up(increments.unionByName(table.read()), keys) if table.exists else increments
+    table.replace(totals, **marks)
 
 
 def add_to_daily_totals(
@@ -37,7 +38,7 @@ def add_to_daily_totals(
     increments.persist()
     try:
         touched = [row[0] for row in increments.select(day).distinct().collect()]
-        totals = added_up(increments, table.read_partitions(day, touched), keys)
+        totals = added_up(increments.unionByName(table.read_partitions(day, touched)), keys)
         table.replace_partitions(gathered_by(totals, day), day, **marks)
     finally:
         increments.unpersist()

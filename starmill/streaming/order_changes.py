@@ -5,25 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starmill.models.web_orders import FEED, changes
-from starmill.operators.buckets import BucketedTable
 from starmill.operators.history import fit_into_history
+from starmill.operators.layers import LayeredTable
 from starmill.operators.merge import merge_changes
 from starmill.streaming.batches import drain
 
 
-def keep_current_orders(feed: DataFrame, store: BucketedTable) -> None:
+def keep_current_orders(feed: DataFrame, store: LayeredTable) -> None:
     """Keep each order's latest change. An older one never replaces a newer one."""
 
     def apply(rows: DataFrame, batch: int) -> None:
-        merge_changes(store, rows, FEED, batch=batch)
+        merge_changes(store, f"batch-{batch}", rows, FEED, batch=batch)
 
     drain(changes(feed).drop(FEED.load), store.table, apply)
 
 
-def keep_order_history(feed: DataFrame, store: BucketedTable) -> None:
+def keep_order_history(feed: DataFrame, store: LayeredTable) -> None:
     """Keep a version for each order and day on which it changed."""
 
     def apply(rows: DataFrame, batch: int) -> None:
-        fit_into_history(store, rows, FEED, batch=batch)
+        fit_into_history(store, f"batch-{batch}", rows, FEED, batch=batch)
 
     drain(changes(feed).drop(FEED.load), store.table, apply)

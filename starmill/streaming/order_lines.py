@@ -1,67 +1,91 @@
 """Tables that follow the stream of raw order lines. Orders and dimensions are read as tables.
 
 The first batch is the backlog, and is joined to those tables whole. Later batches are small beside
-them, so the tables are first narrowed to the keys of the batch. A line is matched only once, when
-its batch runs: load the orders before their lines.
+them, so the tables are first narrowed to the keys of the batch. Lines that come before their order
+wait, summed per order, and are matched again on each run. Once counted, a line stays counted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.money import ACCOUNT_FIELDS
-from starmill.models import customers, daily_orders, pricing, sales, staging
+from starmill.models import customers, pricing, sales, staging
 from starmill.operators.checks import Check, Relationship
 from starmill.operators.day_batches import DAY
-from starmill.operators.joins import narrow_to_keys
+from starmill.operators.joins import count_copies, narrow_to_keys
 from starmill.operators.relations import Relations
 from starmill.operators.totals import add_to_daily_totals, add_to_totals
 from starmill.sources.tables import Table
 from starmill.streaming.batches import drain
+from starmill.streaming.waiting import WaitingRoom
 
 BACKLOG = 0
 
 
-def _sales_lines(raw_lines: DataFrame) -> DataFrame:
-    return staging.line_items(raw_lines).select("order_key", "return_flag", *pricing.INPUTS)
+def _follow_order_totals(raw_lines: DataFrame, room: WaitingRoom) -> None:
+    """Try the totals that are waiting, then those of each arriving batch of lines."""
+    room.retry()
+    lines = staging.line_items(raw_lines).select("order_key", "return_flag", *pricing.INPUTS)
+    drain(lines, room.table, lambda rows, batch: room.take(sales.order_totals(rows), batch=batch))
 
 
-def keep_order_facts(raw_lines: DataFrame, orders: DataFrame, table: Table, begin: date) -> None:
-    """Add arriving lines to the totals of their orders, rewriting only those orders' days."""
+def keep_order_facts(
+    raw_lines: DataFrame, orders: DataFrame, table: Table, waiting: Table, begin: date
+) -> None:
+    """Add arriving lines to the totals of their orders, rewriting only those orders' days.
+
+    Lines wait while their order is unknown or has no time.
+    """
     keys = ["order_key", DAY, "customer_key"]
-    headers = daily_orders.orders_of_days(orders, begin).select(*keys)
+    headers = orders.withColumn(DAY, F.col("order_time").cast("date")).select(keys)
 
-    def apply(lines: DataFrame, batch: int) -> None:
-        if batch == BACKLOG:
-            totals = sales.few_orders_with_totals(headers, lines)
-        else:
-            totals = sales.orders_with_totals(narrow_to_keys(headers, lines, "order_key"), lines)
-        increments = totals.select(*keys, "line_count", "return_count", *ACCOUNT_FIELDS)
-        add_to_daily_totals(table, increments, keys, DAY, batch=batch)
+    def match(totals: DataFrame) -> DataFrame:
+        known = narrow_to_keys(headers, totals, "order_key") if table.exists else headers
+        matched = totals.dropna(subset="order_key").join(known, "order_key", "left")
+        in_range = matched.where(F.coalesce(F.col(DAY) >= begin, F.lit(True)))
+        return in_range.withColumn("is_ready", F.isnotnull(DAY))
+
+    def admit(ready: DataFrame, **marks: Any) -> None:
+        increments = ready.select(*keys, "line_count", "return_count", *ACCOUNT_FIELDS)
+        add_to_daily_totals(table, increments, keys, DAY, **marks)
 
-    drain(_sales_lines(raw_lines), table, apply)
+    _follow_order_totals(raw_lines, WaitingRoom(table, waiting, "order_key", match, admit))
 
 
 def keep_segment_revenue(
-    raw_lines: DataFrame, orders: DataFrame, customer_rows: DataFrame, table: Table
+    raw_lines: DataFrame, orders: DataFrame, customer_rows: DataFrame, table: Table, waiting: Table
 ) -> None:
-    """Add arriving lines of finished orders to the revenue of their month and market segment."""
+    """Add arriving lines of finished orders to the revenue of their month and market segment.
+
+    Lines wait while their order is unknown or unfinished, or its customer is unknown.
+    """
     keys = ["order_month", "market_segment"]
     finished = orders.where(F.col("status_code") == customers.FINISHED)
+    headers = finished.select("order_key", "customer_key", "order_date", F.expr("1 AS order_count"))
 
-    def apply(lines: DataFrame, batch: int) -> None:
-        headers, buyers = finished, customer_rows
-        if batch != BACKLOG:
-            headers = narrow_to_keys(headers, lines, "order_key")
-            buyers = narrow_to_keys(buyers, headers, "customer_key")
-        months = customers.segment_months(sales.orders_with_totals(headers, lines), buyers)
-        add_to_totals(table, months.select(*keys, "line_count", "revenue"), keys, batch=batch)
-
-    drain(_sales_lines(raw_lines), table, apply)
+    def buyers_of(rows: DataFrame) -> DataFrame:
+        if not table.exists:
+            return customer_rows
+        return narrow_to_keys(customer_rows, rows, "customer_key")
+
+    def match(totals: DataFrame) -> DataFrame:
+        known = narrow_to_keys(headers, totals, "order_key") if table.exists else headers
+        buyers = count_copies(buyers_of(known), "customer_key")
+        known = known.join(buyers, "customer_key", "left_semi")
+        matched = totals.dropna(subset="order_key").join(known, "order_key", "left")
+        return matched.withColumn("is_ready", F.isnotnull("customer_key"))
+
+    def admit(ready: DataFrame, **marks: Any) -> None:
+        months = customers.segment_months(ready, buyers_of(ready))
+        add_to_totals(table, months.select(*keys, "line_count", "revenue"), keys, **marks)
+
+    _follow_order_totals(raw_lines, WaitingRoom(table, waiting, "order_key", match, admit))
 
 
 def keep_line_checks(

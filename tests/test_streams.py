@@ -61,6 +61,30 @@ def test_a_batch_that_is_offered_again_after_its_commit_counts_once(spark, tmp_p
     assert rows_of(totals.select("line_count", "revenue")) == [(2, 1_200_000)]
 
 
+@pytest.mark.parametrize("name", ["stream_fct_orders", "stream_segment_revenue"])
+def test_lines_wait_until_their_order_arrives_or_is_finished(spark, tmp_path, warehouse, name):
+    job, (_, table), tables = getattr(streams, name), STREAMS[name], samples.clean_tables()
+    order, line = tables["src_orders"][0], tables["src_lineitem"][0]
+    unready = {**order, "o_orderkey": 4, "o_orderstatus": "O", "o_ordertime": None}
+    tables["src_orders"] += [unready, {**order, "o_orderkey": 5, "o_custkey": 2}]
+    folder = samples.write_sources(tmp_path / "raw", **tables)
+    for _ in range(2):
+        samples.deliver(folder, "src_lineitem", [{**line, "l_orderkey": n} for n in range(3, 7)])
+        job(spark, folder, warehouse.path)
+
+    Path(source_path(folder, "src_orders"), "0.parquet").unlink()
+    tables["src_orders"][2:3] = [{**order, "o_orderkey": key} for key in (3, 4)]
+    samples.deliver(folder, "src_orders", tables["src_orders"])
+    samples.deliver(folder, "src_customer", [{**tables["src_customer"][0], "c_custkey": 2}])
+    with stopped_before(table, 3):
+        job(spark, folder, warehouse.path)
+    with stopped_after(table, 3):
+        job(spark, folder, warehouse.path)
+    result = job(spark, folder, warehouse.path)
+    assert_matches_sql(result, getattr(streams_sql, name.upper()), folder)
+    assert result.groupBy().sum("line_count").first()[0] == 8
+
+
 def test_new_lines_rewrite_only_their_own_days(spark, tmp_path, warehouse):
     tables = samples.clean_tables()
     tables["src_orders"][1]["o_ordertime"] = datetime(2025, 1, 21)

@@ -6,12 +6,11 @@ from datetime import date
 
 import pytest
 
-from starmill.jobs import web_orders, web_orders_sql
+from starmill.jobs import streams, streams_sql, web_orders, web_orders_sql
 from starmill.models.web_orders import COLUMNS, FEED, FORMER_COLUMNS, changes
-from starmill.operators import buckets
-from starmill.operators.buckets import BucketedTable
-from starmill.operators.history import fit_into_history, take_snapshots
-from starmill.operators.merge import IncrementalTable, merge_changes
+from starmill.operators import layers
+from starmill.operators.history import fit_into_history, take_snapshots, version_table
+from starmill.operators.merge import IncrementalTable, latest_changes, merge_changes
 from starmill.sources.raw import read_source
 from tests import samples
 from tests.comparing import assert_matches_sql, in_order, rows_of
@@ -24,12 +23,20 @@ USABLE = sorted(
 )
 LOADS = [[row for row in USABLE if row["load_no"] == number] for number in range(7)]
 
+# The jobs that follow the feed load by load, or as a stream, and their tables.
+BY_LOAD = {
+    "orders_incremental": "orders_current",
+    "orders_incremental_schema_sync": "orders_synced",
+    "orders_snapshot": "orders_snapshot",
+}
+STREAMED = {"stream_orders_upsert": "orders_live", "stream_orders_history": "orders_history_live"}
 
-@pytest.fixture(params=["all shuffled", "unchanged rows copied"])
+
+@pytest.fixture(params=["all shuffled", "unchanged rows passed by"])
 def either_way(request, monkeypatch) -> None:
     """Merge as for a small table, and as for one too large to shuffle."""
-    if request.param == "unchanged rows copied":
-        monkeypatch.setattr(buckets, "CHEAP_SHUFFLE_BYTES", 0)
+    if request.param == "unchanged rows passed by":
+        monkeypatch.setattr(layers, "CHEAP_SHUFFLE_BYTES", 0)
 
 
 def values(row: dict) -> list:
@@ -45,10 +52,6 @@ def feed_of(spark, folder, rows):
     return read_source(spark, str(folder), "order_feed")
 
 
-def small_buckets(warehouse, name: str = "orders") -> BucketedTable:
-    return BucketedTable(warehouse.table(name), FEED.key, keys_per_run=4, buckets=3)
-
-
 def change(order_id: int, day: int, load: int, **others) -> dict:
     when = {"modified_at": date(2025, 1, day), "change_id": load, "load_no": load}
     return {"order_id": order_id, **when, **others}
@@ -61,7 +64,7 @@ def test_the_incremental_table_takes_only_what_is_newer_than_itself(spark, tmp_p
         cut_off = max((row["modified_at"] for row in stored.values()), default=date.min)
         stored |= last_per_order(row for row in load if row["modified_at"] > cut_off)
     feed = changes(feed_of(spark, tmp_path, CHANGES))
-    table = IncrementalTable(small_buckets(warehouse), FEED)
+    table = IncrementalTable(warehouse.table("orders"), FEED)
     table.catch_up(feed)
     assert rows_of(table.store.read()) == in_order(map(values, stored.values()))
 
@@ -81,7 +84,7 @@ def test_snapshots_close_a_version_only_for_a_later_one(spark, tmp_path, warehou
             if offer["modified_at"] > current.setdefault(key, offer)["modified_at"]:
                 closed.append([*values(current[key]), offer["modified_at"]])
                 current[key] = offer
-    store = small_buckets(warehouse)
+    store = version_table(warehouse.table("orders"), FEED)
     take_snapshots(store, changes(feed_of(spark, tmp_path, CHANGES)), FEED)
     expected = closed + [[*values(row), None] for row in current.values()]
     assert closed and rows_of(store.read().select(*COLUMNS, "valid_to")) == in_order(expected)
@@ -90,11 +93,12 @@ def test_snapshots_close_a_version_only_for_a_later_one(spark, tmp_path, warehou
 @pytest.mark.usefixtures("either_way")
 def test_merges_do_not_depend_on_the_order_of_arrival(spark, tmp_path, warehouse):
     feed = feed_of(spark, tmp_path, CHANGES)
-    current, history = small_buckets(warehouse), small_buckets(warehouse, "history")
+    current = latest_changes(warehouse.table("orders"), FEED)
+    history = version_table(warehouse.table("history"), FEED)
     for condition in ("load_no > 3", "load_no = 1", "load_no IN (2, 4)"):
         batch = changes(feed.where(condition)).drop(FEED.load)
-        merge_changes(current, batch, FEED)
-        fit_into_history(history, batch, FEED)
+        merge_changes(current, condition, batch, FEED)
+        fit_into_history(history, condition, batch, FEED)
     latest = last_per_order(USABLE).values()
     assert rows_of(current.read().select(*COLUMNS)) == in_order(map(values, latest))
 
@@ -106,41 +110,75 @@ def test_merges_do_not_depend_on_the_order_of_arrival(spark, tmp_path, warehouse
     assert rows_of(history.read().select(*COLUMNS, "valid_to")) == in_order(expected)
 
 
-def test_a_load_rewrites_only_the_buckets_it_takes_rows_for(spark, tmp_path, warehouse):
-    table = IncrementalTable(small_buckets(warehouse), FEED)
-    table.catch_up(changes(feed_of(spark, tmp_path, [change(key, 5, 1) for key in (0, 4, 8)])))
-    before = dict(table.store.table.parts)
-    table.catch_up(changes(feed_of(spark, tmp_path, [change(4, 6, 2), change(8, 5, 2)])))
-    rewritten = [name for name, path in table.store.table.parts.items() if path != before[name]]
-    assert rewritten == ["key_bucket=1"]
+@pytest.mark.parametrize(("name", "table"), (BY_LOAD | STREAMED).items())
+def test_a_small_load_writes_about_as_many_rows_as_it_has(spark, tmp_path, warehouse, name, table):
+    def rows_written() -> int:
+        job = getattr(streams if name in STREAMED else web_orders, name)
+        sql = getattr(streams_sql if name in STREAMED else web_orders_sql, name.upper())
+        assert_matches_sql(job(spark, str(tmp_path), warehouse.path), sql, str(tmp_path))
+        return spark.read.parquet(f"{warehouse.path}/{table}/data").count()
+
+    samples.deliver(tmp_path, "order_feed", [change(key, 3, 3) for key in range(20_000)])
+    assert rows_written() == 20_000
+    for load in (4, 5):
+        spread = [change(key, load, load) for key in range(load, 20_000, 100)]
+        samples.deliver(tmp_path, "order_feed", spread)
+        assert rows_written() <= 20_000 + 2 * len(spread) * (load - 3)
+
+
+@pytest.mark.parametrize("name", BY_LOAD)
+def test_a_load_that_lands_in_two_files_is_taken_in_full(spark, tmp_path, warehouse, name):
+    job, sql = getattr(web_orders, name), getattr(web_orders_sql, name.upper())
+    rows = sorted(CHANGES, key=lambda row: row["load_no"])
+    middles = [len(rows) * 3 // 8, len(rows) * 7 // 8]
+    for start, end in zip([0, *middles], [*middles, None]):
+        samples.deliver(tmp_path, "order_feed", rows[start:end])
+        assert_matches_sql(job(spark, str(tmp_path), warehouse.path), sql, str(tmp_path))
+
+
+def test_the_rest_of_an_earlier_load_is_taken_or_shows_as_drift(spark, tmp_path, warehouse):
+    def drifted() -> list[tuple]:
+        report = web_orders.orders_incremental_drift(spark, str(tmp_path), warehouse.path)
+        return rows_of(report.select("order_id", "drift"))
+
+    samples.deliver(tmp_path, "order_feed", [change(1, 5, 1), change(2, 6, 2)])
+    web_orders.orders_incremental(spark, str(tmp_path), warehouse.path)
+    samples.deliver(tmp_path, "order_feed", [change(1, 7, 1), change(3, 4, 1)])
+    assert drifted() == [(1, "stale"), (3, "missing")]
+    web_orders.orders_incremental(spark, str(tmp_path), warehouse.path)
+    assert drifted() == [(3, "missing")]
+
+
+def test_layers_are_folded_once_they_have_grown_and_follow_a_change_of_type(spark, warehouse):
+    store = layers.LayeredTable(warehouse.table("t"), ["id"])
+    for number in range(3):
+        store.put(str(number), spark.range(number, 3).selectExpr("id", f"{number} AS value"))
+        store.compact()
+    assert list(store.table.parts) == ["0", "2"]
+    store.put("3", spark.sql("SELECT 3L AS id, 'x' AS value"))
+    assert rows_of(store.read()) == [(0, "0"), (1, "1"), (2, "2"), (3, "x")]
 
 
 @pytest.mark.usefixtures("either_way")
 def test_a_dropped_column_comes_back_empty(spark, tmp_path, warehouse):
     feed = feed_of(spark, tmp_path, [change(0, 1, 1, amount_cents=5, platform="kiosk")])
-    table = IncrementalTable(small_buckets(warehouse), FEED)
+    table = IncrementalTable(warehouse.table("orders"), FEED)
     for columns, last_value in ((FORMER_COLUMNS, 5), (COLUMNS, None), (FORMER_COLUMNS, None)):
         table.catch_up(changes(feed, columns))
         assert tuple(table.store.read().columns) == columns
         assert [row[-1] for row in table.store.read().collect()] == [last_value]
 
 
-@pytest.mark.parametrize(
-    ("name", "table"),
-    [
-        ("orders_incremental", "orders_current"),
-        ("orders_incremental_schema_sync", "orders_synced"),
-        ("orders_snapshot", "orders_snapshot"),
-    ],
-)
+@pytest.mark.parametrize(("name", "table"), BY_LOAD.items())
 def test_a_stopped_job_goes_on_from_its_table(spark, awkward_dir, warehouse, name, table):
     job, sql = getattr(web_orders, name), getattr(web_orders_sql, name.upper())
-    with stopped_before(table, 4):
+    with stopped_before(table, 3):
         job(spark, awkward_dir, warehouse.path)
-    assert warehouse.table(table).marks["last_load"] == 4
+    assert warehouse.table(table).marks["last_load"] == 2
     assert_matches_sql(job(spark, awkward_dir, warehouse.path), sql, awkward_dir)
-    assert warehouse.table(table).version == 4
+    version = warehouse.table(table).version
     assert_matches_sql(job(spark, awkward_dir, warehouse.path), sql, awkward_dir)
+    assert warehouse.table(table).version == version
 
 
 def test_readers_use_the_published_tables(spark, tmp_path, empty_dir, warehouse):

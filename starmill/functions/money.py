@@ -24,8 +24,12 @@ ACCOUNT_FIELDS = (
 
 
 def money(amount: str) -> Column:
-    """A column or SQL expression as an amount with three decimal places."""
-    return F.expr(f"CAST({amount} AS {MONEY})")
+    """A column or SQL expression as an amount with three decimal places.
+
+    One that does not fit is an error, also in a session that would make it null.
+    """
+    too_large = f"raise_error(concat('the amount ', {amount}, ' does not fit {MONEY}'))"
+    return F.expr(f"coalesce(try_cast({amount} AS {MONEY}), nvl2({amount}, {too_large}, NULL))")
 
 
 def total(amount: str, scale: int = 3) -> Column:

@@ -58,8 +58,10 @@ GRADING_JOBS = (
     warehouse.project_build_gated,
     warehouse.try_changed_models,
     quality.source_tests,
+    quality.frozen_orders_tests,
     quality.staging_tests,
     quality.mart_tests,
+    quality.singular_tests,
 )
 
 

@@ -7,37 +7,57 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmill.functions.keys import row_json
 from starmill.jobs.reports import monthly_gross_revenue
 from starmill.operators.checks import Check
-from starmill.operators.compare import surplus_rows
+from starmill.operators.compare import changed_keys
 from starmill.operators.grading import evaluate
+from starmill.operators.joins import union_all
 from starmill.operators.profile import freshness, profile
 from starmill.plans import suites
 from starmill.plans.project import Project
 from starmill.plans.quality import (
     DEFAULT_ENVIRONMENT,
+    FAILURE_COLUMNS,
     Finding,
     Gate,
-    as_json,
     centralize,
+    count_findings,
     read_failure_history,
     record_outcomes,
     store_findings,
 )
+from starmill.plans.quarantine import copy_clean_sources
 from starmill.plans.schedule import CHECK_RUNS, RUN_TIME
-from starmill.session import concurrently, local_frame
+from starmill.session import concurrently, local_frame, materialize, scratch_folder
 from starmill.sources.raw import WAREHOUSE_SOURCES, source_path
 from starmill.sources.tables import Warehouse
 
+SINGULAR_REPORT = """
+    test_name string, severity string, failures bigint, affected_orders bigint, status string"""
+
+
+def _store_failures(
+    project: Project, warehouse: Warehouse, checks: Sequence[Check]
+) -> list[Finding]:
+    monthly = "monthly_gross_revenue"
+    if any(monthly in check.reads for check in checks):
+        rows = monthly_gross_revenue(project.spark, project.source_dir, warehouse.path)
+        project.use(monthly, materialize(rows))
+    return store_findings(warehouse, [Finding.of(check, project) for check in checks])
+
 
 def _run_suite(
     project: Project, warehouse_dir: str | None, checks: Sequence[Check], store_failures: bool
 ) -> DataFrame:
     warehouse = Warehouse(project.spark, warehouse_dir)
     if store_failures:
-        store_findings(warehouse, [Finding.of(check.name, check, project) for check in checks])
-    return record_outcomes(warehouse, evaluate(project.spark, checks, project))
+        outcomes = count_findings(_store_failures(project, warehouse, checks))
+    else:
+        outcomes = evaluate(project.spark, checks, project)
+    return record_outcomes(warehouse, outcomes)
 
 
 def source_tests(
@@ -84,10 +104,67 @@ def mart_tests(
 ) -> DataFrame:
     """Grade the dimensions, facts and aggregates, as published or else as derived."""
     project = Project(spark, source_dir, warehouse_dir)
-    project.use("monthly_gross_revenue", monthly_gross_revenue(spark, source_dir, warehouse_dir))
+    project = project if store_failures else project.for_key_checks()
     return _run_suite(project, warehouse_dir, suites.MART_CHECKS, store_failures)
 
 
+def singular_tests(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    environment: str = DEFAULT_ENVIRONMENT,
+) -> DataFrame:
+    """Grade the hand-written checks, and say how many orders each of them concerns.
+
+    Their failing rows are stored and gathered in the central table, as by `suite_failures_central`.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    findings = _store_failures(Project(spark, source_dir), warehouse, suites.SINGULAR_CHECKS)
+    outcomes = count_findings(findings)
+    record_outcomes(warehouse, outcomes)
+    central = centralize(warehouse, findings, run_time, environment)
+    affected = dict(central.groupBy("test_name").agg(F.count_distinct("failing_value")).collect())
+    rows = [
+        (o.check.name, o.check.severity, o.failures, affected.get(o.check.name, 0), o.status)
+        for o in outcomes
+    ]
+    return local_frame(spark, rows, SINGULAR_REPORT)
+
+
+def suite_failures_central(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    suite_names: Sequence[str] = ("source", "staging", "mart"),
+    run_time: datetime = RUN_TIME,
+    environment: str = DEFAULT_ENVIRONMENT,
+) -> DataFrame:
+    """Run whole suites, store each check's failing rows, and gather them all in the central table.
+
+    The suites are source, frozen_orders, staging, mart and singular. Each check runs once, and its
+    outcome goes to `check_results`. Outside the default environment the history is added to.
+    """
+    if not suite_names or set(suite_names) - suites.SUITES.keys():
+        raise ValueError(f"choose one or more of the suites {', '.join(suites.SUITES)}")
+    project, warehouse = Project(spark, source_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
+    checks = dict.fromkeys(check for name in suite_names for check in suites.SUITES[name])
+    findings = _store_failures(project, warehouse, list(checks))
+    record_outcomes(warehouse, count_findings(findings))
+    return centralize(warehouse, findings, run_time, environment)
+
+
+def source_quarantine(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Copy the sources without the rows that would block a build, and those that depend on them.
+
+    The new folder `target_dir` can then be any job's source folder. The other rows are kept in its
+    folder `quarantine`. Returns each table's rows and amount as kept, repeated, invalid or orphan.
+    """
+    return copy_clean_sources(Project(spark, source_dir), target_dir or scratch_folder(spark))
+
+
 def quality_gate(spark: SparkSession, source_dir: str, raise_on_failure: bool = False) -> DataFrame:
     """Try the blocking checks in order, up to the first that fails, and return their verdicts.
 
@@ -101,7 +178,10 @@ def quality_gate(spark: SparkSession, source_dir: str, raise_on_failure: bool =
 
 def _tracked_findings(project: Project, names: Iterable[str]) -> list[Finding]:
     tracked = {name: suites.TRACKED_CHECKS[name] for name in names}
-    return [Finding.of(name, check, project, *shown) for name, (check, shown) in tracked.items()]
+    return [
+        Finding(name, check, check.failing_rows(project).select(*key, *details))
+        for name, (check, key, details) in tracked.items()
+    ]
 
 
 def failure_central(
@@ -114,7 +194,8 @@ def failure_central(
     """Store each tracked check's failing rows, and gather them all, as JSON, in one table."""
     warehouse = Warehouse(spark, warehouse_dir)
     findings = _tracked_findings(Project(spark, source_dir), suites.TRACKED_CHECKS)
-    return centralize(warehouse, store_findings(warehouse, findings), run_time, environment)
+    central = centralize(warehouse, store_findings(warehouse, findings), run_time, environment)
+    return central.select(*FAILURE_COLUMNS)
 
 
 def failure_history(
@@ -141,16 +222,26 @@ def failure_changes(
     since: datetime = min(CHECK_RUNS),
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """The failing rows of the tracked checks that are 'new' or 'gone' since an earlier time.
+    """The failures of the tracked checks that are 'new', 'changed' or 'gone' since an earlier time.
 
-    Long-known flaws are left out, so the list is what needs looking into.
+    A failure is known by its key, so a repeated line that gains a copy has changed. Long-known
+    flaws are left out, and the list is what needs looking into. Each row is shown as it last was.
     """
-    now, before = (
-        as_json(_tracked_findings(Project(spark, source_dir, as_of=time), suites.TRACKED_CHECKS))
-        for time in (run_time, since)
+
+    def failures_at(time: datetime) -> DataFrame:
+        findings = _tracked_findings(Project(spark, source_dir, as_of=time), suites.TRACKED_CHECKS)
+        keys = (row_json(*key).alias("key") for _, key, _ in suites.TRACKED_CHECKS.values())
+        rows = union_all(list(map(Finding.in_common_shape, findings, keys)))
+        failure = F.struct("test_name", "model_name", "key").alias("failure")
+        return rows.groupBy(failure).agg(F.max("test_failures_json").alias("row"))
+
+    changes = changed_keys(failures_at(since), failures_at(run_time), "failure", {"row": "row"})
+    return changes.selectExpr(
+        "decode(change, 'added', 'new', 'removed', 'gone', 'changed') AS change",
+        "failure.test_name",
+        "failure.model_name",
+        "coalesce(new_row, old_row) AS test_failures_json",
     )
-    changes = surplus_rows(now, before, ("new", "gone"))
-    return changes.selectExpr("side AS change", *now.columns)
 
 
 def source_freshness(

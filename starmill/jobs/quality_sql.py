@@ -1,6 +1,9 @@
 """The check suites and failure tables in DuckDB SQL."""
 
-from starmill.jobs import marts_sql, reports_sql, staging_sql
+from typing import NamedTuple
+
+from starmill.jobs import audits_sql, marts_sql, reports_sql, staging_sql
+from starmill.sources.raw import SCHEMAS
 
 # The models by name, for a WITH clause.
 MODELS = f"""
@@ -33,51 +36,75 @@ order_items_since AS ({reports_sql.ORDER_ITEMS_SINCE})"""
 ERROR, WARN = "'error'", "'warn'"
 
 
-def _graded(target: str, check: str, failures: str, status: str) -> str:
-    """One result row. `failures` is an aggregate over `value`, the column `model.column`."""
-    model, column = target.split(".")
-    return f"""
-SELECT '{model}' AS model, '{column}' AS column_name, '{check}' AS check_name, failures,
-       CASE WHEN failures = 0 THEN 'pass' ELSE {status} END AS status
-FROM (SELECT {failures} AS failures
-      FROM (SELECT checked.{column} AS value, count(*) OVER (PARTITION BY value) AS copies
-            FROM {model} AS checked))"""
+class _Check(NamedTuple):
+    """A check of `model.column`: the condition on a `value` with `copies` rows, and the status."""
+
+    target: str
+    name: str
+    broken_if: str
+    status: str = ERROR
+
+    @property
+    def failing(self) -> str:
+        """A `value` and its `n_records` for each failure."""
+        model, column = self.target.split(".")
+        by_value = self.name in ("unique", "accepted_values")
+        return f"""
+SELECT {"DISTINCT value, copies" if by_value else "value, CAST(1 AS BIGINT)"} AS n_records
+FROM (SELECT checked.{column} AS value, count(*) OVER (PARTITION BY value) AS copies
+      FROM {model} AS checked)
+WHERE {self.broken_if}"""
 
+    @property
+    def graded(self) -> str:
+        model, column = self.target.split(".")
+        return f"""
+SELECT '{model}' AS model, '{column}' AS column_name, '{self.name}' AS check_name,
+       count(*) AS failures, CASE WHEN failures = 0 THEN 'pass' ELSE {self.status} END AS status
+FROM ({self.failing})"""
 
-def _unique(target: str, status: str = ERROR) -> str:
-    return _graded(target, "unique", "count(DISTINCT value) FILTER (copies > 1)", status)
+    @property
+    def listed(self) -> str:
+        model, column = self.target.split(".")
+        return f"""
+SELECT '{self.name}_{model}_{column}' AS test_name, '{model}' AS model_name,
+       CAST(value AS VARCHAR) AS failing_value, n_records
+FROM ({self.failing})"""
 
 
-def _rows(target: str, check: str, broken_if: str, status: str = ERROR) -> str:
-    return _graded(target, check, f"count(*) FILTER ({broken_if})", status)
+def _unique(target: str, status: str = ERROR) -> _Check:
+    return _Check(target, "unique", "value IS NOT NULL AND copies > 1", status)
 
 
-def _key(target: str, status: str = ERROR) -> str:
-    return _all(_unique(target, status), _rows(target, "not_null", "value IS NULL", status))
+def _key(target: str, status: str = ERROR) -> tuple[_Check, _Check]:
+    return _unique(target, status), _Check(target, "not_null", "value IS NULL", status)
 
 
-def _accepted(target: str, values: tuple[str, ...], status: str = ERROR) -> str:
-    failures = f"count(DISTINCT value) FILTER (value NOT IN {values})"
-    return _graded(target, "accepted_values", failures, status)
+def _accepted(target: str, values: tuple[str, ...], status: str = ERROR) -> _Check:
+    return _Check(target, "accepted_values", f"value NOT IN {values}", status)
 
 
-def _refers(target: str, parent: str) -> str:
+def _refers(target: str, parent: str) -> _Check:
     table, key = parent.split(".")
     orphan = f"value IS NOT NULL AND value NOT IN (SELECT {key} FROM {table})"
-    return _rows(target, "relationships", orphan)
+    return _Check(target, "relationships", orphan)
 
 
 def _all(*queries: str) -> str:
     return "\nUNION ALL".join(queries)
 
 
-SOURCE_CHECKS = _all(
-    _key("src_orders.o_orderkey"),
-    _key("src_customer.c_custkey", WARN),
-    _key("src_nation.n_nationkey", WARN),
-    _key("src_part.p_partkey", WARN),
-    _key("src_region.r_regionkey", WARN),
-    _key("src_supplier.s_suppkey", WARN),
+def _graded(*checks: _Check) -> str:
+    return _all(*(check.graded for check in checks))
+
+
+_SOURCE = (
+    *_key("src_orders.o_orderkey"),
+    *_key("src_customer.c_custkey", WARN),
+    *_key("src_nation.n_nationkey", WARN),
+    *_key("src_part.p_partkey", WARN),
+    *_key("src_region.r_regionkey", WARN),
+    *_key("src_supplier.s_suppkey", WARN),
     _refers("src_orders.o_custkey", "src_customer.c_custkey"),
     _refers("src_lineitem.l_orderkey", "src_orders.o_orderkey"),
     _refers("src_lineitem.l_partkey", "src_part.p_partkey"),
@@ -90,51 +117,136 @@ SOURCE_CHECKS = _all(
     _accepted("src_lineitem.l_linestatus", ("P", "F", "O")),
 )
 
-STAGING_CHECKS = _all(
-    _key("stg_orders.order_key"),
-    _key("stg_nations.nation_key"),
-    _key("stg_regions.region_key"),
-    _key("stg_parts.part_key"),
-    _key("stg_suppliers.supplier_key"),
-    _key("stg_part_suppliers.part_supplier_key"),
-    _key("stg_line_items.order_item_key", WARN),
-    _rows("stg_customers.customer_key", "not_null", "value IS NULL"),
+_STAGING = (
+    *_key("stg_orders.order_key"),
+    *_key("stg_nations.nation_key"),
+    *_key("stg_regions.region_key"),
+    *_key("stg_parts.part_key"),
+    *_key("stg_suppliers.supplier_key"),
+    *_key("stg_part_suppliers.part_supplier_key"),
+    *_key("stg_line_items.order_item_key", WARN),
+    _Check("stg_customers.customer_key", "not_null", "value IS NULL"),
     _accepted("stg_line_items.status_code", ("returned", "billed", "shipped")),
     _accepted(
         "stg_line_items.return_flag",
         ("normal", "returned", "awaiting return"),
         "CASE WHEN failures > 10000 THEN 'error' WHEN failures > 1000 THEN 'warn' ELSE 'pass' END",
     ),
-    _rows("stg_orders.total_price", "non_negative", "value < 0"),
-    _rows("stg_suppliers.account_balance", "non_negative", "value < 0", WARN),
+    _Check("stg_orders.total_price", "non_negative", "value < 0"),
+    _Check("stg_suppliers.account_balance", "non_negative", "value < 0", WARN),
 )
 
-MART_CHECKS = _all(
-    _key("order_items.order_item_key"),
-    _key("part_suppliers.part_supplier_key"),
-    _key("dim_customers.customer_key"),
-    _key("dim_parts.part_key"),
-    _key("dim_suppliers.supplier_key"),
-    _key("fct_orders.order_key"),
-    _key("order_items_since.order_item_key"),
-    _key("fct_order_items.order_item_key", WARN),
+_MART = (
+    *_key("order_items.order_item_key"),
+    *_key("part_suppliers.part_supplier_key"),
+    *_key("dim_customers.customer_key"),
+    *_key("dim_parts.part_key"),
+    *_key("dim_suppliers.supplier_key"),
+    *_key("fct_orders.order_key"),
+    *_key("order_items_since.order_item_key"),
+    *_key("fct_order_items.order_item_key", WARN),
     _unique("customer_tier.customer_key"),
     _unique("customer_orders.customer_key"),
     _unique("monthly_gross_revenue.order_month"),
-    _rows("fct_order_items.nation_key", "not_null", "value IS NULL"),
+    _Check("fct_order_items.nation_key", "not_null", "value IS NULL"),
     _refers("fct_orders.customer_key", "dim_customers.customer_key"),
     _accepted("dim_customers.region", ("AFRICA", "MIDDLE EAST", "ASIA", "EUROPE", "AMERICA"), WARN),
-    _rows("monthly_gross_revenue.gross_revenue", "between", "value < 1e6 OR value > 1e9"),
+    _Check("monthly_gross_revenue.gross_revenue", "between", "value < 1e6 OR value > 1e9"),
 )
 
+SOURCE_CHECKS = _graded(*_SOURCE)
+STAGING_CHECKS = _graded(*_STAGING)
+MART_CHECKS = _graded(*_MART)
+
 SOURCE_TESTS = f"SELECT * EXCLUDE (model) FROM ({SOURCE_CHECKS})"
-FROZEN_ORDERS_TESTS = _all(
-    _key("src_orders_static.o_orderkey"),
+FROZEN_ORDERS_TESTS = _graded(
+    *_key("src_orders_static.o_orderkey"),
     _refers("src_orders_static.o_custkey", "src_customer.c_custkey"),
 )
 STAGING_TESTS = f"WITH {MODELS} {STAGING_CHECKS}"
 MART_TESTS = f"WITH {MODELS} {MART_CHECKS}"
 
+# The central table after the three suites, without the rows' JSON and the run time.
+SUITE_FAILURES = f"WITH {MODELS} {_all(*(check.listed for check in _SOURCE + _STAGING + _MART))}"
+
+SINGULAR_TESTS = f"""
+WITH failing (test_name, order_key) AS (
+    SELECT 'received_before_shipped', l_orderkey FROM src_lineitem WHERE l_receiptdate < l_shipdate
+    UNION ALL SELECT 'shipped_before_ordered', l_orderkey
+              FROM src_lineitem JOIN src_orders ON o_orderkey = l_orderkey
+              WHERE l_shipdate < o_orderdate
+    UNION ALL SELECT 'line_without_offer', l_orderkey FROM src_lineitem
+              ANTI JOIN src_partsupp ON ps_partkey = l_partkey AND ps_suppkey = l_suppkey
+              WHERE l_partkey IS NOT NULL AND l_suppkey IS NOT NULL
+    UNION ALL SELECT 'total_differs_from_lines', order_key
+              FROM ({audits_sql.ORDER_TOTAL_RECONCILIATION}) WHERE reason = 'mismatch')
+SELECT tests.test_name, severity, count(failing.test_name) AS failures,
+       count(DISTINCT order_key) AS affected_orders, if(failures = 0, 'pass', severity) AS status
+FROM (VALUES ('received_before_shipped', 'error'), ('shipped_before_ordered', 'warn'),
+             ('line_without_offer', 'error'), ('total_differs_from_lines', 'warn'))
+     AS tests (test_name, severity)
+LEFT JOIN failing ON failing.test_name = tests.test_name GROUP BY tests.test_name, severity"""
+
+
+def _unknown(column: str, key: str, parent: str) -> str:
+    kept = f"SELECT {key} FROM {parent} WHERE outcome = 'kept'"
+    return f"{column} IS NOT NULL AND {column} NOT IN ({kept})"
+
+
+def _repeated(table: str, key: str) -> str:
+    columns = ["loaded_at", *SCHEMAS[table].split()[::2]]
+    order = ", ".join(f"{column} DESC NULLS LAST" for column in columns)
+    return f"row_number() OVER (PARTITION BY {key} ORDER BY {order}) > 1"
+
+
+def _judged(name: str, amount: str = "NULL", **reasons: str) -> str:
+    cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in reasons.items())
+    return f"""
+{name} AS (SELECT *, 'src_{name}' AS table_name, CAST({amount} AS DECIMAL(12,2)) AS value,
+                  CASE {cases} WHEN true THEN 'kept' END AS outcome FROM src_{name})"""
+
+
+_JUDGED = {
+    "region": {},
+    "part": {},
+    "nation": {
+        "orphan": f"n_regionkey IS NULL OR {_unknown('n_regionkey', 'r_regionkey', 'region')}"
+    },
+    "supplier": {
+        "orphan": f"s_nationkey IS NULL OR {_unknown('s_nationkey', 'n_nationkey', 'nation')}"
+    },
+    "customer": {
+        "repeated": _repeated("src_customer", "c_custkey"),
+        "orphan": f"c_nationkey IS NULL OR {_unknown('c_nationkey', 'n_nationkey', 'nation')}",
+    },
+    "orders": {
+        "amount": "o_totalprice",
+        "invalid": "o_totalprice < 0",
+        "orphan": _unknown("o_custkey", "c_custkey", "customer"),
+    },
+    "partsupp": {
+        "amount": "ps_supplycost",
+        "repeated": _repeated("src_partsupp", "ps_partkey, ps_suppkey"),
+        "invalid": "ps_supplycost < 0",
+        "orphan": f"""{_unknown("ps_partkey", "p_partkey", "part")}
+                      OR {_unknown("ps_suppkey", "s_suppkey", "supplier")}""",
+    },
+    "lineitem": {
+        "amount": "l_extendedprice",
+        "repeated": _repeated("src_lineitem", "l_orderkey, l_linenumber"),
+        "invalid": "l_quantity < 0 OR l_linestatus NOT IN ('P', 'F', 'O')",
+        "orphan": f"""{_unknown("l_orderkey", "o_orderkey", "orders")}
+                      OR {_unknown("l_partkey", "p_partkey", "part")}
+                      OR {_unknown("l_suppkey", "s_suppkey", "supplier")}""",
+    },
+}
+
+SOURCE_QUARANTINE = f"""
+WITH {", ".join(_judged(name, **rules) for name, rules in _JUDGED.items())}
+SELECT table_name, outcome, count(*) AS row_count, sum(value) AS amount
+FROM ({_all(*(f" SELECT table_name, outcome, value FROM {name}" for name in _JUDGED))})
+GROUP BY ALL"""
+
 QUALITY_GATE = """
 WITH counts (position, failures) AS (
     SELECT 1, count(*) FROM (SELECT 1 FROM src_orders GROUP BY o_orderkey HAVING count(*) > 1)
@@ -180,11 +292,22 @@ FROM src_supplier WHERE {visible} AND s_acctbal < 0"""
 FAILURE_CENTRAL = f"""
 SELECT *, TIMESTAMP '2025-03-01 06:00:00' AS _timestamp FROM ({_all_failures("true")})"""
 
+
+def _keyed_failures(time: str) -> str:
+    """A failure's key is the start of its JSON: two members for a line, else one."""
+    return f"""
+SELECT test_name, model_name, test_failures_json AS shown,
+       string_split(shown, ',')[:if(test_name = 'unique_line', 2, 1)] AS key
+FROM ({_all_failures(f"loaded_at <= TIMESTAMP '{time}'")})"""
+
+
 FAILURE_CHANGES = f"""
-WITH earlier AS ({_all_failures("loaded_at <= TIMESTAMP '2025-01-31 06:00:00'")}),
-later AS ({_all_failures("loaded_at <= TIMESTAMP '2025-03-01 06:00:00'")})
-SELECT 'new' AS change, * FROM (SELECT * FROM later EXCEPT SELECT * FROM earlier)
-UNION ALL SELECT 'gone', * FROM (SELECT * FROM earlier EXCEPT SELECT * FROM later)"""
+SELECT CASE WHEN earlier.shown IS NULL THEN 'new' WHEN later.shown IS NULL THEN 'gone'
+            ELSE 'changed' END AS change,
+       test_name, model_name, coalesce(later.shown, earlier.shown) AS test_failures_json
+FROM ({_keyed_failures("2025-01-31 06:00:00")}) AS earlier
+FULL JOIN ({_keyed_failures("2025-03-01 06:00:00")}) AS later USING (test_name, model_name, key)
+WHERE earlier.shown IS DISTINCT FROM later.shown"""
 
 FAILURE_HISTORY = _all(
     *(

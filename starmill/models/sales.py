@@ -11,7 +11,7 @@ from starmill.functions.keys import surrogate_key
 from starmill.functions.money import total_from_mills
 from starmill.models.pricing import with_amounts, with_mills
 from starmill.models.staging import LINE_KEY, OFFER_KEY
-from starmill.operators.joins import count_copies, narrow_to_keys
+from starmill.operators.joins import count_copies, narrow_to_keys, summarize_for_join
 from starmill.operators.layout import sorted_by
 
 # The published columns of each model, in order.
@@ -64,6 +64,22 @@ def line_facts(
     return facts.withColumn("order_item_count", F.lit(1)).selectExpr(*LINE_FACT_COLUMNS)
 
 
+def item_outline(items: DataFrame, part_suppliers: DataFrame) -> DataFrame:
+    """Each order item's key parts, date and net amount, and its line facts counted by nation."""
+    nations = count_copies(part_suppliers, *OFFER_KEY, "nation_key")
+    facts = F.collect_list(F.struct("nation_key", "copies")).alias("facts")
+    supplied = items.join(summarize_for_join(nations, OFFER_KEY, facts), list(OFFER_KEY), "left")
+    return supplied.select(*LINE_KEY, "order_date", "net_item_sales_amount", "facts")
+
+
+def outlined_items_and_facts(outline: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The order items and the line facts again, row for row, in the columns of an outline."""
+    items = outline.withColumn("order_item_key", surrogate_key(*LINE_KEY))
+    copy = F.explode(F.sequence(F.lit(1), "copies")).alias("copy")
+    facts = items.select("*", F.inline("facts")).select("*", copy)
+    return items.drop("facts"), facts.drop("facts", "copies", "copy")
+
+
 def order_totals(lines: DataFrame) -> DataFrame:
     """Per order key, the counts of lines and returns and the sum of each account field."""
     return (

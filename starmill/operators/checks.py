@@ -6,7 +6,7 @@ condition through a view into the files' statistics.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import KW_ONLY, dataclass
 from typing import Any, ClassVar
 
@@ -34,6 +34,8 @@ class Check:
     error_above: int = 0
 
     kind: ClassVar[str]
+    # Whether a failure is a value with its `n_records`, rather than a whole row.
+    by_value: ClassVar[bool] = False
 
     def __post_init__(self) -> None:
         if self.severity not in ("warn", "error"):
@@ -126,6 +128,7 @@ class AcceptedValues(Check):
 
     values: tuple[Any, ...]
     kind = "accepted_values"
+    by_value = True
 
     def is_broken(self) -> Column:
         return ~F.col(self.column).isin(*self.values)
@@ -144,6 +147,7 @@ class Unique(Check):
 
     parts: tuple[str, ...] = ()
     kind = "unique"
+    by_value = True
 
     @property
     def grouping(self) -> tuple[str, ...]:
@@ -203,6 +207,31 @@ class Relationship(Check):
         return relations[self.parent].select(F.col(self.parent_column).alias(self.column))
 
 
+@dataclass(frozen=True)
+class Singular(Check):
+    """A hand-written check: any query, joins and sums included, that returns the failing rows.
+
+    `query` is called with `model` and then each of `others`, and gives the check its name. `column`
+    is the one in its result that says what a failure concerns.
+    """
+
+    query: Callable[..., DataFrame]
+    others: tuple[str, ...] = ()
+
+    @property
+    def name(self) -> str:
+        return self.query.__name__
+
+    kind = name
+
+    @property
+    def reads(self) -> tuple[str, ...]:
+        return (self.model, *self.others)
+
+    def failing_rows(self, relations: Relations) -> DataFrame:
+        return self.query(*(relations[name] for name in self.reads))
+
+
 def missing_values(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """Each row once per required column that is null in it, named in `column_name`."""
     names = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in required)))

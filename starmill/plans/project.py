@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from starmill.functions.dates import timestamp
 from starmill.models import sales
 from starmill.operators.profile import type_mismatches
 from starmill.plans.catalog import MODELS, Models
-from starmill.session import tuned
+from starmill.session import concurrently, materialize, tuned
 from starmill.sources.raw import read_source
 from starmill.sources.tables import Table, Warehouse
 
@@ -91,6 +92,23 @@ class Project:
             self.use("fct_order_items", sales.line_fact_sales(*parents, *by))
         return self
 
+    def for_key_checks(self) -> Project:
+        """Prepare for checks that read only the keys, dates and net amounts of the sales models.
+
+        Unless the facts are published, two narrow passes over the lines then serve all of them.
+        """
+        if self.published("fct_order_items") or self.published("fct_orders"):
+            return self
+        self.use("customer_orders", self.derive("customer_orders"))
+        narrow = (
+            sales.item_outline(self["order_items"], self["part_suppliers"]),
+            self["fct_orders"].select("order_key", "customer_key"),
+        )
+        outline, orders = concurrently(self.spark, [partial(materialize, rows) for rows in narrow])
+        items, facts = sales.outlined_items_and_facts(outline)
+        self._frames |= {"order_items": items, "fct_order_items": facts, "fct_orders": orders}
+        return self
+
     def _source(self, name: str) -> DataFrame:
         rows = read_source(self.spark, self.source_dir, name)
         return rows.where(F.col("loaded_at") <= timestamp(self._as_of)) if self._as_of else rows

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import timestamp
@@ -26,6 +27,7 @@ LOG_LEVELS = {"pass": logging.DEBUG, "warn": logging.WARNING, "error": logging.E
 
 OUTCOME_SCHEMA = """
     model string, column_name string, check_name string, failures bigint, status string"""
+FAILURE_COLUMNS = ("test_name", "model_name", "test_failures_json", "_timestamp")
 HISTORY_SCHEMA = """
     sk_id string, test_name string, model_name string, test_failures_json string,
     _timestamp timestamp_ntz"""
@@ -86,16 +88,30 @@ class Gate:
 
 @dataclass(frozen=True)
 class Finding:
-    """The failing rows of one named check, in whatever columns help to track them down."""
+    """The failing rows of one check, under a name, in whatever columns help to track them down."""
 
     name: str
-    model: str
+    check: Check
     rows: DataFrame
 
     @classmethod
-    def of(cls, name: str, check: Check, relations: Relations, *columns: str) -> Finding:
+    def of(cls, check: Check, relations: Relations) -> Finding:
         rows = check.failing_rows(relations)
-        return cls(name, check.model, rows.select(*columns) if columns else rows)
+        shown = rows.select(check.column, "n_records") if check.by_value else rows
+        return cls(check.name, check, shown)
+
+    def in_common_shape(self, *more: Column) -> DataFrame:
+        """The rows as any check's would be: names, the checked value and the row as JSON."""
+        check, columns = self.check, self.rows.columns
+        value = F.col(check.column) if check.column in columns else F.lit(None)
+        return self.rows.select(
+            F.lit(self.name).alias("test_name"),
+            F.lit(check.model).alias("model_name"),
+            value.cast("string").alias("failing_value"),
+            F.expr("n_records" if check.by_value else "1L").alias("n_records"),
+            row_json(*columns).alias("test_failures_json"),
+            *more,
+        )
 
 
 def store_findings(warehouse: Warehouse, findings: Sequence[Finding]) -> list[Finding]:
@@ -107,18 +123,11 @@ def store_findings(warehouse: Warehouse, findings: Sequence[Finding]) -> list[Fi
     return concurrently(warehouse.spark, [partial(store, finding) for finding in findings])
 
 
-def as_json(findings: Sequence[Finding]) -> DataFrame:
-    """The failing rows of differently shaped checks in one shape: check, model and row as JSON."""
-    return union_all(
-        [
-            finding.rows.select(
-                F.lit(finding.name).alias("test_name"),
-                F.lit(finding.model).alias("model_name"),
-                row_json(*finding.rows.columns).alias("test_failures_json"),
-            )
-            for finding in findings
-        ]
-    )
+def count_findings(findings: Sequence[Finding]) -> list[Outcome]:
+    """The outcomes of checks whose failing rows are stored, without running the checks again."""
+    names = union_all([found.rows.select(F.lit(found.name).alias("name")) for found in findings])
+    failures = dict(names.groupBy("name").count().collect())
+    return [Outcome(found.check, failures.get(found.name, 0)) for found in findings]
 
 
 def centralize(
@@ -130,16 +139,18 @@ def centralize(
     """Replace `test_failure_central` with this run's failing rows, each as JSON, and return it.
 
     Outside the default environment they are also added to `test_failure_history`, once: a run is
-    known by its time, and a retry leaves the history alone.
+    known by its time and its checks, and a retry leaves the history alone.
     """
     run_time = run_time.replace(microsecond=0)
-    rows = as_json(findings).withColumn("_timestamp", timestamp(run_time))
+    rows = union_all([finding.in_common_shape() for finding in findings])
+    rows = rows.withColumn("_timestamp", timestamp(run_time))
     central = warehouse.publish("test_failure_central", rows)
 
-    history, run = warehouse.table("test_failure_history"), run_time.isoformat()
+    checks = zlib.crc32(" ".join(sorted(finding.name for finding in findings)).encode())
+    history, run = warehouse.table("test_failure_history"), f"{run_time.isoformat()} {checks:08x}"
     if environment != DEFAULT_ENVIRONMENT and run not in history.parts:
         key = surrogate_key("test_name", "test_failures_json", "_timestamp")
-        history.put(run, central.select(key.alias("sk_id"), "*"))
+        history.put(run, central.select(key.alias("sk_id"), *FAILURE_COLUMNS))
     return central
 
 

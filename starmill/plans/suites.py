@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from starmill.models import oddities
 from starmill.models.staging import LINE_KEY, OFFER_KEY
 from starmill.operators.checks import (
     AcceptedValues,
@@ -10,6 +11,7 @@ from starmill.operators.checks import (
     NonNegative,
     NotNull,
     Relationship,
+    Singular,
     Unique,
 )
 
@@ -117,6 +119,33 @@ MART_CHECKS = (
 
 MODEL_CHECKS = STAGING_CHECKS + MART_CHECKS
 
+SINGULAR_CHECKS = (
+    Singular("stg_line_items", "order_key", oddities.received_before_shipped),
+    Singular("stg_line_items", "order_key", oddities.line_without_offer, ("stg_part_suppliers",)),
+    Singular(
+        "stg_line_items",
+        "order_key",
+        oddities.shipped_before_ordered,
+        ("stg_orders",),
+        severity="warn",
+    ),
+    Singular(
+        "stg_orders",
+        "order_key",
+        oddities.total_differs_from_lines,
+        ("stg_line_items",),
+        severity="warn",
+    ),
+)
+
+SUITES = {
+    "source": SOURCE_CHECKS,
+    "frozen_orders": FROZEN_ORDER_CHECKS,
+    "staging": STAGING_CHECKS,
+    "mart": MART_CHECKS,
+    "singular": SINGULAR_CHECKS,
+}
+
 # What must hold before anything is published, in the order it is tried.
 GATE_CHECKS = (
     Unique("src_orders", "o_orderkey"),
@@ -145,19 +174,23 @@ REQUIRED_LINE_COLUMNS = (
     "l_extendedprice",
 )
 
-# The checks whose failing rows are kept, by name, each with the columns to keep of them.
+# The checks whose failing rows are kept, by name, each with the columns that identify a failure
+# and the others to keep of it.
 TRACKED_CHECKS = {
     "unique_line": (
         Unique("src_lineitem", "order_item_key", ("l_orderkey", "l_linenumber")),
-        ("l_orderkey", "l_linenumber", "n_records"),
+        ("l_orderkey", "l_linenumber"),
+        ("n_records",),
     ),
-    "order_has_customer": (ORDER_CUSTOMERS, ("o_orderkey", "o_custkey")),
+    "order_has_customer": (ORDER_CUSTOMERS, ("o_orderkey",), ("o_custkey",)),
     "order_price_non_negative": (
         NonNegative("src_orders", "o_totalprice"),
-        ("o_orderkey", "o_custkey", "o_totalprice"),
+        ("o_orderkey",),
+        ("o_custkey", "o_totalprice"),
     ),
     "supplier_balance_non_negative": (
         NonNegative("src_supplier", "s_acctbal"),
-        ("s_suppkey", "s_nationkey", "s_acctbal"),
+        ("s_suppkey",),
+        ("s_nationkey", "s_acctbal"),
     ),
 }

@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
-from starmill.cli import build_parser, main
+from starmill.cli import GRADING_JOBS, build_parser, find_jobs, main
 from starmill.plans.catalog import MODELS
 from tests import samples
 from tests.comparing import rows_of
@@ -38,7 +38,13 @@ def test_a_result_can_be_written_out(spark, tmp_path):
     assert rows_of(spark.read.parquet(output)) == [("EUROPE", 1_200_000)]
 
 
-@pytest.mark.parametrize("job", [["staging_tests"], ["quality_gate", "--raise-on-failure"]])
+def test_every_suite_is_a_grading_job():
+    assert {job for name, job in find_jobs().items() if name.endswith("_tests")} < set(GRADING_JOBS)
+
+
+@pytest.mark.parametrize(
+    "job", [["staging_tests"], ["frozen_orders_tests"], ["quality_gate", "--raise-on-failure"]]
+)
 def test_errors_in_the_data_fail_the_command(spark, awkward_dir, empty_dir, job):
     assert main([*job, "--source-dir", awkward_dir]) == 1
     assert main([*job, "--source-dir", empty_dir]) == 0

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 import pytest
 
-from starmill.jobs import quality
+from starmill.jobs import quality, quality_sql
+from starmill.jobs.warehouse import project_build_gated
 from starmill.operators.checks import (
     AcceptedValues,
     Between,
@@ -14,6 +16,7 @@ from starmill.operators.checks import (
     NotNull,
     Relationship,
     Rule,
+    Singular,
     Unique,
 )
 from starmill.operators.compare import surplus_rows
@@ -22,7 +25,8 @@ from starmill.plans.quality import Finding, Gate, GateClosed, centralize, read_f
 from starmill.session import local_frame
 from starmill.sources.raw import WAREHOUSE_SOURCES, read_source
 from tests import samples
-from tests.comparing import rows_of, run_sql
+from tests.comparing import assert_matches_sql, rows_of, run_sql
+from tests.watching import watched_plans
 
 
 @pytest.fixture
@@ -34,7 +38,13 @@ def relations(spark):
     }
 
 
+def outnumbered_parents(parent, child):
+    children = child.groupBy("n").count().toDF("id", "children")
+    return parent.distinct().join(children, "id").where("children > 1")
+
+
 FAILURES = {
+    Singular("parent", "id", outnumbered_parents, ("child",)): 1,
     NotNull("child", "n"): 2,
     NonNegative("child", "n"): 2,
     Between("child", "n", -4, 1): 1,
@@ -89,7 +99,7 @@ def test_equality_counts_repeats_and_takes_nulls_as_equal(relations):
 
 def test_the_history_takes_each_run_outside_the_default_environment_once(spark, warehouse):
     def run(day: int, environment: str) -> list[str]:
-        findings = [Finding("check", "model", spark.range(day, day + 1))]
+        findings = [Finding("check", NotNull("model", "id"), spark.range(day, day + 1))]
         central = centralize(warehouse, findings, datetime(2025, 1, day), environment)
         assert [row.test_failures_json for row in central.collect()] == [f'{{"id":{day}}}']
         return sorted(row.test_failures_json for row in read_failure_history(warehouse).collect())
@@ -106,6 +116,47 @@ def test_a_suite_records_its_outcomes_and_can_keep_its_failing_rows(spark, awkwa
     assert kept.count() == report.where("column_name = 'total_price'").first().failures > 0
 
 
+def test_a_hand_written_check_can_close_the_gate(relations):
+    check = Singular("parent", "id", outnumbered_parents, ("child",))
+    assert not Gate.run([check], relations).passed
+
+
+def test_the_mart_checks_scan_the_lines_twice(spark, source_dir):
+    with watched_plans() as plans:
+        quality.mart_tests(spark, source_dir)
+    assert sum(plan.count("FileScan parquet [l_") for plan in plans) == 2
+
+
+@pytest.mark.parametrize("tables", ["source_dir", "awkward_dir"])
+def test_the_central_table_holds_the_failures_of_what_ran_last(request, spark, warehouse, tables):
+    folder = request.getfixturevalue(tables)
+    central = quality.suite_failures_central(spark, folder, warehouse.path, environment="prod")
+    listed = central.drop("test_failures_json", "_timestamp")
+    assert_matches_sql(listed, quality_sql.SUITE_FAILURES, folder)
+    orphan = central.where("test_name = 'relationships_src_lineitem_l_orderkey'").first()
+    columns = read_source(spark, folder, "src_lineitem").columns
+    assert json.loads(orphan.test_failures_json).keys() == set(columns)
+
+    report = quality.singular_tests(spark, folder, warehouse.path, environment="prod")
+    gathered = warehouse.table("test_failure_central").read()
+    failing = report.where("failures > 0").select("test_name", "failures")
+    assert rows_of(gathered.groupBy("test_name").count()) == rows_of(failing)
+    assert read_failure_history(warehouse).count() == central.count() + gathered.count()
+
+
+@pytest.mark.parametrize("tables", ["source_dir", "awkward_dir"])
+def test_quarantine_loses_no_row_and_leaves_sources_that_build(request, spark, tmp_path, tables):
+    folder, clean = request.getfixturevalue(tables), str(tmp_path / "clean")
+    quality.source_quarantine(spark, folder, clean)
+    for name in WAREHOUSE_SOURCES:
+        kept = read_source(spark, clean, name)
+        set_aside = spark.read.schema(kept.schema).parquet(f"{clean}/quarantine/{name}")
+        both = kept.union(set_aside.select(kept.columns))
+        assert rows_of(both) == rows_of(read_source(spark, folder, name))
+    assert quality.quality_gate(spark, clean, raise_on_failure=True).count() == 5
+    assert project_build_gated(spark, clean).where("status = 'skipped'").isEmpty()
+
+
 def test_a_source_is_stale_only_beyond_the_limit(spark, tmp_path):
     folder = samples.write_sources(tmp_path, **samples.clean_tables())
     limit = samples.LONG_AGO.replace(hour=12)

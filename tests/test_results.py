@@ -54,7 +54,9 @@ def test_only_jobs_with_tests_of_their_own_lack_sql():
         "approx_unique_customers",
         "customer_tier_clusters",
         "daily_orders_repair",
+        "external_location_load",
         "seed_inferred_load",
         "source_profile",
+        "suite_failures_central",
         "try_changed_models",
     }

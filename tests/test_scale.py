@@ -15,6 +15,8 @@ from starmill.models import daily_orders
 from starmill.operators.joins import broadcast_if_small, narrow_to_keys
 from starmill.operators.layout import gathered_by, sorted_by
 from starmill.plans.project import Project
+from starmill.plans.suites import LINE_PARTS
+from starmill.session import materialize
 from starmill.sources.raw import read_source, source_path
 from tests import samples
 from tests.comparing import in_order, rows_of, run_sql
@@ -133,6 +135,15 @@ def test_joins_of_single_lines_split_their_hot_keys(cramped, lopsided_dir, job,
     assert keys <= set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan_of(result)))
 
 
+def test_the_hot_product_is_split_in_line_facts_and_line_checks(cramped, lopsided_dir):
+    project = Project(cramped, lopsided_dir)
+    project.use("src_partsupp", materialize(project["src_partsupp"].distinct()))
+    flagged = LINE_PARTS.flag(project["src_lineitem"], "unknown_part", project)
+    for result in (project["fct_order_items"], flagged):
+        result.toArrow()
+        assert re.search(r"Join\(skew=true\) \[(part_key|l_partkey)#", plan_of(result))
+
+
 @pytest.mark.parametrize("arrange", [sorted_by, gathered_by])
 def test_a_busy_day_is_written_by_several_tasks(cramped, arrange):
     rows = cramped.range(ROWS, numPartitions=8).selectExpr("id", f"{hot(50)} AS day")

@@ -46,8 +46,15 @@ def _are_alike(one: Element, other: Element) -> bool:
     return (one.tag, one.style) == (other.tag, other.style) and one.tag != "article" and is_part
 
 
+def _adjoin(one: Element | None, other: Element | None) -> bool:
+    """Whether one container lies directly in the other, or both directly below one headline."""
+    outer, other_outer = one and _container(one.parent), other and _container(other.parent)
+    are_parts = outer and outer is other_outer and outer.has_headline
+    return bool(one and outer is other or other and other_outer is one or are_parts)
+
+
 def _blank_lines(above: Element, below: Element) -> int:
-    """None within one flow of text, nearly a window for one edge of a container, else a window."""
+    """None within one flow of text, nearly a window between adjoining containers, else a window."""
     if above.article and above.article is below.article:
         return 0
     one, other = _container(above), _container(below)
@@ -55,10 +62,9 @@ def _blank_lines(above: Element, below: Element) -> int:
         one, other = _container(one.parent), _container(other.parent)
     if one is other:
         return 0
-    is_nested = one and _container(one.parent) is other or other and _container(other.parent) is one
-    is_headline = above.tag == "h1" != below.tag
-    is_near = is_nested and above.article is below.article and above.in_main == below.in_main
-    return WINDOW_LINES - 1 if is_near or is_headline else WINDOW_LINES
+    same_region = above.article is below.article and above.in_main == below.in_main
+    is_near = same_region and _adjoin(one, other) or above.tag == "h1" != below.tag
+    return WINDOW_LINES - 1 if is_near else WINDOW_LINES
 
 
 def page_lines(page: str) -> list[Line]:

@@ -30,10 +30,11 @@ FURNITURE_NAMES = set(
     copyright dialog disclaimer discussion disqus foot footer gdpr masthead menu modal nav navbar
     navigation newsletter notice pager pagination popup promo recommended related replies reply
     respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
+    topbar""".split()
 )
 HEADER_NAMES = {"head", "header"}
 ARTICLE_NAMES = {"article", "entry", "post", "story"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -45,6 +46,10 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as "has-sidebar" or "tag-social" describe the page, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S+")
+_COMMENTS_HEADING = re.compile(
+    r"\s*(?:\d+ |reader )?(?:comments|responses|replies|leave a (?:comment|reply))\W*\d*\W*",
+    re.IGNORECASE,
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -59,14 +64,18 @@ class Element:
         self.tag, self.parent, self.style = tag, parent, values.get("class")
         self.block = self if parent is None or _is_block(tag) else parent.block
         self.is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-        self.is_furniture = tag in FURNITURE_TAGS or bool(words & FURNITURE_NAMES)
+        self.in_code = bool(tag in ("pre", "code") or parent and parent.in_code)
+        # The names of headings and of highlighted code tell their content, not their place.
+        is_named = words & FURNITURE_NAMES and tag not in HEADINGS and not self.in_code
+        self.is_furniture = tag in FURNITURE_TAGS or bool(is_named)
         self.in_header = bool(words & HEADER_NAMES or parent and parent.in_header)
         self.in_link = bool(tag == "a" and "href" in values or parent and parent.in_link)
         self.in_main = bool("main" in (tag, values.get("role")) or parent and parent.in_main)
         self.article = parent and parent.article
         if tag == "article" or tag in CONTAINERS and words & ARTICLE_NAMES and not self.article:
             self.article, self.in_header = self, bool(words & HEADER_NAMES)
-        self.holds_blocks, self.holds_landmark, self.text_size = False, False, 0
+        self.holds_blocks = self.holds_landmark = self.has_headline = False
+        self.text_size = 0
 
 
 @dataclass(frozen=True)
@@ -114,6 +123,8 @@ def _parse(page: str) -> tuple[list[Element], list[tuple[int, str, Element]]]:
         if text:
             pieces.append((block, text, current))
             current.text_size += len(text.strip())
+            if current.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(text):
+                current.parent.is_furniture |= elements[-2] is current.parent
         if not tag:
             continue
         is_block = _is_block(tag)
@@ -129,6 +140,7 @@ def _parse(page: str) -> tuple[list[Element], list[tuple[int, str, Element]]]:
         if tag in CLOSED_BY_SIBLING and open_by_tag[tag] and twin.block is current.block:
             close(twin)
         current.block.holds_blocks |= is_block
+        current.block.has_headline |= tag == "h1"
         if tag not in VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
             current = Element(tag, attributes, current)
             elements.append(current)
@@ -153,7 +165,7 @@ def _hide_furniture(elements: list[Element]) -> None:
 
 
 def _is_shown(element: Element) -> bool:
-    is_title = element.article and element.block.tag in ("h1", "h2", "h3")
+    is_title = (element.article or element.in_main) and element.block.tag in HEADINGS
     return not element.is_hidden and (not element.in_header or bool(is_title))
 
 

@@ -45,6 +45,9 @@ LAYOUTS = {
     "links inside": f"<article>{interrupted(f'<ul>{LINKS}</ul>')}</article>",
     "hidden inside": interrupted('<p hidden>a</p><div style="display: none"><p>b</div>'),
     "sections": f"<section>{interrupted('</section><section>')}</section><div>{NOTICE}</div>",
+    "unlike parts": f"""<div>{HEADLINE}<div class=a>
+        {BODY.replace("<p>No.", "</div><div class=b><p>No.")}</div></div><div>{NOISE}</div>""",
+    "unnamed comments": f"<article>{STORY}<div><h3>12 Comments</h3>{NOISE}</div></article>",
     "title apart": f"<div class=t>{HEADLINE}</div><div class=b>{BODY}</div><div>{NOTICE}</div>",
     "own header": f"<article><header>{HEADLINE}</header>{BODY}<footer>Tags</footer></article>",
     "form around all": f"<form><div class=menu>{NOTICE}</div><div>{STORY}</div></form>",
@@ -70,6 +73,7 @@ def test_the_whole_article_is_found_and_nothing_else(layout):
         (f"<div>{NOTICE}</div><article><h1>Hi</h1><p>Hi</article>", "Hi\nHi"),
         (f"<nav><ul>{LINKS}</ul></nav><div class=comments>{NOISE}</div>", ""),
         ("<div><p>first</div><div><p>other</div>", "first"),
+        ("<h2 id=related-work>a</h2><pre><i class=comment># b</i></pre>", "a\n# b"),
         ("no markup", "no markup"),
     ],
 )

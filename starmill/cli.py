@@ -9,7 +9,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -65,11 +65,11 @@ GRADING_JOBS = (
 )
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules, by name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
@@ -102,11 +102,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     command.add_argument(f"--{parameter.name.replace('_', '-')}", **option)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser that gives the chosen `job` and those of its options that were set."""
-    parser = argparse.ArgumentParser(prog="starmill", description="Run one warehouse job.")
+    parser = argparse.ArgumentParser(prog="starmill", description="Run one job.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _session, *parameters = inspect.signature(job, eval_str=True).parameters.values()
@@ -118,9 +118,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: list[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
     """Run a job. The exit status is 1 if a gate closed or a check ended in error."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     job, output, show = (options.pop(name) for name in ("job", "output", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starmill").setLevel(logging.INFO)

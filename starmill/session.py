@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -71,13 +73,18 @@ def tuned(spark: SparkSession) -> SparkSession:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new path that every executor can reach, below `spark.checkpoint.dir`."""
+    """A new path that every executor can reach, below `spark.checkpoint.dir`.
+
+    On a single machine without that setting, a temporary folder serves until the process ends.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not _is_single_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="starmill-"))
+        own_folder = tempfile.mkdtemp(prefix="starmill-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/starmill-{uuid.uuid4().hex}"
 

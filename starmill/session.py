@@ -34,6 +34,9 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Python workers hold several copies of the batch they work on, outside the executor's heap.
+PYTHON_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 SINGLE_MACHINE_SETTINGS = {
     # Fewer partitions than on a cluster, but smaller ones, so that modest inputs use every core.
     "spark.sql.shuffle.partitions": "64",
@@ -65,7 +68,8 @@ def _is_single_machine(spark: SparkSession) -> bool:
 
 def tuned(spark: SparkSession) -> SparkSession:
     """The session, with the run-time settings above wherever its owner has not chosen a value."""
-    settings = SKEW_SETTINGS | (SINGLE_MACHINE_SETTINGS if _is_single_machine(spark) else {})
+    settings = SKEW_SETTINGS | PYTHON_SETTINGS
+    settings |= SINGLE_MACHINE_SETTINGS if _is_single_machine(spark) else {}
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -35,7 +35,7 @@ SKEW_SETTINGS = {
 }
 
 # Python workers hold several copies of the batch they work on, outside the executor's heap.
-PYTHON_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+PYTHON_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "16m"}
 
 SINGLE_MACHINE_SETTINGS = {
     # Fewer partitions than on a cluster, but smaller ones, so that modest inputs use every core.

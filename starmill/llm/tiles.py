@@ -39,14 +39,13 @@ class Tile:
 
     def shared_values(self, sets: Ragged) -> np.ndarray:
         """How many values each left member's set has in common with each right member's."""
-        _, value, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
-        is_shared = holders > 1
-        rows = sets.owners[is_shared[value]]
-        columns = (np.cumsum(is_shared) - 1)[value[is_shared[value]]]
-        counts = np.zeros((len(self.left), len(self.right)), np.int64)
-        for start in range(0, width := int(is_shared.sum()), _COLUMNS_AT_ONCE):
-            here = (columns >= start) & (columns < start + _COLUMNS_AT_ONCE)
-            holds = np.zeros((len(sets), min(_COLUMNS_AT_ONCE, width - start)), np.float32)
+        _, holders = np.unique(sets.values, return_counts=True)
+        rows = sets.owners[np.argsort(sets.values)][np.repeat(holders > 1, holders)]
+        shared = Ragged(rows, holders[holders > 1])
+        columns, counts = shared.owners, np.zeros((len(self.left), len(self.right)), np.int64)
+        for start in range(0, len(shared), _COLUMNS_AT_ONCE):
+            here = slice(*np.searchsorted(columns, [start, start + _COLUMNS_AT_ONCE]))
+            holds = np.zeros((len(sets), min(_COLUMNS_AT_ONCE, len(shared) - start)), np.float32)
             holds[rows[here], columns[here] - start] = 1
             counts += (holds[self.left] @ holds[self.right].T).astype(np.int64)
         return counts
@@ -54,7 +53,9 @@ class Tile:
 
 def _deal(members: DataFrame, block_members: int) -> DataFrame:
     """Each member once for every tile, `low` and `high`, that its `block` is a part of."""
-    load = F.greatest("size", F.lit(BLOCK_VALUES // block_members))
+    # However large its members are, a bucket gets fewer blocks than it has members.
+    least, most = F.lit(BLOCK_VALUES // block_members), F.lit(BLOCK_VALUES // 2)
+    load = F.greatest(least, F.least("size", most))
     groups = members.groupBy("bucket", "group").agg(F.sum(load).alias("load"))
     largest = F.max(F.struct("load", "group")).alias("top")
     buckets = summarize_for_join(groups, ["bucket"], F.sum("load").alias("load"), largest)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.markup import CONTAINERS, Block, Element, text_blocks
+from starmill.llm.markup import Block, Element, text_blocks
 
 WINDOW_LINES = 3
 SURGE_CHARS = 160
@@ -31,13 +31,11 @@ MARKED_WEIGHT = 20
 Line = Block | None
 
 
-def _container(element: Element | None) -> Element | None:
+def _container(element: Element) -> Element | None:
     """The nearest element that lays out blocks. A cell of plain text is part of its table."""
-    while element:
-        if element.tag in CONTAINERS and (element.tag != "td" or element.holds_blocks):
-            break
-        element = element.parent and element.parent.block
-    return element
+    found = element.container
+    is_plain_cell = found and found.tag == "td" and not found.holds_blocks
+    return found.parent.container if is_plain_cell else found
 
 
 def _are_alike(one: Element, other: Element) -> bool:

@@ -63,6 +63,7 @@ class Element:
         words = {tag, *map(str.lower, _NAME_WORD.findall(names))}
         self.tag, self.parent, self.style = tag, parent, values.get("class")
         self.block = self if parent is None or _is_block(tag) else parent.block
+        self.container = self if tag in CONTAINERS else parent and parent.container
         self.is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
         self.in_code = bool(tag in ("pre", "code") or parent and parent.in_code)
         # The names of headings and of highlighted code tell their content, not their place.

@@ -86,9 +86,9 @@ def test_the_distribution_dives_between_containers():
     assert window_sums(lines) == [3, 5, 5, 2, 0, 1, 1, 1]
 
 
-@pytest.mark.parametrize("opening", ["<p>", "<div>", "<p><b>", "<b></i><br>"])
+@pytest.mark.parametrize("opening", ["<p>", "<div>", "<ul><li>", "<p><b>", "<b></i><br>"])
 def test_long_and_deep_pages_are_read_to_their_end(opening):
-    assert main_text(f"<article>{f'{opening}word' * 30_000}").count("word") == 30_000
+    assert main_text(f"{opening}word" * 30_000).count("word") == 30_000
 
 
 SCRAPS = "<p> </p> <div> </div> <a\thref=x> </a> <article> <h1> <td> <nav> <b> </b> <!-- < & =\" é"

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.session import materialize
+from starmill.session import materialize, tuned
 
 WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -25,7 +25,7 @@ def stored(rows: DataFrame) -> DataFrame:
     A job then needs local disk for its largest step rather than for the sum of its steps, and a
     lost executor sets it back by one step at most.
     """
-    settings = rows.sparkSession.conf
+    settings = tuned(rows.sparkSession).conf
     before = settings.get(SHUFFLE_CLEANUP)
     settings.set(SHUFFLE_CLEANUP, "true")
     try:
@@ -42,6 +42,15 @@ def document_key() -> list[Column]:
     ]
 
 
+def join_by_key(texts: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Documents with what was found about them, by a shuffle on their `KEY`.
+
+    Findings grow with the corpus and take many times more memory than their files suggest, so Spark
+    is not left to broadcast them.
+    """
+    return texts.join(findings.hint("merge"), KEY, how)
+
+
 def packed(documents: DataFrame, *columns: Column) -> DataFrame:
     """`columns` beside the whole input row as one struct `row`, where its names cannot clash."""
     return documents.select(F.struct("*").alias("row"), *columns)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm.arrays import Ragged, bounded, ranges, scramble
 from starmill.llm.banding import SUMMARY_SCHEMA, Bands, similar_components
-from starmill.llm.frames import KEY, document_key, packed, rewritten, stored
+from starmill.llm.frames import KEY, document_key, join_by_key, packed, rewritten, stored
 from starmill.llm.words import Words, run_hashes, shingle_sets, shingles, split_words
 from starmill.operators.joins import summarize_for_join
 
@@ -29,6 +29,8 @@ from starmill.operators.joins import summarize_for_join
 MISS_RATE = 1e-3
 MAX_COORDINATES = 64
 
+SPAN = [*KEY, "first_word", "n_words"]
+
 
 @dataclass(frozen=True)
 class Repeats:
@@ -76,13 +78,20 @@ def _scan(
 def _with_list(texts: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """Each text that `wanted` names, once, with its values of `column` as a list."""
     lists = summarize_for_join(wanted, KEY, F.collect_list(column).alias(column))
-    return texts.join(lists, KEY).dropDuplicates(KEY)
+    return join_by_key(texts, lists).dropDuplicates(KEY)
 
 
-def _after_first_document(spans: DataFrame, *key: str) -> DataFrame:
+def _with_is_later(spans: DataFrame, *key: str) -> DataFrame:
+    """Marks the spans whose `key` an earlier document has too."""
     firsts = summarize_for_join(spans, key, F.min("place").alias("first_place"))
-    later = spans.join(firsts, list(key)).where("place > first_place")
-    return later.select(*KEY, "first_word", "n_words")
+    is_later = F.expr("place > first_place AS is_later")
+    return spans.join(firsts, list(key)).select(*spans.columns, is_later)
+
+
+def _in_shared_buckets(spans: DataFrame) -> DataFrame:
+    is_shared = (F.min("place") < F.max("place")).alias("is_shared")
+    shared = summarize_for_join(spans, ["bucket"], is_shared).where("is_shared")
+    return stored(spans.join(shared.select("bucket"), "bucket"))
 
 
 def _later_paragraphs(texts: DataFrame, repeats: Repeats) -> DataFrame:
@@ -113,41 +122,52 @@ def _later_paragraphs(texts: DataFrame, repeats: Repeats) -> DataFrame:
     summaries = _scan(texts, summarize, f"first_word long, n_words long, {SUMMARY_SCHEMA}")
     summaries = stored(summaries.withColumn("node", F.monotonically_increasing_id()))
     components = similar_components(summaries, fetch_sets, repeats.threshold)
-    return _after_first_document(summaries.join(components, "node"), "component")
+    linked = summaries.select("node", *SPAN).join(components, "node")
+    return _with_is_later(linked, "component").where("is_later").select(*SPAN)
 
 
 def _later_passages(texts: DataFrame, length: int) -> DataFrame:
+    """Neighbouring stretches with one MinHash value are compared as one span.
+
+    In a copied text these spans are equal as a whole. Only where unequal spans collide, as at the
+    ends of a pasted passage, are their stretches compared one by one.
+    """
     # Shingles are long enough not to meet by chance, and short enough for many to fit a passage.
     shingle_words = max(1, length // 4)
+    schema = "first_word long, n_words long, bucket long, content long"
 
-    def passages(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row, the first word and the MinHash value of every stretch of `length` words."""
+    def stretches(words: Words) -> np.ndarray:
+        """The row, first word, number of words and MinHash value of every stretch."""
         runs = shingles(words.hashes, shingle_words)
         counts = np.maximum(words.hashes.lengths - length + 1, 0)
         least = _window_minima(runs.values, length - shingle_words + 1).view(np.int64)
         rows = np.repeat(np.arange(len(counts)), counts)
-        return rows, ranges(0, counts), least[ranges(runs.offsets[:-1], counts)]
-
-    def list_buckets(_: pa.RecordBatch, words: Words) -> tuple[np.ndarray, dict]:
-        rows, _, buckets = passages(words)
-        is_new = (np.diff(rows, prepend=-1) != 0) | (np.diff(buckets, prepend=0) != 0)
-        return rows[is_new], {"bucket": buckets[is_new]}
-
-    def list_colliding(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, dict]:
-        found = passages(words)
-        collides = np.isin(found[2], Ragged.from_arrow(batch["bucket"]).values)
-        rows, first_words, buckets = (column[collides] for column in found)
-        starts = words.hashes.offsets[rows] + first_words
-        content = run_hashes(words.hashes.values, starts, length).view(np.int64)
-        return rows, {"bucket": buckets, "content": content, "first_word": first_words}
-
-    members = stored(_scan(texts, list_buckets, "bucket long"))
-    spread = (F.min("place") < F.max("place")).alias("is_shared")
-    shared = summarize_for_join(members, ["bucket"], spread).where("is_shared")
-    suspects = _with_list(texts, stored(members.join(shared, "bucket")), "bucket")
-    colliding = _scan(suspects, list_colliding, "bucket long, content long, first_word long")
-    spans = stored(colliding).withColumn("n_words", F.lit(length).cast("long"))
-    return _after_first_document(spans, "bucket", "content")
+        buckets = least[ranges(runs.offsets[:-1], counts)]
+        return np.stack([rows, ranges(0, counts), np.full_like(rows, length), buckets])
+
+    def with_content(words: Words, spans: np.ndarray) -> tuple[np.ndarray, dict]:
+        rows, firsts, sizes, buckets = map(np.ascontiguousarray, spans)
+        content = run_hashes(words.hashes.values, words.hashes.offsets[rows] + firsts, sizes)
+        columns = {"first_word": firsts, "n_words": sizes, "bucket": buckets}
+        return rows, columns | {"content": content.view(np.int64)}
+
+    def list_spans(_: pa.RecordBatch, words: Words) -> tuple[np.ndarray, dict]:
+        rows, _, _, buckets = found = stretches(words)
+        starts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(buckets, prepend=0))
+        spans = found[:, starts]
+        spans[2] += np.diff(starts, append=len(rows)) - 1
+        return with_content(words, spans)
+
+    def list_stretches(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, dict]:
+        *_, buckets = found = stretches(words)
+        is_wanted = np.isin(buckets, Ragged.from_arrow(batch["bucket"]).values)
+        return with_content(words, found[:, is_wanted])
+
+    spans = _in_shared_buckets(stored(_scan(texts, list_spans, schema)))
+    spans = stored(_with_is_later(spans, "bucket", "content"))
+    suspects = _with_list(texts, _in_shared_buckets(spans.where("NOT is_later")), "bucket")
+    single = _with_is_later(stored(_scan(suspects, list_stretches, schema)), "bucket", "content")
+    return spans.unionByName(single).where("is_later").select(*SPAN)
 
 
 def cut_words(text: pa.Array, first_words: np.ndarray, n_words: np.ndarray) -> tuple[bytes, int]:
@@ -192,7 +212,8 @@ def remove_repeated_passages(documents: DataFrame, repeats: Repeats = Repeats())
     texts = documents.select(*document_key(), "text")
     spans = _later_paragraphs(texts, repeats).union(_later_passages(texts, repeats.passage_words))
     cuts = spans.groupBy(*KEY).agg(F.collect_set(F.struct("first_word", "n_words")).alias("cuts"))
-    rows = packed(documents, *document_key()).join(stored(cuts), KEY, "left")
+    rows = join_by_key(packed(documents, *document_key()), stored(cuts), "left")
     cut = F.arrow_udf(_cut_texts, "text string, removed long")
-    rows = rows.withColumn("cut", cut("row.text", "cuts.first_word", "cuts.n_words"))
-    return rewritten(rows, F.col("cut.text"), n_removed_words=F.col("cut.removed"))
+    to_cut = F.when(F.isnotnull("cuts"), F.col("row.text"))
+    rows = rows.withColumn("cut", cut(to_cut, "cuts.first_word", "cuts.n_words"))
+    return rewritten(rows, F.coalesce("cut.text", "row.text"), n_removed_words=F.col("cut.removed"))

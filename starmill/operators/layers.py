@@ -49,6 +49,7 @@ class LayeredTable:
         self.table = table
         self._key = list(key)
         self._order_by = [*order_by, LAYER]
+        self._rule = {"merged_by": [list(key), list(order_by)]}
 
     def read(self) -> DataFrame:
         return self._resolved(list(self.table.parts)).drop(LAYER)
@@ -67,7 +68,7 @@ class LayeredTable:
         """Add a layer, or write the top one again. The table takes on the columns of `rows`."""
         if self.table.exists:
             self.reshape(rows)
-        self.table.put(layer, rows.withColumn(LAYER, F.lit(self.table.version + 1)), **marks)
+        self.table.put(layer, self._numbered(rows), **self._rule, **marks)
 
     def reshape(self, like: DataFrame) -> None:
         """Give the table the columns of `like`, creating it empty if need be.
@@ -75,7 +76,7 @@ class LayeredTable:
         A column that is added, or comes back, is null in the rows that are there. None of these is
         rewritten unless a column changes its type.
         """
-        table, schema = self.table, like.withColumn(LAYER, F.lit(0)).schema
+        table, schema = self.table, self._numbered(like).schema
         wanted = {field.name: field.dataType for field in schema}
         former = {field.name: field.dataType for field in table.schema or schema}
         if table.exists and former == wanted:
@@ -85,11 +86,11 @@ class LayeredTable:
             casts = {name: F.col(name).cast(wanted[name]) for name in retyped}
             table.replace(self._resolved(list(table.parts)).withColumns(casts))
         added = dict.fromkeys(wanted.keys() - former, table.version)
-        table.note(schema, added_after=table.marks.get("added_after", {}) | added)
+        table.note(schema, added_after=table.marks.get("added_after", {}) | added, **self._rule)
 
     def replace(self, rows: DataFrame, **marks: Any) -> None:
         """Publish `rows` as the whole table."""
-        self.table.replace(rows.withColumn(LAYER, F.lit(self.table.version + 1)), **marks)
+        self.table.replace(self._numbered(rows), **self._rule, **marks)
 
     def compact(self) -> None:
         """Fold the layers below the top one into the base, if they have grown enough."""
@@ -100,6 +101,9 @@ class LayeredTable:
         if len(layers) >= MAX_LAYERS or sum(layers) >= MAX_LAYER_SHARE * base:
             self.table.fold(lower, self._resolved(lower))
 
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(LAYER, F.lit(self.table.version + 1))
+
     def _stored(self, layers: Sequence[str]) -> DataFrame:
         rows = self.table.read(layers)
         for name, last_without in self.table.marks.get("added_after", {}).items():
@@ -120,3 +124,8 @@ class LayeredTable:
                 winners = latest_per_key(contested, self._key, self._order_by)
                 return winners.unionByName(base.join(keys, self._key[0], "left_anti"))
         return latest_per_key(rows, self._key, self._order_by)
+
+
+def read_merged(table: Table) -> DataFrame:
+    """The rows of a table that was written as a `LayeredTable`, by the key that it has noted."""
+    return LayeredTable(table, *table.marks["merged_by"]).read()

@@ -60,8 +60,8 @@ class ExternalTable:
         valid = typed_rows(gathered_by(placed, FILE_BUCKET), self.layout, "file_name", FILE_BUCKET)
         ordered = valid.withColumnRenamed("file_name", FILE).sortWithinPartitions(FILE_BUCKET, FILE)
         writes = [
-            partial(self.rows.put, delivery, ordered, FILE_BUCKET),
-            partial(self.quarantine.put, delivery, rejected_lines(invalid, self.layout)),
+            partial(self.rows.append, delivery, ordered, FILE_BUCKET),
+            partial(self.quarantine.append, delivery, rejected_lines(invalid, self.layout)),
         ]
         concurrently(self.spark, writes)
 
@@ -89,7 +89,7 @@ class ExternalTable:
                 taken = local_frame(self.spark, zip(names), "file_name string")
                 entries = self.account(taken, delivery, control_total)
                 registered_at = timestamp(now).alias("registered_at")
-                self.register.put(delivery, entries.select("file_name", registered_at, *COUNTS))
+                self.register.append(delivery, entries.select("file_name", registered_at, *COUNTS))
             if len(names) < files_per_commit:
                 return
 

@@ -44,7 +44,7 @@ def record_outcomes(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> DataFr
     report = local_frame(warehouse.spark, rows, OUTCOME_SCHEMA)
     results = warehouse.table("check_results")
     run = results.version + 1
-    results.put(f"run-{run}", report.withColumn("run", F.lit(run)).coalesce(1))
+    results.append(f"run-{run}", report.withColumn("run", F.lit(run)).coalesce(1))
     return report
 
 

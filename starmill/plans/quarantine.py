@@ -74,7 +74,7 @@ def copy_clean_sources(project: Project, target_dir: str) -> DataFrame:
     def copy(name: str, screen: Screen) -> DataFrame:
         judged, quarantine = screen.judge(project[name], clean), f"quarantine/{name}"
         judged.write.parquet(f"{target_dir}/{quarantine}", partitionBy=OUTCOME)
-        if folder.names(kept := f"{quarantine}/{OUTCOME}={KEPT}"):
+        if folder.has(kept := f"{quarantine}/{OUTCOME}={KEPT}"):
             folder.move(kept, source_path(".", name))
         else:
             project[name].limit(0).write.parquet(source_path(target_dir, name))

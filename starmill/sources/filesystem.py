@@ -51,12 +51,11 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The last path element of everything that matches, in order."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+        matches = self._fs.globStatus(self._path(self._root, pattern)) or []
+        return [status.getPath().getName() for status in matches]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of `names`, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if len(matches) else None
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._path(self._root, name))
 
     def size(self) -> int:
         """The bytes in the folder, or in the file if the path is one."""
@@ -92,9 +91,6 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(source, target):
             raise FileExistsError(target.toString())
 
-    def _matches(self, pattern: str):
-        return self._fs.globStatus(self._path(self._root, pattern)) or []
-
 
 def files_exceed(rows: DataFrame, limit: int) -> bool:
     """Whether the files behind `rows` hold over `limit` bytes. Stops measuring once they do."""

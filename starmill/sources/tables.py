@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,12 @@ from starmill.functions.keys import quoted
 from starmill.session import local_frame, scratch_folder
 from starmill.sources.filesystem import Folder
 
+MAX_PARTS = 256
+
+
+def _version_file(version: int) -> str:
+    return f"versions/{version:010d}.json"
+
 
 class Table:
     """The latest version of a table. It has one writer at a time; a second one gets an error.
@@ -37,8 +45,8 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self._folder = Folder(spark, self.path)
-        latest = self._folder.last_name("versions/[0-9]*.json")
-        state = json.loads(self._folder.read_text(f"versions/{latest}")) if latest else {}
+        latest = self._latest_version()
+        state = json.loads(self._folder.read_text(_version_file(latest))) if latest else {}
         self.version: int = state.get("version", 0)
         self.schema = StructType.fromJson(state["schema"]) if state else None
         self.parts: dict[str, str] = state.get("parts", {})
@@ -77,10 +85,21 @@ class Table:
         parts = {**self.parts, part: self._write(rows, partition_by)}
         return self._commit(rows.schema, parts, marks)
 
-    def fold(self, parts: Sequence[str], rows: DataFrame) -> Table:
+    def append(self, part: str, rows: DataFrame, partition_by: str | None = None) -> Table:
+        """`put`, for a table that gains parts for ever and in which only the last is ever retried.
+
+        Whenever there are more than `MAX_PARTS`, the smaller half of the others become one.
+        """
+        self.put(part, rows, partition_by)
+        if len(self.parts) > MAX_PARTS:
+            smallest = sorted(self.parts.keys() - {part}, key=self.size)[: MAX_PARTS // 2]
+            self.fold(smallest, self.read(smallest), partition_by)
+        return self
+
+    def fold(self, parts: Sequence[str], rows: DataFrame, partition_by: str | None = None) -> Table:
         """Put `rows` in the place of several parts, under the name of the first."""
         kept = {name: path for name, path in self.parts.items() if name not in parts[1:]}
-        return self._commit(rows.schema, kept | {parts[0]: self._write(rows)}, {})
+        return self._commit(rows.schema, kept | {parts[0]: self._write(rows, partition_by)}, {})
 
     def keep_only(self, parts: Iterable[str]) -> Table:
         """Take all other parts out of the table."""
@@ -126,6 +145,15 @@ class Table:
             found += [f"{folder}/{name}" for name in inside] or [folder]
         return [f"{self.path}/data/{folder}" for folder in found if folder not in used]
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so the last is found in a few steps without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not self._folder.has(_version_file(version))
+
+        beyond = next(filter(is_missing, (2**power for power in count())))
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
     def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"write_id=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.path}/data/{folder}", partitionBy=partition_by)
@@ -134,7 +162,7 @@ class Table:
     def _commit(self, schema: StructType, parts: dict[str, str], marks: dict[str, Any]) -> Table:
         version, marks = self.version + 1, {**self.marks, **marks}
         state = {"version": version, "schema": schema.jsonValue(), "parts": parts, "marks": marks}
-        self._folder.create_text(f"versions/{version:010d}.json", json.dumps(state))
+        self._folder.create_text(_version_file(version), json.dumps(state))
         self.version, self.schema, self.parts, self.marks = version, schema, parts, marks
         return self
 

@@ -109,7 +109,7 @@ def keep_line_checks(
             relations = check.parents_of(lines, parents) if narrow else parents
             flagged = check.flag(flagged, name, relations)
         part = f"batch-{batch}"
-        failed = failures.put(part, flagged.where(" OR ".join(checks))).read([part])
+        failed = failures.append(part, flagged.where(" OR ".join(checks))).read([part])
 
         arrived = lines.selectExpr("loaded_at", "true AS line_count")
         increments = (

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starmill.session import concurrently, materialize, scratch_folder, tuned
+from starmill.sources import tables
 from tests.comparing import rows_of
 from tests.stopping import stopped_before
 
@@ -45,6 +46,15 @@ def test_a_part_that_is_put_again_is_not_doubled(spark, warehouse):
     assert len(reopened.unused_folders()) == 1
 
 
+def test_appended_parts_stay_few_and_the_last_can_be_retried(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 4)
+    for number in (*range(7), 6):
+        rows = spark.range(number, number + 1).selectExpr("id", "id % 2 AS half")
+        table = warehouse.table("t").append(str(number), rows, "half")
+        assert len(table.parts) <= 4 and warehouse.table("t").version == table.version
+    assert rows_of(table.read()) == [(number, number % 2) for number in range(7)]
+
+
 def test_only_written_and_emptied_partitions_change(spark, warehouse):
     table = warehouse.table("t")
     table.replace_partitions(spark.range(3).selectExpr("id AS part", "'old' AS age"), "part")

@@ -156,7 +156,8 @@ def test_layers_are_folded_once_they_have_grown_and_follow_a_change_of_type(spar
         store.compact()
     assert list(store.table.parts) == ["0", "2"]
     store.put("3", spark.sql("SELECT 3L AS id, 'x' AS value"))
-    assert rows_of(store.read()) == [(0, "0"), (1, "1"), (2, "2"), (3, "x")]
+    merged = layers.read_merged(warehouse.table("t"))
+    assert rows_of(merged) == [(0, "0"), (1, "1"), (2, "2"), (3, "x")]
 
 
 @pytest.mark.usefixtures("either_way")

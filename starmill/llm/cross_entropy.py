@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.arrays import Ragged, bounded
@@ -120,19 +120,11 @@ def _bigram_gains(counts: DataFrame, terms: Broadcast) -> DataFrame:
     return stored(repeated.mapInArrow(gains, "key long, n long, target double, background double"))
 
 
-def _split_by_count(gains: DataFrame, max_common: int) -> tuple[DataFrame, DataFrame]:
-    """The commonest bigrams, `max_common` at most, and all the others."""
-    at_least = F.sum("count").over(Window.orderBy(F.desc("n")))
-    too_many = gains.groupBy("n").count().withColumn("at_least", at_least)
-    cut = too_many.where(F.col("at_least") > max_common).agg(F.max("n")).first()[0] or 0
-    return gains.where(F.col("n") > cut), gains.where(F.col("n") <= cut)
-
-
 def score_cross_entropy(
     documents: DataFrame,
     target: DataFrame,
     vocabulary_size: int = 50_000,
-    max_broadcast_bigrams: int = 2_000_000,
+    max_broadcast_bigrams: int = 4_000_000,
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_tokens`, `target_bits`, `background_bits` and `score`.
 
@@ -153,8 +145,11 @@ def score_cross_entropy(
     hashes = broadcast(_choose_vocabulary(target, vocabulary_size))
     counts = _count_bigrams(documents, target, hashes)
     terms = broadcast(_unigram_terms(counts, FIRST_WORD + len(hashes.value)))
-    common, rare = _split_by_count(_bigram_gains(counts, terms), max_broadcast_bigrams)
-    common = broadcast([column.to_numpy() for column in common.select("key", *MODELS).toArrow()])
+    repeated, corpus_size = _bigram_gains(counts, terms), terms.value[-1, -1].sum().item()
+    # No more than n bigrams can each make up over 1/n of the corpus.
+    is_frequent = F.col("n") * float(max_broadcast_bigrams) > corpus_size
+    frequent, rare = repeated.where(is_frequent), repeated.where(~is_frequent)
+    common = broadcast([column.to_numpy() for column in frequent.select("key", *MODELS).toArrow()])
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, (keys, *gains) = Vocabulary(hashes.value), common.value

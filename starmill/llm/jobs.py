@@ -25,6 +25,7 @@ from starmill.llm.quality_rules import grade_by_rules
 from starmill.llm.repeated_lines import remove_repeated_lines
 from starmill.llm.repeated_passages import remove_repeated_passages
 from starmill.llm.similar_vectors import find_similar_vectors
+from starmill.operators.joins import broadcast_if_small
 from starmill.session import tuned
 from starmill.sources.raw import source_path
 
@@ -36,6 +37,9 @@ TRAINING_MIX = Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 FOLDS = 5
 MIN_QUALITY_SCORE = 0.3
 
+# Labels of up to so many Parquet bytes are sent to the texts; beyond that, texts are shuffled.
+MAX_BROADCAST_LABEL_BYTES = 16 << 20
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return tuned(spark).read.parquet(source_path(source_dir, name))
@@ -121,5 +125,6 @@ def target_likeness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's cross-entropy difference; the target is what is labelled good and benign."""
     documents = read_table(spark, source_dir, "documents")
     approved = read_table(spark, source_dir, "labels").where("quality = 1 AND toxic = 0")
-    target = documents.join(approved.select("doc_id"), "doc_id", "left_semi").select("text")
+    approved = broadcast_if_small(approved.select("doc_id"), MAX_BROADCAST_LABEL_BYTES)
+    target = documents.join(approved, "doc_id", "left_semi").select("text")
     return score_cross_entropy(documents, stored(target))

@@ -50,7 +50,8 @@ class Ragged:
     def from_arrow(cls, lists: pa.Array | pa.ChunkedArray) -> Ragged:
         """An Arrow column of lists of numbers. A null counts as an empty list."""
         lengths = pc.list_value_length(lists).fill_null(0)
-        return cls(pc.list_flatten(lists).to_numpy(), lengths.to_numpy().astype(np.int64))
+        values = pc.list_flatten(lists).to_numpy(zero_copy_only=False)
+        return cls(values, lengths.to_numpy().astype(np.int64))
 
     def to_arrow(self) -> pa.ListArray:
         """The lists as a column for Spark, which takes unsigned hashes as signed numbers."""
@@ -85,12 +86,16 @@ def text_bytes(texts: pa.Array) -> Ragged:
     return Ragged(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets))
 
 
+def slices(sizes: pa.Array, limit: int) -> list[slice]:
+    """Consecutive rows in groups whose sizes add up to `limit` at most, plus one row."""
+    totals = offsets_of(sizes.fill_null(0).to_numpy())
+    _, starts = np.unique(totals[:-1] // limit, return_index=True)
+    return [slice(*ends) for ends in pairwise([*starts.tolist(), len(sizes)])]
+
+
 def bounded(
     batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most `max_bytes` of `text` plus one row. No text is cut."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        _, starts = np.unique(offsets_of(sizes)[:-1] // max_bytes, return_index=True)
-        for start, end in pairwise([*starts.tolist(), len(batch)]):
-            yield batch.slice(start, end - start)
+        yield from (batch[rows] for rows in slices(pc.binary_length(batch["text"]), max_bytes))

@@ -1,37 +1,31 @@
 """Byte-level byte-pair encoding and decoding with a given table of ranks.
 
-A text is split into pieces by a pattern. Within a piece, the neighbours whose joined bytes have the
-lowest rank are merged, the leftmost first, until no pair has a rank. A segment tree over the byte
-positions finds that pair, so a piece of n bytes costs O(n log n) however long it is.
+A text is split into pieces by a pattern, and each piece is merged into tokens on its own.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Mapping
-from functools import lru_cache, partial
-from itertools import chain
 from pathlib import Path
 from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.arrays import Ragged, bounded, text_bytes
-
-Ranks = Mapping[bytes, int]
+from starmill.llm.arrays import Ragged, slices, text_bytes
+from starmill.llm.frames import packed, unpacked
+from starmill.llm.merge_trees import Merger, Ranks
 
 # The split pattern that goes with the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Each distinct word in so much text is split once, and so many pieces are remembered by a task.
-BATCH_BYTES = 8 << 20
-REMEMBERED_PIECES = 400_000
-
-NO_RANK = 1 << 31
+# Each distinct word in so many bytes of text is encoded once; so many ids are decoded at a time.
+ENCODED_AT_ONCE = 4 << 20
+DECODED_AT_ONCE = 1 << 18
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -43,74 +37,63 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
-def merge_piece(ranks: Ranks, piece: bytes) -> tuple[int, ...]:
-    """The ids of one piece.
-
-    A part is known by its first byte. Its leaf in the tree holds the rank of the part joined with
-    the next one, then its position, as one number. The root so names the leftmost lowest pair.
-    """
-    if piece in ranks:
-        return (ranks[piece],)
-    size, rank_of = len(piece), ranks.get
-    no_pair = NO_RANK * size
-    leaves = [rank_of(piece[at : at + 2], NO_RANK) * size + at for at in range(size - 1)]
-    tree = [no_pair] * size + leaves + [no_pair]
-    for node in range(size - 1, 0, -1):
-        left, right = tree[2 * node], tree[2 * node + 1]
-        tree[node] = left if left < right else right
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-
-    def update(at: int, least: int) -> None:
-        node = size + at
-        while node and tree[node] != least:
-            tree[node] = least
-            if tree[node ^ 1] < least:
-                least = tree[node ^ 1]
-            node >>= 1
-
-    while tree[1] < no_pair:
-        start = tree[1] % size
-        absorbed, before = following[start], preceding[start]
-        end = following[start] = following[absorbed]
-        preceding[end] = start
-        update(absorbed, no_pair)
-        if before >= 0:
-            update(before, rank_of(piece[before:end], NO_RANK) * size + before)
-        rank = rank_of(piece[start : following[end]], NO_RANK) if end < size else NO_RANK
-        update(start, rank * size + start)
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return tuple(ids)
-
-
-def _encode_texts(texts: pa.Array, merge: Callable[[bytes], tuple[int, ...]]) -> Ragged:
-    """Encode a batch, doing the work once for each distinct word in it.
-
-    No piece reaches across a space that follows a visible ASCII character, so words are cut there.
-    """
-    raw = text_bytes(texts)
-    data, is_edge = raw.values, np.zeros(len(raw.values) + 1, bool)
-    is_edge[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
-    is_edge[raw.offsets] = True
-    edges = np.flatnonzero(is_edge)
-    words = _binary_column(data, edges).dictionary_encode()
-
-    split, ids, ends = regex.compile(SPLIT_PATTERN).findall, [], [0]
-    for word in words.dictionary.to_numpy(zero_copy_only=False):
-        pieces = split(word.decode(errors="replace"))
-        ids.extend(chain.from_iterable(map(merge, map(str.encode, pieces))))
-        ends.append(len(ids))
-    distinct = pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32()))
-    by_word = Ragged.from_arrow(distinct.take(words.indices))
-    return Ragged(by_word.values, np.diff(by_word.offsets[np.searchsorted(edges, raw.offsets)]))
-
-
 def _binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def _joined(lists: pa.ListArray, offsets: np.ndarray | list[int]) -> pa.ListArray:
+    """The lists from each offset up to the next as one list."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
+
+
+class Codec:
+    """Encodes and decodes Arrow columns inside a task."""
+
+    def __init__(self, ranks: Ranks):
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
+        self._merger = Merger(ranks)
+
+    def encode(self, columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """The ids of each text, in columns of bounded size."""
+        for texts in columns:
+            for rows in slices(pc.binary_length(texts), ENCODED_AT_ONCE):
+                yield self._encode_some(texts[rows])
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes that each list of ids stands for."""
+        parts = slices(pc.list_value_length(lists), DECODED_AT_ONCE)
+        return pa.concat_arrays([self._decode_some(lists[rows]) for rows in parts])
+
+    def _encode_some(self, texts: pa.Array) -> pa.Array:
+        """Each distinct word is split once, and each distinct piece merged once.
+
+        No piece reaches across a space after a visible ASCII character, so words are cut there.
+        """
+        raw = text_bytes(texts)
+        data, is_edge = raw.values, np.zeros(len(raw.values) + 1, bool)
+        is_edge[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+        is_edge[raw.offsets] = True
+        edges = np.flatnonzero(is_edge)
+        words = _binary_column(data, edges).dictionary_encode()
+
+        split, found, ends = regex.compile(SPLIT_PATTERN).findall, [], [0]
+        for word in words.dictionary.to_numpy(zero_copy_only=False):
+            found += split(word.decode("utf-8", "replace"))
+            ends.append(len(found))
+        pieces = pa.array(found, pa.large_string()).dictionary_encode()
+        by_word = _joined(self._merger.merge(pieces.dictionary).take(pieces.indices), ends)
+        return _joined(by_word.take(words.indices), np.searchsorted(edges, raw.offsets))
+
+    def _decode_some(self, lists: pa.Array) -> pa.Array:
+        ids = Ragged.from_arrow(lists)
+        in_range = ids.values[(ids.values >= 0) & (ids.values < len(self._tokens))]
+        tokens = self._tokens.take(in_range.astype(np.int32)).drop_null()
+        if len(tokens) < len(ids.values):
+            raise ValueError("some ids are not in the table of ranks")
+        joined = text_bytes(tokens)
+        return _binary_column(joined.values, joined.offsets[ids.offsets])
 
 
 def encode(documents: DataFrame, ranks: Ranks) -> DataFrame:
@@ -120,35 +103,33 @@ def encode(documents: DataFrame, ranks: Ranks) -> DataFrame:
     one by one, so null ids and repeated rows pass through, as do other columns, except that a
     `token_ids` is replaced. An empty table gives an empty result. Nothing is shuffled.
     """
-
-    @F.arrow_udf("array<int>")
-    def token_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        merge = lru_cache(REMEMBERED_PIECES)(partial(merge_piece, ranks))
-        batches = (pa.record_batch({"text": texts}) for texts in columns)
-        for batch in bounded(batches, BATCH_BYTES):
-            yield _encode_texts(batch["text"], merge).to_arrow()
-
+    token_ids = F.arrow_udf(Codec(ranks).encode, "array<int>")
     # The mark keeps Spark from encoding a text again for each later use of its ids.
     return documents.withColumn("token_ids", token_ids.asNondeterministic()("text"))
 
 
-def _decode_lists(lists: pa.Array, tokens: pa.Array) -> pa.Array:
-    ids = Ragged.from_arrow(lists)
-    in_range = ids.values[(ids.values >= 0) & (ids.values < len(tokens))]
-    pieces = tokens.take(in_range.astype(np.int32)).drop_null()
-    if len(pieces) < len(ids.values):
-        raise ValueError("some ids are not in the table of ranks")
-    joined = text_bytes(pieces)
-    return _binary_column(joined.values, joined.offsets[ids.offsets]).cast(pa.binary())
-
-
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """Every row with `decoded`, the bytes that its `token_ids` stand for.
 
     A null or empty list gives no bytes, and an unknown id is an error. Other columns pass through,
     except that a `decoded` is replaced.
     """
-    by_id = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.large_binary())
-    decoded = F.arrow_udf(lambda lists: _decode_lists(lists, tokens), "binary")
-    return encoded.withColumn("decoded", decoded("token_ids"))
+    return encoded.withColumn("decoded", F.arrow_udf(Codec(ranks).decode, "binary")("token_ids"))
+
+
+def round_trip(documents: DataFrame, ranks: Ranks) -> DataFrame:
+    """`encode` and then `decode` in one pass, with the same treatment of odd rows.
+
+    The ids come as `packed_ids`: little-endian unsigned 32-bit integers, as token files hold them.
+    """
+    codec = Codec(ranks)
+
+    @F.arrow_udf("packed_ids binary, decoded binary")
+    def there_and_back(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in codec.encode(columns):
+            ids = Ragged.from_arrow(lists)
+            both = _binary_column(ids.values.astype("<u4"), 4 * ids.offsets), codec.decode(lists)
+            yield pa.StructArray.from_arrays(both, ["packed_ids", "decoded"])
+
+    rows = packed(documents, there_and_back.asNondeterministic()("text").alias("trip"))
+    return unpacked(rows, packed_ids=F.col("trip.packed_ids"), decoded=F.col("trip.decoded"))

@@ -6,15 +6,12 @@ toxic), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding, label)
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.llm.arrays import Ragged
-from starmill.llm.byte_pairs import decode, encode, read_ranks
+from starmill.llm.byte_pairs import read_ranks, round_trip
 from starmill.llm.cross_entropy import score_cross_entropy
 from starmill.llm.frames import stored
 from starmill.llm.main_text import extract_main_text
@@ -65,17 +62,11 @@ def token_digests(
     spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoding."""
-
-    @F.arrow_udf("string")
-    def digest(lists):
-        as_bytes = (ids.astype("<u4") for ids in Ragged.from_arrow(lists))
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in as_bytes], pa.string())
-
-    ranks = production_ranks(tokenizer_dir)
-    return decode(encode(read_table(spark, source_dir, "documents"), ranks), ranks).select(
+    documents = read_table(spark, source_dir, "documents")
+    return round_trip(documents, production_ranks(tokenizer_dir)).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        digest("token_ids").alias("ids_sha256"),
+        F.expr("length(packed_ids) DIV 4 AS n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import struct
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -13,7 +14,8 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from starmill.llm import jobs
-from starmill.llm.byte_pairs import SPLIT_PATTERN, decode, encode, merge_piece
+from starmill.llm.byte_pairs import SPLIT_PATTERN, decode, encode, round_trip
+from starmill.llm.merge_trees import Merger
 from tests.comparing import in_order, rows_of
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -25,13 +27,18 @@ def library(pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=RANKS, special_tokens={})
 
 
-UNSPLIT = library("(?s).+")
+def as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
-@given(st.text(min_size=1) | st.text("aeth =", min_size=1, max_size=200))
-@settings(deadline=None, max_examples=500)
-def test_a_piece_is_merged_lowest_rank_and_leftmost_first(piece):
-    assert list(merge_piece(RANKS, piece.encode())) == UNSPLIT.encode_ordinary(piece)
+UNSPLIT, MERGER = library("(?s).+"), Merger(RANKS)
+
+
+@given(st.lists(st.text() | st.text("aeth =") | st.text("aeth =", min_size=120), max_size=8))
+@settings(deadline=None, max_examples=300)
+def test_pieces_are_merged_lowest_rank_and_leftmost_first(pieces):
+    merged = MERGER.merge(pa.array(pieces, pa.string()))
+    assert merged.to_pylist() == [UNSPLIT.encode_ordinary(piece) for piece in pieces]
 
 
 def test_odd_and_long_texts_are_encoded_alike_and_come_back(spark):
@@ -48,13 +55,15 @@ def test_odd_and_long_texts_are_encoded_alike_and_come_back(spark):
     plain, encoding = [(doc_id, text or "") for doc_id, text in rows], library()
     expected = [(doc_id, encoding.encode_ordinary(text), text.encode()) for doc_id, text in plain]
     assert rows_of(found) == in_order(expected)
+    at_once = round_trip(docs, RANKS).select("doc_id", "packed_ids", "decoded")
+    assert rows_of(at_once) == in_order((key, as_bytes(ids), text) for key, ids, text in expected)
 
 
 def test_digests_of_the_corpus(spark, source_dir):
     expected, encoding = [], library()
     for doc_id, text in corpus.stored_rows(source_dir, "documents", "doc_id", "text"):
         ids = encoding.encode_ordinary(text)
-        digests = map(hashlib.sha256, (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        digests = map(hashlib.sha256, (as_bytes(ids), text.encode()))
         expected.append((doc_id, len(ids), *(digest.hexdigest() for digest in digests)))
     assert rows_of(jobs.token_digests(spark, source_dir)) == in_order(expected)
 

@@ -17,6 +17,7 @@ from starmill.plans.quality import Gate
 from starmill.plans.suites import GATE_CHECKS, MODEL_CHECKS
 from starmill.plans.trial import try_out
 from starmill.session import concurrently, local_frame
+from starmill.sources.filesystem import Folder
 from starmill.sources.tables import Warehouse
 
 # The models that each kind of run is for. It also builds all that they depend on.
@@ -108,3 +109,17 @@ def try_changed_models(
     """
     production = Project(spark, source_dir, production_dir)
     return try_out(production, proposed, Warehouse(spark, trial_dir), MODEL_CHECKS)
+
+
+def unused_storage(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The folders that no table needs any more, with their bytes, for a retention job to clear.
+
+    Nothing is deleted. Run it between other jobs: a write in progress also counts as unused.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    rows = [
+        (name, folder, Folder(spark, folder).size())
+        for name in warehouse.table_names()
+        for folder in warehouse.table(name).unused_folders()
+    ]
+    return local_frame(spark, rows, "table_name string, folder string, bytes bigint")

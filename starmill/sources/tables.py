@@ -177,6 +177,13 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}")
 
+    def table_names(self) -> list[str]:
+        """All published tables, also those that are grouped in a folder, as 'failures/x' is."""
+        folder = Folder(self.spark, self.path)
+        top = folder.names("*")
+        below = [f"{group}/{name}" for group in top for name in folder.names(f"{group}/*")]
+        return sorted(name for name in top + below if folder.has(f"{name}/{_version_file(1)}"))
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with `rows`, and return them as stored."""
         return self.table(name).replace(rows).read()

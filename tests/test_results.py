@@ -59,4 +59,5 @@ def test_only_jobs_with_tests_of_their_own_lack_sql():
         "source_profile",
         "suite_failures_central",
         "try_changed_models",
+        "unused_storage",
     }

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from starmill.jobs.warehouse import unused_storage
 from starmill.session import concurrently, materialize, scratch_folder, tuned
 from starmill.sources import tables
 from tests.comparing import rows_of
@@ -64,6 +65,13 @@ def test_only_written_and_emptied_partitions_change(spark, warehouse):
     assert [folder[-6:] for folder in table.unused_folders()] == ["part=1", "part=2"]
 
 
+def test_unused_storage_is_listed_for_all_tables(spark, warehouse):
+    for name in ("a", "a", "b", "failures/c", "failures/c"):
+        warehouse.publish(name, spark.range(1))
+    unused = unused_storage(spark, warehouse.path).where("bytes > 0")
+    assert rows_of(unused.select("table_name")) == [("a",), ("failures/c",)]
+
+
 def test_a_missing_table_says_so(warehouse):
     with pytest.raises(FileNotFoundError, match="no table has been published"):
         warehouse.table("t").read()

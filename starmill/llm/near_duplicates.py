@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm.arrays import Ragged, bounded, scramble
 from starmill.llm.banding import SUMMARY_SCHEMA, Bands, similar_components
-from starmill.llm.frames import KEY, document_key, packed, stored, unpacked
+from starmill.llm.frames import KEY, document_key, join_by_key, packed, stored, unpacked
 from starmill.llm.words import shingle_sets, split_words
 from starmill.operators.joins import summarize_for_join
 
@@ -61,7 +61,7 @@ def _components(documents: DataFrame, threshold: float, shingle_words: int) -> D
             yield pa.record_batch({"node": batch["node"], "values": sets.to_arrow()})
 
     def fetch_sets(wanted: DataFrame) -> DataFrame:
-        found = texts.join(wanted.select("node", *KEY), KEY).select("node", "text").distinct()
+        found = join_by_key(texts, wanted.select("node", *KEY)).select("node", "text").distinct()
         return found.mapInArrow(list_shingles, "node long, values array<long>")
 
     texts = documents.select(F.col("doc_id").cast("long"), *document_key(), "text")
@@ -110,4 +110,4 @@ def drop_near_duplicates(
     others = [F.col("row")[name].cast("string") for name in documents.columns if name != "text"]
     repeat = F.row_number().over(Window.partitionBy(*KEY).orderBy(*others))
     rows = packed(documents, *document_key()).withColumn("repeat", repeat).where("repeat = 1")
-    return unpacked(rows.join(stored(later.distinct()), KEY, "left_anti"))
+    return unpacked(join_by_key(rows, stored(later.distinct()), "left_anti"))

@@ -11,7 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.frames import KEY, WHITE_SPACE, document_key, let, packed, rewritten, stored
+from starmill.llm.frames import (
+    KEY,
+    WHITE_SPACE,
+    document_key,
+    join_by_key,
+    let,
+    packed,
+    rewritten,
+    stored,
+)
 from starmill.operators.joins import summarize_for_join
 
 
@@ -86,7 +95,7 @@ def remove_repeated_lines(documents: DataFrame, min_run: int = 3) -> DataFrame:
     if min_run < 1:
         raise ValueError("min_run must be at least 1")
     found = stored(_later_lines(documents, min_run))
-    rows = packed(documents, *document_key()).join(found, KEY, "left")
+    rows = join_by_key(packed(documents, *document_key()), found, "left")
     text, cuts = F.col("row.text"), F.col("cuts")
     shortened = let(F.split(text, "\n"), lambda lines: _without(lines, cuts))
     rows = rows.withColumn("text", F.when(cuts.isNull(), text).otherwise(shortened))

@@ -18,7 +18,7 @@ from statistics import NormalDist
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.arrays import Ragged, ranges
@@ -39,6 +39,9 @@ EXPECTED_PASSES = 10
 # at a threshold of 0.98, fewer than one in ten thousand share no filter.
 MARGIN = 1.4
 
+# More than rounding can change a cosine by.
+ROUNDING = 1e-9
+
 _ROWS_AT_ONCE = 256
 
 
@@ -61,7 +64,7 @@ class ProductCode:
         self._words = words / np.linalg.norm(words, axis=1, keepdims=True) / math.sqrt(BLOCKS)
         deviations = -NormalDist().inv_cdf(EXPECTED_PASSES / size**BLOCKS)
         self._cap = math.sqrt(-math.expm1(-(deviations**2) / space))
-        self._margin = MARGIN * math.sqrt(2 * (1 - threshold) / space) + 1e-9
+        self._margin = MARGIN * math.sqrt(2 * (1 - threshold) / space) + ROUNDING
 
     def block_scores(self, vectors: np.ndarray) -> np.ndarray:
         """Inner products by block, vector and direction. A filter's is a sum over the blocks."""
@@ -112,15 +115,53 @@ def _with_filters(vectors: DataFrame, count: int, threshold: float) -> DataFrame
     return vectors.mapInArrow(decode, schema)
 
 
-def _link_vectors(tile: Tile, threshold: float) -> pa.Table:
-    """For each linked node of a tile, a `root` it is connected with and its number of `links`."""
+def _meetings(nodes: DataFrame) -> DataFrame:
+    """The nodes that meet others, with only the `filters` at which they do, most crowded first.
+
+    A pair is counted at the first filter that it shares. In this order, most of a group of near
+    copies have the same first filter, their `home`, and need not meet again at the others.
+    """
+    bucket, size = ["label", "size", "filter"], F.size("embedding").alias("size")
+    passes = nodes.select("node", "label", size, F.explode("filters").alias("filter"))
+    crowds = summarize_for_join(passes, bucket, F.count("*").alias("crowd")).where("crowd > 1")
+    ranked = F.sort_array(F.collect_list(F.struct("crowd", "filter")), asc=False).alias("ranked")
+    met = nodes.join(passes.join(crowds, bucket).groupBy("node").agg(ranked), "node")
+    home = F.struct("label", size, F.expr("ranked[0].filter AS filter")).alias("home")
+    order = F.expr("ranked.filter AS filters"), F.expr("ranked[0].crowd AS crowd")
+    return stored(met.select("node", "embedding", "copies", home, *order))
+
+
+def _link_cores(crowded: DataFrame, threshold: float) -> DataFrame:
+    """The links among nodes within half the threshold's angle of the centre of their home.
+
+    By the triangle inequality all of them are linked, so they are counted rather than compared.
+    """
+
+    def dot(left: str, right: str) -> Column:
+        products = F.zip_with(left, right, lambda one, other: one.cast("double") * other)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    means = crowded.select("home", F.posexplode("embedding")).groupBy("home", "pos")
+    centre = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre")
+    centres = summarize_for_join(means.agg(F.avg("col").alias("mean")), ["home"], centre)
+    lengths = F.sqrt(dot("embedding", "embedding")) * F.sqrt(dot("centre", "centre"))
+    cosine = F.try_divide(dot("embedding", "centre"), lengths)
+    is_central = cosine.between(math.sqrt((1 + threshold) / 2) + ROUNDING, 1 + ROUNDING)
+    cores = stored(crowded.join(centres, "home").where(is_central).select("node", "home", "copies"))
+    totals = F.min("node").alias("root"), F.sum("copies").alias("total")
+    counted = cores.join(summarize_for_join(cores, ["home"], *totals), "home")
+    return counted.selectExpr("node", "root", "total - copies AS links")
+
+
+def _link_tile(tile: Tile, threshold: float) -> pa.Table:
     members = tile.members
-    vectors = _unit_rows(members["embedding"])
+    vectors, groups = _unit_rows(members["embedding"]), members["group"].to_numpy()
     close = vectors[tile.left] @ vectors[tile.right].T >= threshold
+    close &= groups[tile.left, None] != groups[tile.right]
     if close.any():
-        # Two vectors meet at every filter that both pass, and are counted only at the first.
         filters, here = Ragged.from_arrow(members["filters"]), members["bucket"][0]["filter"]
-        close &= tile.shared_values(filters.where(filters.values < here.as_py())) == 0
+        is_earlier = np.cumsum(filters.values == here.as_py()) == filters.owners
+        close &= tile.shared_values(filters.where(is_earlier)) == 0
     if not close.any():
         return pa.table({})
     left, right = tile.pairs(close)
@@ -130,6 +171,22 @@ def _link_vectors(tile: Tile, threshold: float) -> pa.Table:
     return pa.table({"node": nodes[rows], "root": nodes[roots], "links": links[rows]})
 
 
+def _links(nodes: DataFrame, threshold: float, block_members: int) -> DataFrame:
+    """Rows of a `node`, a `root` that it is connected with, and a part of its count of `links`."""
+    met = _meetings(nodes)
+    cores = _link_cores(met.where(F.col("crowd") > block_members), threshold)
+    passes = met.join(cores, "node", "left").select("node", "home", "root", F.posexplode("filters"))
+    members = passes.select(
+        F.col("home").withField("filter", F.col("col")).alias("bucket"),
+        "node",
+        "home.size",
+        F.expr("IF(pos > 0, home.filter, -1 - coalesce(root, node)) AS group"),
+    )
+    details = met.select("node", "embedding", "filters", "copies")
+    link, schema = partial(_link_tile, threshold=threshold), "node long, root long, links long"
+    return stored(compare_in_tiles(members, details, link, schema, block_members).union(cores))
+
+
 def find_similar_vectors(
     embeddings: DataFrame, threshold: float = 0.98, block_members: int = BLOCK_MEMBERS
 ) -> DataFrame:
@@ -157,14 +214,7 @@ def find_similar_vectors(
     nodes = _with_filters(distinct, embeddings.count(), threshold)
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    size = F.size("embedding").alias("size")
-    passes = nodes.select("node", "label", size, F.explode("filters").alias("filter"))
-    bucket = F.struct("label", "size", "filter").alias("bucket")
-    members = passes.select(bucket, "node", "size", F.col("node").alias("group"))
-    details = nodes.select("node", "embedding", "filters", "copies")
-    link, schema = partial(_link_vectors, threshold=threshold), "node long, root long, links long"
-    found = stored(compare_in_tiles(members, details, link, schema, block_members))
-
+    found = _links(nodes, threshold, block_members)
     components = connected_components(found.select("node", "root").where("node != root"))
     linked = nodes.select("node", "content", "copies", "first_id").join(components, "node", "left")
     linked = linked.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")

@@ -61,8 +61,8 @@ def test_pairs_at_the_threshold_share_a_filter(dimension, size):
 def test_links_and_components_are_those_of_all_pairs(spark, block_members):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(60, 64))
-    # A crowd in which about half of the pairs are close enough, then pairs, then a chain.
-    crowd = centres[0] + 0.14 * draw.normal(size=(150, 64))
+    # A crowd with a tight core and a loose fringe, then pairs, then a chain.
+    crowd = centres[0] + np.linspace(0.01, 0.2, 200)[:, None] * draw.normal(size=(200, 64))
     twins = centres + 0.2 * draw.normal(size=(60, 64))
     chain = [[math.cos(step / 6), math.sin(step / 6)] for step in range(20)]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2

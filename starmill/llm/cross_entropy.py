@@ -34,6 +34,8 @@ EDGE, UNKNOWN, FIRST_WORD = range(3)
 # A task sums so many tokens before it sends their counts on.
 _TOKENS_AT_ONCE = 8_000_000
 
+KeyReader = Callable[[pa.Array], Ragged]
+
 
 class Vocabulary:
     """Turns texts into bigrams, each one number: `previous id * size + id`."""
@@ -56,7 +58,7 @@ def _tokens(texts: pa.Array) -> Ragged:
     return Ragged(hashes.values.view(np.int64), hashes.lengths)
 
 
-def _partial_counts(texts: DataFrame, reader: Callable[[], Callable[[pa.Array], Ragged]]):
+def _partial_counts(texts: DataFrame, reader: Callable[[], KeyReader]) -> DataFrame:
     """The keys that the function made by `reader` finds, with counts `n` summed within tasks."""
 
     def summed(keys: list[np.ndarray]) -> list[pa.RecordBatch]:
@@ -94,7 +96,7 @@ def _count_bigrams(documents: DataFrame, target: DataFrame, hashes: Broadcast) -
 
 
 def _unigram_terms(counts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """By model and token id: P(w), and the weight f(v) that it gets after v; then c(v)."""
+    """P(w), f(v) and c(v), each by model and token id. For an unseen v, f and c are 1."""
     totals = [F.sum(model).alias(model) for model in MODELS]
     followers = [F.count_if(F.col(model) > 0).alias(f"after_{model}") for model in MODELS]
     table = counts.groupBy(F.expr(f"key div {size} AS id")).agg(*totals, *followers).toArrow()
@@ -145,9 +147,9 @@ def score_cross_entropy(
     hashes = broadcast(_choose_vocabulary(target, vocabulary_size))
     counts = _count_bigrams(documents, target, hashes)
     terms = broadcast(_unigram_terms(counts, FIRST_WORD + len(hashes.value)))
-    repeated, corpus_size = _bigram_gains(counts, terms), terms.value[-1, -1].sum().item()
+    repeated, (_, _, (_, seen_in_corpus)) = _bigram_gains(counts, terms), terms.value
     # No more than n bigrams can each make up over 1/n of the corpus.
-    is_frequent = F.col("n") * float(max_broadcast_bigrams) > corpus_size
+    is_frequent = F.col("n") * float(max_broadcast_bigrams) > float(seen_in_corpus.sum())
     frequent, rare = repeated.where(is_frequent), repeated.where(~is_frequent)
     common = broadcast([column.to_numpy() for column in frequent.select("key", *MODELS).toArrow()])
 

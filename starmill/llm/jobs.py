@@ -6,14 +6,13 @@ toxic), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding, label)
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.llm.byte_pairs import read_ranks, round_trip
+from starmill.llm.byte_pairs import round_trip
 from starmill.llm.cross_entropy import score_cross_entropy
 from starmill.llm.frames import stored
+from starmill.llm.inputs import production_ranks, read_table
 from starmill.llm.main_text import extract_main_text
 from starmill.llm.mixing import Recipe, mix_report
 from starmill.llm.near_duplicates import find_near_duplicates
@@ -23,10 +22,6 @@ from starmill.llm.repeated_lines import remove_repeated_lines
 from starmill.llm.repeated_passages import remove_repeated_passages
 from starmill.llm.similar_vectors import find_similar_vectors
 from starmill.operators.joins import broadcast_if_small
-from starmill.session import tuned
-from starmill.sources.raw import source_path
-
-RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 TRAINING_MIX = Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 
@@ -38,15 +33,6 @@ MIN_QUALITY_SCORE = 0.3
 MAX_BROADCAST_LABEL_BYTES = 16 << 20
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return tuned(spark).read.parquet(source_path(source_dir, name))
-
-
-def production_ranks(tokenizer_dir: str | None = None) -> dict[bytes, int]:
-    """The production vocabulary, from the given folder or else the one named by TOKENIZER_DIR."""
-    return read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-
-
 def rule_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's quality signals, and whether the weighted rules keep it."""
     return grade_by_rules(read_table(spark, source_dir, "documents"))

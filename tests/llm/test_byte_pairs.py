@@ -13,14 +13,14 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from starmill.llm import jobs
+from starmill.llm import inputs, jobs
 from starmill.llm.byte_pairs import SPLIT_PATTERN, decode, encode, round_trip
 from starmill.llm.merge_trees import Merger
 from tests.comparing import in_order, rows_of
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
-RANKS = jobs.production_ranks()
+RANKS = inputs.production_ranks()
 
 
 def library(pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:

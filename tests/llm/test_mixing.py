@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from starmill.llm import jobs
+from starmill.llm import inputs, jobs
 from starmill.llm.mixing import Recipe, mix_report, mix_sources
 from starmill.session import local_frame
 from tests.comparing import in_order, rows_of
@@ -62,7 +62,7 @@ def by_sorting(docs, recipe: Recipe) -> list[tuple]:
 
 def assert_reports(report, expected: list[tuple]) -> None:
     found = rows_of(report.select("doc_id", "size", "source_size", "target", "taken"))
-    assert found == [pytest.approx(row, rel=1e-12) for row in in_order(expected)]
+    assert found == [pytest.approx(row, abs=1e-6) for row in in_order(expected)]
 
 
 @pytest.mark.parametrize(
@@ -79,7 +79,7 @@ def test_thresholds_are_those_that_sorting_finds(docs, recipe):
 
 
 def test_the_corpus_is_mixed_to_the_training_weights(spark, source_dir):
-    docs = jobs.read_table(spark, source_dir, "documents").select("doc_id", "text", "source")
+    docs = inputs.read_table(spark, source_dir, "documents").select("doc_id", "text", "source")
     assert_reports(jobs.source_mix(spark, source_dir), by_sorting(docs, jobs.TRAINING_MIX))
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starmill.llm import jobs
+from starmill.llm import inputs, jobs
 from starmill.llm.neighbour_votes import fit_examples, score_by_neighbours, term_weights
 from starmill.session import local_frame
 from tests.comparing import rows_of
@@ -49,9 +49,9 @@ def test_held_out_documents_are_classified_well(spark, source_dir):
 
 def test_held_out_labels_have_no_effect(spark, source_dir, tmp_path):
     flipped = F.expr("IF(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality)")
-    labels = jobs.read_table(spark, source_dir, "labels").withColumn("quality", flipped)
+    labels = inputs.read_table(spark, source_dir, "labels").withColumn("quality", flipped)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
-    jobs.read_table(spark, source_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    inputs.read_table(spark, source_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
     before, after = (
         [score for _, _, score, _ in rows_of(jobs.classifier_quality(spark, folder))]
         for folder in (source_dir, str(tmp_path))

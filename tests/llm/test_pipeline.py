@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
-from starmill.llm import jobs
+from starmill.llm import inputs, jobs
 from starmill.llm.byte_pairs import decode
 from starmill.session import local_frame, materialize
 from tests.comparing import rows_of
@@ -43,7 +43,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
     assert set(mixed) <= set(distinct) and words[1] == pytest.approx(1.5 * words[0], abs=150)
 
     encoded = corpus_pipeline.encode_tokens(spark, docs, "")
-    decoded = decode(encoded, jobs.production_ranks()).selectExpr("doc_id", "string(decoded)")
+    decoded = decode(encoded, inputs.production_ranks()).selectExpr("doc_id", "string(decoded)")
     assert rows_of(decoded) == mixed
 
 

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from starmill.llm import jobs
+from starmill.llm import inputs, jobs
 from starmill.llm.quality_rules import RULES, Rule, filter_by_rules, fit_votes, grade_by_rules
 from tests.comparing import in_order, rows_of
 from tests.llm import corpus
@@ -52,7 +52,7 @@ def test_the_corpus_is_measured_exactly_and_judged_as_its_labels_say(spark, sour
     graded = jobs.rule_quality(spark, source_dir)
     rows = corpus.stored_rows(source_dir, "documents", "doc_id", "text")
     assert rows_of(graded.select(BASE)) == in_order(base_signals(*row) for row in rows)
-    labels = jobs.read_table(spark, source_dir, "labels")
+    labels = inputs.read_table(spark, source_dir, "labels")
     judged = graded.where("NOT base_failed").join(labels, "doc_id")
     assert judged.selectExpr("avg(int(int(kept) = quality))").first()[0] > 0.97
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from starmill.llm.byte_pairs import encode
 from starmill.llm.frames import WORD, stored
-from starmill.llm.jobs import TRAINING_MIX, production_ranks, read_table
+from starmill.llm.inputs import production_ranks, read_table
+from starmill.llm.jobs import TRAINING_MIX
 from starmill.llm.mixing import mix_sources
 from starmill.llm.near_duplicates import drop_near_duplicates
 from starmill.llm.quality_rules import filter_by_rules

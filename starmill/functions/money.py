@@ -24,10 +24,12 @@ ACCOUNT_FIELDS = (
 
 
 def money(amount: str) -> Column:
-    """A column or SQL expression as an amount with three decimal places.
+    """A column or SQL expression as an amount with three decimal places."""
+    return F.expr(f"CAST({amount} AS {MONEY})")
 
-    One that does not fit is an error, also in a session that would make it null.
-    """
+
+def checked_money(amount: str) -> Column:
+    """`money` that fails if the amount does not fit, which a cast does only in ANSI mode."""
     too_large = f"raise_error(concat('the amount ', {amount}, ' does not fit {MONEY}'))"
     return F.expr(f"coalesce(try_cast({amount} AS {MONEY}), nvl2({amount}, {too_large}, NULL))")
 

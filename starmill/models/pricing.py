@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starmill.functions.money import hundredths_sql, money, quotient_sql
+from starmill.functions.money import checked_money, hundredths_sql, money, quotient_sql
 
 # What pricing reads of a staged line, and the same four values as whole numbers.
 INPUTS = ("extended_price", "quantity", "discount_percentage", "tax_rate")
@@ -38,8 +38,13 @@ MILLS = {
 
 
 def with_amounts(lines: DataFrame) -> DataFrame:
-    """Staged lines with their `AMOUNTS`. Spark computes only those that are used."""
-    return lines.select("*", *(money(rule).alias(name) for name, rule in AMOUNTS.items()))
+    """Staged lines with their `AMOUNTS`. Spark computes only those that are used.
+
+    An amount that is too large for its type fails the job, whatever the session's settings.
+    """
+    is_ansi = lines.sparkSession.conf.get("spark.sql.ansi.enabled").lower() == "true"
+    as_money = money if is_ansi else checked_money
+    return lines.select("*", *(as_money(rule).alias(name) for name, rule in AMOUNTS.items()))
 
 
 def with_mills(lines: DataFrame) -> DataFrame:

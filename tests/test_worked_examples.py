@@ -194,5 +194,5 @@ def test_an_amount_that_does_not_fit_fails_the_job(spark, tmp_path, ansi):
     folder = samples.write_sources(tmp_path, **CLEAN | {"src_lineitem": [huge]})
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", ansi)
-    with pytest.raises(PySparkException, match="does not fit"):
+    with pytest.raises(PySparkException, match="does not fit|OUT_OF_RANGE"):
         marts.order_items(session, folder).collect()

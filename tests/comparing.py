@@ -10,15 +10,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starmill.sources.raw import SCHEMAS, source_path
-
 
 def run_sql(sql: str, source_dir: str) -> pa.Table:
-    """The result of `sql`, with each raw table in `source_dir` as a view under its name."""
+    """The result of `sql`, with each table in `source_dir` as a view under its name."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(source_path(source_dir, name))
-            if path.exists() and name in sql:
+        for path in Path(source_dir).glob("*.parquet"):
+            if (name := path.stem) in sql:
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(sql))

@@ -6,6 +6,8 @@ A text is split into pieces by a pattern, and each piece is merged into tokens o
 from __future__ import annotations
 
 import base64
+import sys
+from functools import cache
 from pathlib import Path
 from typing import Iterator
 
@@ -22,6 +24,7 @@ from starmill.llm.merge_trees import Merger, Ranks
 
 # The split pattern that goes with the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPLITTER = regex.compile(SPLIT_PATTERN)
 
 # Each distinct word in so many bytes of text is encoded once; so many ids are decoded at a time.
 ENCODED_AT_ONCE = 4 << 20
@@ -37,6 +40,16 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
+@cache
+def newer_characters() -> frozenset[str]:
+    """The letters and digits that `regex` knows but the Unicode tables of Arrow do not.
+
+    Arrow has the same tables as tiktoken, which splits a text at these as it does at symbols.
+    """
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1)))))
+    return frozenset(known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist())
+
+
 def _binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
@@ -54,6 +67,14 @@ class Codec:
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
         self._merger = Merger(ranks)
+        self._newer = newer_characters()
+
+    def split(self, text: str) -> list[str]:
+        """The matches of the split pattern, with `newer_characters` taken for symbols."""
+        if self._newer.isdisjoint(text):
+            return _SPLITTER.findall(text)
+        masked = "".join("\ufffd" if character in self._newer else character for character in text)
+        return [text[match.start() : match.end()] for match in _SPLITTER.finditer(masked)]
 
     def encode(self, columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """The ids of each text, in columns of bounded size."""
@@ -78,9 +99,9 @@ class Codec:
         edges = np.flatnonzero(is_edge)
         words = _binary_column(data, edges).dictionary_encode()
 
-        split, found, ends = regex.compile(SPLIT_PATTERN).findall, [], [0]
+        found, ends = [], [0]
         for word in words.dictionary.to_numpy(zero_copy_only=False):
-            found += split(word.decode("utf-8", "replace"))
+            found += self.split(word.decode("utf-8", "replace"))
             ends.append(len(found))
         pieces = pa.array(found, pa.large_string()).dictionary_encode()
         by_word = _joined(self._merger.merge(pieces.dictionary).take(pieces.indices), ends)

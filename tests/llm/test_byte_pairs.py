@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import struct
+import sys
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +16,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from starmill.llm import inputs, jobs
-from starmill.llm.byte_pairs import SPLIT_PATTERN, decode, encode, round_trip
+from starmill.llm.byte_pairs import SPLIT_PATTERN, Codec, decode, encode, round_trip
 from starmill.llm.merge_trees import Merger
 from tests.comparing import in_order, rows_of
 from tests.llm import corpus
@@ -41,11 +43,20 @@ def test_pieces_are_merged_lowest_rank_and_leftmost_first(pieces):
     assert merged.to_pylist() == [UNSPLIT.encode_ordinary(piece) for piece in pieces]
 
 
+def test_every_letter_and_digit_is_told_from_a_symbol_as_the_library_does():
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # After a symbol, the apostrophe goes with that instead of with the s.
+    texts, encoding = [f"{character}'s" for character in characters], library()
+    found = pa.concat_arrays(list(Codec(RANKS).encode(iter([pa.array(texts)])))).to_pylist()
+    assert not [text for text, ids in zip(texts, found) if ids != encoding.encode_ordinary(text)]
+
+
 def test_odd_and_long_texts_are_encoded_alike_and_come_back(spark):
     texts = [
         *ODD_TEXTS,
         "I'll say it's 12345 o'clock  \n\n  <|endoftext|>   x   y　 z é  ",
         "漢字かな交じり文 русский текст ١٢٣ " * 3,
+        "\U000323b0's x\ua7ce'll 1\U00011de02",
         "a" * 20_000 + " " * 5_000 + prose(1, 3_000).replace(" ", ""),
         prose(2, 50_000, per_line=7),
     ]

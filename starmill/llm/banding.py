@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starmill.llm.arrays import Ragged, scramble
 from starmill.llm.components import connected_components, find_roots
 from starmill.llm.frames import stored
-from starmill.llm.tiles import BLOCK_MEMBERS, Tile, compare_in_tiles
+from starmill.llm.tiles import BLOCK_MEMBERS, Tile, compare_in_tiles, crowded_buckets, plan_blocks
 from starmill.operators.joins import summarize_for_join
 
 SUMMARY_SCHEMA = "size long, digest binary, bands array<long>"
@@ -65,12 +65,12 @@ def _is_similar(shared, size, other_size, threshold: Fraction):
     return threshold.denominator * shared >= threshold.numerator * (size + other_size - shared)
 
 
-def _link_groups(tile: Tile, threshold: Fraction) -> pa.Table:
-    """As few links as connect all groups that have similar members in the tile."""
-    sets, groups = Ragged.from_arrow(tile.members["values"]), tile.members["group"].to_numpy()
+def _link_components(tile: Tile, threshold: Fraction) -> pa.Table:
+    """As few links as connect all components that have similar members in the tile."""
+    sets, known = Ragged.from_arrow(tile.members["values"]), tile.members["component"].to_numpy()
     sizes = sets.lengths[tile.left, None], sets.lengths[tile.right]
     left, right = tile.pairs(_is_similar(tile.shared_values(sets), *sizes, threshold))
-    nodes, roots = find_roots(groups[left], groups[right])
+    nodes, roots = find_roots(known[left], known[right])
     return pa.table({"node": nodes, "other": roots}).filter(nodes != roots)
 
 
@@ -87,6 +87,58 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     return both.where(_is_similar(*sizes, threshold)).select("node", "leader")
 
 
+def _with_components(members: DataFrame, sets: DataFrame, settled: DataFrame) -> DataFrame:
+    """Each `bucket` and `node` with its `size` and its `component` so far, which is its `group`."""
+    nodes = sets.select("node", F.size("values").cast("long").alias("size"))
+    component = F.coalesce("component", "node")
+    nodes = nodes.join(settled, "node", "left").withColumn("component", component)
+    grouped = stored(members.select("bucket", "node").join(nodes, "node"))
+    return grouped.withColumn("group", F.col("component"))
+
+
+def _shared_values(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each `component`, the number of its values that are `shared` with any other."""
+    nodes = members.select("node", "component").distinct().join(sets, "node")
+    held = stored(nodes.select("component", F.explode("values").alias("value")).distinct())
+    holders = held.groupBy("value").agg(F.min("component").alias("owner"), F.count("*").alias("n"))
+    own = holders.where("n = 1").select("owner", F.lit(-1))
+    counted = held.select("component", F.lit(1).alias("n")).union(own)
+    return summarize_for_join(counted, ["component"], F.sum("n").alias("shared"))
+
+
+def _within_reach(
+    members: DataFrame, sets: DataFrame, threshold: Fraction, block_members: int
+) -> DataFrame:
+    """Smaller buckets in which all similar members of different components still meet.
+
+    A set has no more in common with another component's than the values that its own shares at all.
+    That limits the size of its partners, to its `reach`. The smaller set of a similar pair reaches
+    its own size; those that do not, the loners, thus need only meet the small sets that do.
+    """
+    layouts = stored(plan_blocks(members, block_members).select("bucket", "largest_group"))
+    members = members.join(layouts, "bucket")
+    size, shared = F.col("size"), F.least("size", "shared")
+    reach = F.floor(shared * threshold.denominator / threshold.numerator) + shared - size
+    members = members.join(_shared_values(members, sets), "component").withColumn("reach", reach)
+    members = stored(members.where(_is_similar(shared, size, shared, threshold)))
+
+    is_loner = F.expr("reach < size AND component != largest_group")
+    smallest = F.min(F.when(F.col("reach") >= size, size)).alias("smallest")
+    farthest = F.max(F.when(is_loner, F.col("reach"))).alias("farthest")
+    limited = members.join(summarize_for_join(members, ["bucket"], smallest, farthest), "bucket")
+    is_small = F.expr("size <= reach AND size <= farthest")
+    across = limited.where(F.when(is_loner, F.expr("reach >= smallest")).otherwise(is_small))
+    across = across.withColumns({"part": F.lit(1), "group": is_loner.cast("long")})
+    others = members.where(~is_loner).withColumn("part", F.lit(0))
+    return stored(_by_part(others).union(_by_part(across)))
+
+
+def _by_part(members: DataFrame) -> DataFrame:
+    """Makes each `part` of a bucket a bucket of its own."""
+    bucket = F.xxhash64("bucket", "part").alias("bucket")
+    return members.select(bucket, "node", "size", "component", "group")
+
+
 def similar_components(
     summaries: DataFrame,
     fetch_sets: Callable[[DataFrame], DataFrame],
@@ -101,6 +153,10 @@ def similar_components(
     The components are those of verifying every colliding pair, with far less work. Equal sets are
     banded once. Each member of a bucket is then verified against the bucket's leader, which settles
     most groups of copies in linear time. What is still apart after that is compared in tiles.
+
+    A bucket that is still crowded, as with pages from one template, is first compared only within
+    random blocks, which connects the members that have many links. Then those are set aside that
+    have too many values of their own to be similar to any other, and only the rest meet in tiles.
     """
     exact = Fraction(threshold).limit_denominator(10**6)
     copies = _sharing(summaries.select("digest", "node"), "digest").where("node != leader")
@@ -112,8 +168,17 @@ def similar_components(
     stars = _verified(followers.select("node", "leader").distinct(), sets, exact)
     settled = connected_components(stars)
 
-    nodes = sets.select("node", F.size("values").alias("size")).join(settled, "node", "left")
-    grouped = followers.join(nodes, "node").withColumn("group", F.coalesce("component", "node"))
-    link = partial(_link_groups, threshold=exact)
-    rest = compare_in_tiles(stored(grouped), sets, link, "node long, other long", block_members)
-    return connected_components(rest.union(settled).union(copies.select("node", "leader")))
+    def extended(known: DataFrame, candidates: DataFrame) -> DataFrame:
+        link = partial(_link_components, threshold=exact)
+        found = compare_in_tiles(candidates, sets, link, "node long, other long", block_members)
+        return connected_components(found.union(known))
+
+    followers = _with_components(followers, sets, settled)
+    crowds = stored(crowded_buckets(followers, block_members))
+    block = F.pmod(F.xxhash64("node", "bucket"), "n_blocks")
+    blocks = _by_part(followers.join(crowds, "bucket", "left").withColumn("part", block))
+    settled = extended(settled.union(copies.select("node", "leader")), blocks)
+    if crowds.isEmpty():
+        return settled
+    crowded = _with_components(followers.join(crowds, "bucket"), sets, settled)
+    return extended(settled, _within_reach(crowded, sets, exact, block_members))

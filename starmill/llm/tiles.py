@@ -21,6 +21,9 @@ from starmill.operators.joins import summarize_for_join
 BLOCK_MEMBERS = 512
 BLOCK_VALUES = 1 << 19
 
+# A bucket is crowded if its members outside the largest group fill more than so many blocks.
+CROWD_BLOCKS = 4
+
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -51,8 +54,8 @@ class Tile:
         return counts
 
 
-def _deal(members: DataFrame, block_members: int) -> DataFrame:
-    """Each member once for every tile, `low` and `high`, that its `block` is a part of."""
+def plan_blocks(members: DataFrame, block_members: int) -> DataFrame:
+    """Each `bucket` of several groups, its `largest_group`, and its numbers of blocks."""
     # However large its members are, a bucket gets fewer blocks than it has members.
     least, most = F.lit(BLOCK_VALUES // block_members), F.lit(BLOCK_VALUES // 2)
     load = F.greatest(least, F.least("size", most))
@@ -61,20 +64,31 @@ def _deal(members: DataFrame, block_members: int) -> DataFrame:
     buckets = summarize_for_join(groups, ["bucket"], F.sum("load").alias("load"), largest)
     # A group that is larger than a block gets blocks of its own, which never meet each other.
     apart = F.when(F.col("top.load") > BLOCK_VALUES, F.col("top.load")).otherwise(0)
-    buckets = buckets.where("load > top.load").select(
+    return buckets.where("load > top.load").select(
         "bucket",
-        F.when(apart > 0, F.col("top.group")).alias("large_group"),
+        F.col("top.group").alias("largest_group"),
         F.ceil(apart / BLOCK_VALUES).alias("n_apart"),
         F.ceil((F.col("load") - apart) / BLOCK_VALUES).alias("n_mixed"),
     )
-    is_apart, mixed = F.col("group") == F.col("large_group"), F.col("n_mixed")
+
+
+def crowded_buckets(members: DataFrame, block_members: int) -> DataFrame:
+    """Each `bucket` whose tiles would far outnumber its `n_blocks`."""
+    crowded = plan_blocks(members, block_members).where(F.col("n_mixed") > CROWD_BLOCKS)
+    return crowded.selectExpr("bucket", "n_apart + n_mixed AS n_blocks")
+
+
+def _deal(members: DataFrame, block_members: int) -> DataFrame:
+    """Each member once for every tile, `low` and `high`, that its `block` is a part of."""
+    buckets = plan_blocks(members, block_members)
+    is_apart, mixed = F.expr("n_apart > 0 AND group = largest_group"), F.col("n_mixed")
     draw = F.xxhash64("node", "bucket")
     block = F.when(is_apart, mixed + F.pmod(draw, "n_apart")).otherwise(F.pmod(draw, mixed))
     partners = F.when(is_apart, mixed).otherwise(mixed + F.col("n_apart"))
     partner = F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner")
     dealt = members.join(buckets, "bucket").select("*", block.alias("block"), partner)
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
-    return dealt.select("bucket", low.alias("low"), high.alias("high"), "block", "node", "group")
+    return dealt.select(*members.columns, low.alias("low"), high.alias("high"), "block")
 
 
 def compare_in_tiles(

@@ -9,6 +9,9 @@ Training Data", 2010.) With c for counts and f(v) for the number of different to
     P(w | v) = (max(c(v, w) - 1, 0) + f(v) * P(w)) / c(v),  or P(w) if c(v) = 0
 
 The discount of a whole count means that a bigram gains nothing from its own single occurrence.
+
+The vocabulary is a table of any size. Its commonest tokens, the head, are broadcast, and the
+others, the tail, are joined.
 """
 
 from __future__ import annotations
@@ -22,9 +25,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.arrays import Ragged, bounded
+from starmill.llm.arrays import Ragged, bounded, offsets_of
 from starmill.llm.frames import stored
 from starmill.llm.words import AT_PUNCTUATION, split_words
+from starmill.session import local_frame
 
 MODELS = ("target", "background")
 
@@ -34,30 +38,38 @@ EDGE, UNKNOWN, FIRST_WORD = range(3)
 # A task sums so many tokens before it sends their counts on.
 _TOKENS_AT_ONCE = 8_000_000
 
-KeyReader = Callable[[pa.Array], Ragged]
+KeyReader = Callable[[pa.RecordBatch], Ragged]
 
 
 class Vocabulary:
     """Turns texts into bigrams, each one number: `previous id * size + id`."""
 
-    def __init__(self, hashes: np.ndarray):
-        self._known = pd.Index(hashes)
-        self.size = FIRST_WORD + len(hashes)
+    def __init__(self, head: np.ndarray, size: int):
+        self._head, self.size = pd.Index(head), size
 
-    def bigrams(self, texts: pa.Array) -> Ragged:
+    def bigrams(self, batch: pa.RecordBatch) -> Ragged:
         """For each text, a bigram for every token and one for its end; none without tokens."""
-        tokens = _tokens(texts)
-        ids = self._known.get_indexer(tokens.values) + FIRST_WORD
+        tokens = _tokens(batch)
+        ids = self._head.get_indexer(tokens.values) + FIRST_WORD
+        if self.size > FIRST_WORD + len(self._head):
+            is_other = ids == UNKNOWN
+            ids[is_other] = _tail_ids(batch, tokens.values[is_other])
         has_tokens = tokens.lengths > 0
         ids = np.insert(ids, tokens.offsets[1:][has_tokens], EDGE)
         return Ragged(np.roll(ids, 1) * self.size + ids, tokens.lengths + has_tokens)
 
 
-def _tokens(texts: pa.Array) -> Ragged:
-    hashes = split_words(texts, AT_PUNCTUATION).hashes
+def _tokens(batch: pa.RecordBatch) -> Ragged:
+    hashes = split_words(batch["text"], AT_PUNCTUATION).hashes
     return Ragged(hashes.values.view(np.int64), hashes.lengths)
 
 
+def _tail_ids(batch: pa.RecordBatch, tokens: np.ndarray) -> np.ndarray:
+    keys, firsts = np.unique(Ragged.from_arrow(batch["tail_keys"]).values, return_index=True)
+    ids = np.append(Ragged.from_arrow(batch["tail_ids"]).values[firsts], UNKNOWN)
+    return ids[pd.Index(keys).get_indexer(tokens)]
+
+
 def _partial_counts(texts: DataFrame, reader: Callable[[], KeyReader]) -> DataFrame:
     """The keys that the function made by `reader` finds, with counts `n` summed within tasks."""
 
@@ -68,109 +80,197 @@ def _partial_counts(texts: DataFrame, reader: Callable[[], KeyReader]) -> DataFr
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read, keys = reader(), []
         for batch in bounded(batches):
-            keys.append(read(batch["text"]).values)
+            keys.append(read(batch).values)
             if sum(map(len, keys)) >= _TOKENS_AT_ONCE:
                 yield from summed(keys)
                 keys = []
         if keys:
             yield from summed(keys)
 
-    return texts.select("text").mapInArrow(count, "key long, n long")
+    return texts.mapInArrow(count, "key long, n long")
 
 
-def _choose_vocabulary(target: DataFrame, size: int) -> np.ndarray:
+def _number_vocabulary(target: DataFrame) -> tuple[DataFrame, int]:
+    """The `key` and `id` of every repeated token, commonest first, and the number of all ids."""
     counts = _partial_counts(target, lambda: _tokens).groupBy("key").agg(F.sum("n").alias("n"))
-    commonest = counts.where("n > 1").orderBy(F.desc("n"), "key").limit(size)
-    return commonest.toArrow()["key"].to_numpy()
+    ranked = counts.where("n > 1").orderBy(F.desc("n"), "key")
+    places = "spark_partition_id() AS part", "monotonically_increasing_id() AS serial"
+    ranked = stored(ranked.selectExpr("key", *places))
+    # Serial numbers are consecutive within a partition, so one shift for each closes the gaps.
+    parts = sorted(ranked.groupBy("part").agg(F.min("serial"), F.count("*")).collect())
+    *starts, size = (FIRST_WORD + offsets_of(np.array([n for *_, n in parts]))).tolist()
+    if size**2 >= 2**63:
+        raise OverflowError(f"the bigrams of {size} tokens cannot be numbered in 64 bits")
+    shifts = [(part, start - first) for (part, first, _), start in zip(parts, starts)]
+    shifts = F.broadcast(local_frame(target.sparkSession, shifts, "part int, shift long"))
+    return ranked.join(shifts, "part").selectExpr("key", "serial + shift AS id"), size
+
+
+def _with_tail(texts: DataFrame, head: Broadcast, tail: DataFrame) -> DataFrame:
+    """Every row with the tokens of `tail` that its text holds, as `tail_keys` and `tail_ids`."""
+
+    def list_others(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pd.Index(head.value)
+        for batch in bounded(batches):
+            tokens = _tokens(batch)
+            others = tokens.where(known.get_indexer(tokens.values) < 0)
+            yield pa.record_batch({"text_hash": batch["text_hash"], "keys": others.to_arrow()})
 
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    others = hashed.mapInArrow(list_others, "text_hash long, keys array<long>")
+    found = others.selectExpr("text_hash", "explode(array_distinct(keys)) AS key")
+    found = found.join(tail.hint("merge"), "key").groupBy("text_hash")
+    found = stored(found.agg(F.collect_set(F.struct("key", "id")).alias("tail")))
+    rows = hashed.join(found.hint("merge"), "text_hash", "left")
+    return rows.selectExpr(*texts.columns, "tail.key AS tail_keys", "tail.id AS tail_ids")
 
-def _count_bigrams(documents: DataFrame, target: DataFrame, hashes: Broadcast) -> DataFrame:
+
+def _count_bigrams(corpus: DataFrame, target: DataFrame, head: Broadcast, size: int) -> DataFrame:
     """Every bigram, as `key`, with its count in each of the `MODELS`."""
     in_target, in_corpus = (
-        _partial_counts(texts, lambda: Vocabulary(hashes.value).bigrams)
-        for texts in (target, documents)
+        _partial_counts(texts, lambda: Vocabulary(head.value, size).bigrams)
+        for texts in (target, corpus)
     )
     counts = in_target.selectExpr("key", "n AS target", "0L AS background")
     counts = counts.union(in_corpus.selectExpr("key", "0L", "n"))
     return stored(counts.groupBy("key").agg(*(F.sum(model).alias(model) for model in MODELS)))
 
 
-def _unigram_terms(counts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """P(w), f(v) and c(v), each by model and token id. For an unseen v, f and c are 1."""
-    totals = [F.sum(model).alias(model) for model in MODELS]
-    followers = [F.count_if(F.col(model) > 0).alias(f"after_{model}") for model in MODELS]
-    table = counts.groupBy(F.expr(f"key div {size} AS id")).agg(*totals, *followers).toArrow()
-    by_id = np.zeros((2 * len(MODELS), size))
-    by_id[:, table["id"].to_numpy()] = [column.to_numpy() for column in table.columns[1:]]
-    seen, variety = np.split(by_id, 2)
-    unigram = (seen + 1) / (seen + 1).sum(axis=1, keepdims=True)
-    return np.stack([unigram, np.maximum(variety, 1), np.maximum(seen, 1)])
-
+def _unigram_terms(counts: DataFrame, size: int) -> tuple[DataFrame, list[int]]:
+    """P(w), f(v) and c(v) by model for each `id` that occurs, and each model's number of tokens.
 
-def _bigram_gains(counts: DataFrame, terms: Broadcast) -> DataFrame:
-    """The bits by which each repeated bigram is likelier, in each model, than if it were unseen."""
+    For a v that one model has not seen, f and c are 1. `n` is the token's count in the corpus.
+    """
+    sums = [F.sum(model).alias(model) for model in MODELS]
+    followers = [F.count_if(F.col(model) > 0).alias(f"after_{model}") for model in MODELS]
+    by_id = stored(counts.groupBy(F.expr(f"key div {size} AS id")).agg(*sums, *followers))
+    totals, terms = [total or 0 for total in by_id.agg(*sums).first()], []
+    for model, total in zip(MODELS, totals):
+        terms += [
+            f"({model} + 1) / {total + size} AS {model}_unigram",
+            f"greatest(after_{model}, 1) AS {model}_variety",
+            f"greatest({model}, 1) AS {model}_seen",
+        ]
+    return by_id.selectExpr("id", "background AS n", *terms), totals
+
+
+def _head_terms(terms: DataFrame, totals: list[int], size: int, first_tail: int) -> np.ndarray:
+    """P(w), f(v) and c(v), each by model and token id. At `first_tail` they are 1: no loss."""
+    table = terms.where(F.col("id") < first_tail).toArrow()
+    by_id, ids = np.ones((3, len(MODELS), first_tail + 1)), table["id"].to_numpy()
+    for model, name in enumerate(MODELS):
+        by_id[0, model, :first_tail] = 1 / (totals[model] + size)
+        for values, term in zip(by_id, ("unigram", "variety", "seen")):
+            values[model, ids] = table[f"{name}_{term}"].to_numpy()
+    return by_id
+
+
+def _gains(counts: DataFrame, terms: DataFrame, head_terms: Broadcast, size: int) -> DataFrame:
+    """The bits by which each repeated bigram is likelier, in each model, than if it were unseen.
+
+    A token of the tail is listed too, under its negated id. It gains minus what it costs in the two
+    bigrams that it ends and starts, were they unseen.
+    """
 
     def gains(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unigram, variety, _ = terms.value
+        unigram, variety, _ = head_terms.value
         for batch in batches:
-            previous, token = np.divmod(batch["key"].to_numpy(), unigram.shape[1])
+            previous, token = np.divmod(batch["key"].to_numpy(), size)
             repeats = np.maximum(np.stack([batch[model].to_numpy() for model in MODELS]) - 1, 0)
             bits = np.log2(1 + repeats / (variety[:, previous] * unigram[:, token]))
             yield pa.record_batch([batch["key"], batch["background"], *bits], ["key", "n", *MODELS])
 
+    def by_model(expression: str) -> list[str]:
+        return [expression.format(model) for model in MODELS]
+
+    schema = "key long, n long, target double, background double"
+    first_tail = head_terms.value.shape[-1] - 1
     repeated = counts.where("background > 0 AND (background > 1 OR target > 1)")
-    return stored(repeated.mapInArrow(gains, "key long, n long, target double, background double"))
+    if first_tail == size:
+        return stored(repeated.mapInArrow(gains, schema))
+
+    in_head = F.expr(f"greatest(key div {size}, key % {size}) < {first_tail}")
+    pairs = (
+        repeated.where(~in_head)
+        .selectExpr("*", f"key div {size} AS previous", f"key % {size} AS id")
+        .join(terms.selectExpr("id AS previous", *by_model("{0}_variety")), "previous")
+        .join(terms.select("id", *by_model("{0}_unigram")), "id")
+    )
+    pair_bits = by_model("log2(1 + greatest({0} - 1, 0) / ({0}_variety * {0}_unigram))")
+    token_bits = by_model("log2({0}_unigram * {0}_variety / {0}_seen)")
+    return stored(
+        repeated.where(in_head)
+        .mapInArrow(gains, schema)
+        .union(pairs.selectExpr("key", "background", *pair_bits))
+        .union(terms.where(f"id >= {first_tail} AND n > 0").selectExpr("-id", "n", *token_bits))
+    )
 
 
 def score_cross_entropy(
     documents: DataFrame,
     target: DataFrame,
-    vocabulary_size: int = 50_000,
+    *,
+    max_broadcast_tokens: int = 1_000_000,
     max_broadcast_bigrams: int = 4_000_000,
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_tokens`, `target_bits`, `background_bits` and `score`.
 
     The bits are mean losses per token, the end of the text counting as one. The score is their
     difference; lower is more like the `text` column of `target`. Tokens are runs of punctuation or
-    of other visible characters, A-Z taken as a-z. The vocabulary has the target's `vocabulary_size`
-    commonest tokens that it holds twice or more, and both models read any other as one unknown.
+    of other visible characters, A-Z taken as a-z. The vocabulary has every token that the target
+    holds twice or more, and both models read any other as one unknown.
 
-    Every bigram of every document is counted. The commonest, up to `max_broadcast_bigrams`, are
-    looked up where the text lies, and the rest by a join, which therefore has no hot key. That
-    limit has no effect on the scores.
+    Every bigram of every document is counted. The commonest tokens and bigrams, up to
+    `max_broadcast_tokens` and `max_broadcast_bigrams`, are looked up where the text lies, and the
+    rest by joins. Neither limit has an effect on the scores, but a vocabulary beyond the first
+    costs one more reading and two shuffles of the texts.
 
     A null or wordless text has 0 tokens and null scores; a long one is scored whole. Null ids pass
     through, and repeated rows each count and score alike. An empty target leaves only the unknown
     token. Other columns are ignored, and an empty table gives an empty result.
     """
     broadcast = documents.sparkSession.sparkContext.broadcast
-    hashes = broadcast(_choose_vocabulary(target, vocabulary_size))
-    counts = _count_bigrams(documents, target, hashes)
-    terms = broadcast(_unigram_terms(counts, FIRST_WORD + len(hashes.value)))
-    repeated, (_, _, (_, seen_in_corpus)) = _bigram_gains(counts, terms), terms.value
-    # No more than n bigrams can each make up over 1/n of the corpus.
-    is_frequent = F.col("n") * float(max_broadcast_bigrams) > float(seen_in_corpus.sum())
+    texts, target = documents.select(F.col("doc_id").cast("long"), "text"), target.select("text")
+    tokens, size = _number_vocabulary(target)
+    first_tail = min(FIRST_WORD + max_broadcast_tokens, size)
+    in_head = F.col("id") < first_tail
+    head = broadcast(tokens.where(in_head).toArrow().sort_by("id")["key"].to_numpy())
+    if first_tail < size:
+        texts, target = (_with_tail(rows, head, tokens.where(~in_head)) for rows in (texts, target))
+    counts = _count_bigrams(texts.drop("doc_id"), target, head, size)
+    terms, totals = _unigram_terms(counts, size)
+    head_terms = broadcast(_head_terms(terms, totals, size, first_tail))
+    repeated, (_, tokens_in_corpus) = _gains(counts, terms, head_terms, size), totals
+    # No more than n bigrams, or n tokens, can each make up over 1/n of the corpus.
+    is_frequent = F.col("n") * float(max_broadcast_bigrams) > float(tokens_in_corpus)
     frequent, rare = repeated.where(is_frequent), repeated.where(~is_frequent)
     common = broadcast([column.to_numpy() for column in frequent.select("key", *MODELS).toArrow()])
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, (keys, *gains) = Vocabulary(hashes.value), common.value
-        keys, (unigram, variety, seen) = pd.Index(keys), terms.value
+        vocabulary, (keys, *gains) = Vocabulary(head.value, size), common.value
+        keys, (unigram, variety, seen) = pd.Index(keys), head_terms.value
         token_bits, context_bits = -np.log2(unigram), -np.log2(variety / seen)
         for batch in bounded(batches):
-            bigrams = vocabulary.bigrams(batch["text"])
-            previous, token = np.divmod(bigrams.values, vocabulary.size)
-            places, owners = keys.get_indexer(bigrams.values), bigrams.owners
+            bigrams = vocabulary.bigrams(batch)
+            previous, token = np.divmod(bigrams.values, size)
+            in_tail = token >= first_tail
+            wanted = Ragged(
+                np.insert(bigrams.values, np.flatnonzero(in_tail), -token[in_tail]),
+                bigrams.lengths + bigrams.where(in_tail).lengths,
+            )
+            previous, token = np.minimum(previous, first_tail), np.minimum(token, first_tail)
+            places, owners = keys.get_indexer(wanted.values), bigrams.owners
             is_common = places >= 0
+            places, gainers = places[is_common], wanted.owners[is_common]
             columns = {"doc_id": batch["doc_id"], "n_tokens": bigrams.lengths}
             for model, name in enumerate(MODELS):
                 bits = context_bits[model][previous] + token_bits[model][token]
-                bits[is_common] -= gains[model][places[is_common]]
-                columns[name] = np.bincount(owners, bits, len(batch)).astype(np.float64)
-            yield pa.record_batch(columns | {"others": bigrams.where(~is_common).to_arrow()})
+                gained = np.bincount(gainers, gains[model][places], len(batch))
+                columns[name] = (np.bincount(owners, bits, len(batch)) - gained).astype(np.float64)
+            yield pa.record_batch(columns | {"others": wanted.where(~is_common).to_arrow()})
 
     schema = "doc_id long, n_tokens long, target double, background double, others array<long>"
-    rows = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema)
+    rows = texts.mapInArrow(score, schema)
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()))
     found = rows.select("row", F.explode("others").alias("key")).join(rare, "key")
     found = found.groupBy("row").agg(*(F.sum(model).alias(f"{model}_gain") for model in MODELS))

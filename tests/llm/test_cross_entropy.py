@@ -76,6 +76,27 @@ def test_scores_are_exact_however_many_bigrams_are_broadcast(spark, max_broadcas
     assert_plain_scores(found, rows, target)
 
 
+def test_every_repeated_token_of_a_large_target_is_in_the_vocabulary(spark):
+    target = [" ".join(f"w{n}" for n in range(60_000))] * 2
+    rows = [(1, target[0]), (2, " ".join(f"w{n}" for n in range(0, 70_000, 7)))]
+    found = score_cross_entropy(documents(spark, rows), documents(spark, enumerate(target)))
+    assert_plain_scores(found, rows, target)
+
+
+@pytest.mark.parametrize(("tokens", "bigrams"), [(0, 1_000_000), (5, 0), (200, 2_000)])
+def test_scores_are_exact_however_many_tokens_are_broadcast(spark, tokens, bigrams):
+    texts = [*ODD_TEXTS, *(prose(n % 15, 20 * n) for n in range(20))]
+    rows = [*enumerate(texts), (None, "The, of...THE"), (9, texts[9])]
+    target = [None, "", "only here only here", *(prose(n % 4, 300) for n in range(7))]
+    found = score_cross_entropy(
+        corpus.with_clashing_columns(documents(spark, rows)),
+        documents(spark, enumerate(target)),
+        max_broadcast_tokens=tokens,
+        max_broadcast_bigrams=bigrams,
+    )
+    assert_plain_scores(found, rows, target)
+
+
 def test_the_corpus_is_scored_against_its_approved_documents(spark, source_dir):
     rows = corpus.stored_rows(source_dir, "documents", "doc_id", "text")
     labels = corpus.stored_rows(source_dir, "labels", "doc_id", "quality", "toxic")
@@ -85,7 +106,7 @@ def test_the_corpus_is_scored_against_its_approved_documents(spark, source_dir):
 
 def test_words_beyond_the_vocabulary_are_one_unknown(spark):
     docs = documents(spark, [(1, "a a"), (2, "a b"), (3, "a never")])
-    found = rows_of(score_cross_entropy(docs, documents(spark, [(1, "a a a a a b b a")]), 1))
+    found = rows_of(score_cross_entropy(docs, documents(spark, [(1, "a a a a a b a")])))
     assert found[0][-1] < found[1][-1] and found[1][1:] == found[2][1:]
 
 

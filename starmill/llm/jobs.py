@@ -68,7 +68,7 @@ def near_duplicates(spark: SparkSession, source_dir: str, threshold: float = 0.8
 
 
 def line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that came before."""
+    """Each document without the lines that came before, alone or in runs."""
     cleaned = remove_repeated_lines(read_table(spark, source_dir, "documents"))
     return cleaned.select("doc_id", "text", "n_removed_lines")
 

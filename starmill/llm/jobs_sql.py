@@ -52,18 +52,10 @@ WITH
         SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS content
         FROM lines
     ),
-    runs AS (
-        SELECT doc_id, list(content) OVER three AS run, list(number) OVER three AS numbers
-        FROM trimmed WHERE content <> ''
-        WINDOW three AS (
-            PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING
-        )
+    cuts AS (
+        SELECT doc_id, number, true AS cut FROM trimmed WHERE content <> ''
+        QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, number) > 1
     ),
-    later AS (
-        SELECT doc_id, numbers FROM runs WHERE len(run) = 3
-        QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, numbers) > 1
-    ),
-    cuts AS (SELECT DISTINCT doc_id, unnest(numbers) AS number, true AS cut FROM later),
     cleaned AS (
         SELECT doc_id, count(cut) AS removed,
             coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (cut IS NULL), '') AS rest

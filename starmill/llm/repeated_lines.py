@@ -79,18 +79,20 @@ def _without(lines: Column, cuts: Column) -> Column:
     return F.concat_ws("\n", F.transform(F.array_except(numbers, gone), lambda kept: lines[kept]))
 
 
-def remove_repeated_lines(documents: DataFrame, min_run: int = 3) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, min_run: int = 1) -> DataFrame:
     """Every row with its repeated runs of lines deleted from `text`, and `n_removed_lines`.
 
     A line goes if it lies in a run of `min_run` or more lines that also starts earlier: in a
     document with a smaller `doc_id`, or further up in the same one. Lines are compared without
     white space at their ends. Blank lines neither count nor break a run, and they stay.
 
-    A null or empty text stays as it is, a long one is searched whole, and a full copy is left
-    without words. Null ids come last; different texts with one id are ordered by a hash of the
-    text. Rows that repeat id and text are one document and come out alike. Other columns pass
-    through, except that `n_chars` follows the text and an `n_removed_lines` is replaced. An empty
-    table gives an empty result.
+    A line can be a whole document or one word of boilerplate, so by default every later copy goes
+    and a full copy is left without words. A larger `min_run` spares shorter runs and texts.
+
+    A null or empty text stays as it is, and a long one is searched whole. Null ids come last;
+    different texts with one id are ordered by a hash of the text. Rows that repeat id and text are
+    one document and come out alike. Other columns pass through, except that `n_chars` follows the
+    text and an `n_removed_lines` is replaced. An empty table gives an empty result.
     """
     if min_run < 1:
         raise ValueError("min_run must be at least 1")

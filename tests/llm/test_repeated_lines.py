@@ -41,7 +41,20 @@ def test_every_later_run_goes_and_nothing_else(spark, min_run):
 
 def test_the_corpus_is_cleaned_as_by_remembering(spark, source_dir):
     rows = corpus.stored_rows(source_dir, "documents", "doc_id", "text")
-    assert rows_of(jobs.line_dedup(spark, source_dir)) == by_remembering(rows, 3)
+    assert rows_of(jobs.line_dedup(spark, source_dir)) == by_remembering(rows, 1)
+
+
+def test_copies_of_one_or_two_lines_go(spark):
+    one, two = prose("one", 200), prose("two", 60, per_line=30)
+    texts = [one, one, two, two, f"own\n{one}\nShare", "other\n\nShare"]
+    assert rows_of(remove_repeated_lines(documents(spark, enumerate(texts)))) == [
+        (0, one, 0),
+        (1, "", 1),
+        (2, two, 0),
+        (3, "", 2),
+        (4, "own\nShare", 1),
+        (5, "other\n", 1),
+    ]
 
 
 def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):

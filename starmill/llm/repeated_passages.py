@@ -39,6 +39,7 @@ class Repeats:
     A paragraph is a line of `paragraph_words` words or more. It repeats another if their sets of
     `shingle_words`-word shingles have a Jaccard similarity of `threshold` or more. A passage is any
     stretch of `passage_words` words or more, and repeats only word for word. A-Z are taken as a-z.
+    A whole text that is too short to be a passage is a paragraph too, however few its words.
     """
 
     threshold: float = 0.8
@@ -99,12 +100,16 @@ def _later_paragraphs(texts: DataFrame, repeats: Repeats) -> DataFrame:
 
     def paragraphs(words: Words) -> tuple[np.ndarray, dict, Ragged]:
         lines, text_starts = words.by_line(), words.hashes.offsets
+        sizes = words.hashes.lengths
         is_long = lines.lengths >= repeats.paragraph_words
-        starts, lengths = lines.offsets[:-1][is_long], lines.lengths[is_long]
+        is_short = (sizes > 0) & (sizes < repeats.passage_words)
+        long_lines = np.stack([lines.offsets[:-1], lines.lengths])[:, is_long]
+        short_texts = np.stack([text_starts[:-1], sizes])[:, is_short]
+        starts, lengths = np.unique(np.hstack([long_lines, short_texts]), axis=1).copy()
         rows = np.searchsorted(text_starts, starts, "right") - 1
-        long_lines = Ragged(lines.values[np.repeat(is_long, lines.lengths)], lengths)
+        chosen = Ragged(lines.values[ranges(starts, lengths)], lengths)
         spans = {"first_word": starts - text_starts[rows], "n_words": lengths}
-        return rows, spans, shingle_sets(long_lines, repeats.shingle_words)
+        return rows, spans, shingle_sets(chosen, repeats.shingle_words)
 
     def summarize(_: pa.RecordBatch, words: Words) -> tuple[np.ndarray, dict]:
         rows, spans, sets = paragraphs(words)
@@ -117,7 +122,7 @@ def _later_paragraphs(texts: DataFrame, repeats: Repeats) -> DataFrame:
     def fetch_sets(wanted: DataFrame) -> DataFrame:
         suspects = _with_list(texts, wanted, "first_word").select(*KEY, "text")
         sets = _scan(suspects, list_shingles, "first_word long, n_words long, values array<long>")
-        return sets.join(wanted, [*KEY, "first_word"]).select("node", "values")
+        return sets.join(wanted, SPAN).select("node", "values")
 
     summaries = _scan(texts, summarize, f"first_word long, n_words long, {SUMMARY_SCHEMA}")
     summaries = stored(summaries.withColumn("node", F.monotonically_increasing_id()))

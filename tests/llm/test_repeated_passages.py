@@ -27,6 +27,9 @@ def by_brute_force(rows: list[tuple]) -> list[tuple]:
                 paragraphs.append((doc_id, range(start, start + size)))
                 sets.append(corpus.shingle_set(line))
             start += size
+        if 0 < start < 50:
+            paragraphs.append((doc_id, range(start)))
+            sets.append(corpus.shingle_set(text))
     groups = corpus.groups_of(len(sets), corpus.similar_pairs(sets, 80))
     for (doc_id, span), group in zip(paragraphs, groups):
         if paragraphs[min(group)][0] < doc_id:
@@ -62,6 +65,13 @@ def test_later_copies_go_wherever_they_stand(spark):
     assert as_words(remove_repeated_passages(documents(spark, rows))) == by_brute_force(rows)
 
 
+def test_copies_of_short_texts_are_left_empty(spark):
+    texts = ["Word", prose(1, 12), prose(2, 37, per_line=10), prose(3, 49, per_line=30)]
+    copies = [*texts, f"{texts[2]} more", f"other {texts[3].split(' ', 1)[1]}"]
+    cleaned = remove_repeated_passages(documents(spark, enumerate(texts + copies)))
+    assert [text for _, text, _ in rows_of(cleaned)] == texts + [""] * len(copies)
+
+
 def test_the_corpus_is_cleaned_as_by_brute_force(spark, source_dir):
     rows = corpus.stored_rows(source_dir, "documents", "doc_id", "text")
     cleaned = jobs.passage_dedup(spark, source_dir)

@@ -2,7 +2,8 @@
 
 Once markup is stripped, an article is a stretch of long lines that stand close together, while what
 surrounds it is short and scattered among blank lines. Text lengths are summed over a sliding window
-of lines. The article starts where that sum surges and ends before it dives to zero.
+of lines. The article starts where that sum surges and ends before it dives to zero. Where the
+layout splits it into several such stretches, the container that they share holds them together.
 
 Pages are often served on one line, so lines are not taken from the source. Each block of text is a
 line, and blank lines stand for the layout markup between two blocks.
@@ -11,7 +12,7 @@ line, and blank lines stand for the layout markup between two blocks.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -115,17 +116,50 @@ def _is_prose(block: Block) -> bool:
     return bool(block.plain_size or block.element.tag == "h1")
 
 
+def _has_headline(blocks: Sequence[Block]) -> bool:
+    return any(block.element.tag == "h1" for block in blocks)
+
+
 def _weight(blocks: Sequence[Block]) -> int:
     is_marked = any(block.element.article or block.element.in_main for block in blocks)
-    has_headline = len(blocks) > 1 and any(block.element.tag == "h1" for block in blocks)
+    has_headline = len(blocks) > 1 and _has_headline(blocks)
     size = sum(block.plain_size + 1 for block in blocks)
     return size * MARKED_WEIGHT ** (is_marked + has_headline)
 
 
+def _story(block: Block) -> Element | None:
+    """The `article` tag around a block. A mere class name may stand for just a part of a story."""
+    article = block.element.article
+    return article if article and article.tag == "article" else None
+
+
+def _article_blocks(stretches: Sequence[list[Block]]) -> Iterator[Block]:
+    """The weightiest stretch, the rest of its article, and what surges in its content container."""
+    best = max(stretches, key=_weight, default=[])
+    articles = {block.element.article for block in best} - {None}
+    containers = {block.element.content for block in best} - {None}
+    surge, has_headline = min(SURGE_CHARS, max(window_sums(best))), _has_headline(best)
+    # A story with its own headline is complete, and of several stories the others are teasers.
+    if has_headline and all(map(_story, best)):
+        containers = set()
+    nearby = (block for block in chain(*stretches) if block.element.content in containers)
+    has_teasers = len(set(map(_story, nearby)) - {None}) > 1
+
+    def is_beside(block: Block) -> bool:
+        return block.element.content in containers and not (has_teasers and _story(block))
+
+    for stretch in stretches:
+        beside = list(filter(is_beside, stretch))
+        is_part = max(window_sums(beside)) >= surge or _has_headline(beside) and not has_headline
+        for block in stretch:
+            if stretch is best or block.element.article in articles or is_part and is_beside(block):
+                yield block
+
+
 def main_text(page: str | None) -> str:
-    """The blocks of the page's weightiest stretch, one per line."""
-    stretches = map(_from_surge, _between_dives(page_lines(page or "")))
-    return "\n".join(block.text for block in max(stretches, key=_weight, default=[]))
+    """The blocks of the page's article in page order, one per line."""
+    stretches = list(map(_from_surge, _between_dives(page_lines(page or ""))))
+    return "\n".join(block.text for block in _article_blocks(stretches))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

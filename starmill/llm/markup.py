@@ -34,6 +34,7 @@ FURNITURE_NAMES = set(
 )
 HEADER_NAMES = {"head", "header"}
 ARTICLE_NAMES = {"article", "entry", "post", "story"}
+CONTENT_NAMES = {"content", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 _MARKUP = re.compile(
@@ -72,6 +73,10 @@ class Element:
         self.in_header = bool(words & HEADER_NAMES or parent and parent.in_header)
         self.in_link = bool(tag == "a" and "href" in values or parent and parent.in_link)
         self.in_main = bool("main" in (tag, values.get("role")) or parent and parent.in_main)
+        self.content = parent and parent.content
+        is_content = tag in CONTAINERS and words & CONTENT_NAMES and not self.content
+        if is_content or self.in_main and not parent.in_main:
+            self.content = self
         self.article = parent and parent.article
         if tag == "article" or tag in CONTAINERS and words & ARTICLE_NAMES and not self.article:
             self.article, self.in_header = self, bool(words & HEADER_NAMES)

@@ -81,6 +81,23 @@ def test_small_pages(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("words", [80, 3_000])
+@pytest.mark.parametrize("container", ["main", "div role=main", "div id=content"])
+@pytest.mark.parametrize("part", ["div", "article"])
+def test_an_article_that_the_layout_splits_is_kept_whole(container, part, words):
+    lead, body = prose("lead", 12), prose("body", words)
+    page = f"""<{container}><div class=intro>{HEADLINE}<p>{lead}</p></div>
+        <{part} class=text>{body}</{part}><div class=a1>{NOTICE}</div><aside>{NOISE}</aside>
+        </{container.split()[0]}><div class=a2>{NOISE}</div>"""
+    assert main_text(page).split("\n") == [BLOCKS[0], lead, body]
+
+
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_teasers_in_the_same_container_stay_out(tag):
+    teasers = f"<article><h3>More</h3>{NOISE}</article>" * 2
+    assert main_text(f"<main><{tag}>{STORY}</{tag}>{teasers}</main>").split("\n") == BLOCKS
+
+
 def test_the_distribution_dives_between_containers():
     lines = page_lines("<div><p>abc<p>de</div><div><p>f</div>")
     assert window_sums(lines) == [3, 5, 5, 2, 0, 1, 1, 1]

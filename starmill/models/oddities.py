@@ -1,12 +1,16 @@
-"""Order lines that cannot be right, for hand-written checks. A null in a comparison passes."""
+"""Order lines that cannot be right, for hand-written checks. A null in a comparison passes.
+
+A check that joins looks for the failing keys first, so that sound lines are not shuffled whole.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmill.models.reconciliation import order_total_mismatches
 from starmill.models.staging import OFFER_KEY
-from starmill.operators.joins import count_copies
+from starmill.operators.joins import count_copies, sift
 
 
 def received_before_shipped(lines: DataFrame) -> DataFrame:
@@ -15,14 +19,21 @@ def received_before_shipped(lines: DataFrame) -> DataFrame:
 
 def shipped_before_ordered(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Lines of unknown orders pass."""
-    dated = lines.join(orders.select("order_key", "order_date"), "order_key")
-    return dated.where("ship_date < order_date")
+    dates, too_early = orders.select("order_key", "order_date"), "ship_date < order_date"
+    first_shipments = lines.groupBy("order_key").agg(F.min("ship_date").alias("ship_date"))
+    # Keys and dates take many times more memory than their files suggest, so are not broadcast.
+    early = first_shipments.join(dates.hint("merge"), "order_key").where(too_early)
+    suspects = sift(lines, early, "order_key")
+    return suspects.join(dates.hint("merge"), "order_key").where(too_early)
 
 
 def line_without_offer(lines: DataFrame, offers: DataFrame) -> DataFrame:
     """Lines whose supplier does not offer their part."""
     named = lines.dropna(subset=OFFER_KEY)
-    return named.join(count_copies(offers, *OFFER_KEY), list(OFFER_KEY), "left_anti")
+    ordered, offered = named.select(*OFFER_KEY).distinct(), count_copies(offers, *OFFER_KEY)
+    # An outer join, because Spark would move an anti join below the `distinct`.
+    unknown = ordered.join(offered, list(OFFER_KEY), "left").where("copies IS NULL")
+    return sift(named, unknown, *OFFER_KEY).join(offered, list(OFFER_KEY), "left_anti")
 
 
 def total_differs_from_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:

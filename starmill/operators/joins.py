@@ -16,6 +16,9 @@ MAX_BROADCAST_KEYS = 4_000_000
 # The most Parquet bytes that a lookup table may have to be broadcast.
 MAX_LOOKUP_BYTES = 2 << 20
 
+# The most 64-bit words in a broadcast Bloom filter: a hash table of some 50 MB.
+MAX_FILTER_WORDS = 1 << 20
+
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
@@ -66,3 +69,22 @@ def narrow_to_keys(
     if count > max_keys:
         return in_range
     return in_range.join(F.broadcast(wanted.select(key)), key, "left_semi")
+
+
+def sift(
+    table: DataFrame, wanted: DataFrame, *keys: str, max_words: int = MAX_FILTER_WORDS
+) -> DataFrame:
+    """All rows of `table` whose `keys` are in `wanted`, and all rows of a few other keys.
+
+    The table is not shuffled: the keys, which must have the same types on both sides, are broadcast
+    as a Bloom filter of bounded size. The more there are, the more others pass, so an exact test
+    has to follow.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(digest, 12), F.lit(max_words))
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6))
+    first, second = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+    bits = first.bitwiseOR(second)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return table.join(F.broadcast(words), is_marked, "left_semi")

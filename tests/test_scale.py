@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from starmill.jobs import audits, findings, marts, metrics, reports, web_orders
 from starmill.jobs.marts_sql import FCT_ORDERS
 from starmill.models import daily_orders
-from starmill.operators.joins import broadcast_if_small, narrow_to_keys
+from starmill.operators.joins import broadcast_if_small, narrow_to_keys, sift
 from starmill.operators.layout import gathered_by, sorted_by
 from starmill.plans.project import Project
-from starmill.plans.suites import LINE_PARTS
+from starmill.plans.suites import LINE_PARTS, SINGULAR_CHECKS
 from starmill.session import materialize
 from starmill.sources.raw import read_source, source_path
 from tests import samples
@@ -52,6 +52,24 @@ LOPSIDED = {
     "order_feed": {"change_id": "id", "order_id": hot(20_000)},
 }
 
+MOSTLY_SOUND = {
+    "src_orders": {
+        "o_orderkey": "id",
+        "o_custkey": "IF(id % 1000 = 1, -id, id)",
+        "o_orderdate": "DATE '2020-01-02'",
+    },
+    "src_lineitem": {
+        "l_orderkey": "IF(id % 1000 = 2, -id, id)",
+        "l_partkey": "IF(id % 1000 = 3, -id, id)",
+        "l_suppkey": "id",
+        "l_shipdate": "IF(id % 1000 = 4, DATE '2020-01-01', DATE '2020-01-02')",
+    },
+    "src_part": {"p_partkey": "id"},
+    "src_partsupp": {"ps_partkey": "id", "ps_suppkey": "id"},
+    "src_supplier": {"s_suppkey": "id", "s_nationkey": "IF(id % 1000 = 5, NULL, s_nationkey)"},
+    "src_customer": {"c_custkey": "id"},
+}
+
 
 @pytest.fixture(scope="module")
 def cramped(spark):
@@ -64,13 +82,24 @@ def cramped(spark):
 @pytest.fixture(scope="module")
 def lopsided_dir(spark, tmp_path_factory) -> str:
     """One order, part and customer hold a third of the rows, on both sides of their joins."""
+    return grown_sources(spark, tmp_path_factory, LOPSIDED)
+
+
+@pytest.fixture(scope="module")
+def mostly_sound_dir(spark, tmp_path_factory) -> str:
+    """Orders of one line each, in which every kind of flaw occurs once in a thousand."""
+    return grown_sources(spark, tmp_path_factory, MOSTLY_SOUND)
+
+
+def grown_sources(spark, tmp_path_factory, grown: dict[str, dict[str, str]]) -> str:
+    """Clean tables, those in `grown` with `ROWS` copies of a row whose given columns vary."""
     tables = samples.clean_tables()
     tables["order_feed"] = [{"modified_at": date(2025, 1, 1), "load_no": 1}]
     seeds = samples.write_sources(tmp_path_factory.mktemp("seeds"), **tables)
-    folder = str(tmp_path_factory.mktemp("lopsided"))
-    for name in tables.keys() - LOPSIDED:
+    folder = str(tmp_path_factory.mktemp("grown"))
+    for name in tables.keys() - grown:
         samples.deliver(folder, name, tables[name])
-    for name, varied in LOPSIDED.items():
+    for name, varied in grown.items():
         seed = read_source(spark, seeds, name).limit(1)
         copies = seed.withColumn("id", F.expr(f"explode(sequence(1L, {ROWS}))")).repartition(8)
         rows = copies.withColumns({column: F.expr(sql) for column, sql in varied.items()})
@@ -200,3 +229,22 @@ def test_a_lookup_table_is_broadcast_only_if_measured_as_small(cramped, source_d
     assert is_broadcast(broadcast_if_small(nations))
     assert not is_broadcast(broadcast_if_small(nations, max_bytes=100))
     assert not is_broadcast(broadcast_if_small(cramped.range(5)))
+
+
+@pytest.mark.parametrize("name", ["line_without_offer", "shipped_before_ordered"])
+def test_hand_written_checks_shuffle_few_lines_whole(cramped, mostly_sound_dir, name):
+    check = next(check for check in SINGULAR_CHECKS if check.name == name)
+    failing = check.failing_rows(Project(cramped, mostly_sound_dir))
+    whole = [stage for stage in shuffles_of(failing) if "comment" in stage.schema().fieldNames()]
+    assert sum(stage.getRuntimeStatistics().rowCount().get() for stage in whole) < ROWS / 100
+    assert failing.count() == ROWS / 1000
+
+
+@pytest.mark.parametrize(("max_words", "max_keys"), [(1, 5000), (64, 500), (1 << 20, 105)])
+def test_sifting_keeps_wanted_keys_whole_however_full_the_filter(cramped, max_words, max_keys):
+    table = cramped.range(10_000).selectExpr("id % 5000 - 9 AS n", "nullif(id % 4, 0) AS part")
+    wanted = table.where("(n + 9) % 50 = 0")
+    kept = sift(table, wanted, "n", "part", max_words=max_words)
+    copies = {row[:2]: row[2] for row in kept.groupBy("n", "part").count().collect()}
+    assert set(rows_of(wanted)) <= copies.keys()
+    assert set(copies.values()) == {2} and len(copies) <= max_keys

@@ -17,6 +17,7 @@ from starmill.operators.grading import evaluate
 from starmill.operators.joins import union_all
 from starmill.operators.profile import freshness, profile
 from starmill.plans import suites
+from starmill.plans.catalog import BY_ORDER
 from starmill.plans.project import Project
 from starmill.plans.quality import (
     DEFAULT_ENVIRONMENT,
@@ -42,11 +43,25 @@ SINGULAR_REPORT = """
 def _store_failures(
     project: Project, warehouse: Warehouse, checks: Sequence[Check]
 ) -> list[Finding]:
-    monthly = "monthly_gross_revenue"
+    monthly, folders = "monthly_gross_revenue", (project.source_dir, warehouse.path)
+    outline = None
+    if any(check in suites.MART_CHECKS for check in checks) and not project.has_published_facts():
+        outline = Project(project.spark, *folders).for_key_checks()
     if any(monthly in check.reads for check in checks):
-        rows = monthly_gross_revenue(project.spark, project.source_dir, warehouse.path)
+        rows = outline[monthly] if outline else monthly_gross_revenue(project.spark, *folders)
         project.use(monthly, materialize(rows))
-    return store_findings(warehouse, [Finding.of(check, project) for check in checks])
+    return store_findings(warehouse, [_finding(check, project, outline) for check in checks])
+
+
+def _finding(check: Check, project: Project, outline: Project | None) -> Finding:
+    """The sales models are checked in `outline`, and derived whole only for orders that fail."""
+    if not outline or check not in suites.MART_CHECKS or check.model not in BY_ORDER:
+        return Finding.of(check, project)
+    if check.by_value:
+        return Finding.of(check, outline)
+    suspects = project.of_orders(check.model, check.failing_rows(outline))
+    others = {name: project[name] for name in check.reads[1:]}
+    return Finding.of(check, {check.model: suspects} | others)
 
 
 def _run_suite(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.keys import surrogate_key
-from starmill.operators.joins import count_copies, narrow_to_keys
+from starmill.operators.joins import count_copies, narrow_to_keys, sift
 from starmill.operators.relations import Relations
 
 
@@ -190,8 +190,9 @@ class Relationship(Check):
         return self.orphans(relations).agg(F.sum("n_records")).first()[0] or 0
 
     def failing_rows(self, relations: Relations) -> DataFrame:
-        flagged = self.flag(relations[self.model], "_orphan", relations)
-        return flagged.where("_orphan").drop("_orphan")
+        """The orphaned values are found first, so that few other rows are shuffled whole."""
+        suspects = sift(relations[self.model], self.orphans(relations), self.column)
+        return self.flag(suspects, "_orphan", relations).where("_orphan").drop("_orphan")
 
     def flag(self, rows: DataFrame, name: str, relations: Relations) -> DataFrame:
         known = count_copies(self._parent_keys(relations), self.column).toDF(self.column, "_known")

@@ -94,6 +94,9 @@ MODELS: Models = {
     "order_items_since": Model(revenue.items_since, ("fct_order_items",)),
 }
 
+# The models in which an order's rows depend on no other order's header or lines.
+BY_ORDER = ("order_items", "fct_order_items", "fct_orders", "order_items_since")
+
 
 def with_ancestors(models: Models, names: Iterable[str]) -> list[str]:
     """The named models and all they depend on, parents before children."""

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import timestamp
 from starmill.models import sales
+from starmill.operators.joins import sift
 from starmill.operators.profile import type_mismatches
-from starmill.plans.catalog import MODELS, Models
+from starmill.plans.catalog import BY_ORDER, MODELS, Models
 from starmill.session import concurrently, materialize, tuned
 from starmill.sources.raw import read_source
 from starmill.sources.tables import Table, Warehouse
@@ -66,6 +67,9 @@ class Project:
         table = self._published.table(name)
         return table if table.exists else None
 
+    def has_published_facts(self) -> bool:
+        return bool(self.published("fct_order_items") or self.published("fct_orders"))
+
     def derive(self, name: str, **options: Any) -> DataFrame:
         """A model built from its parents, with its types held against the declared ones."""
         model = self.models[name]
@@ -97,7 +101,7 @@ class Project:
 
         Unless the facts are published, two narrow passes over the lines then serve all of them.
         """
-        if self.published("fct_order_items") or self.published("fct_orders"):
+        if self.has_published_facts():
             return self
         self.use("customer_orders", self.derive("customer_orders"))
         narrow = (
@@ -109,6 +113,20 @@ class Project:
         self._frames |= {"order_items": items, "fct_order_items": facts, "fct_orders": orders}
         return self
 
+    def of_orders(self, name: str, wanted: DataFrame) -> DataFrame:
+        """A model's rows for each `order_key` in `wanted`, and for a few other orders.
+
+        A model in `BY_ORDER` is derived from only those orders and their lines.
+        """
+        if name not in BY_ORDER or self.published(name):
+            return sift(self[name], wanted, "order_key")
+        model = self.models[name]
+        parents = (
+            self.of_orders(parent, wanted) if "order_key" in self[parent].columns else self[parent]
+            for parent in model.reads
+        )
+        return model.build(*parents)
+
     def _source(self, name: str) -> DataFrame:
         rows = read_source(self.spark, self.source_dir, name)
         return rows.where(F.col("loaded_at") <= timestamp(self._as_of)) if self._as_of else rows

@@ -21,7 +21,10 @@ from starmill.operators.checks import (
 )
 from starmill.operators.compare import surplus_rows
 from starmill.operators.grading import evaluate
+from starmill.plans.catalog import BY_ORDER
+from starmill.plans.project import Project
 from starmill.plans.quality import Finding, Gate, GateClosed, centralize, read_failure_history
+from starmill.plans.suites import MART_CHECKS
 from starmill.session import local_frame
 from starmill.sources.raw import WAREHOUSE_SOURCES, read_source
 from tests import samples
@@ -127,6 +130,14 @@ def test_the_mart_checks_scan_the_lines_twice(spark, source_dir):
     assert sum(plan.count("FileScan parquet [l_") for plan in plans) == 2
 
 
+def test_stored_failures_of_sales_models_are_their_whole_rows(spark, awkward_dir, warehouse):
+    quality.mart_tests(spark, awkward_dir, warehouse.path, store_failures=True)
+    project = Project(spark, awkward_dir)
+    for check in (check for check in MART_CHECKS if check.model in BY_ORDER):
+        kept, whole = warehouse.table(f"failures/{check.name}").read(), Finding.of(check, project)
+        assert (kept.dtypes, rows_of(kept)) == (whole.rows.dtypes, rows_of(whole.rows))
+
+
 @pytest.mark.parametrize("tables", ["source_dir", "awkward_dir"])
 def test_the_central_table_holds_the_failures_of_what_ran_last(request, spark, warehouse, tables):
     folder = request.getfixturevalue(tables)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from starmill.llm.arrays import Ragged, bounded, offsets_of
 from starmill.llm.frames import stored
 from starmill.llm.words import AT_PUNCTUATION, split_words
+from starmill.operators.joins import union_all
 from starmill.session import local_frame
 
 MODELS = ("target", "background")
@@ -38,6 +39,9 @@ EDGE, UNKNOWN, FIRST_WORD = range(3)
 # A task sums so many tokens before it sends their counts on.
 _TOKENS_AT_ONCE = 8_000_000
 
+# The rare bigrams are joined in so many steps, each of which releases its shuffle files.
+_JOIN_STEPS = 2
+
 KeyReader = Callable[[pa.RecordBatch], Ragged]
 
 
@@ -133,7 +137,8 @@ def _count_bigrams(corpus: DataFrame, target: DataFrame, head: Broadcast, size:
     )
     counts = in_target.selectExpr("key", "n AS target", "0L AS background")
     counts = counts.union(in_corpus.selectExpr("key", "0L", "n"))
-    return stored(counts.groupBy("key").agg(*(F.sum(model).alias(model) for model in MODELS)))
+    counts = counts.groupBy("key").agg(*(F.sum(model).alias(model) for model in MODELS))
+    return stored(counts, compact=True)
 
 
 def _unigram_terms(counts: DataFrame, size: int) -> tuple[DataFrame, list[int]]:
@@ -187,7 +192,7 @@ def _gains(counts: DataFrame, terms: DataFrame, head_terms: Broadcast, size: int
     first_tail = head_terms.value.shape[-1] - 1
     repeated = counts.where("background > 0 AND (background > 1 OR target > 1)")
     if first_tail == size:
-        return stored(repeated.mapInArrow(gains, schema))
+        return stored(repeated.mapInArrow(gains, schema), compact=True)
 
     in_head = F.expr(f"greatest(key div {size}, key % {size}) < {first_tail}")
     pairs = (
@@ -202,10 +207,23 @@ def _gains(counts: DataFrame, terms: DataFrame, head_terms: Broadcast, size: int
         repeated.where(in_head)
         .mapInArrow(gains, schema)
         .union(pairs.selectExpr("key", "background", *pair_bits))
-        .union(terms.where(f"id >= {first_tail} AND n > 0").selectExpr("-id", "n", *token_bits))
+        .union(terms.where(f"id >= {first_tail} AND n > 0").selectExpr("-id", "n", *token_bits)),
+        compact=True,
     )
 
 
+def _rare_gains(rows: DataFrame, rare: DataFrame) -> DataFrame:
+    """For each `row`, the bits that its `others` gain in each model by the table `rare`."""
+    wanted = rows.select("row", F.explode("others").alias("key"))
+    step_of_key, steps = F.pmod(F.xxhash64("key"), F.lit(_JOIN_STEPS)), []
+    for step in range(_JOIN_STEPS):
+        found = wanted.where(step_of_key == step).join(rare.where(step_of_key == step), "key")
+        found = found.groupBy("row").agg(*(F.sum(model).alias(model) for model in MODELS))
+        steps.append(stored(found))
+    gains = (F.sum(model).alias(f"{model}_gain") for model in MODELS)
+    return union_all(steps).groupBy("row").agg(*gains)
+
+
 def score_cross_entropy(
     documents: DataFrame,
     target: DataFrame,
@@ -271,9 +289,8 @@ def score_cross_entropy(
 
     schema = "doc_id long, n_tokens long, target double, background double, others array<long>"
     rows = texts.mapInArrow(score, schema)
-    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()))
-    found = rows.select("row", F.explode("others").alias("key")).join(rare, "key")
-    found = found.groupBy("row").agg(*(F.sum(model).alias(f"{model}_gain") for model in MODELS))
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), compact=True)
+    found = _rare_gains(rows, rare)
     losses = [
         F.expr(f"try_divide({model} - coalesce({model}_gain, 0), n_tokens) AS {model}_bits")
         for model in MODELS

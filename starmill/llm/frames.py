@@ -17,21 +17,26 @@ KEY = ["place", "text_hash"]
 LAST_PLACE = 2**63 - 1
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+PARQUET_CODEC = "spark.sql.parquet.compression.codec"
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, *, compact: bool = False) -> DataFrame:
     """Compute one step into the shared scratch folder, and have Spark release its shuffle files.
 
     A job then needs local disk for its largest step rather than for the sum of its steps, and a
-    lost executor sets it back by one step at most.
+    lost executor sets it back by one step at most. A `compact` step is written with Zstandard,
+    which unlike the default codec also shrinks columns of numbers that seldom repeat.
     """
     settings = tuned(rows.sparkSession).conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
+    changes = {SHUFFLE_CLEANUP: "true"} | ({PARQUET_CODEC: "zstd"} if compact else {})
+    before = {name: settings.get(name) for name in changes}
+    for name, value in changes.items():
+        settings.set(name, value)
     try:
         return materialize(rows)
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def document_key() -> list[Column]:

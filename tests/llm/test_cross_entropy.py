@@ -10,11 +10,13 @@ from itertools import pairwise
 
 import pytest
 
-from starmill.llm import jobs
+from starmill.llm import frames, jobs
 from starmill.llm.cross_entropy import score_cross_entropy
+from starmill.session import materialize
 from tests.comparing import in_order, rows_of
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.watching import shuffles_of
 
 MARKS = re.escape(string.punctuation)
 EDGE, UNKNOWN = " edge", " unknown"
@@ -97,6 +99,32 @@ def test_scores_are_exact_however_many_tokens_are_broadcast(spark, tokens, bigra
     assert_plain_scores(found, rows, target)
 
 
+def test_rare_bigrams_are_stored_compactly_and_never_shuffled_all_at_once(spark, monkeypatch):
+    session, shuffled, files = spark.newSession(), [], []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def watch(step):
+        lookups = [s for s in shuffles_of(step) if set(s.schema().fieldNames()) == {"row", "key"}]
+        shuffled.append(sum(stage.getRuntimeStatistics().rowCount().get() for stage in lookups))
+
+    def watch_and_store(step):
+        watch(step)
+        result = materialize(step)
+        files.extend(result.inputFiles() if "others" in result.columns else [])
+        return result
+
+    monkeypatch.setattr(frames, "materialize", watch_and_store)
+    rows = [(n, prose(n % 5, 400)) for n in range(10)]
+    docs, codec = documents(session, rows), session.conf.get("spark.sql.parquet.compression.codec")
+    found = score_cross_entropy(docs, docs, max_broadcast_bigrams=0)
+    watch(found)
+    assert sum(shuffled) == sum(row.n_tokens for row in found.collect())
+    assert max(shuffled) < 0.6 * sum(shuffled)
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
+    assert session.conf.get("spark.sql.parquet.compression.codec") == codec
+    assert_plain_scores(found, rows, [text for _, text in rows])
+
+
 def test_the_corpus_is_scored_against_its_approved_documents(spark, source_dir):
     rows = corpus.stored_rows(source_dir, "documents", "doc_id", "text")
     labels = corpus.stored_rows(source_dir, "labels", "doc_id", "quality", "toxic")

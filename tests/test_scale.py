@@ -22,6 +22,7 @@ from starmill.session import materialize
 from starmill.sources.raw import read_source, source_path
 from tests import samples
 from tests.comparing import in_order, rows_of, run_sql
+from tests.watching import shuffles_of
 
 ROWS = 60_000
 
@@ -113,20 +114,6 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffles_of(frame: DataFrame) -> list:
-    """Run the query and return its finished shuffle stages."""
-    frame.toArrow()
-    stages, nodes = [], [frame._jdf.queryExecution().executedPlan().executedPlan()]
-    while nodes:
-        node = nodes.pop()
-        if node.nodeName() == "ShuffleQueryStage":
-            stages.append(node)
-        if node.nodeName().endswith("QueryStage"):
-            nodes.append(node.plan())
-        nodes += [node.children().apply(n) for n in range(node.children().size())]
-    return stages
-
-
 @pytest.mark.parametrize(
     "job",
     [

@@ -28,3 +28,19 @@ def watched_plans() -> Iterator[list[str]]:
         for kind, name in actions:
             patch.setattr(kind, name, watching(getattr(kind, name)))
         yield plans
+
+
+def shuffles_of(frame: DataFrame) -> list:
+    """Run the query and return its finished shuffle stages."""
+    frame.toArrow()
+    stages, nodes = [], [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        if node.nodeName() == "ShuffleQueryStage":
+            stages.append(node)
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return stages
